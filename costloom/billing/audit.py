@@ -36,7 +36,7 @@ def _distinct_charges(charges: DataFrame, *shown: Column | str) -> DataFrame:
     Only the typed and the ``shown`` columns are shuffled; a digest stands in for the rest,
     whose descriptions and tags make up most of an export's bytes.
     """
-    typed = (ACCOUNT, START, END, BILLED)
+    typed = (START, END, BILLED)
     rest = row_digest([f"`{name}`" for name in charges.columns if name not in typed])
     return charges.groupBy(*typed, *shown, rest.alias("_rest")).agg(F.count("*").alias(_COPIES))
 
@@ -84,7 +84,7 @@ def duplicate_charges(charges: DataFrame) -> DataFrame:
     shown, copies = ("service_name", "resource_id"), F.col(_COPIES)
     surplus_cost = ((copies - 1) * F.col(BILLED)).alias("surplus_cost")
     return (
-        _distinct_charges(charges, *shown)
+        _distinct_charges(charges, ACCOUNT, *shown)
         .where(copies > 1)
         .select(ACCOUNT, START, BILLED, *shown, copies, surplus_cost)
     )
@@ -94,7 +94,7 @@ def account_summary(charges: DataFrame) -> DataFrame:
     """Each account's period, breadth, cost totals and duplicates."""
     cost = F.col(BILLED) * F.col(_COPIES)
     return (
-        _distinct_charges(charges, "service_name", "resource_id", "resource_type")
+        _distinct_charges(charges, ACCOUNT, "service_name", "resource_id", "resource_type")
         .groupBy(ACCOUNT)
         .agg(
             total(_COPIES).alias("row_count"),

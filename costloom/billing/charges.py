@@ -43,6 +43,11 @@ def type_charges(export: DataFrame) -> DataFrame:
     )
 
 
+def with_account(rows: DataFrame) -> DataFrame:
+    """Put the rows of a file that doesn't name accounts under account 0."""
+    return rows if ACCOUNT in rows.columns else rows.withColumn(ACCOUNT, F.lit(0).cast("long"))
+
+
 def duration_micros() -> Column:
     """Length of the charge period, negative if it runs backwards."""
     return F.unix_micros(END) - F.unix_micros(START)
@@ -50,7 +55,7 @@ def duration_micros() -> Column:
 
 def enrich_charges(charges: DataFrame) -> DataFrame:
     """Add each charge's UTC day and the length of its period in seconds."""
-    return charges.withColumns(
+    return with_account(charges).withColumns(
         {DAY: F.to_date(START), "duration_seconds": duration_micros() / MICROS}
     )
 

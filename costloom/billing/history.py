@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from costloom.billing.charges import with_account
 from costloom.errors import require_columns
 from costloom.functions.text import empty_to_null, read_number, read_time
 from costloom.operators.joins import attach
@@ -28,9 +29,10 @@ def read_history(spark: SparkSession, path: str, multi_line: bool = True) -> Dat
 
 def prepare_history(history: DataFrame) -> DataFrame:
     """Type the lines, and drop those without a readable time and cost. Works on streams too."""
-    require_columns(history.columns, TABLES["cost_history"].names, _SUBJECT)
+    require_columns(history.columns, REQUIRED_COLUMNS, _SUBJECT)
+    typed = {TIME: read_time(TIME), COST_USD: read_number(COST_USD)}
     return (
-        with_columns_once(history, {TIME: read_time(TIME), COST_USD: read_number(COST_USD)})
+        with_columns_once(with_account(history), typed)
         .dropna(subset=[TIME, COST_USD])
         .withColumns({name: empty_to_null(name) for name in ("provider", "service")})
         .select(*TABLES["cost_history"].names)

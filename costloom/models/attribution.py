@@ -46,7 +46,8 @@ def read_leaf_paths(spark: SparkSession, model: FittedTrees, path: str) -> list[
     trees: dict[int, dict[int, Row]] = {}
     for tree, node in spark.read.parquet(f"{path}/stages/*/data").collect():
         trees.setdefault(tree, {})[node.id] = node
-    return [_leaf_paths(trees[tree], weight) for tree, weight in enumerate(model.ensemble.treeWeights)]
+    weights = model.ensemble.treeWeights
+    return [_leaf_paths(trees[tree], weight) for tree, weight in enumerate(weights)]
 
 
 def _leaf_paths(nodes: dict[int, Row], weight: float) -> LeafPaths:

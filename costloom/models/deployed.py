@@ -40,9 +40,10 @@ def backtest(rows: DataFrame, deployments: DataFrame) -> DataFrame:
         F.col("telemetry_model").dropFields("feature_names").alias("telemetry_model"),
         telemetry_model_fits().alias("has_telemetry"),
     )
+    telemetry_role = F.when(F.col("has_telemetry"), "telemetry")
     forecasts = as_rows(
         {"model_role": F.lit("champion"), "forecast": line_forecast(F.col(COST))},
-        {"model_role": F.when(F.col("has_telemetry"), "telemetry"), "forecast": telemetry_forecast()},
+        {"model_role": telemetry_role, "forecast": telemetry_forecast()},
     )
     error = F.col(TARGET) - F.col("forecast")
     invalid = F.count_if(~is_quantity("forecast"))

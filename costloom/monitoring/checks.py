@@ -112,7 +112,7 @@ def run_checks(
 
 
 def _stays(documents: DataFrame, recent: int) -> DataFrame:
-    """Per document, its ``value``, the check at which it ``enters``, and that at which it ``leaves``.
+    """Per document, its ``value`` and the checks at which it ``enters`` and ``leaves``.
 
     A document that isn't among the newest of those entering with it never counts. Dropping those
     first leaves a series at most ``recent`` rows per check, however heavy its traffic is.

@@ -30,7 +30,7 @@ def monitored_inputs(log: DataFrame, profiles: DataFrame) -> DataFrame:
         LOGGED_INPUT,
     )
     deployed = profiles.select(SERIES, "model_version", "edges")
-    return inputs.dropna(subset=COST).join(deployed, [SERIES, "model_version"])
+    return inputs.where(F.col(COST).isNotNull()).join(deployed, [SERIES, "model_version"])
 
 
 def _bin_term(expected: Column, index: Column) -> Column:
@@ -53,7 +53,9 @@ def with_drift_status(counts: DataFrame) -> DataFrame:
     return counts.withColumn("psi", index).withColumn("status", status)
 
 
-def recent_drift(log: DataFrame, deployments: DataFrame, recent: int = RECENT_DOCUMENTS) -> DataFrame:
+def recent_drift(
+    log: DataFrame, deployments: DataFrame, recent: int = RECENT_DOCUMENTS
+) -> DataFrame:
     """The drift of the ``recent`` newest inputs of each deployment that has a usable profile."""
     profiles = usable_profiles(deployments)
     inputs = monitored_inputs(log, profiles).drop("edges")

@@ -1,4 +1,4 @@
-"""The isolation forest of Liu, Ting and Zhou (2008), with all trees grown level by level at once."""
+"""The isolation forest of Liu, Ting and Zhou (2008), growing all trees a level at a time."""
 
 from __future__ import annotations
 

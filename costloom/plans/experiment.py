@@ -26,7 +26,7 @@ from costloom.sources.store import StoredTable
 
 @dataclass(frozen=True)
 class Entrant:
-    """A learner and the splits it learns from. Without a learner, it is the persistence baseline."""
+    """A learner and the splits it learns from. Without a learner, it stands for persistence."""
 
     learner: BoostedTrees | None = None
     learns_from: tuple[str, ...] = ()
@@ -123,7 +123,8 @@ def decision_table(runs: DataFrame, count: int) -> DataFrame:
         .when(F.col("test_mae") < baseline, "accepted")
         .otherwise("rejected")
     )
-    return top_rows(runs, [], [F.asc_nulls_last("test_mae"), "model_name"], count, "mae_rank").select(
+    best_first = [F.asc_nulls_last("test_mae"), "model_name"]
+    return top_rows(runs, [], best_first, count, "mae_rank").select(
         "model_name",
         "training_samples",
         "test_samples",

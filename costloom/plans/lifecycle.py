@@ -45,7 +45,7 @@ def serving_deployments(registry: Registry, bundles: StoredTable) -> DataFrame:
     original = registry.deployments
     if not bundles.exists():
         return original
-    champions = registry.aliases.read().select(SERIES, F.col(ledger.CHAMPION).alias("model_version"))
+    champions = registry.aliases.read().withColumnRenamed(ledger.CHAMPION, "model_version")
     promoted = bundles.read().join(champions, list(bundles.keys), "left_semi")
     return checkpointed(original.join(promoted, SERIES, "left_anti").unionByName(promoted))
 

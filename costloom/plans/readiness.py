@@ -15,7 +15,7 @@ from costloom.telemetry.samples import FLEET
 
 
 def fleet_readiness(samples: DataFrame) -> DataFrame:
-    """One row per fleet: the state of its hourly series, and the persistence error if it is sound."""
+    """Per fleet, the state of its hourly series and, if that is sound, the persistence error."""
     hours = fleets.clean_hourly_series(fleets.hourly_series(fleets.five_minute_series(samples)))
     hourly = checkpointed(hours.withColumnRenamed(FLEET, SERIES))
     coverage = hourly.groupBy(SERIES).agg(

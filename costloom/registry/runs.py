@@ -69,7 +69,7 @@ def _has_served_output() -> Column:
 
 
 def is_compatible() -> Column:
-    """Whether a run of :func:`with_served_interface` could replace the model without other change."""
+    """Whether a run of :func:`with_served_interface` fits the interface that callers use."""
     return _has_valid_features() & _has_served_features() & _has_served_output()
 
 
@@ -97,8 +97,11 @@ def best_deployable_runs(
     """Per deployment, how many runs pass the gate and are compatible, and the best of those."""
     is_deployable = gate.passes() & is_compatible()
     entry = F.struct("test_mae", RUN_ID, improvement().alias("improvement_percent"))
-    counts = {"finished_runs": F.lit(True), "better_runs": gate.passes()}
-    counts["deployable_runs"] = is_deployable
+    counts = {
+        "finished_runs": F.lit(True),
+        "better_runs": gate.passes(),
+        "deployable_runs": is_deployable,
+    }
     per_series = (
         with_served_interface(finished(runs), deployments)
         .groupBy(SERIES)

@@ -27,7 +27,7 @@ READY = "candidate_ready"
 
 @dataclass(frozen=True)
 class RetrainingPolicy:
-    """What an attempt needs and tries. 202 hours are the fewest that leave 30 test rows of 200."""
+    """What an attempt needs and tries. 202 hours give 200 modelling rows, 30 of them to test."""
 
     minimum_rows: int = 202
     gate: PromotionGate = DEFAULT_GATE
@@ -43,7 +43,7 @@ DEFAULT_POLICY = RetrainingPolicy()
 
 @dataclass(frozen=True)
 class Attempts:
-    """A ``report`` row per series, the refitted ``models``, and the ``rows`` they were made from."""
+    """A ``report`` row per series, the refitted ``models``, and the ``rows`` behind them."""
 
     report: DataFrame
     models: dict[str, Forecaster]
@@ -83,7 +83,11 @@ def attempt_retraining(
         stages.join(_evaluations(rows, deployments, selection), SERIES, "left")
         .withColumn("test_mae", F.col("candidate_test_mae"))
         .withColumns(
-            {"improvement_percent": improvement(), "gate_decision": verdict, "job_status": job_status}
+            {
+                "improvement_percent": improvement(),
+                "gate_decision": verdict,
+                "job_status": job_status,
+            }
         )
         .drop("test_mae")
     )

@@ -115,6 +115,7 @@ def _digest_lines(records: Iterator[tuple]) -> Iterator[tuple]:
     """The numbers are written here because the JVM's formatter doesn't give exact digits."""
     digest, count = hashlib.sha256(), 0
     for count, (identifier, time, cost, actual, version) in enumerate(records, start=1):
-        separator = "\n" if count > 1 else ""
-        digest.update(f"{separator}{identifier}|{time}|{cost:.17g}|{actual:.17g}|{version}".encode())
+        if count > 1:
+            digest.update(b"\n")
+        digest.update(f"{identifier}|{time}|{cost:.17g}|{actual:.17g}|{version}".encode())
     yield count, digest.hexdigest()

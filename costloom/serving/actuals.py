@@ -49,7 +49,8 @@ def _addressed_documents(log: DataFrame, reports: DataFrame) -> DataFrame:
 
 def complete_documents(log: DataFrame, reports: DataFrame) -> DataFrame:
     """The new state of just those documents that the reports complete."""
-    actual = F.struct(f"report.{ACTUAL}", F.col("report.received_at").alias("received_timestamp_utc"))
+    received = F.col("report.received_at").alias("received_timestamp_utc")
+    actual = F.struct(f"report.{ACTUAL}", received)
     return (
         _addressed_documents(log.where(F.col("status") == AWAITING), reports)
         .withColumns({"actual": actual, "status": F.lit(COMPLETED)})

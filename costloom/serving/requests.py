@@ -48,7 +48,9 @@ def _value_error(name: str, bounds: Bounds, number: Column) -> Column:
     return error
 
 
-def check_bodies(requests: DataFrame, required: Mapping[str, Bounds] = CHAMPION_INPUTS) -> DataFrame:
+def check_bodies(
+    requests: DataFrame, required: Mapping[str, Bounds] = CHAMPION_INPUTS
+) -> DataFrame:
     """Replace each ``body`` by its quality report and a ``features`` struct of its numbers.
 
     The report is ``passed``, ``checked_feature_count``, ``errors``, ``warnings`` and

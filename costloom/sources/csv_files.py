@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from costloom.errors import require_columns
@@ -34,9 +33,9 @@ def read_csv(
     """Read CSV files that share one header, typing their columns as ``schema`` declares.
 
     Header names match whatever their order, case and underscores, so ``BilledCost`` is read as
-    ``billed_cost``. Absent ``required`` columns are an error that names them, other absent
-    columns are null, and undeclared columns are kept as text. A file whose header differs from
-    the others stops the read, so that its values can't end up in the wrong columns.
+    ``billed_cost``. Absent ``required`` columns are an error that names them, and undeclared
+    columns are kept as text. A file whose header differs from the others stops the read, so that
+    its values can't end up in the wrong columns.
 
     Turn ``multi_line`` off if no field holds a line break: large files can then be split.
     """
@@ -50,11 +49,7 @@ def read_csv(
     require_columns(names, required, subject)
 
     as_written = StructType([StructField(name, to.dataType) for name, to in zip(header, fields)])
-    absent = {
-        field.name: F.lit(None).cast(field.dataType) for field in schema if field.name not in names
-    }
-    rows = spark.read.options(**options).schema(as_written).csv(path)
-    return rows.toDF(*names).withColumns(absent)
+    return spark.read.options(**options).schema(as_written).csv(path).toDF(*names)
 
 
 def write_csv(frame: DataFrame, path: str) -> None:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -17,15 +19,24 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def _glob(spark: SparkSession, pattern: str) -> Sequence[JavaObject]:
+    file_system, location = _resolve(spark, pattern)
+    return file_system.globStatus(location) or []
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted paths that match a glob pattern."""
-    file_system, location = _resolve(spark, pattern)
-    return sorted(found.getPath().toString() for found in file_system.globStatus(location) or [])
+    return sorted(found.getPath().toString() for found in _glob(spark, pattern))
+
+
+def exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether anything matches the path or glob pattern."""
+    return len(_glob(spark, pattern)) > 0
 
 
 def require_path(spark: SparkSession, path: str, subject: str) -> None:
     """Raise ``FileNotFoundError`` if nothing exists at the path or pattern."""
-    if not matching(spark, path):
+    if not exists(spark, path):
         raise FileNotFoundError(f"{subject} was not found at {path}")
 
 

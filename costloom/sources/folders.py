@@ -5,17 +5,20 @@ from __future__ import annotations
 from collections.abc import Iterator
 from urllib.parse import quote
 
+import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costloom.session import checkpointed, configure
+from costloom.session import checkpointed
 from costloom.sources.files import qualified, require_path
 
 _ENTRY = pa.schema([("file_path", pa.string()), ("size", pa.int64())])
 _ENTRY_DDL = "file_path string, size long"
 _SPREAD_LEVELS = 2
+# The paths that Spark's file sources take for metadata or unfinished copies.
+_HIDDEN = r"(?<![^/])(?:\.|_[^/=]*+(?!=))|\._COPYING_(?![^/])"
 
 
 def arrow_file_system(uri: str) -> tuple[fs.FileSystem, str]:
@@ -26,8 +29,8 @@ def arrow_file_system(uri: str) -> tuple[fs.FileSystem, str]:
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """``file_path``, relative to the folder, and ``size`` in bytes of every file below it.
 
-    Spark's file sources leave out empty files, so the executors walk the tree themselves. The
-    upper levels are spread over all tasks, each of which then lists its subtrees.
+    Spark's file sources leave out empty and hidden files, so the executors walk the tree
+    themselves. The upper levels are spread over all tasks, each of which then lists its subtrees.
     """
     require_path(spark, folder, "The folder")
     root = qualified(spark, folder)
@@ -58,17 +61,46 @@ def _open_folders(
             yield pa.record_batch([paths, [entry.size for entry in found]], schema=_ENTRY)
 
 
-def read_text_files(spark: SparkSession, folder: str) -> DataFrame:
-    """``file_path``, relative to the folder, and ``content`` of every file, empty ones too."""
-    listing = list_files(configure(spark), folder)
-    prefix = len(qualified(spark, folder)) + 1
-    filled = (
-        spark.read.format("binaryFile")
-        .options(recursiveFileLookup="true")
-        .load(folder)
+def read_whole_files(listing: DataFrame, folder: str, up_to_bytes: int) -> DataFrame:
+    """``file_path`` and ``content`` of all listed files that are no larger than the limit."""
+    spark = listing.sparkSession
+    root = qualified(spark, folder)
+    ordinary = (
+        spark.read.load(folder, format="binaryFile", recursiveFileLookup="true")
+        .where(F.col("length") <= up_to_bytes)
+        .select(_relative(F.col("path"), root), "content")
+        .where(~F.col("file_path").rlike(_HIDDEN))
+    )
+
+    @F.pandas_udf("binary")
+    def fetch(paths: pd.Series) -> pd.Series:
+        file_system, base = arrow_file_system(root)
+        return paths.map(lambda path: file_system.open_input_file(f"{base}/{path}").readall())
+
+    size = F.col("size")
+    overlooked = listing.where((size == 0) | F.col("file_path").rlike(_HIDDEN))
+    contents = ordinary.union(overlooked.select("file_path", fetch("file_path")))
+    return contents.withColumn("content", F.col("content").cast("string"))
+
+
+def read_lines(spark: SparkSession, folder: str, above_bytes: int) -> DataFrame:
+    """Each ``line`` of the files above the limit, with ``file_path`` and a sortable ``place``.
+
+    Many tasks share the reading of one such file.
+    """
+    # The path comes encoded as a URI, in which a plus sign stands for itself.
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    return (
+        spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+        .where(F.col("_metadata.file_size") > above_bytes)
         .select(
-            F.substr("path", F.lit(prefix + 1)).alias("file_path"),
-            F.col("content").cast("string"),
+            _relative(path, qualified(spark, folder)),
+            place.alias("place"),
+            F.regexp_replace("value", r"\r\z", "").alias("line"),
         )
     )
-    return filled.union(listing.where("size = 0").select("file_path", F.lit("")))
+
+
+def _relative(path: Column, root: str) -> Column:
+    return F.substr(path, F.lit(len(root) + 2)).alias("file_path")

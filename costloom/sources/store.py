@@ -132,14 +132,16 @@ class StoredTable:
         return _Write(number, kind, folder)
 
     def _load(self, writes: Sequence[_Write]) -> DataFrame:
-        schema = json.loads(files.read_text(self.spark, f"{writes[-1].folder}/_schema.json"))
+        declared = files.read_text(self.spark, f"{writes[-1].folder}/_schema.json")
+        schema = StructType.fromJson(json.loads(declared))
         reader = (
             self.spark.read.format(self.file_format)
             .options(**_FORMAT_OPTIONS.get(self.file_format, {}))
-            .schema(StructType.fromJson(schema))
+            .schema(schema)
         )
         folders = [write.folder for write in writes]
         if not self.partition_by:
             return reader.load(folders)
-        # Partition discovery allows only one root folder per scan.
-        return union_all([reader.load([folder]) for folder in folders])
+        # Partition discovery takes one root folder per scan, and needs a partition in it.
+        scans = [reader.load([root]) for root in folders if files.exists(self.spark, f"{root}/*=*")]
+        return union_all(scans) if scans else self.spark.createDataFrame([], schema)

@@ -19,7 +19,9 @@ from costloom.serving.log import PREDICTED_AT, is_measurable, logged_error
 from costloom.streaming.runner import StreamRun
 
 
-def track_sliding_error(run: StreamRun, length: str = "24 hours", step: str = "1 hour") -> DataFrame:
+def track_sliding_error(
+    run: StreamRun, length: str = "24 hours", step: str = "1 hour"
+) -> DataFrame:
     """Keep ``error_windows`` current: each series' error in overlapping windows of time."""
     windows = (
         run.stream("prediction_log")

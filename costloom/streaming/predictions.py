@@ -61,9 +61,8 @@ def match_arriving_actuals(run: StreamRun, patience_hours: int = 3) -> DataFrame
     reports = actuals.valid_reports(run.stream("actual_reports"))
     reports = run.watermarked(reports, "received_at", _TIE_MARGIN, prediction_id=F.lit(""))
     # Unlike dropping duplicates, grouping collapses a flood of redeliveries before the shuffle.
-    reports = reports.groupBy(F.col(PREDICTION_ID).alias("addressee"), "received_at", REPORT_ID).agg(
-        F.min(ACTUAL).alias(ACTUAL)
-    )
+    addressee = F.col(PREDICTION_ID).alias("addressee")
+    reports = reports.groupBy(addressee, "received_at", REPORT_ID).agg(F.min(ACTUAL).alias(ACTUAL))
 
     deadline = F.col(PREDICTED_AT) + F.expr(f"INTERVAL {patience_hours} hours")
     answers = (F.col("addressee") == F.col(PREDICTION_ID)) & F.col("received_at").between(

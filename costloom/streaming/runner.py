@@ -83,7 +83,7 @@ class StreamRun:
     def drain(self, *writers: DataStreamWriter) -> None:
         """Run the writers side by side until they have caught up with their input."""
         marker = f"{self.output_dir}/end_of_feed"
-        is_closed = bool(files.matching(self.spark, marker))
+        is_closed = files.exists(self.spark, marker)
         if is_closed and not self.final:
             raise DataQualityError(f"The feed into {self.output_dir} was declared ended")
         if self.final and not is_closed:

@@ -24,9 +24,10 @@ def track_fleet_hours(run: StreamRun, grace_minutes: int = 10) -> DataFrame:
 
     # Spark follows the slower of two watermarks. One on arrival times, which adds no rows, keeps
     # a VM whose clock runs ahead from closing hours that other VMs are still reporting on.
-    arrivals = run.watermarked(samples.select(F.col("received_at").alias(SAMPLED_AT)), SAMPLED_AT, grace)
+    arrivals = samples.select(F.col("received_at").alias(SAMPLED_AT))
+    arrival_clock = run.watermarked(arrivals, SAMPLED_AT, grace).where(F.year(SAMPLED_AT) < 0)
     timely = run.watermarked(samples.where(~is_late), SAMPLED_AT, grace).unionByName(
-        arrivals.where(F.year(SAMPLED_AT) < 0), allowMissingColumns=True
+        arrival_clock, allowMissingColumns=True
     )
 
     buckets = fleet_usage(timely, F.window(SAMPLED_AT, f"{BUCKET_SECONDS} seconds"))
@@ -39,7 +40,7 @@ def track_fleet_hours(run: StreamRun, grace_minutes: int = 10) -> DataFrame:
 
     table = run.table("fleet_hours", [FLEET, TIME])
     late_path = f"{run.output_dir}/late_samples"
-    set_aside = run.writer(samples.where(is_late), "late").format("parquet").option("path", late_path)
+    set_aside = run.writer(samples.where(is_late), "late").format("parquet").options(path=late_path)
     run.drain(run.each_batch(hours, "append", table.upsert), set_aside)
 
     late = run.spark.read.schema(samples.schema).parquet(late_path)

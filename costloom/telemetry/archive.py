@@ -7,15 +7,19 @@ source can't honour, so the files are read as text and cut up with array functio
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costloom.functions.numeric import total
 from costloom.functions.text import read_number
+from costloom.operators.joins import attach
 from costloom.operators.projection import with_columns_once
 from costloom.operators.quantiles import ranked_values, summary_statistics
 from costloom.schemas import SAMPLE_METRICS
-from costloom.sources.folders import read_text_files
+from costloom.session import checkpointed, configure
+from costloom.sources.folders import list_files, read_lines, read_whole_files
 
 # The header name of each sample column. Despite its name, the timestamp is in epoch seconds.
 HEADER_NAMES = {
@@ -39,6 +43,13 @@ _MEGABYTE = 1024**2
 _GIGABYTE = 1024**3
 
 
+class Archive(NamedTuple):
+    """The typed ``samples`` of the readable files, and the ``skipped`` files with the reason."""
+
+    samples: DataFrame
+    skipped: DataFrame
+
+
 def with_fleet(files: DataFrame) -> DataFrame:
     """Move the ``fleet_id=N`` folder out of ``file_path`` and into a column."""
     fleet = F.regexp_extract("file_path", _FLEET_FOLDER, 1).try_cast("long")
@@ -50,25 +61,58 @@ def with_fleet(files: DataFrame) -> DataFrame:
     )
 
 
-def read_archive(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file below the folder: ``file_path``, ``fleet_id`` and ``content``."""
-    return with_fleet(read_text_files(spark, folder))
+def read_archive(spark: SparkSession, folder: str, large_bytes: int = 16 * _MEGABYTE) -> Archive:
+    """Parse all files below the folder.
+
+    Ordinary files are parsed whole, which needs no shuffle. Those above ``large_bytes`` are read
+    line by line, so that one huge file doesn't end up in one task.
+    """
+    listing = list_files(configure(spark), folder)
+    whole = parse_files(with_fleet(read_whole_files(listing, folder, large_bytes)))
+    if listing.where(F.col("size") > large_bytes).isEmpty():
+        return whole
+    large = parse_lines(with_fleet(read_lines(spark, folder, large_bytes)))
+    return Archive(whole.samples.union(large.samples), whole.skipped.union(large.skipped))
+
+
+def parse_files(files: DataFrame) -> Archive:
+    """Parse rows of ``fleet_id``, ``file_path`` and the file's whole ``content``."""
+    lines = F.filter(F.split("content", r"\r?\n"), _is_filled)
+    split = with_columns_once(files, {"lines": lines})
+    widest = F.array_max(F.transform("lines", _width))
+    judged = _judged(split.withColumns({"first_line": F.get("lines", 0), "widest": widest}))
+    samples = _samples(_readable(judged).withColumn("line", F.explode("lines")))
+    return Archive(samples, _skipped(judged))
+
+
+def parse_lines(lines: DataFrame) -> Archive:
+    """Parse rows of ``fleet_id``, ``file_path``, one ``line`` and its ``place`` in the file."""
+    file = ["fleet_id", "file_path"]
+    lines = lines.where(_is_filled(F.col("line")))
+    outlines = lines.groupBy(*file).agg(
+        F.min_by("line", "place").alias("first_line"), F.max(_width(F.col("line"))).alias("widest")
+    )
+    judged = checkpointed(_judged(outlines))
+    return Archive(_samples(attach(lines, _readable(judged), file)), _skipped(judged))
 
 
-def _fields(line: Column) -> Column:
-    return F.split(line, SEPARATOR)
+def _is_filled(line: Column) -> Column:
+    return F.trim(line) != ""
+
+
+def _width(line: Column) -> Column:
+    """The number of fields in a line, found without cutting it up."""
+    without_separators = F.replace(line, F.lit(SEPARATOR), F.lit(""))
+    return (F.octet_length(line) - F.octet_length(without_separators)) / len(SEPARATOR) + 1
 
 
 def _judged(files: DataFrame) -> DataFrame:
-    """Add each file's ``lines``, ``header`` and ``vm_id``, and the ``reason`` to skip it."""
-    lines = F.filter(F.split("content", r"\r?\n"), lambda line: F.trim(line) != "")
-    split = with_columns_once(files, {"lines": lines})
+    """From ``first_line`` and the ``widest`` line, a file's ``header`` and ``reason`` to skip."""
     described = with_columns_once(
-        split,
+        files,
         {
             "vm_id": F.regexp_extract("file_path", _VM_FILE, 1).try_cast("long"),
-            "header": F.transform(_fields(F.get("lines", 0)), lambda name: F.trim(name)),
-            "widest": F.array_max(F.transform("lines", lambda line: F.size(_fields(line)))),
+            "header": F.transform(F.split("first_line", SEPARATOR), lambda name: F.trim(name)),
         },
     )
     absent = F.array_except(F.lit(list(HEADER_NAMES.values())), "header")
@@ -81,25 +125,28 @@ def _judged(files: DataFrame) -> DataFrame:
     return described.withColumn("reason", reason)
 
 
-def parse_samples(files: DataFrame) -> DataFrame:
-    """The typed samples of all readable files, without a shuffle.
+def _skipped(judged: DataFrame) -> DataFrame:
+    return judged.dropna(subset="reason").select("fleet_id", "file_path", "reason")
 
-    Lines without a readable timestamp are dropped, which includes every header line. Metrics
-    that are unreadable or cut off are null.
-    """
+
+def _readable(judged: DataFrame) -> DataFrame:
+    """The files that aren't skipped, with the place of each sample column in their lines."""
     places = {
         f"{column}_at": (F.array_position("header", name) - 1).cast("int")
         for column, name in HEADER_NAMES.items()
     }
-    readable = with_columns_once(_judged(files).where(F.col("reason").isNull()), places)
-    lines = readable.select("fleet_id", "vm_id", *places, F.explode("lines").alias("line"))
+    return with_columns_once(judged.where(F.col("reason").isNull()), places)
+
+
+def _samples(lines: DataFrame) -> DataFrame:
+    """Type the lines. Those without a readable timestamp are dropped, header lines among them."""
 
     def field(column: str) -> Column:
         return F.get("fields", F.col(f"{column}_at"))
 
     seconds = field("sampled_at")
     return (
-        with_columns_once(lines, {"fields": _fields(F.col("line"))})
+        with_columns_once(lines, {"fields": F.split("line", SEPARATOR)})
         .where(seconds.rlike(r"\A *\d{1,10} *\z"))
         .select(
             "fleet_id",
@@ -110,11 +157,6 @@ def parse_samples(files: DataFrame) -> DataFrame:
     )
 
 
-def skipped_files(files: DataFrame) -> DataFrame:
-    """The files that :func:`parse_samples` leaves out, each with the reason."""
-    return _judged(files).dropna(subset="reason").select("fleet_id", "file_path", "reason")
-
-
 def inventory(listing: DataFrame, largest: int = 10) -> DataFrame:
     """One row on the ``.csv`` files among ``file_path`` and ``size``: how many, and how large."""
     sized = listing.where(F.col("file_path").endswith(".csv"))

@@ -97,5 +97,6 @@ def approximate_decile_edges(
         .unpivot(FLEET, list(READINGS), "metric", "sketch")
         .where(F.col("sketch.sample_count") >= minimum_samples)
         .select("*", F.posexplode("sketch.edges").alias("index", "edge"))
-        .select(FLEET, "metric", (F.col("index") + 1).alias("decile"), "sketch.sample_count", "edge")
+        .withColumn("decile", F.col("index") + 1)
+        .select(FLEET, "metric", "decile", "sketch.sample_count", "edge")
     )

@@ -12,9 +12,9 @@ from costloom.telemetry.samples import FLEET
 
 def ingest_archive(spark: SparkSession, archive_dir: str, output_dir: str) -> DataFrame:
     """The samples in a folder of per-VM files. Unreadable files go to ``skipped_files``."""
-    files = archive.read_archive(spark, archive_dir)
-    StoredTable(spark, f"{output_dir}/skipped_files").replace(archive.skipped_files(files))
-    return archive.parse_samples(files)
+    samples, skipped = archive.read_archive(spark, archive_dir)
+    StoredTable(spark, f"{output_dir}/skipped_files").replace(skipped)
+    return samples
 
 
 def publish_five_minute_series(samples: DataFrame, output_dir: str) -> DataFrame:

@@ -60,4 +60,4 @@ def approx_fleet_decile_edges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def telemetry_skipped_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived files that can't be read, each with the reason."""
-    return archive.skipped_files(read_table(spark, data_dir, "telemetry_files"))
+    return archive.parse_files(read_table(spark, data_dir, "telemetry_files")).skipped

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -41,6 +42,24 @@ def add_file(data_dir: Path, name: str, rows: Iterable[Mapping]) -> None:
     pq.write_table(arrow_table(name, rows), folder / f"{len(list(folder.iterdir())):04d}.parquet")
 
 
+def stored_rows(data_dir: str, name: str) -> list[dict]:
+    """The rows of an input table, read without Spark."""
+    return pq.read_table(Path(data_dir, f"{name}.parquet")).to_pylist()
+
+
+@contextmanager
+def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in changes}
+    try:
+        for name, value in changes.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def records(frame: DataFrame, *order: str) -> list[dict]:
     """The rows as dictionaries with UTC times, sorted by the given columns."""
     rows = frame.toArrow().to_pylist()
@@ -64,7 +83,7 @@ def run_sql(statement: str, data_dir: str | Path) -> pa.Table:
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
                 connection.read_parquet(str(files)).create_view(name)
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def assert_same_tables(found: pa.Table, expected: pa.Table) -> None:
@@ -93,12 +112,10 @@ def _same_value(found: object, expected: object) -> bool:
 
 def _sort_key(row: list) -> tuple:
     """Exact values decide first, so that rounding in a double can't reorder rows."""
-    exact = [
-        (False, 0) if value is None else (True, repr(value) if isinstance(value, list | dict) else value)
-        for value in (None if isinstance(value, float) else value for value in row)
-    ]
-    rounded = [
-        (True, round(value, 6)) if isinstance(value, float) and not math.isnan(value) else (False, 0)
-        for value in row
-    ]
+    exact, rounded = [], []
+    for value in row:
+        is_double = isinstance(value, float)
+        comparable = repr(value) if isinstance(value, list | dict) else value
+        exact.append(() if value is None or is_double else (comparable,))
+        rounded.append((round(value, 6),) if is_double and not math.isnan(value) else ())
     return exact, rounded
