@@ -38,7 +38,7 @@ def _distinct_charges(charges: DataFrame, *shown: Column | str) -> DataFrame:
     """
     typed = (START, END, BILLED)
     rest = row_digest([f"`{name}`" for name in charges.columns if name not in typed])
-    return charges.groupBy(*typed, *shown, rest.alias("_rest")).agg(F.count("*").alias(_COPIES))
+    return charges.groupBy(*typed, *shown, *rest).agg(F.count("*").alias(_COPIES))
 
 
 def _surplus_copies() -> Column:

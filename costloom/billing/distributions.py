@@ -18,7 +18,8 @@ from costloom.functions.times import MICROS, floor_divide
 from costloom.operators.ordering import top_rows
 from costloom.operators.profiling import histograms
 from costloom.operators.projection import as_rows, with_columns_once
-from costloom.operators.quantiles import describe
+from costloom.operators.quantiles import QUARTILES, describe
+from costloom.session import checkpointed
 
 
 def _readable_costs(charges: DataFrame) -> DataFrame:
@@ -37,7 +38,8 @@ def charge_statistics(charges: DataFrame) -> DataFrame:
             measure("duration_seconds", duration_micros() / MICROS),
         )
     )
-    per_day = (
+    # Summed twice, the days could differ in their last bits between the two passes.
+    per_day = checkpointed(
         dated_charges(charges)
         .groupBy(DAY)
         .agg(net_cost().alias("cost"))
@@ -90,15 +92,14 @@ def cost_histograms(charges: DataFrame, bins: int = 100) -> DataFrame:
 
 def approximate_quartiles(charges: DataFrame, group: str, accuracy: int = 1000) -> DataFrame:
     """Each group's cost quartiles from a mergeable sketch, with a rank error of 1 / accuracy."""
-    shares = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
-    sketch = F.percentile_approx(BILLED, list(shares.values()), accuracy)
+    sketch = F.percentile_approx(BILLED, list(QUARTILES.values()), accuracy)
     return (
         _readable_costs(charges)
         .groupBy(group)
         .agg(
             F.count("*").alias("cost_count"),
             F.min(BILLED).alias("min_cost"),
-            *[sketch[index].alias(name) for index, name in enumerate(shares)],
+            *[sketch[index].alias(name) for index, name in enumerate(QUARTILES)],
             F.max(BILLED).alias("max_cost"),
         )
     )

@@ -19,7 +19,7 @@ from costloom.billing.charges import (
 from costloom.functions.numeric import percentage, total
 from costloom.operators.ordering import RANK, ranked, top_rows
 from costloom.operators.projection import with_columns_once
-from costloom.operators.quantiles import quantile, ranked_values
+from costloom.operators.quantiles import summarise
 from costloom.session import checkpointed
 
 
@@ -42,16 +42,9 @@ def _with_shares(
 
 def _with_typical_charge(charges: DataFrame, group: str, *totals: Column) -> DataFrame:
     """The ``totals`` of each group, with the mean and the exact median of its costs."""
-    return (
-        ranked_values(charges.select(group, BILLED), [group], BILLED)
-        .groupBy(group)
-        .agg(
-            *totals,
-            F.avg(BILLED).alias("mean_cost"),
-            quantile(BILLED, 0.5).alias("median_cost"),
-            record_count(),
-        )
-    )
+    aggregates = (*totals, F.avg(BILLED).alias("mean_cost"), record_count())
+    groups = summarise(charges, [group], BILLED, {"median_cost": 0.5}, *aggregates)
+    return groups.select(*groups.drop("record_count").columns, "record_count")
 
 
 def net_cost_ranking(charges: DataFrame, group: str) -> DataFrame:

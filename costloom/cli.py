@@ -112,7 +112,7 @@ def _experiment(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _profiles(spark: SparkSession, args: Namespace) -> DataFrame:
     """Export each series' training profile for drift monitoring."""
-    return monitoring.export_profiles(_hourly(spark, args), args.output)
+    return monitoring.export_profiles(_hourly(spark, args), args.output, as_files=args.as_files)
 
 
 def _anomalies(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -152,7 +152,7 @@ def _retrain(spark: SparkSession, args: Namespace) -> DataFrame:
     policy = RetrainingPolicy(args.minimum_rows, _gate(args))
     log, deployments = read_tables(spark, args.data, "prediction_log", "deployments")
     hourly = partial(_hourly, spark, args)
-    attempts = retraining.run_retraining(log, deployments, hourly, args.output, policy, args.name)
+    attempts = retraining.run_retraining(log, deployments, hourly, args.output, policy, args.job_id)
     return attempts.report.select(SERIES, "job_id", "job_status", "model_path")
 
 
@@ -208,20 +208,23 @@ def build_parser() -> ArgumentParser:
 
     for run in (_cost_history, _telemetry):
         add(run, _input_option)
-    for run in (_split, _train, _experiment, _profiles, _anomalies):
+    for run in (_split, _train, _experiment, _anomalies):
         add(run, _hourly_options)
     for run in (_score, _record_actuals, _datasets):
         add(run, _data_option)
     for run in (_promote, _lifecycle):
         add(run, _data_option, _gate_options)
 
+    profiles = add(_profiles, _hourly_options)
+    profiles.add_argument("--as-files", action="store_true", help="write one file per series")
+
     check = add(_check, _data_option)
     check.add_argument("--interval-seconds", type=int, default=DEFAULT_INTERVAL, help="60 or more")
     check.add_argument("--run-once", action="store_true", help="stop after catching up")
 
     retrain = add(_retrain, _data_option, _hourly_csv_options, _gate_options)
     retrain.add_argument("--minimum-rows", type=int, default=DEFAULT_POLICY.minimum_rows)
-    retrain.add_argument("--name", help="what the job ids of this run begin with")
+    retrain.add_argument("--job-id", help="names the folder of the reports; random by default")
 
     stream = add(_stream, _data_option)
     stream.add_argument("job", choices=STREAMS)

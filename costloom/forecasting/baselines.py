@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from costloom.forecasting.series import HOUR_COUNT, POSITION, valid_hours
+from costloom.forecasting.series import POSITION, valid_hours
 from costloom.forecasting.splits import SPLIT, TEST, VALIDATION, in_split
+from costloom.forecasting.validation import HOUR_COUNT
 from costloom.functions.accuracy import error_summary, mae, r_squared, rmse
 from costloom.schemas import COST, SERIES, TARGET
 

@@ -9,21 +9,18 @@ from costloom.forecasting.validation import hourly_intervals
 from costloom.functions.numeric import all_of, finite, is_finite
 from costloom.functions.times import MICROS
 from costloom.operators.ordering import extreme_rows
-from costloom.operators.quantiles import ranked_values, summary_statistics
+from costloom.operators.quantiles import describe
 from costloom.schemas import COST, HOURLY_METRICS, SERIES, TIME
 
 
 def metric_statistics(hourly: DataFrame) -> DataFrame:
     """Exact summary statistics of each series' finite values, metric by metric."""
     values = hourly.unpivot(SERIES, list(HOURLY_METRICS), "metric", "value")
-    return (
-        ranked_values(values.withColumn("value", finite("value")), [SERIES, "metric"], "value")
-        .groupBy(SERIES, "metric")
-        .agg(
-            F.count("value").alias("value_count"),
-            F.count_if(F.col("value").isNull()).alias("unusable_count"),
-            *summary_statistics("value"),
-        )
+    return describe(
+        values.withColumn("value", finite("value")),
+        [SERIES, "metric"],
+        "value",
+        unusable_count=F.count_if(F.col("value").isNull()),
     )
 
 

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 
 from costloom.forecasting import splits
 from costloom.forecasting.features import FEATURES, modelling_rows
-from costloom.forecasting.series import HOUR_COUNT
-from costloom.forecasting.validation import refused_series
+from costloom.forecasting.validation import HOUR_COUNT, refused_series
 from costloom.schemas import SERIES, TARGET, TIME
 from costloom.sources.store import StoredTable
 

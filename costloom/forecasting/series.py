@@ -7,12 +7,11 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from costloom.forecasting.validation import series_spans
+from costloom.forecasting.validation import HOUR_COUNT, series_spans
 from costloom.functions.times import HOUR, bucket_number, floor_divide
 from costloom.schemas import HOURLY_METRICS, SERIES, TIME
 
 POSITION = "position"
-HOUR_COUNT = "hour_count"
 BLOCK_HOURS = 1024
 
 _BLOCK = "_block"

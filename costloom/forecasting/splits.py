@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costloom.forecasting.features import modelling_rows
-from costloom.forecasting.series import HOUR_COUNT, POSITION
-from costloom.forecasting.validation import series_spans
+from costloom.forecasting.series import POSITION
+from costloom.forecasting.validation import HOUR_COUNT, series_spans
 from costloom.functions.numeric import sample_std
 from costloom.schemas import HOURLY_METRICS, SERIES, TARGET, TIME
 

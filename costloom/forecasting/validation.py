@@ -18,14 +18,14 @@ from costloom.operators.timelines import consecutive_intervals
 from costloom.schemas import HOURLY_METRICS, SERIES, TIME
 from costloom.sources.csv_files import read_csv
 
+HOUR_COUNT = "hour_count"
 MINIMUM_ROWS = 3
-FAULTS = (
+COUNTED_FAULTS = (
     "invalid_timestamps",
     "missing_cells",
     "infinite_cells",
     "negative_cells",
     "duplicate_timestamps",
-    "non_hourly_intervals",
 )
 
 _SUBJECT = "The hourly series"
@@ -56,88 +56,90 @@ def hourly_intervals(hourly: DataFrame) -> DataFrame:
     return consecutive_intervals(hourly, [SERIES], TIME, block_seconds=7 * 24 * HOUR)
 
 
-def _observations(hourly: DataFrame) -> DataFrame:
-    """One row per series with its ``row_count`` and a count for each of the ``FAULTS``."""
+def series_spans(hourly: DataFrame) -> DataFrame:
+    """Per series, its ``hour_count``, the number of its ``first_hour``, and ``is_valid``.
+
+    Also counts each of the ``COUNTED_FAULTS``, and says whether the series ``is_hourly``. This
+    takes one scan and no sort: every time sets a bit in a mask of 64 hours, and a series is hourly
+    if its times set as many bits as there are of them, all adjacent and equally far into the hour.
+    """
     require_columns(hourly.columns, (SERIES, TIME, *HOURLY_METRICS), _SUBJECT)
 
     def cells(is_faulty: Callable[[Column], Column]) -> Column:
-        return add_up(F.count_if(is_faulty(F.col(name))) for name in HOURLY_METRICS)
-
-    values = hourly.groupBy(SERIES).agg(
-        F.count("*").alias("row_count"),
-        F.count_if(F.col(TIME).isNull()).alias("invalid_timestamps"),
-        cells(lambda cell: cell.isNull() | F.isnan(cell)).alias("missing_cells"),
-        cells(lambda cell: F.abs(cell) == math.inf).alias("infinite_cells"),
-        cells(lambda cell: cell < 0).alias("negative_cells"),
+        return add_up(F.when(is_faulty(F.col(name)), 1).otherwise(0) for name in HOURLY_METRICS)
+
+    faulty_cells = {
+        "missing_cells": cells(lambda cell: cell.isNull() | F.isnan(cell)),
+        "infinite_cells": cells(lambda cell: F.abs(cell) == math.inf),
+        "negative_cells": cells(lambda cell: cell < 0),
+    }
+    hour = bucket_number(TIME, HOUR)
+    phase = F.pmod(F.unix_micros(TIME), F.lit(HOUR * MICROS)).alias("phase")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), hour.bitwiseAND(63).cast("int"))
+    masks = hourly.groupBy(SERIES, phase, F.shiftright(hour, 6)).agg(
+        F.count("*").alias("rows"),
+        F.count(TIME).alias("times"),
+        F.bit_or(bit).alias("mask"),
+        F.min(hour).alias("first"),
+        F.max(hour).alias("last"),
+        *[F.sum(count).alias(name) for name, count in faulty_cells.items()],
     )
-    length = F.col("interval_micros")
-    spacing = (
-        hourly_intervals(hourly)
-        .groupBy(SERIES)
-        .agg(
-            total("occurrences", length == 0).alias("duplicate_timestamps"),
-            total("occurrences", length != HOUR * MICROS).alias("non_hourly_intervals"),
-        )
+
+    times, distinct_times = F.sum("times"), total(F.bit_count("mask"))
+    is_hourly = (times == 0) | (
+        (distinct_times == times)
+        & (F.max("last") - F.min("first") + 1 == times)
+        & (F.min("phase") == F.max("phase"))
     )
-    return values.join(spacing, SERIES, "left").fillna(0, FAULTS)
+    spans = masks.groupBy(SERIES).agg(
+        F.sum("rows").alias(HOUR_COUNT),
+        F.min("first").alias("first_hour"),
+        (F.sum("rows") - times).alias("invalid_timestamps"),
+        *[F.sum(name).alias(name) for name in faulty_cells],
+        (times - distinct_times).alias("duplicate_timestamps"),
+        is_hourly.alias("is_hourly"),
+    )
+    return spans.withColumn("is_valid", all_of(_verdicts().values()))
 
 
 def _verdicts() -> dict[str, Column]:
-    faultless = {name: F.col(name) == 0 for name in FAULTS}
-    return {"row_count": F.col("row_count") >= MINIMUM_ROWS, **faultless}
+    """Whether a row of :func:`series_spans` passes, by the name of the check."""
+    return {
+        "row_count": F.col(HOUR_COUNT) >= MINIMUM_ROWS,
+        **{name: F.col(name) == 0 for name in COUNTED_FAULTS},
+        "non_hourly_intervals": F.col("is_hourly"),
+    }
 
 
 def validation_report(hourly: DataFrame) -> DataFrame:
     """One row per series and check: what was observed, and whether check and series pass."""
-    verdicts = _verdicts()
+    irregular = (
+        hourly_intervals(hourly)
+        .where(F.col("interval_micros") != HOUR * MICROS)
+        .groupBy(SERIES)
+        .agg(F.sum("occurrences").alias("non_hourly_intervals"))
+    )
     checks = [
         {
             "check_name": F.lit(name),
-            "observed": F.col(name),
+            "observed": F.coalesce(name, F.lit(0)),
             "result": F.when(passes, "PASS").otherwise("FAIL"),
         }
-        for name, passes in verdicts.items()
+        for name, passes in _verdicts().items()
     ]
-    is_valid = all_of(verdicts.values()).alias("series_valid")
-    return _observations(hourly).select(SERIES, as_rows(*checks), is_valid)
+    return (
+        series_spans(hourly)
+        .withColumn("row_count", F.col(HOUR_COUNT))
+        .join(irregular, SERIES, "left")
+        .select(SERIES, as_rows(*checks), F.col("is_valid").alias("series_valid"))
+    )
 
 
 def refused_series(hourly: DataFrame) -> DataFrame:
     """The series that can't be trained on, with the names of the checks they fail."""
     failed = F.array_compact(F.array(*[F.when(~ok, name) for name, ok in _verdicts().items()]))
     return (
-        _observations(hourly)
-        .select(SERIES, "row_count", failed.alias("failed_checks"))
-        .where(F.size("failed_checks") > 0)
-    )
-
-
-def series_spans(hourly: DataFrame) -> DataFrame:
-    """Per series, its ``hour_count``, the number of its ``first_hour``, and ``is_valid``.
-
-    The verdict equals that of :func:`validation_report`, but needs no sort. Every usable row
-    sets the bit of its hour; a series is valid if it sets as many bits as it has rows, those
-    bits are adjacent, and all its times lie equally far into their hour.
-    """
-    require_columns(hourly.columns, (SERIES, TIME, *HOURLY_METRICS), _SUBJECT)
-    hour = bucket_number(TIME, HOUR)
-    phase = F.pmod(F.unix_micros(TIME), F.lit(HOUR * MICROS))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), hour.bitwiseAND(63).cast("int"))
-    words = hourly.groupBy(SERIES, F.shiftright(hour, 6)).agg(
-        F.count("*").alias("rows"),
-        F.bit_or(F.when(has_usable_metrics(), bit)).alias("bits"),
-        F.min(hour).alias("first"),
-        F.max(hour).alias("last"),
-        F.min(phase).alias("low_phase"),
-        F.max(phase).alias("high_phase"),
-    )
-    rows = F.sum("rows")
-    is_valid = (
-        (rows >= MINIMUM_ROWS)
-        & (total(F.bit_count("bits")) == rows)
-        & (F.max("last") - F.min("first") + 1 == rows)
-        & (F.min("low_phase") == F.max("high_phase"))
-    )
-    return words.groupBy(SERIES).agg(
-        rows.alias("hour_count"), F.min("first").alias("first_hour"), is_valid.alias("is_valid")
+        series_spans(hourly)
+        .where(~F.col("is_valid"))
+        .select(SERIES, F.col(HOUR_COUNT).alias("row_count"), failed.alias("failed_checks"))
     )

@@ -16,8 +16,8 @@ def parse_document(text: Column | str) -> Column:
     # element only if nothing stood between the two.
     seal = F.xxhash64(text).cast("string")
     wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
-    is_single = F.try_variant_get(wrapped, "$[1]", "string") == seal
-    return F.when(text.rlike(r"\A\s*\{") & is_single, F.try_variant_get(wrapped, "$[0]", "variant"))
+    sealed = F.filter(F.array(wrapped), lambda it: F.try_variant_get(it, "$[1]", "string") == seal)
+    return F.when(text.rlike(r"\A\s*\{"), F.try_variant_get(F.get(sealed, 0), "$[0]", "variant"))
 
 
 def member(document: Column, *keys: str) -> Column:

@@ -55,8 +55,3 @@ def name_based_uuid(*parts: Column) -> Column:
     """A version 8 UUID that depends on ``parts`` alone, so that a retry repeats its ids."""
     digest = F.sha2(F.concat_ws("\x1f", *[part.cast("string") for part in parts]), 256)
     return F.regexp_replace(digest, r"\A(.{8})(.{4})(.{3})(.{3})(.{12}).*", "$1-$2-8$3-a$4-$5")
-
-
-def file_safe(text: Column | str) -> Column:
-    """The text reduced to letters, digits, hyphens and underscores."""
-    return F.regexp_replace(text, "[^0-9A-Za-z_-]", "")

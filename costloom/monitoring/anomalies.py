@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from costloom.forecasting.series import HOUR_COUNT, POSITION, valid_hours
+from costloom.forecasting.series import POSITION, valid_hours
+from costloom.forecasting.validation import HOUR_COUNT
 from costloom.functions.times import floor_divide
 from costloom.monitoring.isolation_forest import isolation_scores
 from costloom.operators.joins import attach
 from costloom.operators.ordering import top_rows
 from costloom.operators.partitioning import spread_over_cores
-from costloom.operators.quantiles import quantile, ranked_values
+from costloom.operators.quantiles import summarise
 from costloom.schemas import COST, HOURLY_METRICS, SERIES, TIME
 from costloom.session import checkpointed
 
@@ -65,11 +66,7 @@ def score_hours(
     schema = StructType([*hours.select(kept).schema, StructField(SCORE, DoubleType())])
     chunks = spread_over_cores(_in_chunks(hours, chunk_rows, seed), SERIES, "chunk")
     scored = checkpointed(chunks.groupBy(SERIES, "chunk").applyInPandas(score_chunk, schema))
-    limits = (
-        ranked_values(scored.select(SERIES, SCORE), [SERIES], SCORE)
-        .groupBy(SERIES)
-        .agg(quantile(SCORE, 1 - contamination).alias("limit"))
-    )
+    limits = summarise(scored, [SERIES], SCORE, {"limit": 1 - contamination})
     flagged = attach(scored, limits, [SERIES]).withColumn(FLAG, F.col(SCORE) > F.col("limit"))
     return flagged.drop("limit")
 
@@ -96,14 +93,13 @@ def compare_with_normal(scored: DataFrame) -> DataFrame:
     values = scored.withColumn(
         "hour_type", F.when(F.col(FLAG), "anomalous").otherwise("normal")
     ).unpivot(keys[:2], list(HOURLY_METRICS), "metric", "value")
-    return (
-        ranked_values(values, keys, "value")
-        .groupBy(*keys)
-        .agg(
-            F.count("*").alias("hour_count"),
-            F.avg("value").alias("mean"),
-            quantile("value", 0.5).alias("median"),
-            F.min("value").alias("minimum"),
-            F.max("value").alias("maximum"),
-        )
+    return summarise(
+        values,
+        keys,
+        "value",
+        {"median": 0.5},
+        F.count("*").alias("hour_count"),
+        F.min("value").alias("minimum"),
+        F.max("value").alias("maximum"),
+        F.avg("value").alias("mean"),
     )

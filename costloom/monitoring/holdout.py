@@ -8,21 +8,23 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from costloom.forecasting.baselines import persistence_error
-from costloom.forecasting.series import HOUR_COUNT, valid_hours
+from costloom.forecasting.series import POSITION, valid_hours
 from costloom.forecasting.splits import (
     DEFAULT_SHARES,
     SPLIT,
     TEST,
+    TRAIN,
     VALIDATION,
     SplitShares,
     in_split,
 )
+from costloom.forecasting.validation import HOUR_COUNT
 from costloom.functions.numeric import total
 from costloom.monitoring.binning import BIN, SMALLEST_SHARE, bin_index, psi_term
 from costloom.monitoring.performance import DEGRADATION_FACTOR
 from costloom.monitoring.profiles import PSI_THRESHOLDS
 from costloom.operators.joins import attach
-from costloom.operators.quantiles import distinct_deciles, ranked_values
+from costloom.operators.quantiles import distinct_deciles
 from costloom.schemas import COST, HOURLY_METRICS, SERIES, TARGET, TIME
 
 
@@ -40,7 +42,8 @@ def held_out_hours(
         recent, streak = hours.rowsBetween(1 - span, 0), hours.rowsBetween(1 - sustained, 0)
         is_full_streak = F.count("rolling_mae").over(streak) == sustained
         return (
-            rows.withColumns({SPLIT: shares.label(), TARGET: F.lead(COST).over(hours)})
+            rows.where(F.col(POSITION) > shares.sizes()[TRAIN])
+            .withColumns({SPLIT: shares.label(), TARGET: F.lead(COST).over(hours)})
             .withColumn("absolute_error", F.when(in_split(TEST), F.abs(persistence_error())))
             .withColumns(
                 {
@@ -98,11 +101,7 @@ def split_drift(held_out: DataFrame, features: Sequence[str]) -> DataFrame:
     """
     keys, value, deciles = [SERIES, "feature"], F.col("value"), F.col("deciles")
     values = held_out.unpivot([SERIES, SPLIT], list(features), "feature", "value")
-    breakpoints = (
-        ranked_values(values.where(in_split(VALIDATION)).drop(SPLIT), keys, "value")
-        .groupBy(*keys)
-        .agg(distinct_deciles("value").alias("deciles"))
-    )
+    breakpoints = distinct_deciles(values.where(in_split(VALIDATION)), keys, "value")
     is_binned = (F.size(deciles) >= 3) & value.between(F.get(deciles, 0), F.element_at(deciles, -1))
     place = F.when(is_binned, F.least(bin_index(value, deciles), F.size(deciles) - 1))
 

@@ -7,50 +7,68 @@ import math
 import numpy as np
 
 
-def _typical_depth(rows: np.ndarray) -> np.ndarray:
-    """The mean depth at which a random tree isolates one of that many rows."""
-    estimate = 2 * (np.log(np.maximum(rows - 1, 1)) + np.euler_gamma) - 2 * (rows - 1) / rows
-    return np.where(rows > 2, estimate, rows - 1)
-
-
 def isolation_scores(
     pool: np.ndarray, rows: np.ndarray, trees: int, tree_rows: int, seed: int
 ) -> np.ndarray:
     """Scores above 0 and up to 1 for ``rows``, from trees grown on random subsets of ``pool``.
 
-    No tree is stored: the scored rows descend each level as it is grown. The random draws
-    depend on the pool alone, so any part of a series gets the scores it would get in the whole.
+    The forest depends on the pool and the seed alone, so any part of a series gets the scores
+    that it would get as part of the whole.
     """
-    random = np.random.default_rng(seed)
     size = min(tree_rows, len(pool))
     height = math.ceil(math.log2(size))
+    feature, cut, left, depth = _grow(pool, trees, size, height, np.random.default_rng(seed))
+
+    cells, row_start = rows.ravel(), np.arange(len(rows)) * rows.shape[1]
+    node = np.arange(trees)[:, None]
+    for _ in range(height):
+        node = left[node] + (cells[row_start + feature[node]] > cut[node])
+    return 2 ** (-sum(depth[node]) / trees / _typical_depth(np.array(size)))
+
+
+def _typical_depth(rows: np.ndarray) -> np.ndarray:
+    """The mean depth at which a random tree isolates one of that many rows."""
+    estimate = 2 * (np.log(np.maximum(rows - 1, 1)) + np.euler_gamma) - 2 * (rows - 1) / rows
+    return np.where(rows > 2, estimate, rows - 1)
+
+
+def _grow(
+    pool: np.ndarray, trees: int, size: int, height: int, random: np.random.Generator
+) -> list[np.ndarray]:
+    """Each node's feature, cut, left child and depth. The roots come first; leaves loop back."""
+    cells, width = pool.ravel(), pool.shape[1]
+    # ``members`` lists the pool rows of the current level node by node, ``counts`` for each.
+    members = random.random((trees, len(pool))).argpartition(size - 1)[:, :size].ravel()
+    counts, first_id, levels = np.full(trees, size), 0, []
+
+    while len(counts):
+        own = np.arange(len(counts))
+        parent = own.repeat(counts)
+        feature = random.integers(width, size=len(counts))
+        low, high = _ranges(cells[members * width + feature[parent]], counts)
+
+        # Where the drawn feature is constant, draw again among those that aren't.
+        stuck = (low == high) & (counts > 1)
+        lows, highs = _ranges(pool[members[stuck[parent]]], counts[stuck])
+        feature[stuck] = ((1 + random.random(lows.shape)) * (highs > lows)).argmax(axis=1)
+        redrawn = np.arange(len(lows)), feature[stuck]
+        low[stuck], high[stuck] = lows[redrawn], highs[redrawn]
+
+        splits = (high > low) & (len(levels) < height)
+        cut = np.minimum(low + (high - low) * random.random(len(own)), np.nextafter(high, low))
+        left = 2 * splits.cumsum() - 2
+        onward = first_id + np.where(splits, len(own) + left, own)
+        depth = len(levels) + _typical_depth(counts)
+        levels.append((feature, np.where(splits, cut, np.inf), onward, depth))
+
+        members, parent = members[splits[parent]], parent[splits[parent]]
+        child = left[parent] + (cells[members * width + feature[parent]] > cut[parent])
+        members, counts = members[child.argsort(kind="stable")], np.bincount(child)
+        first_id += len(own)
+
+    return [np.concatenate(parts) for parts in zip(*levels)]
+
 
-    grown = random.random((trees, len(pool))).argpartition(size - 1)[:, :size].ravel()
-    counts = np.full(trees, size)
-    scored, node = np.tile(np.arange(len(rows)), trees), np.arange(trees).repeat(len(rows))
-    depth_sums = np.zeros(len(rows))
-
-    for level in range(height + 1):
-        # ``grown`` lists the pool rows node by node, ``counts`` rows for each.
-        values, starts = pool[grown], counts.cumsum() - counts
-        low, high = np.minimum.reduceat(values, starts), np.maximum.reduceat(values, starts)
-        feature = ((1 + random.random(low.shape)) * (high > low)).argmax(axis=1)
-        low, high = (ends[np.arange(len(counts)), feature] for ends in (low, high))
-        cut = np.minimum(random.uniform(low, high), np.nextafter(high, low))
-        splits = (high > low) & (level < height)
-        left_child = 2 * splits.cumsum() - 2
-
-        goes_on = splits[node]
-        depths = (level + _typical_depth(counts))[node[~goes_on]]
-        depth_sums += np.bincount(scored[~goes_on], depths, len(rows))
-        if not splits.any():
-            break
-        scored, node = scored[goes_on], node[goes_on]
-        node = left_child[node] + (rows[scored, feature[node]] > cut[node])
-
-        parent = np.flatnonzero(splits).repeat(counts[splits])
-        grown = grown[splits.repeat(counts)]
-        child = left_child[parent] + (pool[grown, feature[parent]] > cut[parent])
-        grown, counts = grown[child.argsort(kind="stable")], np.bincount(child)
-
-    return 2 ** (-depth_sums / trees / _typical_depth(np.array(size)))
+def _ranges(values: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    starts = counts.cumsum() - counts
+    return np.minimum.reduceat(values, starts), np.maximum.reduceat(values, starts)

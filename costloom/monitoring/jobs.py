@@ -12,6 +12,7 @@ from costloom.errors import DataQualityError
 from costloom.forecasting.splits import TRAIN, in_split, split_rows
 from costloom.monitoring import anomalies, profiles
 from costloom.monitoring.checks import CHECKED_AT, DEFAULT_INTERVAL, due_checks, run_checks
+from costloom.operators.partitioning import spread_over_cores
 from costloom.schemas import SERIES
 from costloom.session import checkpointed
 from costloom.sources.store import StoredTable
@@ -23,7 +24,7 @@ _log = logging.getLogger(__name__)
 
 
 def export_profiles(
-    hourly: DataFrame, output_dir: str, manifests: DataFrame | None = None
+    hourly: DataFrame, output_dir: str, manifests: DataFrame | None = None, as_files: bool = False
 ) -> DataFrame:
     """Write a JSON profile of each series' training rows, and return the profiles as a table.
 
@@ -40,7 +41,9 @@ def export_profiles(
             F.lit("1").alias("model_version"),
         )
     documents = profiles.profile_documents(built, manifests).select(SERIES, profiles.PROFILE)
-    written = profiles.profile_files(hourly.sparkSession, output_dir).replace(documents)
+    if as_files:
+        documents = spread_over_cores(documents, SERIES)
+    written = profiles.stored_profiles(hourly.sparkSession, output_dir, as_files).replace(documents)
 
     read_back = profiles.read_profiles(manifests.drop(profiles.PROFILE).join(written, SERIES))
     if faulty := read_back.dropna(subset="problem").select(SERIES, "problem").first():

@@ -19,7 +19,7 @@ from costloom.functions.numeric import all_of, is_finite, population_std
 from costloom.monitoring.binning import BIN, array_sum, count_bins, gather_bins, share_in_bin
 from costloom.operators.joins import attach
 from costloom.operators.projection import with_columns_once
-from costloom.operators.quantiles import distinct_deciles, ranked_values
+from costloom.operators.quantiles import distinct_deciles
 from costloom.schemas import COST, SERIES
 from costloom.session import checkpointed
 from costloom.sources.store import StoredTable
@@ -112,8 +112,8 @@ def build_profiles(rows: DataFrame, features: Sequence[str] = (COST,)) -> DataFr
     A feature that hardly varies gets one narrow bin around its mean instead of deciles.
     """
     keys, value = [SERIES, "feature"], F.col("value")
+    rows = checkpointed(rows.select(SERIES, *features))
     values = rows.unpivot(SERIES, list(features), "feature", "value").where(is_finite(value))
-    values = ranked_values(values, keys, "value")
 
     deciles, mean = F.col("deciles"), F.col("mean")
     margin = F.greatest(0.01 * F.abs(mean), F.lit(1e-6))
@@ -121,12 +121,9 @@ def build_profiles(rows: DataFrame, features: Sequence[str] = (COST,)) -> DataFr
         F.array(mean - margin, mean + margin)
     )
     measures = (F.count("*"), F.min(value), F.max(value), F.avg(value), population_std(value))
+    statistics = [measure.alias(name) for name, measure in zip(STATISTICS, measures)]
     summaries = checkpointed(
-        values.groupBy(*keys)
-        .agg(
-            *[measure.alias(name) for name, measure in zip(STATISTICS, measures)],
-            distinct_deciles("value").alias("deciles"),
-        )
+        distinct_deciles(values, keys, "value", *statistics)
         .where(F.col("training_sample_count") >= MINIMUM_SAMPLES)
         .select(*keys, *STATISTICS, edges.alias("edges"))
     )
@@ -175,6 +172,12 @@ def profile_documents(profiles: DataFrame, manifests: DataFrame) -> DataFrame:
     return manifests.join(features, SERIES).withColumn(PROFILE, text).drop("features")
 
 
-def profile_files(spark: SparkSession, output_dir: str) -> StoredTable:
-    """The stored profiles: one multi-line JSON file in a ``series_id=N`` folder per series."""
-    return StoredTable(spark, f"{output_dir}/profiles", file_format="text", partition_by=[SERIES])
+def stored_profiles(spark: SparkSession, output_dir: str, as_files: bool = False) -> StoredTable:
+    """The exported profiles, read as ``series_id`` and ``reference_profile``.
+
+    They are kept as one JSON record per series. ``as_files`` gives every series a folder with its
+    own multi-line JSON file instead, which is handier as long as the series are few.
+    """
+    if as_files:
+        return StoredTable(spark, f"{output_dir}/profile_files", (), "text", partition_by=[SERIES])
+    return StoredTable(spark, f"{output_dir}/profiles", file_format="json")

@@ -7,6 +7,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+BROADCAST_BYTES = 32 * 1024**2
+
+
+def broadcast_if_small(summary: DataFrame) -> DataFrame:
+    """Measure a checkpointed summary, and mark it for broadcast if it is small enough.
+
+    Spark would come to the same decision by itself, but only after shuffling the large side.
+    """
+    size = summary.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    return F.broadcast(summary) if (size or 0) <= BROADCAST_BYTES else summary
+
 
 def attach(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"

@@ -106,16 +106,17 @@ def histograms(frame: DataFrame, scales: Mapping[str, Column], bins: int) -> Dat
     )
 
 
-def row_digest(columns: Sequence[Column | str]) -> Column:
-    """SHA-256 of the columns' values, to compare wide rows without shuffling them."""
-    exact_times = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-    return F.sha2(F.to_json(F.struct(*columns), exact_times), 256)
+def row_digest(columns: Sequence[str]) -> list[Column]:
+    """128 bits of hash in two columns, to compare wide rows without shuffling them."""
+    # The hash passes over nulls, so it is told where they are.
+    parts = [*columns, *map(F.isnull, columns)]
+    return [F.xxhash64(F.lit(seed), *parts).alias(f"_digest_{seed}") for seed in (1, 2)]
 
 
 def unordered_fingerprint(columns: Sequence[str]) -> Column:
     """Aggregate: an identity of the group's rows that does not depend on their order.
 
-    Two independent row hashes are summed without overflow, which merges like any other sum.
+    The row digests are summed without overflow, which merges like any other sum.
     """
-    sums = [F.sum(F.xxhash64(F.lit(seed), *columns).cast("decimal(28,0)")) for seed in (1, 2)]
+    sums = [F.sum(half.cast("decimal(28,0)")) for half in row_digest(columns)]
     return F.sha2(F.concat_ws(":", F.count("*"), *sums), 256)

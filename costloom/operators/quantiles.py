@@ -1,64 +1,113 @@
-"""Exact quantiles by distributed sorting.
+"""Exact quantiles in two passes, without sorting the rows.
 
-Spark's ``percentile`` and ``median`` gather all of a group's values in one task's memory. Here
-the values are ranked in slices, after which a quantile is an ordinary aggregate that picks the
-two values around its position.
+Spark's ``percentile`` and ``median`` gather all of a group's values in one task's memory. Here a
+mergeable sketch first puts a narrow bracket around each quantile. The second pass counts the
+values inside the brackets one by one, and each stretch between two brackets as a whole. That
+leaves less than a thousandth of a large group per quantile, in which the quantile is looked up.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from costloom.functions.numeric import sample_std
-from costloom.operators.ordering import GROUP_SIZE, RANK, ranked
+from costloom.functions.numeric import add_up, sample_std
+from costloom.operators.joins import attach, broadcast_if_small
+from costloom.session import checkpointed
 
-_MISSING = "_missing"
+QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
+_SKETCH_ACCURACY = 10_000
+_BRACKET_MARGIN = 2 / _SKETCH_ACCURACY
 
-def ranked_values(frame: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Prepare the rows for :func:`quantile`. Null values stay, but take no part in the ranking."""
-    apart = frame.withColumn(_MISSING, F.col(value).isNull())
-    return ranked(apart, [*keys, _MISSING], [value]).drop(_MISSING)
 
+def summarise(
+    frame: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    quantiles: Mapping[str, float],
+    *aggregates: Column,
+) -> DataFrame:
+    """Like ``groupBy(*keys).agg(*aggregates)``, plus the named ``quantiles`` of ``value``.
 
-def quantile(value: str, share: float) -> Column:
-    """Aggregate over :func:`ranked_values`: the quantile, interpolated between its neighbours."""
-    index = F.col(RANK) - 1
-    position = F.when(F.col(value).isNotNull(), (F.col(GROUP_SIZE) - 1) * float(share))
-    below = F.max(F.when(index <= position, F.col(value)))
-    above = F.min(F.when(index >= position, F.col(value)))
-    return below + (above - below) * (F.max(position) % 1)
+    They are interpolated linearly, skip nulls, and are null for a group without values.
+    ``frame`` is read twice and must give the same values both times.
+    """
+    bounds = [
+        min(max(share + side * _BRACKET_MARGIN, 0.0), 1.0)
+        for share in quantiles.values()
+        for side in (-1, 1)
+    ]
+    sketch = F.percentile_approx(value, bounds, _SKETCH_ACCURACY).alias("_bounds")
+    summary = checkpointed(frame.groupBy(*keys).agg(sketch, *aggregates))
+
+    values = frame.select(*keys, F.col(value).alias("_value"))
+    bracketed = attach(values, broadcast_if_small(summary.select(*keys, "_bounds")), keys)
+    exact = (
+        _count_cells(bracketed, keys, len(quantiles))
+        .groupBy(*keys)
+        .agg(*[_look_up(share).alias(name) for name, share in quantiles.items()])
+    )
+    return attach(summary.drop("_bounds"), exact, keys)
 
 
-def distinct_deciles(value: str) -> Column:
-    """Aggregate over :func:`ranked_values`: the quantiles 0, 0.1, ..., 1 without repeats.
+def _count_cells(bracketed: DataFrame, keys: Sequence[str], brackets: int) -> DataFrame:
+    """Reduce each group to cells, with the ``_first`` and ``_last`` place that each takes up."""
+    value, bounds = F.col("_value"), F.col("_bounds")
+    entered = add_up((value >= bounds[2 * n]).cast("int") for n in range(brackets))
+    passed = add_up((value > bounds[2 * n + 1]).cast("int") for n in range(brackets))
+    cells = bracketed.groupBy(*keys, entered, F.when(entered > passed, value)).agg(
+        F.count(value).alias("_size"), F.min(value).alias("_low"), F.max(value).alias("_high")
+    )
+    group = Window.partitionBy(*keys)
+    so_far = F.sum("_size").over(group.orderBy("_low"))
+    return cells.withColumns(
+        {"_first": so_far - F.col("_size"), "_last": so_far - 1, "_all": F.sum("_size").over(group)}
+    )
 
-    They are rounded to nine decimals, so that noise in the interpolation can't move a value
-    that lies on a decile into the wrong bin.
-    """
-    return F.array_distinct(F.array(*[F.round(quantile(value, n / 10), 9) for n in range(11)]))
 
+def _look_up(share: float) -> Column:
+    """The values around a quantile lie in its bracket or right next to it, at a cell's end."""
+    position = (F.col("_all") - 1) * float(share)
+
+    def value_at(place: Column) -> Column:
+        is_here = place.between(F.col("_first"), F.col("_last"))
+        nearer_end = F.when(place == F.col("_first"), F.col("_low")).otherwise(F.col("_high"))
+        return F.max(F.when(is_here, nearer_end))
 
-def summary_statistics(value: str) -> list[Column]:
-    """Aggregates over :func:`ranked_values`: mean, sample deviation, range and quartiles."""
-    return [
+    below, above = value_at(F.floor(position)), value_at(F.ceil(position))
+    return below + (above - below) * (F.max(position) % 1)
+
+
+def describe(frame: DataFrame, keys: Sequence[str], value: str, **others: Column) -> DataFrame:
+    """Per group, the count of values, any ``others``, and mean, deviation, range and quartiles."""
+    described = summarise(
+        frame,
+        keys,
+        value,
+        QUARTILES,
+        F.count(value).alias("value_count"),
         F.avg(value).alias("mean"),
         sample_std(value).alias("std"),
         F.min(value).alias("minimum"),
-        quantile(value, 0.25).alias("p25"),
-        quantile(value, 0.50).alias("p50"),
-        quantile(value, 0.75).alias("p75"),
         F.max(value).alias("maximum"),
-    ]
+        *[aggregate.alias(name) for name, aggregate in others.items()],
+    )
+    statistics = ("mean", "std", "minimum", *QUARTILES, "maximum")
+    return described.select(*keys, "value_count", *others, *statistics)
 
 
-def describe(frame: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Per group, ``value_count`` and the :func:`summary_statistics` of the non-null values."""
-    return (
-        ranked_values(frame.select(*keys, value), keys, value)
-        .groupBy(*keys)
-        .agg(F.count(value).alias("value_count"), *summary_statistics(value))
-    )
+def distinct_deciles(
+    frame: DataFrame, keys: Sequence[str], value: str, *aggregates: Column
+) -> DataFrame:
+    """Per group, the ``aggregates`` and the quantiles 0, 0.1, ..., 1 as an array of ``deciles``.
+
+    They are rounded to nine decimals and freed of repeats, so that noise in the interpolation
+    can't move a value that lies on a decile into the wrong bin.
+    """
+    shares = {f"_decile_{n}": n / 10 for n in range(11)}
+    deciles = F.array_distinct(F.array(*[F.round(name, 9) for name in shares]))
+    summary = summarise(frame, keys, value, shares, *aggregates)
+    return summary.withColumn("deciles", deciles).drop(*shares)

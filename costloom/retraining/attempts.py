@@ -9,9 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costloom.forecasting.features import FEATURES
-from costloom.forecasting.series import HOUR_COUNT
 from costloom.forecasting.splits import TEST, TRAIN, VALIDATION, in_split, split_rows
-from costloom.forecasting.validation import MINIMUM_ROWS, series_spans
+from costloom.forecasting.validation import HOUR_COUNT, MINIMUM_ROWS, series_spans
 from costloom.functions.accuracy import error_summary
 from costloom.models.learners import Forecaster, Learner
 from costloom.models.linear import line_forecast

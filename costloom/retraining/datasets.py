@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from costloom.functions.numeric import is_quantity, total
 from costloom.functions.text import strip_whitespace
+from costloom.functions.times import floor_divide
+from costloom.operators.ordering import RANK, ranked
 from costloom.operators.sequential import scan_groups
 from costloom.schemas import ACTUAL, COST, SERIES
 from costloom.serving.log import (
@@ -90,32 +92,40 @@ def acceptance_report(
     )
 
 
-def fingerprints(records: DataFrame, deployments: DataFrame) -> DataFrame:
+def fingerprints(records: DataFrame, deployments: DataFrame, page_lines: int = 1000) -> DataFrame:
     """Per deployment, the SHA-256 of its records as lines of text in ``RECORD_ORDER``.
 
-    Anyone can recompute this identity from an export of the dataset. SHA-256 can't be split, so
-    a series streams through one task; where that is too slow, use
-    :func:`costloom.operators.profiling.unordered_fingerprint`.
+    Anyone can recompute this identity from an export of the dataset. Sorting the records and
+    writing them out in pages is spread over all tasks. Only SHA-256 itself can't be split, so a
+    series' finished pages stream through one hash, one at a time.
     """
     exact_time = F.date_format(PREDICTED_AT, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'+00:00'")
-    time_text = F.replace(exact_time, F.lit(".000000"), F.lit("")).alias("time_text")
-    digests = scan_groups(
-        records,
-        keys=[SERIES],
-        order=RECORD_ORDER,
-        inputs=[PREDICTION_ID, time_text, COST, ACTUAL, "model_version"],
-        scan=_digest_lines,
-        outputs="record_count long, fingerprint string",
+    # The JVM's formatter pads a double with zeros instead of giving its exact digits.
+    exact_digits = F.pandas_udf(lambda numbers: numbers.map("{:.17g}".format), "string")
+    line = F.concat_ws(
+        "|",
+        PREDICTION_ID,
+        F.replace(exact_time, F.lit(".000000"), F.lit("")),
+        exact_digits(COST),
+        exact_digits(ACTUAL),
+        "model_version",
+    )
+    in_order = F.sort_array(F.collect_list(F.struct(RANK, "line")))["line"]
+    pages = (
+        ranked(records, [SERIES], RECORD_ORDER)
+        .withColumn("line", line)
+        .groupBy(SERIES, floor_divide(F.col(RANK), page_lines).alias("page"))
+        .agg(F.count("*").alias("lines"), F.array_join(in_order, "\n").cast("binary").alias("text"))
     )
+    outputs = "record_count long, fingerprint string"
+    digests = scan_groups(pages, [SERIES], ["page"], ["lines", "text"], _digest_pages, outputs)
     without_records = {"record_count": 0, "fingerprint": hashlib.sha256().hexdigest()}
     return deployments.select(SERIES).join(digests, SERIES, "left").fillna(without_records)
 
 
-def _digest_lines(records: Iterator[tuple]) -> Iterator[tuple]:
-    """The numbers are written here because the JVM's formatter doesn't give exact digits."""
+def _digest_pages(pages: Iterator[tuple]) -> Iterator[tuple]:
     digest, count = hashlib.sha256(), 0
-    for count, (identifier, time, cost, actual, version) in enumerate(records, start=1):
-        if count > 1:
-            digest.update(b"\n")
-        digest.update(f"{identifier}|{time}|{cost:.17g}|{actual:.17g}|{version}".encode())
+    for lines, text in pages:
+        digest.update(b"\n" + text if count else text)
+        count += lines
     yield count, digest.hexdigest()

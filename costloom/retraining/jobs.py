@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Callable
 from dataclasses import replace
@@ -10,7 +11,6 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costloom.functions.text import file_safe
 from costloom.models.learners import save_model
 from costloom.monitoring.decisions import recommend_retraining
 from costloom.retraining import datasets
@@ -37,8 +37,9 @@ def publish_datasets(log: DataFrame, deployments: DataFrame, output_dir: str) ->
 
 
 def audit_reports(spark: SparkSession, report_dir: str) -> StoredTable:
-    """The audit trail: one JSON report per attempt, in a folder named by its job id."""
-    return StoredTable(spark, f"{report_dir}/reports", ["job_id"], "json", partition_by=["job_id"])
+    """The audit trail: one JSON report per attempt, in a folder named by the id of its job."""
+    keys = ["job_id", SERIES]
+    return StoredTable(spark, f"{report_dir}/reports", keys, "json", partition_by=["job_id"])
 
 
 def run_retraining(
@@ -47,13 +48,15 @@ def run_retraining(
     read_hourly: Callable[[], DataFrame],
     report_dir: str,
     policy: RetrainingPolicy = DEFAULT_POLICY,
-    run_name: str | None = None,
+    job_id: str = "",
 ) -> Attempts:
     """Monitor every deployment, retrain where needed, and write an audit report for each.
 
-    A job id is ``run_name``, by default a random one, followed by the series. Only models that
-    are ready for some series are saved and handed on, and only those series' reports name them.
+    ``job_id`` is reduced to characters that are safe in a file name, and is random if none is
+    left. Only models that are ready for some series are saved and handed on, and only those
+    series' reports name them.
     """
+    job_id = re.sub("[^0-9A-Za-z_-]", "", job_id) or str(uuid.uuid4())
     started_at = datetime.now(UTC)
     status = recommend_retraining(log, deployments)
     attempts = attempt_retraining(status, deployments, read_hourly, policy)
@@ -65,10 +68,9 @@ def run_retraining(
         F.when(ready_candidate == name, save_model(model, report_dir, name))
         for name, model in ready.items()
     ]
-    job_id = F.concat_ws("-", F.lit(run_name or uuid.uuid4().hex), F.col(SERIES).cast("string"))
     report = attempts.report.withColumns(
         {
-            "job_id": file_safe(job_id),
+            "job_id": F.lit(job_id),
             "model_path": F.coalesce(*paths, F.lit(None).cast("string")),
             "started_at_utc": F.lit(started_at),
             "finished_at_utc": F.lit(datetime.now(UTC)),

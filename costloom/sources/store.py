@@ -21,6 +21,7 @@ from pyspark.sql.types import StructType
 from costloom.operators.joins import attach
 from costloom.operators.ordering import top_rows
 from costloom.operators.projection import union_all
+from costloom.session import checkpointed
 from costloom.sources import files
 from costloom.sources.csv_files import CSV_OPTIONS
 
@@ -30,6 +31,7 @@ _FORMAT_OPTIONS = {
     "text": {"wholetext": "true"},
 }
 _FULL, _ADDED, _CHANGED = "full", "added", "changed"
+_BROADCAST_KEYS = 500_000
 
 
 class _Write(NamedTuple):
@@ -96,11 +98,19 @@ class StoredTable:
         return self._load([self._write(frame, _CHANGED)])
 
     def unseen(self, frame: DataFrame) -> DataFrame:
-        """The rows of ``frame`` whose key is not in the table."""
+        """The rows of ``frame`` whose key is not in the table.
+
+        A small batch is sent to the table's files, so that the table is only scanned. For a large
+        one, the keys of both sides are shuffled.
+        """
         writes = self._live_writes()
         if not writes:
             return frame
-        return attach(frame, self._load(writes).select(*self.keys), self.keys, "left_anti")
+        held = self._load(writes).select(*self.keys)
+        offered = checkpointed(frame.select(*self.keys))
+        if offered.count() <= _BROADCAST_KEYS:
+            held = attach(held, F.broadcast(offered), self.keys, "left_semi")
+        return attach(frame, held, self.keys, "left_anti")
 
     def compact(self) -> None:
         """Fold all writes into one, which keeps reads fast after many small ones."""

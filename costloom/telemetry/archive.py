@@ -16,7 +16,7 @@ from costloom.functions.numeric import total
 from costloom.functions.text import read_number
 from costloom.operators.joins import attach
 from costloom.operators.projection import with_columns_once
-from costloom.operators.quantiles import ranked_values, summary_statistics
+from costloom.operators.quantiles import describe
 from costloom.schemas import SAMPLE_METRICS
 from costloom.session import checkpointed, configure
 from costloom.sources.folders import list_files, read_lines, read_whole_files
@@ -40,7 +40,6 @@ SEPARATOR = ";\t"
 _FLEET_FOLDER = r"(?<![^/])fleet_id=(-?\d+)/"
 _VM_FILE = r"(?<![^/])(\d{1,18})\.csv\z"
 _MEGABYTE = 1024**2
-_GIGABYTE = 1024**3
 
 
 class Archive(NamedTuple):
@@ -165,11 +164,12 @@ def inventory(listing: DataFrame, largest: int = 10) -> DataFrame:
         .limit(largest)
         .agg(F.sort_array(F.collect_list(F.struct(-F.col("size"), "file_path")))["file_path"])
     )
-    megabytes = sized.select("size", (F.col("size") / _MEGABYTE).alias("megabytes"))
+    megabytes = sized.select(F.lit("csv").alias("kind"), (F.col("size") / _MEGABYTE).alias("mb"))
+    sizes = describe(megabytes, ["kind"], "mb", volume=F.sum("mb") / 1024)
     statistics = ("mean_mb", "std_mb", "min_mb", "p25_mb", "p50_mb", "p75_mb", "max_mb")
+    # Aggregating the one group again gives a row even when there are no files.
     return (
-        ranked_values(megabytes, [], "megabytes")
-        .agg(F.count("*"), total("size") / _GIGABYTE, *summary_statistics("megabytes"))
+        sizes.agg(total("value_count"), total("volume"), *map(F.first, sizes.columns[3:]))
         .toDF("file_count", "total_gb", *statistics)
         .withColumn("largest_files", biggest.scalar())
     )

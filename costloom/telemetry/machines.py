@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from costloom.functions.numeric import min_max_scale, sample_std
 from costloom.functions.times import HOUR, MICROS, floor_divide, floor_time
 from costloom.operators.joins import attach
-from costloom.operators.quantiles import quantile, ranked_values
+from costloom.operators.quantiles import summarise
 from costloom.operators.timelines import consecutive_intervals, fill_gaps
 from costloom.schemas import TIME
 from costloom.session import checkpointed
@@ -112,20 +112,21 @@ def vm_features(summary: DataFrame) -> DataFrame:
 def cost_index_summary(features: DataFrame) -> DataFrame:
     """The spread of the VM cost index in each fleet, and how many VMs are close to zero."""
     index = "resource_cost_index"
-    return (
-        ranked_values(features.select(FLEET, index), [FLEET], index)
-        .groupBy(FLEET)
-        .agg(
-            F.count("*").alias("vm_count"),
-            F.count(index).alias("indexed_vms"),
-            F.min(index).alias("min_index"),
-            F.avg(index).alias("mean_index"),
-            quantile(index, 0.5).alias("median_index"),
-            F.max(index).alias("max_index"),
-            sample_std(index).alias("std_index"),
-            F.count_if(F.col(index) < NEAR_ZERO_INDEX).alias("near_zero_vms"),
-        )
+    summary = summarise(
+        features,
+        [FLEET],
+        index,
+        {"median_index": 0.5},
+        F.count("*").alias("vm_count"),
+        F.count(index).alias("indexed_vms"),
+        F.min(index).alias("min_index"),
+        F.avg(index).alias("mean_index"),
+        F.max(index).alias("max_index"),
+        sample_std(index).alias("std_index"),
+        F.count_if(F.col(index) < NEAR_ZERO_INDEX).alias("near_zero_vms"),
     )
+    statistics = [f"{name}_index" for name in ("min", "mean", "median", "max", "std")]
+    return summary.select(FLEET, "vm_count", "indexed_vms", *statistics, "near_zero_vms")
 
 
 def sampling_intervals(samples: DataFrame) -> DataFrame:

@@ -96,16 +96,17 @@ def test_a_failed_check_is_recorded_and_made_up_for(spark, tmp_path, output_dir)
 def test_exported_profiles_are_fit_to_deploy(spark, output_dir):
     rows = daily_cycle(102, 1) + hours([50] * 102, 2) + daily_cycle(40, 3)
     deployments = table(spark, "deployments", [deployment(n, model_version="4") for n in (1, 2, 3)])
-    jobs.export_profiles(table(spark, "hourly_metrics", rows), output_dir, deployments)
+    hourly = table(spark, "hourly_metrics", rows)
+    jobs.export_profiles(hourly, output_dir, deployments, as_files=True)
 
-    files = sorted(Path(output_dir).glob("profiles/*/series_id=*/part-*"))
+    files = sorted(Path(output_dir).glob("profile_files/*/series_id=*/part-*"))
     varied, flat = (json.loads(path.read_text()) for path in files)
     assert (varied["schema_version"], varied["minimum_production_samples"]) == ("1.0", 30)
     assert varied["psi_thresholds"] == {"moderate": 0.1, "significant": 0.25}
     assert varied["features"][COST]["expected_bin_proportions"] == pytest.approx([0.1] * 10)
     assert flat["features"][COST]["internal_bin_edges"] == [49.5, 50.5]
 
-    written = profiles.profile_files(spark, output_dir).read()
+    written = profiles.stored_profiles(spark, output_dir, as_files=True).read()
     redeployed = deployments.drop(profiles.PROFILE).join(written, "series_id")
     checked = profiles.check_deployments(redeployed)
     assert lookup(checked, "series_id", "bin_count") == {1: 10, 2: 3}

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from costloom.operators import ordering, profiling, timelines
 from costloom.operators.joins import attach
-from costloom.operators.quantiles import describe
+from costloom.operators.quantiles import describe, summarise
 from costloom.operators.sequential import scan_groups
 from tests.support import assert_same_rows, at, lookup, records, settings
 
@@ -61,6 +61,16 @@ def test_quantiles_are_exact_and_skip_nulls(spark):
         assert found[size] == pytest.approx(np.quantile(group, [0.25, 0.5, 0.75]))
 
 
+@pytest.mark.parametrize("value", ["xxhash64(id) / 1e18", "id / 7", "-id", "pmod(id * id, 11)"])
+def test_quantiles_stay_exact_in_groups_that_the_sketch_compresses(spark, value):
+    size = F.floor(F.log(1.6, F.col("id") + 1)).alias("size")
+    frame = spark.range(0, 400_000, 1, 13).select(size, F.expr(value).cast("double").alias("x"))
+    shares = {f"q{n}": n / 20 for n in (0, 1, 2, 5, 6, 10, 14, 19, 20)}
+    found = lookup(summarise(frame, ["size"], "x", shares), "size", *shares)
+    for key, group in frame.toPandas().groupby("size")["x"]:
+        assert found[key] == pytest.approx(np.quantile(group, list(shares.values())), rel=1e-12)
+
+
 def test_attach_keeps_the_null_group(frame, rows):
     sizes = attach(frame, frame.groupBy("key").count(), ["key"]).select("key", "count")
     assert lookup(sizes.distinct(), "key", "count") == Counter(row[0] for row in rows)

@@ -64,10 +64,11 @@ def test_every_attempt_is_audited_and_only_ready_models_are_kept(spark, data_dir
     assert list(attempts.models) == ["series_line"]
     assert len(list(Path(output_dir, "models").iterdir())) == 1
 
-    files = Path(output_dir).glob("reports/*/job_id=*/part-*.json")
-    reports = {path.parent.name: json.loads(path.read_text()) for path in files}
-    assert sorted(reports) == [f"job_id=nightrun-{series}" for series in range(1, 8)]
-    ready, rejected = (reports[f"job_id=nightrun-{series}"] for series in (IMPROVABLE, PERFECT))
+    files = Path(output_dir).glob("reports/*/job_id=nightrun/part-*.json")
+    lines = [line for path in files for line in path.read_text().splitlines()]
+    reports = {report["series_id"]: report for report in map(json.loads, lines)}
+    assert len(lines) == len(reports) == 7
+    ready, rejected = reports[IMPROVABLE], reports[PERFECT]
     assert ready["split_sizes"] == {"train": 140, "validation": 30, "test": 30}
     assert ready["champion_test_metrics"] == {"sample_count": 30, "mae": 2, "rmse": 2, "bias": 2}
     assert [entry["candidate"] for entry in ready["candidates"]] == ["full_trees", "series_line"]
