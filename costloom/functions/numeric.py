@@ -47,6 +47,11 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions)
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    """The disjunction of the conditions."""
+    return reduce(operator.or_, conditions)
+
+
 def add_up(terms: Iterable[Column]) -> Column:
     """The sum of the terms within a row, from left to right; null if any of them is."""
     return reduce(operator.add, terms)

@@ -13,7 +13,7 @@ from costloom.session import checkpointed
 RANK = "rank"
 GROUP_SIZE = "group_size"
 
-_WHOLE, _ORIGIN, _SLICE, _ROW, _SHIFT = "_whole", "_origin", "_slice", "_row", "_shift"
+_WHOLE, _ORIGIN, _SLICE, _ROW, _ONE = "_whole", "_origin", "_slice", "_row", "_one"
 _GROUP_LIMIT_SETTING = "spark.sql.optimizer.windowGroupLimitThreshold"
 
 
@@ -38,17 +38,25 @@ def ranked(
         whole = frame.withColumn(_WHOLE, F.lit(0))
         return ranked(whole, [_WHOLE], order, accumulate, carry).drop(_WHOLE)
 
-    rows = _sorted_slices(frame, [*keys, *order])
+    rows = _sorted_slices(frame, [*keys, *order]).withColumn(_ONE, F.lit(1))
     piece = [_SLICE, *keys]
-    rows = attach(rows, _piece_offsets(rows, keys, accumulate, carry), piece)
+    # Only the first and the last group of a slice can be cut, so this is two rows per slice.
+    rows = attach(rows, F.broadcast(_cut_pieces(rows, keys, accumulate, carry)), piece, "left")
 
     in_piece = Window.partitionBy(*piece).orderBy(_ROW)
     through_row = in_piece.rowsBetween(Window.unboundedPreceding, 0)
     before_row = in_piece.rowsBetween(Window.unboundedPreceding, -1)
-    added = [(F.col(_ROW) + F.col(_SHIFT)).alias(RANK), F.col(GROUP_SIZE)]
+    whole_piece = in_piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def running(name: str) -> Column:
+        return F.coalesce(f"_before_{name}", F.lit(0)) + F.sum(name).over(through_row)
+
+    def in_group(name: str) -> Column:
+        return F.coalesce(f"_group_{name}", F.sum(name).over(whole_piece))
+
+    added = [running(_ONE).alias(RANK), in_group(_ONE).alias(GROUP_SIZE)]
     for name in accumulate:
-        running = F.col(f"_sum_before_{name}") + F.sum(name).over(through_row)
-        added += [running.alias(f"running_{name}"), F.col(f"group_{name}")]
+        added += [running(name).alias(f"running_{name}"), in_group(name).alias(f"group_{name}")]
     for name in carry:
         nearby = F.last(name, ignorenulls=True).over(before_row)
         added.append(F.coalesce(nearby, f"_last_before_{name}").alias(f"previous_{name}"))
@@ -65,38 +73,29 @@ def _sorted_slices(frame: DataFrame, order: Sequence[Column | str]) -> DataFrame
     return checkpointed(in_order.drop(_ORIGIN).withColumns(places))
 
 
-def _piece_offsets(
+def _cut_pieces(
     rows: DataFrame, keys: Sequence[str], accumulate: Sequence[str], carry: Sequence[str]
 ) -> DataFrame:
-    """For each group's piece of a slice, what the group's earlier pieces amount to."""
+    """For each piece of a group that spans several slices, what the other pieces amount to."""
+    summed = (_ONE, *accumulate)
     pieces = rows.groupBy(_SLICE, *keys).agg(
-        F.count("*").alias("_size"),
-        F.min(_ROW).alias("_first_row"),
-        *[F.sum(name).alias(f"_sum_{name}") for name in accumulate],
-        *[
-            F.max_by(name, F.when(F.col(name).isNotNull(), F.col(_ROW))).alias(f"_last_{name}")
-            for name in carry
-        ],
+        *[F.sum(name).alias(name) for name in summed],
+        *[F.max_by(x, F.when(F.col(x).isNotNull(), F.col(_ROW))).alias(f"_last_{x}") for x in carry],
     )
     group = Window.partitionBy(*keys).orderBy(_SLICE)
     earlier = group.rowsBetween(Window.unboundedPreceding, -1)
     every = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-    def sum_before(name: str) -> Column:
-        return F.coalesce(F.sum(name).over(earlier), F.lit(0))
-
     return pieces.select(
         _SLICE,
         *keys,
-        (sum_before("_size") - F.col("_first_row") + 1).alias(_SHIFT),
-        F.sum("_size").over(every).alias(GROUP_SIZE),
-        *[sum_before(f"_sum_{name}").alias(f"_sum_before_{name}") for name in accumulate],
-        *[F.sum(f"_sum_{name}").over(every).alias(f"group_{name}") for name in accumulate],
+        F.count("*").over(every).alias("_pieces"),
+        *[F.sum(name).over(earlier).alias(f"_before_{name}") for name in summed],
+        *[F.sum(name).over(every).alias(f"_group_{name}") for name in summed],
         *[
             F.last(f"_last_{name}", ignorenulls=True).over(earlier).alias(f"_last_before_{name}")
             for name in carry
         ],
-    )
+    ).where(F.col("_pieces") > 1)
 
 
 def top_rows(

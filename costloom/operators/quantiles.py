@@ -1,26 +1,31 @@
-"""Exact quantiles in two passes, without sorting the rows.
+"""Exact quantiles of groups of any size, without sorting the rows.
 
-Spark's ``percentile`` and ``median`` gather all of a group's values in one task's memory. Here a
-mergeable sketch first puts a narrow bracket around each quantile. The second pass counts the
-values inside the brackets one by one, and each stretch between two brackets as a whole. That
-leaves less than a thousandth of a large group per quantile, in which the quantile is looked up.
+Spark's ``percentile`` holds all different values of a group in one task's memory, so the groups
+are counted first. In those that are too large, mergeable sketches close in on each quantile
+until few values are left inside the brackets. Every value outside is then moved to the end of a
+bracket. That keeps the order of the values, and so the quantiles, but leaves few different ones.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from costloom.functions.numeric import add_up, sample_std
+from costloom.functions.numeric import any_of, sample_std
 from costloom.operators.joins import attach, broadcast_if_small
 from costloom.session import checkpointed
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 
-_SKETCH_ACCURACY = 10_000
-_BRACKET_MARGIN = 2 / _SKETCH_ACCURACY
+# The most values of one group that a task has to hold.
+GROUP_VALUE_LIMIT = 250_000
+
+_GRID_STEPS = 2000
+_SKETCH_ACCURACY = 4 * _GRID_STEPS
+_LOWS, _HIGHS, _UNSETTLED, _COARSE = "_lows", "_highs", "_unsettled", "_coarse"
 
 
 def summarise(
@@ -33,52 +38,82 @@ def summarise(
     """Like ``groupBy(*keys).agg(*aggregates)``, plus the named ``quantiles`` of ``value``.
 
     They are interpolated linearly, skip nulls, and are null for a group without values.
-    ``frame`` is read twice and must give the same values both times.
+    ``frame`` may be read several times, and must give the same finite values each time.
     """
-    bounds = [
-        min(max(share + side * _BRACKET_MARGIN, 0.0), 1.0)
-        for share in quantiles.values()
-        for side in (-1, 1)
-    ]
-    sketch = F.percentile_approx(value, bounds, _SKETCH_ACCURACY).alias("_bounds")
-    summary = checkpointed(frame.groupBy(*keys).agg(sketch, *aggregates))
-
-    values = frame.select(*keys, F.col(value).alias("_value"))
-    bracketed = attach(values, broadcast_if_small(summary.select(*keys, "_bounds")), keys)
-    exact = (
-        _count_cells(bracketed, keys, len(quantiles))
+    shares = list(quantiles.values())
+    exact = F.percentile(_COARSE, shares)
+    return (
+        _with_coarse_values(frame, keys, F.col(value), shares)
         .groupBy(*keys)
-        .agg(*[_look_up(share).alias(name) for name, share in quantiles.items()])
+        .agg(*aggregates, *[exact[place].alias(name) for place, name in enumerate(quantiles)])
     )
-    return attach(summary.drop("_bounds"), exact, keys)
 
 
-def _count_cells(bracketed: DataFrame, keys: Sequence[str], brackets: int) -> DataFrame:
-    """Reduce each group to cells, with the ``_first`` and ``_last`` place that each takes up."""
-    value, bounds = F.col("_value"), F.col("_bounds")
-    entered = add_up((value >= bounds[2 * n]).cast("int") for n in range(brackets))
-    passed = add_up((value > bounds[2 * n + 1]).cast("int") for n in range(brackets))
-    cells = bracketed.groupBy(*keys, entered, F.when(entered > passed, value)).agg(
-        F.count(value).alias("_size"), F.min(value).alias("_low"), F.max(value).alias("_high")
-    )
-    group = Window.partitionBy(*keys)
-    so_far = F.sum("_size").over(group.orderBy("_low"))
-    return cells.withColumns(
-        {"_first": so_far - F.col("_size"), "_last": so_far - 1, "_all": F.sum("_size").over(group)}
+def _with_coarse_values(
+    frame: DataFrame, keys: Sequence[str], value: Column, shares: Sequence[float]
+) -> DataFrame:
+    """Add a column with the same quantiles as ``value``, but few different values per group."""
+    is_large = F.col(_UNSETTLED) > GROUP_VALUE_LIMIT
+    large = checkpointed(frame.groupBy(*keys).agg(F.count("*").alias(_UNSETTLED)).where(is_large))
+    if large.isEmpty():
+        return frame.withColumn(_COARSE, value)
+
+    everything = {_LOWS: F.lit([-math.inf] * len(shares)), _HIGHS: F.lit([math.inf] * len(shares))}
+    brackets = large.withColumns(everything)
+    while not brackets.where(is_large).isEmpty():
+        bracketed = attach(frame, broadcast_if_small(brackets), keys)
+        brackets = checkpointed(_narrowed(bracketed, keys, value, shares))
+
+    reached = [F.when(value >= low, F.least(value, high)) for low, high in _brackets(shares)]
+    coarse = F.when(value.isNull() | F.col(_LOWS).isNull(), value).otherwise(
+        F.greatest(F.array_min(_LOWS), *reached)
     )
+    return attach(frame, broadcast_if_small(brackets), keys, "left").withColumn(_COARSE, coarse)
+
 
+def _brackets(shares: Sequence[float]) -> list[tuple[Column, Column]]:
+    return [(F.col(_LOWS)[place], F.col(_HIGHS)[place]) for place in range(len(shares))]
 
-def _look_up(share: float) -> Column:
-    """The values around a quantile lie in its bracket or right next to it, at a cell's end."""
-    position = (F.col("_all") - 1) * float(share)
 
-    def value_at(place: Column) -> Column:
-        is_here = place.between(F.col("_first"), F.col("_last"))
-        nearer_end = F.when(place == F.col("_first"), F.col("_low")).otherwise(F.col("_high"))
-        return F.max(F.when(is_here, nearer_end))
+def _narrowed(
+    bracketed: DataFrame, keys: Sequence[str], value: Column, shares: Sequence[float]
+) -> DataFrame:
+    """Lay an even grid over the values inside the brackets, and keep the steps near a quantile."""
+    brackets, is_inside = _brackets(shares), F.col("_is_inside")
+    grid = F.expr(f"array({', '.join(f'{n / _GRID_STEPS}D' for n in range(_GRID_STEPS + 1))})")
+    passed_over = [F.count_if(~is_inside & (value <= low)) for low, _ in brackets]
+    sketched = (
+        bracketed.withColumn("_is_inside", any_of((value > a) & (value < b) for a, b in brackets))
+        .groupBy(*keys)
+        .agg(
+            F.first(_LOWS).alias(_LOWS),
+            F.first(_HIGHS).alias(_HIGHS),
+            F.count(value).alias("_all"),
+            F.count_if(is_inside).alias("_inside"),
+            F.array(*passed_over).alias("_passed_over"),
+            F.percentile_approx(F.when(is_inside, value), grid, _SKETCH_ACCURACY).alias("_grid"),
+        )
+    )
 
-    below, above = value_at(F.floor(position)), value_at(F.ceil(position))
-    return below + (above - below) * (F.max(position) % 1)
+    def grid_step(place: Column) -> Column:
+        step = F.try_divide(place * _GRID_STEPS, F.col("_inside"))
+        return F.floor(F.least(F.greatest(step, F.lit(0)), F.lit(_GRID_STEPS))).cast("int")
+
+    # Two places and one step to either side cover the interpolation and the sketch's error.
+    lows, highs = [], []
+    for number, (share, (low, high)) in enumerate(zip(shares, brackets)):
+        place = (F.col("_all") - 1) * float(share) - F.col("_passed_over")[number]
+        below = F.coalesce(F.get("_grid", grid_step(place - 2) - 1), low)
+        above = F.coalesce(F.get("_grid", grid_step(place + 2) + 2), high)
+        lows.append(F.least(F.greatest(below, low), high))
+        highs.append(F.least(F.greatest(above, low), high))
+    at_most_inside = len(shares) * (5 * F.col("_inside") / _GRID_STEPS + 6)
+    return sketched.select(
+        *keys,
+        F.array(*lows).alias(_LOWS),
+        F.array(*highs).alias(_HIGHS),
+        at_most_inside.alias(_UNSETTLED),
+    )
 
 
 def describe(frame: DataFrame, keys: Sequence[str], value: str, **others: Column) -> DataFrame:

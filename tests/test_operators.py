@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from costloom.operators import ordering, profiling, timelines
+from costloom.operators import ordering, profiling, quantiles, timelines
 from costloom.operators.joins import attach
 from costloom.operators.quantiles import describe, summarise
 from costloom.operators.sequential import scan_groups
@@ -61,8 +61,18 @@ def test_quantiles_are_exact_and_skip_nulls(spark):
         assert found[size] == pytest.approx(np.quantile(group, [0.25, 0.5, 0.75]))
 
 
-@pytest.mark.parametrize("value", ["xxhash64(id) / 1e18", "id / 7", "-id", "pmod(id * id, 11)"])
-def test_quantiles_stay_exact_in_groups_that_the_sketch_compresses(spark, value):
+SPREADS = {
+    "random": "xxhash64(id) / 1e18",
+    "rising": "id / 7",
+    "falling": "-id",
+    "few_values": "pmod(id * id, 11)",
+    "half_copies": "if(id % 2 = 0, 0, abs(xxhash64(id) / 1e18))",
+}
+
+
+@pytest.mark.parametrize("value", SPREADS.values(), ids=SPREADS)
+def test_quantiles_stay_exact_in_groups_that_are_narrowed_repeatedly(spark, monkeypatch, value):
+    monkeypatch.setattr(quantiles, "GROUP_VALUE_LIMIT", 100)
     size = F.floor(F.log(1.6, F.col("id") + 1)).alias("size")
     frame = spark.range(0, 400_000, 1, 13).select(size, F.expr(value).cast("double").alias("x"))
     shares = {f"q{n}": n / 20 for n in (0, 1, 2, 5, 6, 10, 14, 19, 20)}
@@ -71,6 +81,17 @@ def test_quantiles_stay_exact_in_groups_that_the_sketch_compresses(spark, value)
         assert found[key] == pytest.approx(np.quantile(group, list(shares.values())), rel=1e-12)
 
 
+def test_a_large_group_reaches_its_task_as_few_values(spark, monkeypatch):
+    monkeypatch.setattr(quantiles, "GROUP_VALUE_LIMIT", 100)
+    value = F.when(F.col("id") < 200_000, F.xxhash64("id") / 1e18).alias("x")
+    frame = spark.range(0, 201_000, 1, 5).select(value, value.isNull().alias("is_blank"))
+    held = F.count_distinct("_coarse").alias("held")
+    summary = summarise(frame, ["is_blank"], "x", quantiles.QUARTILES, held)
+    found = lookup(summary, "is_blank", "held", "p50")
+    assert 6 <= found[False][0] <= 100
+    assert found[True] == (0, None)
+
+
 def test_attach_keeps_the_null_group(frame, rows):
     sizes = attach(frame, frame.groupBy("key").count(), ["key"]).select("key", "count")
     assert lookup(sizes.distinct(), "key", "count") == Counter(row[0] for row in rows)
