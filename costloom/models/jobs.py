@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from costloom.forecasting.splits import SPLIT, TEST, TRAIN, VALIDATION, in_split, split_rows
 from costloom.models.attribution import attribute_forecasts, most_influential
 from costloom.models.boosting import SUBSAMPLED_TREES, BoostedTrees, save_and_verify
-from costloom.models.learners import Learner, save_model, training_set
+from costloom.models.learners import Learner, save_model, without_forecast
 from costloom.models.selection import DEFAULT_CANDIDATES, select_challengers
 from costloom.operators.partitioning import spread_over_cores
 from costloom.schemas import COST, PREDICTED, SERIES, TARGET, TIME
@@ -30,9 +30,9 @@ def train_forecaster(
     rows = checkpointed(split_rows(hourly))
     held_out = rows.where(in_split(VALIDATION, TEST))
     if rows.isEmpty():
-        forecasts = held_out.withColumn(PREDICTED, F.lit(None).cast("double"))
+        forecasts = without_forecast(held_out)
     else:
-        model = learner.fit(training_set(rows.where(in_split(TRAIN))))
+        model = learner.fit(rows.where(in_split(TRAIN)))
         save_and_verify(model, held_out, output_dir, learner.name)
         forecasts = model.predict(held_out)
     persistence = F.col(COST).alias("persistence_forecast")
@@ -48,7 +48,7 @@ def explain_forecaster(
     if rows.isEmpty():
         attributions = spark.createDataFrame([], _ATTRIBUTION_SCHEMA)
     else:
-        model = learner.fit(training_set(rows.where(in_split(TRAIN))))
+        model = learner.fit(rows.where(in_split(TRAIN)))
         path = save_model(model, output_dir, learner.name)
         validation = spread_over_cores(rows.where(in_split(VALIDATION)), SERIES, TIME)
         attributions = attribute_forecasts(validation, model, path)

@@ -13,7 +13,8 @@ from costloom.forecasting.baselines import persistence_error
 from costloom.forecasting.features import FEATURES
 from costloom.forecasting.splits import SPLIT, TEST, TRAIN, VALIDATION, in_split
 from costloom.functions.accuracy import mae
-from costloom.models.learners import VECTOR, with_vector
+from costloom.functions.numeric import add_up
+from costloom.models.learners import VECTOR, with_vector, without_forecast
 from costloom.operators.joins import attach
 from costloom.schemas import COST, PREDICTED, SERIES, TARGET, TIME
 from costloom.session import checkpointed
@@ -81,18 +82,15 @@ def evaluate_lines(rows: DataFrame) -> DataFrame:
 def pooled_forecast(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Forecast all held-out rows with one least squares model of all training rows."""
     shown = (SERIES, TIME, SPLIT, TARGET)
-    rows = with_vector(checkpointed(rows.select(*shown, *features)), features)
+    rows = checkpointed(rows.select(*shown, *features))
     training, held_out = rows.where(in_split(TRAIN)), rows.where(in_split(VALIDATION, TEST))
     if training.isEmpty():
-        return held_out.select(*shown, F.lit(None).cast("double").alias(PREDICTED))
+        return without_forecast(held_out.select(*shown))
     # The normal equations take one pass over the rows. The iteration settings matter only when
     # collinear features make Spark solve those equations by descent, which reads no rows.
     regression = LinearRegression(
-        featuresCol=VECTOR,
-        labelCol=TARGET,
-        predictionCol=PREDICTED,
-        solver="normal",
-        maxIter=10_000,
-        tol=1e-15,
+        featuresCol=VECTOR, labelCol=TARGET, solver="normal", maxIter=10_000, tol=1e-15
     )
-    return regression.fit(training).transform(held_out).select(*shown, PREDICTED)
+    model = regression.fit(with_vector(training, features))
+    terms = (float(weight) * F.col(name) for weight, name in zip(model.coefficients, features))
+    return held_out.select(*shown, (model.intercept + add_up(terms)).alias(PREDICTED))

@@ -14,12 +14,13 @@ from costloom.forecasting.splits import TEST, TRAIN, VALIDATION, in_split
 from costloom.functions.accuracy import error_summary, mae
 from costloom.functions.numeric import is_quantity
 from costloom.models.boosting import FULL_TREES, SUBSAMPLED_TREES
-from costloom.models.learners import Forecaster, Learner, concurrently, training_set
+from costloom.models.learners import Forecaster, Learner, concurrently, without_forecast
+from costloom.models.series_trees import SeriesTrees
 from costloom.operators.projection import union_all
 from costloom.schemas import PREDICTED, SERIES, TARGET
 from costloom.session import checkpointed
 
-DEFAULT_CANDIDATES = (SUBSAMPLED_TREES, FULL_TREES)
+DEFAULT_CANDIDATES = (SeriesTrees(SUBSAMPLED_TREES), SeriesTrees(FULL_TREES))
 
 _log = logging.getLogger(__name__)
 
@@ -50,7 +51,7 @@ def select_challengers(
         raise ValueError("Selection needs at least one learner, each with a name of its own")
 
     # Among many series every learner wins somewhere, so the refits run alongside the first fits.
-    learned_from = [training_set(rows.where(part)) for part in (in_split(TRAIN), ~in_split(TEST))]
+    learned_from = rows.where(in_split(TRAIN)), rows.where(in_split(TRAIN, VALIDATION))
     attempts = [(learner, training) for learner in learners for training in learned_from]
     fits = concurrently(rows.sparkSession, lambda attempt: _try_fit(*attempt), attempts)
 
@@ -63,7 +64,7 @@ def select_challengers(
                 refit.predict(rows.where(in_split(TEST)))
             )
         else:
-            forecasts = rows.withColumn(PREDICTED, F.lit(None).cast("double"))
+            forecasts = without_forecast(rows)
         scores.append(_score(forecasts, learner.name, error))
 
     candidates = checkpointed(union_all(scores))

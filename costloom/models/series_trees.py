@@ -1,0 +1,114 @@
+"""Boosted trees for every series by itself, all fitted in one pass over the rows.
+
+Spark deals the series out to its tasks in small batches, and each ensemble comes back as one row
+of a table. Series that are too long for a task go to Spark ML's distributed boosting instead.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from costloom.forecasting.validation import HOUR_COUNT
+from costloom.models.boosting import BoostedTrees, FittedTrees
+from costloom.models.learners import without_forecast
+from costloom.models.tree_growth import boost, forecast
+from costloom.operators.partitioning import spread_over_cores
+from costloom.schemas import PREDICTED, SERIES, TARGET, TIME
+from costloom.session import checkpointed
+from costloom.sources import files
+
+# The longest series that one task boosts: three years of hours.
+LONGEST_OWN_FIT = 3 * 365 * 24
+
+_BATCH_ROWS = 1500
+_ENSEMBLE = (
+    f"{SERIES} long, depth int, base double, feature array<short>, cut array<double>, "
+    "leaf array<double>"
+)
+
+
+@dataclass(frozen=True)
+class FittedSeriesTrees:
+    """A table of one ensemble per series, and the ``shared`` model of the longest series."""
+
+    features: Sequence[str]
+    ensembles: DataFrame
+    shared: FittedTrees | None
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> FittedSeriesTrees:
+        """Read a model that :meth:`save` wrote."""
+        has_shared = files.exists(spark, f"{path}/shared")
+        return cls(
+            files.read_text(spark, f"{path}/features.txt").splitlines(),
+            spark.read.schema(_ENSEMBLE).parquet(f"{path}/ensembles"),
+            FittedTrees.load(f"{path}/shared") if has_shared else None,
+        )
+
+    def save(self, path: str) -> None:
+        """Write the ensembles as Parquet, and the shared model as a Spark ML pipeline."""
+        self.ensembles.write.parquet(f"{path}/ensembles")
+        if self.shared:
+            self.shared.save(f"{path}/shared")
+        names = "".join(f"{name}\n" for name in self.features)
+        files.create_text(self.ensembles.sparkSession, f"{path}/features.txt", names)
+
+    def predict(self, rows: DataFrame) -> DataFrame:
+        """Forecast each row with the trees of its series, else the shared ones, else as null."""
+        features = list(self.features)
+
+        def forecast_series(hours: pd.DataFrame, ensembles: pd.DataFrame) -> pd.DataFrame:
+            if ensembles.empty:
+                return hours.assign(**{PREDICTED: None})
+            trees, matrix = ensembles.iloc[0], hours[features].to_numpy(float)
+            return hours.assign(**{PREDICTED: forecast(trees, trees["depth"], matrix)})
+
+        def by_own_trees(hours: DataFrame) -> DataFrame:
+            paired = hours.groupBy(SERIES).cogroup(self.ensembles.groupBy(SERIES))
+            return paired.applyInPandas(forecast_series, without_forecast(hours).schema)
+
+        if self.shared is None:
+            return by_own_trees(rows)
+        short, long = (rows.join(self.ensembles, SERIES, how) for how in ("left_semi", "left_anti"))
+        return by_own_trees(short).unionByName(self.shared.predict(long))
+
+
+@dataclass(frozen=True)
+class SeriesTrees:
+    """The learner that boosts with ``settings`` on each series' own rows."""
+
+    settings: BoostedTrees
+
+    @property
+    def name(self) -> str:
+        """The name of the settings."""
+        return self.settings.name
+
+    @property
+    def features(self) -> Sequence[str]:
+        """The inputs of every series' model."""
+        return self.settings.features
+
+    def fit(self, rows: DataFrame) -> FittedSeriesTrees:
+        """Learn from all the given modelling rows."""
+        settings, features = self.settings, list(self.features)
+
+        def fit_batch(hours: pd.DataFrame) -> pd.DataFrame:
+            ids, series = zip(*hours.sort_values(TIME).groupby(SERIES))
+            matrices = [own[features].to_numpy(float) for own in series]
+            trees = boost(matrices, [own[TARGET].to_numpy() for own in series], settings)
+            return pd.DataFrame({SERIES: ids, "depth": settings.max_depth, **trees})
+
+        fits_a_task = F.col(HOUR_COUNT) <= LONGEST_OWN_FIT
+        short = rows.where(fits_a_task).select(SERIES, TIME, TARGET, *features)
+        batch = F.pmod(F.xxhash64(SERIES), F.lit(short.count() // _BATCH_ROWS + 1))
+        batches = spread_over_cores(short.withColumn("batch", batch), "batch").groupBy("batch")
+        ensembles = checkpointed(batches.applyInPandas(fit_batch, _ENSEMBLE))
+        long = rows.where(~fits_a_task)
+        shared = None if long.isEmpty() else settings.fit(long)
+        return FittedSeriesTrees(features, ensembles, shared)

@@ -1,0 +1,94 @@
+"""Squared-error boosting on histograms (Friedman, 2001) for a batch of series in one task.
+
+Each series starts at a root of its own, so one array operation grows a level for all of them,
+and no series affects another. Trees are complete: a node that isn't split sends every row left.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Mapping, Sequence
+from itertools import pairwise
+
+import numpy as np
+
+from costloom.models.boosting import BoostedTrees
+
+_BINS = 32
+
+
+def boost(
+    matrices: Sequence[np.ndarray], targets: Sequence[np.ndarray], settings: BoostedTrees
+) -> dict[str, list]:
+    """Per series, its ``base`` forecast and its trees' ``feature``, ``cut`` and ``leaf`` lists."""
+    edges = np.stack([_bin_edges(matrix) for matrix in matrices])
+    bins = np.hstack([list(map(np.searchsorted, own, x.T)) for own, x in zip(edges, matrices)])
+    residual = np.concatenate([target - target.mean() for target in targets])
+    position = np.concatenate([np.arange(len(target)) for target in targets])
+    count, root, every_row = len(targets), (position == 0).cumsum() - 1, np.arange(len(position))
+
+    features, lasts, leaves = [], [], []
+    for number in range(settings.rounds):
+        random = np.random.default_rng([settings.seed, number])
+        columns = random.permutation(len(bins))[: math.ceil(len(bins) * settings.feature_fraction)]
+        rows = np.flatnonzero(random.random(position.max() + 1)[position] < settings.row_fraction)
+        cells = bins[columns].take(rows, axis=1) * len(columns) + np.arange(len(columns))[:, None]
+        errors, node = residual[rows], root
+        for level in range(settings.max_depth):
+            last, column = _best_splits(cells, errors, node[rows], count << level, settings)
+            features.append(columns[column].reshape(count, -1))
+            lasts.append(last.reshape(count, -1))
+            node = 2 * node + (bins[columns[column][node], every_row] > last[node])
+        leaf = settings.learning_rate * _means(errors, node[rows], count << settings.max_depth)
+        leaves.append(leaf.reshape(count, -1))
+        residual -= leaf[node]
+
+    feature = np.hstack(features)
+    return {
+        "base": [target.mean() for target in targets],
+        "feature": list(feature),
+        "cut": list(edges[np.arange(count)[:, None], feature, np.hstack(lasts)]),
+        "leaf": list(np.hstack(leaves)),
+    }
+
+
+def forecast(ensemble: Mapping[str, np.ndarray], depth: int, matrix: np.ndarray) -> np.ndarray:
+    """Walk all rows of a series down all of its trees at once."""
+    leaf = ensemble["leaf"].reshape(-1, 2**depth)
+    feature, cut = (ensemble[name].reshape(len(leaf), -1) for name in ("feature", "cut"))
+    trees, rows, node = np.arange(len(leaf))[:, None], np.arange(len(matrix)), 0
+    for level in range(depth):
+        place = trees, 2**level - 1 + node
+        node = 2 * node + (matrix[rows, feature[place]] > cut[place])
+    return ensemble["base"] + leaf[trees, node].sum(axis=0)
+
+
+def _bin_edges(matrix: np.ndarray) -> np.ndarray:
+    """Per column, the inclusive upper edges of bins that hold about equally many rows."""
+    quantiles = np.quantile(matrix, np.arange(1, _BINS) / _BINS, axis=0, method="midpoint")
+    return np.vstack([quantiles, np.full(matrix.shape[1], np.inf)]).T
+
+
+def _means(errors: np.ndarray, node: np.ndarray, nodes: int) -> np.ndarray:
+    return np.bincount(node, errors, nodes) / np.maximum(np.bincount(node, None, nodes), 1)
+
+
+def _best_splits(
+    cells: np.ndarray, errors: np.ndarray, node: np.ndarray, nodes: int, settings: BoostedTrees
+) -> tuple[np.ndarray, np.ndarray]:
+    """Per node, the last bin of the left side and the column that remove the most error."""
+    width, places = len(cells), (cells * nodes + node).ravel()
+    centred = np.tile(errors - _means(errors, node, nodes)[node], width)
+    histograms = np.empty((_BINS, 2, width * nodes), np.float32)
+    for part, weights in enumerate((centred, None)):
+        histograms[:, part] = np.bincount(places, weights, _BINS * width * nodes).reshape(_BINS, -1)
+    for lower, upper in pairwise(histograms):
+        upper += lower
+
+    sums, left = histograms[:, 0], histograms[:, 1]
+    right = left[-1] - left
+    gains = sums * sums / (left * right + 1e-9)
+    gains *= np.minimum(left, right) >= settings.min_leaf_rows
+    column = gains.max(axis=0).reshape(width, nodes).argmax(axis=0)
+    chosen = gains[:, column * nodes + np.arange(nodes)]
+    return np.where(chosen.any(axis=0), chosen.argmax(axis=0), _BINS - 1), column

@@ -37,38 +37,44 @@ def _grow(
 ) -> list[np.ndarray]:
     """Each node's feature, cut, left child and depth. The roots come first; leaves loop back."""
     cells, width = pool.ravel(), pool.shape[1]
-    # ``members`` lists the pool rows of the current level node by node, ``counts`` for each.
-    members = random.random((trees, len(pool))).argpartition(size - 1)[:, :size].ravel()
-    counts, first_id, levels = np.full(trees, size), 0, []
+    # For each row of each tree: where it starts in ``cells``, and its node in the current level.
+    starts = random.random((trees, len(pool))).argpartition(size - 1)[:, :size].ravel() * width
+    node, first_id, levels = np.arange(trees).repeat(size), 0, []
 
-    while len(counts):
-        own = np.arange(len(counts))
-        parent = own.repeat(counts)
+    while len(node):
+        counts = np.bincount(node)
         feature = random.integers(width, size=len(counts))
-        low, high = _ranges(cells[members * width + feature[parent]], counts)
-
-        # Where the drawn feature is constant, draw again among those that aren't.
-        stuck = (low == high) & (counts > 1)
-        lows, highs = _ranges(pool[members[stuck[parent]]], counts[stuck])
-        feature[stuck] = ((1 + random.random(lows.shape)) * (highs > lows)).argmax(axis=1)
-        redrawn = np.arange(len(lows)), feature[stuck]
-        low[stuck], high[stuck] = lows[redrawn], highs[redrawn]
-
-        splits = (high > low) & (len(levels) < height)
+        low, high = np.zeros((2, len(counts)))
+        if len(levels) < height:
+            low, high = _ranges(cells[starts + feature[node]], node, len(counts))
+
+            # Where the drawn feature is constant, draw again among those that aren't.
+            stuck = (low == high) & (counts > 1)
+            inside, every = np.flatnonzero(stuck[node]), np.arange(width)
+            slots = (stuck.cumsum() - 1)[node[inside], None] * width + every
+            lows, highs = _ranges(cells[starts[inside, None] + every], slots, stuck.sum() * width)
+            lots = ((1 + random.random(len(lows))) * (highs > lows)).reshape(-1, width)
+            feature[stuck] = lots.argmax(axis=1)
+            redrawn = np.arange(len(lots)) * width + feature[stuck]
+            low[stuck], high[stuck] = lows[redrawn], highs[redrawn]
+
+        splits, own = high > low, np.arange(len(counts))
         cut = np.minimum(low + (high - low) * random.random(len(own)), np.nextafter(high, low))
         left = 2 * splits.cumsum() - 2
         onward = first_id + np.where(splits, len(own) + left, own)
         depth = len(levels) + _typical_depth(counts)
         levels.append((feature, np.where(splits, cut, np.inf), onward, depth))
 
-        members, parent = members[splits[parent]], parent[splits[parent]]
-        child = left[parent] + (cells[members * width + feature[parent]] > cut[parent])
-        members, counts = members[child.argsort(kind="stable")], np.bincount(child)
+        go_on = splits[node]
+        starts, node = starts.compress(go_on), node.compress(go_on)
+        node = left[node] + (cells[starts + feature[node]] > cut[node])
         first_id += len(own)
 
     return [np.concatenate(parts) for parts in zip(*levels)]
 
 
-def _ranges(values: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    starts = counts.cumsum() - counts
-    return np.minimum.reduceat(values, starts), np.maximum.reduceat(values, starts)
+def _ranges(values: np.ndarray, slots: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    low, high = np.full(count, np.inf), np.full(count, -np.inf)
+    np.minimum.at(low, slots.ravel(), values.ravel())
+    np.maximum.at(high, slots.ravel(), values.ravel())
+    return low, high

@@ -1,4 +1,4 @@
-"""The forecast of the coming hour by each series' deployed 22-feature model."""
+"""The forecast of each series' coming hour from the 22 features of its newest one."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from costloom.forecasting.features import latest_features
 from costloom.functions.numeric import is_quantity
 from costloom.models.deployed import telemetry_forecast, telemetry_model_fits
+from costloom.models.learners import Forecaster
 from costloom.schemas import PREDICTED, SERIES, TIME
 from costloom.serving.requests import FORECAST_HORIZON, SCORED, if_scored
 
@@ -34,3 +35,14 @@ def forecast_next_hour(hourly: DataFrame, deployments: DataFrame) -> DataFrame:
         .withColumn("outcome", outcome)
         .select(SERIES, "outcome", *if_scored(answer))
     )
+
+
+def forecast_with_model(hourly: DataFrame, model: Forecaster) -> DataFrame:
+    """A trained model's forecast for each series whose two newest hours are fit to serve from."""
+    outcome = F.when(is_quantity(PREDICTED), SCORED).otherwise("invalid_prediction")
+    answer = {PREDICTED: F.col(PREDICTED), "forecast_horizon": F.lit(FORECAST_HORIZON)}
+    return (
+        model.predict(latest_features(hourly))
+        .withColumn("outcome", outcome)
+        .select(SERIES, "outcome", TIME, *if_scored(answer))
+    )

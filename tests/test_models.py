@@ -10,16 +10,19 @@ from pyspark.sql import functions as F
 
 from costloom.forecasting.features import FEATURES, has_full_history
 from costloom.forecasting.splits import TEST, TRAIN, VALIDATION, in_split, split_rows
-from costloom.models import attribution, jobs, linear, tuning
+from costloom.models import attribution, jobs, linear, series_trees, tuning
 from costloom.models.boosting import SUBSAMPLED_TREES, BoostedTrees, FittedTrees
-from costloom.models.learners import save_model, training_set
+from costloom.models.learners import save_model
+from costloom.models.saved import load_model
 from costloom.models.selection import select_challengers
+from costloom.models.series_trees import FittedSeriesTrees, SeriesTrees
 from costloom.schemas import COST, PREDICTED, TARGET
+from costloom.serving.next_hour import forecast_with_model
 from costloom.session import checkpointed
 from costloom.sources.store import StoredTable
 from costloom.sources.tables import read_table
 from tests.builders import daily_cycle, hours
-from tests.support import lookup, records, table
+from tests.support import assert_same_rows, lookup, records, table
 
 FEW_TREES = replace(SUBSAMPLED_TREES, rounds=6)
 
@@ -75,18 +78,86 @@ def test_boosted_trees_beat_persistence_on_held_out_hours(hourly, output_dir):
 
 
 def test_a_fit_ignores_row_order_and_survives_saving(rows, output_dir):
-    model = FEW_TREES.fit(training_set(rows))
-    shuffled = FEW_TREES.fit(training_set(rows.orderBy(COST).repartition(5)))
+    model = FEW_TREES.fit(rows)
+    shuffled = FEW_TREES.fit(rows.orderBy(COST).repartition(5))
     reloaded = FittedTrees.load(save_model(model, output_dir, "trees"))
     forecasts = [records(each.predict(rows)) for each in (model, shuffled, reloaded)]
     assert forecasts[0] == forecasts[1] == forecasts[2]
     assert sum(reloaded.importances().values()) == pytest.approx(1)
 
 
+def boost_by_brute_force(matrix, target, settings):
+    """The forecasts of the training rows, trying every split of every node."""
+
+    def scatter(errors):
+        return ((errors - errors.mean()) ** 2).sum()
+
+    def tree(matrix, errors, depth):
+        sides = [column <= cut for column in matrix.T for cut in np.unique(column)]
+        sides = [left for left in sides if min(left.sum(), (~left).sum()) >= settings.min_leaf_rows]
+        fitted = np.full(len(errors), errors.mean())
+        if depth and sides:
+            left = min(sides, key=lambda left: scatter(errors[left]) + scatter(errors[~left]))
+            for side in (left, ~left):
+                fitted[side] = tree(matrix[side], errors[side], depth - 1)
+        return fitted
+
+    forecasts = np.full(len(target), target.mean())
+    for _ in range(settings.rounds):
+        forecasts += settings.learning_rate * tree(matrix, target - forecasts, settings.max_depth)
+    return forecasts
+
+
+@pytest.mark.parametrize("min_leaf_rows", [1, 15])
+def test_each_series_gets_the_trees_that_brute_force_finds(spark, min_leaf_rows):
+    features = ["hour", "day_of_week", "hour_cos"]
+    settings = BoostedTrees("exact", features, rounds=8, min_leaf_rows=min_leaf_rows)
+    series = daily_cycle(200, 1) + daily_cycle(9, 2) + hours([7] * 30, 3)
+    rows = checkpointed(split_rows(table(spark, "hourly_metrics", series)))
+    found = SeriesTrees(settings).fit(rows).predict(rows).toPandas()
+    assert len(found) == 198 + 7 + 28
+    for _, own in found.groupby("series_id"):
+        expected = boost_by_brute_force(own[features].to_numpy(), own[TARGET].to_numpy(), settings)
+        assert own[PREDICTED].to_numpy() == pytest.approx(expected)
+
+
+def test_a_series_model_depends_on_its_own_rows_alone(rows):
+    learner = SeriesTrees(FEW_TREES)
+    together = learner.fit(rows).predict(rows)
+    alone = learner.fit(rows.where("series_id = 1").orderBy(COST)).predict(rows)
+    assert_same_rows(alone.where("series_id = 1"), together.where("series_id = 1"))
+    assert {row[PREDICTED] for row in records(alone.where("series_id = 2"))} == {None}
+
+
+def test_a_series_too_long_for_a_task_is_boosted_by_many(spark, rows, output_dir, monkeypatch):
+    monkeypatch.setattr(series_trees, "LONGEST_OWN_FIT", 150)
+    model = SeriesTrees(FEW_TREES).fit(rows)
+    assert [row["series_id"] for row in records(model.ensembles)] == [2]
+    long = rows.where("series_id = 1")
+    assert_same_rows(model.predict(long), FEW_TREES.fit(long).predict(long))
+    reloaded = FittedSeriesTrees.load(spark, save_model(model, output_dir, "trees"))
+    assert_same_rows(reloaded.predict(rows).dropna(), model.predict(rows))
+
+
+@pytest.mark.parametrize("learner", [FEW_TREES, SeriesTrees(FEW_TREES), linear.SeriesLines()])
+def test_a_saved_model_serves_what_it_forecast_in_training(spark, rows, output_dir, learner):
+    model = learner.fit(rows)
+    so_far = table(spark, "hourly_metrics", daily_cycle(200, 1)[:50] + daily_cycle(120, 2)[:50])
+    served = forecast_with_model(so_far, load_model(spark, save_model(model, output_dir, "any")))
+    expected = lookup(model.predict(rows.where("position = 49")), "series_id", PREDICTED)
+    assert lookup(served, "series_id", PREDICTED) == expected
+
+
+def test_the_default_challengers_beat_persistence_on_a_daily_cycle(rows):
+    for winner in records(select_challengers(rows).challengers):
+        assert winner["selected_candidate"] in ("subsampled_trees", "full_trees")
+        assert winner["candidate_test_mae"] < winner["persistence_test_mae"] / 2
+
+
 def test_shapley_values_equal_the_definition(spark, rows, output_dir):
     features = (COST, "hour", "hour_sin", "cpu_mean", "unused")
     rows = rows.withColumn("unused", F.lit(1.0))
-    model = replace(FEW_TREES, features=features, max_depth=5).fit(training_set(rows))
+    model = replace(FEW_TREES, features=features, max_depth=5).fit(rows)
     path = save_model(model, output_dir, "trees")
     saved = spark.read.parquet(f"{path}/stages/*/data").collect()
     nodes, weights = {(tree, node.id): node for tree, node in saved}, model.ensemble.treeWeights
@@ -178,7 +249,7 @@ def test_drawn_trials_are_distinct_repeatable_and_in_range():
 def test_a_shared_fit_scores_each_trial_like_a_fit_of_its_own(rows):
     trials = [replace(FEW_TREES, rounds=3), FEW_TREES, replace(FEW_TREES, max_depth=1)]
     found = records(tuning.search_settings(rows, trials), "trial")
-    alone = trials[0].fit(training_set(rows.where(in_split(TRAIN))))
+    alone = trials[0].fit(rows.where(in_split(TRAIN)))
     forecasts = alone.predict(rows.where(in_split(VALIDATION))).toPandas()
     assert found[0]["validation_mae"] == pytest.approx(
         (forecasts[TARGET] - forecasts[PREDICTED]).abs().mean()
