@@ -8,7 +8,17 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from costloom.billing.charges import ACCOUNT, BILLED, DAY, END, START, net_cost, record_count
+from costloom.billing.charges import (
+    ACCOUNT,
+    BILLED,
+    DAY,
+    END,
+    START,
+    negative_cost,
+    net_cost,
+    positive_cost,
+    record_count,
+)
 from costloom.errors import DataQualityError
 from costloom.functions.numeric import add_up, total
 from costloom.operators.profiling import row_digest
@@ -92,24 +102,29 @@ def duplicate_charges(charges: DataFrame) -> DataFrame:
 
 def account_summary(charges: DataFrame) -> DataFrame:
     """Each account's period, breadth, cost totals and duplicates."""
-    cost = F.col(BILLED) * F.col(_COPIES)
-    return (
-        _distinct_charges(charges, ACCOUNT, "service_name", "resource_id", "resource_type")
-        .groupBy(ACCOUNT)
-        .agg(
-            total(_COPIES).alias("row_count"),
-            F.min(START).alias("date_start"),
-            F.max(START).alias("date_end"),
-            F.count_distinct("service_name").alias("unique_services"),
-            F.count_distinct("resource_id").alias("unique_resources"),
-            F.count_distinct("resource_type").alias("unique_resource_types"),
-            total(cost).alias("total_billed_cost"),
-            total(cost, cost > 0).alias("positive_cost"),
-            total(cost, cost < 0).alias("negative_cost"),
-            total(_COPIES, cost == 0).alias("zero_cost_records"),
-            _surplus_copies(),
-        )
+    cost = F.col(BILLED)
+    resources = charges.groupBy(ACCOUNT, "service_name", "resource_id", "resource_type").agg(
+        F.count("*").alias("row_count"),
+        F.min(START).alias("date_start"),
+        F.max(START).alias("date_end"),
+        net_cost().alias("total_billed_cost"),
+        positive_cost(),
+        negative_cost(),
+        F.count_if(cost == 0).alias("zero_cost_records"),
+    )
+    totals = ("total_billed_cost", "positive_cost", "negative_cost", "zero_cost_records")
+    # Several distinct counts multiply their input, so they run on resources and not on charges.
+    accounts = resources.groupBy(ACCOUNT).agg(
+        F.sum("row_count").alias("row_count"),
+        F.min("date_start").alias("date_start"),
+        F.max("date_end").alias("date_end"),
+        F.count_distinct("service_name").alias("unique_services"),
+        F.count_distinct("resource_id").alias("unique_resources"),
+        F.count_distinct("resource_type").alias("unique_resource_types"),
+        *[F.sum(name).alias(name) for name in totals],
     )
+    duplicates = _distinct_charges(charges, ACCOUNT).groupBy(ACCOUNT).agg(_surplus_copies())
+    return accounts.join(duplicates, ACCOUNT)
 
 
 def exception_charges(charges: DataFrame) -> DataFrame:

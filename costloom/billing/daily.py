@@ -31,22 +31,28 @@ DAY_TOTAL = "total_billed_cost"
 _SKETCH_BITS = 14
 
 
+def _day_figures() -> list[Column]:
+    cost = F.col(BILLED)
+    return [
+        net_cost().alias(DAY_TOTAL),
+        positive_cost(),
+        negative_cost(),
+        record_count(),
+        F.count_if(cost > 0).alias("positive_records"),
+        F.count_if(cost < 0).alias("negative_records"),
+        F.count_if(cost == 0).alias("zero_records"),
+    ]
+
+
 def daily_cost(charges: DataFrame, keys: Sequence[str] = (ACCOUNT,)) -> DataFrame:
     """Net, positive and negative cost per key and UTC day, with the charges counted by sign."""
-    cost = F.col(BILLED)
-    return (
-        dated_charges(charges)
-        .groupBy(*keys, DAY)
-        .agg(
-            net_cost().alias(DAY_TOTAL),
-            positive_cost(),
-            negative_cost(),
-            record_count(),
-            F.count_if(cost > 0).alias("positive_records"),
-            F.count_if(cost < 0).alias("negative_records"),
-            F.count_if(cost == 0).alias("zero_records"),
-        )
-    )
+    return dated_charges(charges).groupBy(*keys, DAY).agg(*_day_figures())
+
+
+def daily_cost_with_total(charges: DataFrame) -> DataFrame:
+    """:func:`daily_cost` and, from the same scan, a row without a day for all dated charges."""
+    account_day = [ACCOUNT, DAY]
+    return dated_charges(charges).groupingSets([account_day, []], *account_day).agg(*_day_figures())
 
 
 def _last_two_days(charges: DataFrame, keys: Sequence[str], last_day: date | None) -> DataFrame:

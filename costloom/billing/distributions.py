@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from costloom.billing.charges import (
     BILLED,
     DAY,
+    END,
+    START,
     dated_charges,
     duration_micros,
     net_cost,
@@ -32,13 +34,15 @@ def charge_statistics(charges: DataFrame) -> DataFrame:
     def measure(name: str, value: Column) -> dict[str, Column]:
         return {"measure": F.lit(name), "value": value}
 
+    # Exact quartiles take several passes, for which the text is parsed only once.
+    charges = checkpointed(charges.select(START, END, BILLED))
     per_charge = charges.select(
         as_rows(
             measure(BILLED, F.col(BILLED)),
             measure("duration_seconds", duration_micros() / MICROS),
         )
     )
-    # Summed twice, the days could differ in their last bits between the two passes.
+    # Summed again, the days could differ in their last bits from one pass to the next.
     per_day = checkpointed(
         dated_charges(charges)
         .groupBy(DAY)

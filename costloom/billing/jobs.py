@@ -6,15 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costloom.billing.audit import ExpectedShape, quality_report, totals_agree
-from costloom.billing.charges import (
-    DAY,
-    dated_charges,
-    enrich_charges,
-    net_cost,
-    read_export,
-    type_charges,
-)
-from costloom.billing.daily import DAY_TOTAL, daily_cost
+from costloom.billing.charges import DAY, enrich_charges, read_export, type_charges
+from costloom.billing.daily import DAY_TOTAL, daily_cost_with_total
 from costloom.billing.history import prepare_history, read_history
 from costloom.errors import DataQualityError
 from costloom.functions.numeric import total
@@ -38,24 +31,20 @@ def ingest_export(
     return StoredTable(spark, f"{output_dir}/charges", partition_by=[DAY]).replace(by_day)
 
 
-def check_daily_totals(days: DataFrame, charges: DataFrame) -> None:
-    """Raise :class:`DataQualityError` unless the days add up to the charges that have a day."""
-    billed = dated_charges(charges).agg(net_cost()).scalar()
-    sums = (
-        days.agg(total(DAY_TOTAL).alias("daily"))
-        .withColumn("billed", billed)
-        .withColumn("agree", totals_agree(F.col("daily"), F.col("billed")))
-        .first()
-    )
-    if not sums.agree:
-        raise DataQualityError(f"Daily totals add up to {sums.daily}, but {sums.billed} was billed")
+def check_daily_totals(days_and_total: DataFrame) -> None:
+    """Raise :class:`DataQualityError` unless the days add up to the row without a day."""
+    daily, billed = total(DAY_TOTAL, F.col(DAY).isNotNull()), total(DAY_TOTAL, F.col(DAY).isNull())
+    daily, billed, agree = days_and_total.agg(daily, billed, totals_agree(daily, billed)).first()
+    if not agree:
+        raise DataQualityError(f"Daily totals add up to {daily}, but {billed} was billed")
 
 
 def publish_daily_cost(charges: DataFrame, output_dir: str) -> DataFrame:
     """Publish each account's ``daily_cost``, once it is known to account for all dated money."""
-    days = checkpointed(daily_cost(charges))
-    check_daily_totals(days, charges)
-    return StoredTable(charges.sparkSession, f"{output_dir}/daily_cost").replace(days)
+    days_and_total = checkpointed(daily_cost_with_total(charges))
+    check_daily_totals(days_and_total)
+    table = StoredTable(charges.sparkSession, f"{output_dir}/daily_cost")
+    return table.replace(days_and_total.dropna(subset=DAY))
 
 
 def load_cost_history(spark: SparkSession, history_path: str, output_dir: str) -> DataFrame:

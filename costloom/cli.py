@@ -19,16 +19,19 @@ from costloom.forecasting import jobs as forecasting
 from costloom.forecasting.splits import split_periods
 from costloom.forecasting.validation import read_hourly
 from costloom.models import jobs as models
+from costloom.models.saved import load_model
 from costloom.monitoring import jobs as monitoring
 from costloom.monitoring.checks import DEFAULT_INTERVAL
 from costloom.plans.experiment import run_experiment
 from costloom.plans.lifecycle import run_lifecycle
+from costloom.registry.bundles import read_bundles
 from costloom.registry.gate import DEFAULT_GATE, PromotionGate
 from costloom.registry.jobs import Registry
 from costloom.retraining import jobs as retraining
 from costloom.retraining.attempts import DEFAULT_POLICY, RetrainingPolicy
 from costloom.schemas import SERIES
 from costloom.serving import jobs as serving
+from costloom.serving import next_hour
 from costloom.serving.log import stored_log
 from costloom.session import build_session
 from costloom.sources.store import StoredTable
@@ -36,6 +39,7 @@ from costloom.sources.tables import read_table, read_tables
 from costloom.streaming import costs, monitors, predictions, usage
 from costloom.streaming.runner import StreamRun
 from costloom.telemetry import jobs as telemetry
+from costloom.telemetry import machines
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
@@ -59,9 +63,11 @@ def ticks(interval: int | None) -> Iterator[None]:
 
 
 def _hourly(spark: SparkSession, args: Namespace) -> DataFrame:
-    if args.hourly_csv:
-        return read_hourly(spark, args.hourly_csv, args.series_column or None)
-    return read_table(spark, args.data, "hourly_metrics")
+    if not args.hourly_csv:
+        return read_table(spark, args.data, "hourly_metrics")
+    # The path may also be that of a stored table, such as the telemetry job's clean series.
+    stored = StoredTable(spark, args.hourly_csv).folders()
+    return read_hourly(spark, stored[-1] if stored else args.hourly_csv, args.series_column or None)
 
 
 def _gate(args: Namespace) -> PromotionGate:
@@ -93,11 +99,18 @@ def _telemetry(spark: SparkSession, args: Namespace) -> DataFrame:
     return telemetry.archive_to_hourly_cost(spark, args.input, args.output)
 
 
+def _vm_features(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Publish each VM's workload features, from its samples or from a ready summary."""
+    if args.summary_csv:
+        summary = machines.read_vm_summary(spark, args.summary_csv)
+    else:
+        summary = machines.summarise_vms(read_table(spark, args.data, "vm_samples"))
+    return telemetry.publish_vm_features(summary, args.output)
+
+
 def _split(spark: SparkSession, args: Namespace) -> DataFrame:
     """Validate hourly series and publish their training, validation and test rows."""
-    hourly = _hourly(spark, args)
-    forecasting.report_refused_series(hourly, args.output)
-    return split_periods(forecasting.publish_splits(hourly, args.output))
+    return split_periods(forecasting.publish_splits(_hourly(spark, args), args.output))
 
 
 def _train(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -126,6 +139,22 @@ def _score(spark: SparkSession, args: Namespace) -> DataFrame:
     return serving.score_and_log(*inputs, args.output)
 
 
+def _score_csv(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Score CSV files of any size, setting the bad records aside."""
+    deployments = read_table(spark, args.data, "deployments")
+    return serving.score_csv_files(args.input, deployments, args.output, args.series)
+
+
+def _forecast(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Forecast each series' coming hour with its deployed 22-feature model, or a saved one."""
+    hourly = _hourly(spark, args)
+    if args.model:
+        coming = next_hour.forecast_with_model(hourly, load_model(spark, args.model))
+    else:
+        coming = next_hour.forecast_next_hour(hourly, read_table(spark, args.data, "deployments"))
+    return StoredTable(spark, f"{args.output}/next_hour").replace(coming)
+
+
 def _record_actuals(spark: SparkSession, args: Namespace) -> DataFrame:
     """Record actual costs in the stored log, which starts as a copy of the data folder's."""
     if not stored_log(spark, args.output).exists():
@@ -165,6 +194,11 @@ def _promote(spark: SparkSession, args: Namespace) -> DataFrame:
     return registry.aliases.read()
 
 
+def _deploy(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Make the table of deployments from a folder of exported model bundles."""
+    return StoredTable(spark, f"{args.output}/deployments").replace(read_bundles(spark, args.input))
+
+
 def _lifecycle(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run one turn from scoring through retraining to promotion."""
     return run_lifecycle(spark, args.data, args.output, _gate(args))
@@ -180,6 +214,14 @@ def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
     return result
 
 
+def _table(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Print a table of the output folder, after folding its writes into one if asked to."""
+    table = StoredTable.open(spark, f"{args.output}/{args.name}")
+    if args.compact:
+        table.compact()
+    return table.read()
+
+
 def build_parser() -> ArgumentParser:
     """The parser of all subcommands."""
     parser = ArgumentParser(prog="costloom", description=sys.modules["costloom"].__doc__)
@@ -206,7 +248,7 @@ def build_parser() -> ArgumentParser:
     export.add_argument("--first-date", type=date.fromisoformat, help="expected first day")
     export.add_argument("--last-date", type=date.fromisoformat, help="expected last day")
 
-    for run in (_cost_history, _telemetry):
+    for run in (_cost_history, _telemetry, _deploy):
         add(run, _input_option)
     for run in (_split, _train, _experiment, _anomalies):
         add(run, _hourly_options)
@@ -215,6 +257,16 @@ def build_parser() -> ArgumentParser:
     for run in (_promote, _lifecycle):
         add(run, _data_option, _gate_options)
 
+    source = add(_vm_features).add_mutually_exclusive_group(required=True)
+    source.add_argument("--data", help="folder with vm_samples.parquet")
+    source.add_argument("--summary-csv", help="one row of mean usage per VM")
+
+    batch = add(_score_csv, _data_option, _input_option)
+    batch.add_argument("--series", type=int, help="the series of files without a series_id")
+
+    forecast = add(_forecast, _hourly_options)
+    forecast.add_argument("--model", help="folder of a model that a job has saved")
+
     profiles = add(_profiles, _hourly_options)
     profiles.add_argument("--as-files", action="store_true", help="write one file per series")
 
@@ -233,6 +285,10 @@ def build_parser() -> ArgumentParser:
     lifetime = stream.add_mutually_exclusive_group()
     lifetime.add_argument("--every-seconds", type=int, help="keep running at this interval")
     lifetime.add_argument("--final", action="store_true", help="the feed has ended")
+
+    table = add(_table)
+    table.add_argument("name", help="the table's folder within the output folder")
+    table.add_argument("--compact", action="store_true", help="keeps reads fast after many writes")
     return parser
 
 

@@ -73,7 +73,9 @@ def _history_features(hours: WindowSpec) -> dict[str, Column]:
     }
 
 
-def modelling_rows(hourly: DataFrame, with_history: bool = False) -> DataFrame:
+def modelling_rows(
+    hourly: DataFrame, with_history: bool = False, spans: DataFrame | None = None
+) -> DataFrame:
     """``FEATURES`` and the target for every hour of a valid series but its first and last.
 
     ``with_history`` adds ``HISTORY_FEATURES``, which are complete where
@@ -86,7 +88,8 @@ def modelling_rows(hourly: DataFrame, with_history: bool = False) -> DataFrame:
             columns.update(_history_features(hours))
         return rows.withColumns({**columns, TARGET: F.lead(COST).over(hours)})
 
-    rows = valid_hours(hourly, derive, back=max(COST_LAGS) if with_history else 1, ahead=1)
+    back = max(COST_LAGS) if with_history else 1
+    rows = valid_hours(hourly, derive, back, ahead=1, spans=spans)
     return rows.dropna(subset=["cost_lag_1", TARGET])
 
 

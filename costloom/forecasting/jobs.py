@@ -6,31 +6,37 @@ from pyspark.sql import DataFrame
 
 from costloom.forecasting import splits
 from costloom.forecasting.features import FEATURES, modelling_rows
-from costloom.forecasting.validation import HOUR_COUNT, refused_series
+from costloom.forecasting.validation import HOUR_COUNT, refused_series, series_spans
 from costloom.schemas import SERIES, TARGET, TIME
+from costloom.session import checkpointed
 from costloom.sources.store import StoredTable
 
 
-def report_refused_series(hourly: DataFrame, output_dir: str) -> DataFrame:
-    """Publish ``refused_series``: the invalid series with the checks they fail."""
-    table = StoredTable(hourly.sparkSession, f"{output_dir}/refused_series")
-    return table.replace(refused_series(hourly))
+def screen_series(hourly: DataFrame, output_dir: str) -> DataFrame:
+    """Publish the ``refused_series`` with the checks they fail, and return all series' spans."""
+    spans = checkpointed(series_spans(hourly))
+    StoredTable(hourly.sparkSession, f"{output_dir}/refused_series").replace(refused_series(spans))
+    return spans
 
 
 def build_modelling_table(hourly: DataFrame, output_dir: str) -> DataFrame:
     """Report the invalid series, and return the features and the target of all others."""
-    report_refused_series(hourly, output_dir)
-    return modelling_rows(hourly).select(SERIES, TIME, *FEATURES, TARGET)
+    rows = modelling_rows(hourly, spans=screen_series(hourly, output_dir))
+    return rows.select(SERIES, TIME, *FEATURES, TARGET)
 
 
 def publish_splits(
     hourly: DataFrame, output_dir: str, shares: splits.SplitShares = splits.DEFAULT_SHARES
 ) -> DataFrame:
-    """Publish ``splits``, with one partition per split, and ``unsplittable_series``."""
+    """Publish ``splits``, with one partition per split, and the series that are left out.
+
+    Those are the ``refused_series`` and, for being too short, the ``unsplittable_series``.
+    """
     spark = hourly.sparkSession
-    too_short = splits.unsplittable_series(hourly, shares)
+    spans = screen_series(hourly, output_dir)
+    too_short = splits.unsplittable_series(spans, shares)
     StoredTable(spark, f"{output_dir}/unsplittable_series").replace(too_short)
-    rows = splits.split_rows(hourly, shares)
+    rows = splits.split_rows(hourly, shares, spans=spans)
     return StoredTable(spark, f"{output_dir}/splits", partition_by=[splits.SPLIT]).replace(
         rows.select(SERIES, TIME, *FEATURES, TARGET, HOUR_COUNT, splits.SPLIT)
     )

@@ -15,7 +15,7 @@ def _hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refused_hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The series that training turns away, with the checks each one fails."""
-    return validation.refused_series(_hourly(spark, data_dir))
+    return validation.refused_series(validation.series_spans(_hourly(spark, data_dir)))
 
 
 def hourly_interval_counts(spark: SparkSession, data_dir: str) -> DataFrame:

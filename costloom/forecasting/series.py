@@ -22,11 +22,13 @@ def valid_hours(
     derive: Callable[[DataFrame, WindowSpec], DataFrame] | None = None,
     back: int = 0,
     ahead: int = 0,
+    spans: DataFrame | None = None,
 ) -> DataFrame:
     """The rows of all valid series, with their ``position`` from 0 and the ``hour_count``.
 
     ``derive`` may add columns over the window it is given, which runs along a series in time
-    order, looking up to ``back`` rows back and ``ahead`` rows ahead.
+    order, looking up to ``back`` rows back and ``ahead`` rows ahead. A caller that already has
+    the :func:`series_spans` can save a scan by passing them as ``spans``.
 
     That window covers one block of hours at a time. Rows near a block's edge are copied into
     the neighbouring block and dropped afterwards. The validation result is joined on the same
@@ -39,8 +41,9 @@ def valid_hours(
 
     first_hour, hour = F.col("first_hour"), F.col("_hour")
     valid_blocks = (
-        series_spans(hourly)
+        (series_spans(hourly) if spans is None else spans)
         .where("is_valid")
+        .select(SERIES, first_hour, HOUR_COUNT)
         .withColumn(_BLOCK, blocks(first_hour, first_hour + F.col(HOUR_COUNT) - 1))
     )
     rows = (
@@ -52,4 +55,4 @@ def valid_hours(
     if derive is not None:
         rows = derive(rows, Window.partitionBy(SERIES, _BLOCK).orderBy(hour))
     is_own = F.col(_BLOCK) == floor_divide(hour, BLOCK_HOURS)
-    return rows.where(is_own).drop(_BLOCK, "_hour", "first_hour", "is_valid")
+    return rows.where(is_own).drop(_BLOCK, "_hour", "first_hour")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from costloom.forecasting.features import modelling_rows
 from costloom.forecasting.series import POSITION
-from costloom.forecasting.validation import HOUR_COUNT, series_spans
+from costloom.forecasting.validation import HOUR_COUNT
 from costloom.functions.numeric import sample_std
 from costloom.schemas import HOURLY_METRICS, SERIES, TARGET, TIME
 
@@ -54,10 +54,13 @@ DEFAULT_SHARES = SplitShares()
 
 
 def split_rows(
-    hourly: DataFrame, shares: SplitShares = DEFAULT_SHARES, with_history: bool = False
+    hourly: DataFrame,
+    shares: SplitShares = DEFAULT_SHARES,
+    with_history: bool = False,
+    spans: DataFrame | None = None,
 ) -> DataFrame:
     """The modelling rows of all series that can be split, each with its ``split_name``."""
-    rows = modelling_rows(hourly, with_history)
+    rows = modelling_rows(hourly, with_history, spans)
     return rows.withColumn(SPLIT, shares.label()).dropna(subset=SPLIT)
 
 
@@ -66,10 +69,10 @@ def in_split(*names: str) -> Column:
     return F.col(SPLIT).isin(*names)
 
 
-def unsplittable_series(hourly: DataFrame, shares: SplitShares = DEFAULT_SHARES) -> DataFrame:
-    """The valid series that are too short to fill all three splits."""
+def unsplittable_series(spans: DataFrame, shares: SplitShares = DEFAULT_SHARES) -> DataFrame:
+    """The valid series among the ``spans`` that are too short to fill all three splits."""
     too_short = F.col("is_valid") & ~shares.fills_every_split()
-    return series_spans(hourly).where(too_short).select(SERIES, HOUR_COUNT)
+    return spans.where(too_short).select(SERIES, HOUR_COUNT)
 
 
 def split_periods(rows: DataFrame) -> DataFrame:
@@ -84,14 +87,19 @@ def split_periods(rows: DataFrame) -> DataFrame:
 
 def compare_splits(rows: DataFrame) -> DataFrame:
     """Mean, spread and range of the metrics and the target in each series' splits."""
+    features = [*HOURLY_METRICS, TARGET]
+
+    def statistics(feature: str) -> Column:
+        return F.struct(
+            F.avg(feature).alias("mean"),
+            sample_std(feature).alias("std"),
+            F.min(feature).alias("minimum"),
+            F.max(feature).alias("maximum"),
+        ).alias(feature)
+
     return (
-        rows.unpivot([SERIES, SPLIT], [*HOURLY_METRICS, TARGET], "feature", "value")
-        .groupBy(SERIES, SPLIT, "feature")
-        .agg(
-            F.count("*").alias("sample_count"),
-            F.avg("value").alias("mean"),
-            sample_std("value").alias("std"),
-            F.min("value").alias("minimum"),
-            F.max("value").alias("maximum"),
-        )
+        rows.groupBy(SERIES, SPLIT)
+        .agg(F.count("*").alias("sample_count"), *map(statistics, features))
+        .unpivot([SERIES, SPLIT, "sample_count"], features, "feature", "statistics")
+        .select(SERIES, SPLIT, "feature", "sample_count", "statistics.*")
     )

@@ -7,16 +7,17 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from costloom.errors import require_columns
 from costloom.functions.numeric import add_up, all_of, is_quantity, total
 from costloom.functions.text import read_time
 from costloom.functions.times import HOUR, MICROS, bucket_number
+from costloom.operators.joins import broadcast_if_small
 from costloom.operators.projection import as_rows
 from costloom.operators.timelines import consecutive_intervals
 from costloom.schemas import HOURLY_METRICS, SERIES, TIME
-from costloom.sources.csv_files import read_csv
+from costloom.session import checkpointed
+from costloom.sources.csv_files import read_text_columns
 
 HOUR_COUNT = "hour_count"
 MINIMUM_ROWS = 3
@@ -38,12 +39,13 @@ def read_hourly(spark: SparkSession, path: str, key: str | None = SERIES) -> Dat
     Unreadable cells become null and infinite ones stay, for validation to report.
     """
     columns = [*([key] if key else []), TIME, *HOURLY_METRICS]
-    as_text = StructType([StructField(name, StringType()) for name in columns])
-    return read_csv(spark, path, as_text, columns, _SUBJECT, multi_line=False).select(
+    typed = read_text_columns(spark, path, columns, _SUBJECT).select(
         (F.col(key) if key else F.lit(0)).cast("long").alias(SERIES),
         read_time(TIME).alias(TIME),
         *[F.col(name).try_cast("double").alias(name) for name in HOURLY_METRICS],
     )
+    # Every job reads the hours twice, to validate and to use them, but parses them only once.
+    return checkpointed(typed)
 
 
 def has_usable_metrics() -> Column:
@@ -113,8 +115,11 @@ def _verdicts() -> dict[str, Column]:
 
 def validation_report(hourly: DataFrame) -> DataFrame:
     """One row per series and check: what was observed, and whether check and series pass."""
+    spans = checkpointed(series_spans(hourly))
+    # Only the series that are known not to be hourly need sorting to count their faults.
+    uneven = broadcast_if_small(spans.where(~F.col("is_hourly")).select(SERIES))
     irregular = (
-        hourly_intervals(hourly)
+        hourly_intervals(hourly.join(uneven, SERIES, "left_semi"))
         .where(F.col("interval_micros") != HOUR * MICROS)
         .groupBy(SERIES)
         .agg(F.sum("occurrences").alias("non_hourly_intervals"))
@@ -128,18 +133,15 @@ def validation_report(hourly: DataFrame) -> DataFrame:
         for name, passes in _verdicts().items()
     ]
     return (
-        series_spans(hourly)
-        .withColumn("row_count", F.col(HOUR_COUNT))
+        spans.withColumn("row_count", F.col(HOUR_COUNT))
         .join(irregular, SERIES, "left")
         .select(SERIES, as_rows(*checks), F.col("is_valid").alias("series_valid"))
     )
 
 
-def refused_series(hourly: DataFrame) -> DataFrame:
-    """The series that can't be trained on, with the names of the checks they fail."""
+def refused_series(spans: DataFrame) -> DataFrame:
+    """Those of the :func:`series_spans` that can't be trained on, with the checks they fail."""
     failed = F.array_compact(F.array(*[F.when(~ok, name) for name, ok in _verdicts().items()]))
-    return (
-        series_spans(hourly)
-        .where(~F.col("is_valid"))
-        .select(SERIES, F.col(HOUR_COUNT).alias("row_count"), failed.alias("failed_checks"))
+    return spans.where(~F.col("is_valid")).select(
+        SERIES, F.col(HOUR_COUNT).alias("row_count"), failed.alias("failed_checks")
     )

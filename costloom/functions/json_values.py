@@ -2,11 +2,24 @@
 
 from __future__ import annotations
 
+import json
+import re
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from costloom.functions.numeric import as_column
 
+_SPACE = r"[ \t\r\n]*+"
+_NUMBER = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)"
+
+
+def numbers_only_form(keys: Iterable[str]) -> str:
+    """A pattern for the object of just these keys, in this order, that captures their numbers."""
+    members = (_SPACE.join(["", re.escape(json.dumps(key)), ":", _NUMBER, ""]) for key in keys)
+    return rf"\A{_SPACE}\{{{','.join(members)}\}}{_SPACE}\z"
+
 
 def parse_document(text: Column | str) -> Column:
     """The text as a variant if it is exactly one JSON object, otherwise null."""

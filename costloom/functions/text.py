@@ -40,6 +40,14 @@ def empty_to_null(text: Column | str) -> Column:
     return F.when(text != "", text)
 
 
+def present(*texts: Column) -> Column:
+    """An array of the texts that are neither null nor empty.
+
+    Unlike ``array_compact``, this leaves the stage in generated code.
+    """
+    return F.array_remove(F.array(*[F.coalesce(text, F.lit("")) for text in texts]), "")
+
+
 def strip_whitespace(text: Column | str) -> Column:
     """The text without ASCII white space at either end."""
     return F.btrim(text, F.lit(_ASCII_WHITESPACE))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from costloom.functions.text import present
 from costloom.monitoring.drift import recent_drift
 from costloom.monitoring.performance import recent_performance
 from costloom.schemas import SERIES
@@ -13,6 +14,16 @@ DRIFT_REASON = "Significant production input drift detected."
 PERFORMANCE_REASON = "Production model performance has degraded."
 
 _UNDECIDED = ("unavailable", "insufficient_data")
+# What a report says about each status that is no reason to retrain.
+_OBSERVATIONS = (
+    ("drift_status", "moderate", "The inputs are starting to drift and need watching."),
+    ("drift_status", "stable", "The inputs still resemble the training data."),
+    ("drift_status", "insufficient_data", "Too few inputs have been scored to measure drift."),
+    ("drift_status", "unavailable", "There is no usable profile to measure drift against."),
+    ("performance_status", "stable", "The error is within its limit."),
+    ("performance_status", "insufficient_data", "Too few actual costs are in to judge the error."),
+    ("performance_status", "unavailable", "There is no released error to compare with."),
+)
 
 
 def with_decision(statuses: DataFrame) -> DataFrame:
@@ -25,12 +36,14 @@ def with_decision(statuses: DataFrame) -> DataFrame:
         .when(drift.isin(*_UNDECIDED) & performance.isin(*_UNDECIDED), "wait_for_data")
         .otherwise("no_retraining")
     )
-    reasons = F.array(F.when(has_drifted, DRIFT_REASON), F.when(has_degraded, PERFORMANCE_REASON))
+    reasons = present(F.when(has_drifted, DRIFT_REASON), F.when(has_degraded, PERFORMANCE_REASON))
+    observations = [F.when(F.col(name) == status, text) for name, status, text in _OBSERVATIONS]
     return statuses.fillna("unavailable", ["drift_status", "performance_status"]).withColumns(
         {
             "decision": decision,
             "trigger_retraining": has_drifted | has_degraded,
-            "trigger_reasons": F.array_compact(reasons),
+            "trigger_reasons": reasons,
+            "observations": present(*observations),
         }
     )
 

@@ -24,6 +24,7 @@ from costloom.monitoring.binning import BIN, SMALLEST_SHARE, bin_index, psi_term
 from costloom.monitoring.performance import DEGRADATION_FACTOR
 from costloom.monitoring.profiles import PSI_THRESHOLDS
 from costloom.operators.joins import attach
+from costloom.operators.projection import as_rows
 from costloom.operators.quantiles import distinct_deciles
 from costloom.schemas import COST, HOURLY_METRICS, SERIES, TARGET, TIME
 
@@ -100,8 +101,17 @@ def split_drift(held_out: DataFrame, features: Sequence[str]) -> DataFrame:
     fall into no bin, which lowers the shares of the others.
     """
     keys, value, deciles = [SERIES, "feature"], F.col("value"), F.col("deciles")
-    values = held_out.unpivot([SERIES, SPLIT], list(features), "feature", "value")
-    breakpoints = distinct_deciles(values.where(in_split(VALIDATION)), keys, "value")
+    validation = held_out.where(in_split(VALIDATION))
+    values = validation.unpivot(SERIES, list(features), "feature", "value")
+    # With one row of breakpoints per series, each hour is joined once and not once per feature.
+    breakpoints = (
+        distinct_deciles(values, keys, "value")
+        .groupBy(SERIES)
+        .agg(F.map_from_entries(F.collect_list(F.struct("feature", deciles))).alias("deciles"))
+    )
+    by_feature = as_rows(
+        *[{"feature": F.lit(x), "value": F.col(x), "deciles": deciles[x]} for x in features]
+    )
     is_binned = (F.size(deciles) >= 3) & value.between(F.get(deciles, 0), F.element_at(deciles, -1))
     place = F.when(is_binned, F.least(bin_index(value, deciles), F.size(deciles) - 1))
 
@@ -112,9 +122,11 @@ def split_drift(held_out: DataFrame, features: Sequence[str]) -> DataFrame:
 
     by_drift = Window.partitionBy(SERIES).orderBy(F.round("psi", 9).desc(), "feature")
     return (
-        attach(values, breakpoints, keys)
+        attach(held_out, breakpoints, [SERIES])
+        .select(SERIES, SPLIT, by_feature)
         .groupBy(*keys, place.alias(BIN))
         .agg(*[F.count_if(in_split(split)).alias(split) for split in (VALIDATION, TEST)])
+        .repartition(SERIES)
         .withColumn("term", psi_term(share(TEST), share(VALIDATION)))
         .groupBy(*keys)
         .agg(total("term", F.col(BIN).isNotNull()).alias("psi"))

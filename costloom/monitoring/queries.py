@@ -55,7 +55,7 @@ def drift_bin_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retraining_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each deployed model should be retrained, watched or left alone."""
-    return decisions.recommend_retraining(*_production(spark, data_dir))
+    return decisions.recommend_retraining(*_production(spark, data_dir)).drop("observations")
 
 
 def scheduled_retraining_checks(spark: SparkSession, data_dir: str) -> DataFrame:

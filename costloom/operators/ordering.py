@@ -80,7 +80,10 @@ def _cut_pieces(
     summed = (_ONE, *accumulate)
     pieces = rows.groupBy(_SLICE, *keys).agg(
         *[F.sum(name).alias(name) for name in summed],
-        *[F.max_by(x, F.when(F.col(x).isNotNull(), F.col(_ROW))).alias(f"_last_{x}") for x in carry],
+        *[
+            F.max_by(name, F.when(F.col(name).isNotNull(), F.col(_ROW))).alias(f"_last_{name}")
+            for name in carry
+        ],
     )
     group = Window.partitionBy(*keys).orderBy(_SLICE)
     earlier = group.rowsBetween(Window.unboundedPreceding, -1)

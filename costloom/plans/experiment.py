@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costloom.forecasting.features import FEATURES
-from costloom.forecasting.jobs import report_refused_series
+from costloom.forecasting.jobs import screen_series
 from costloom.forecasting.splits import TEST, TRAIN, VALIDATION, in_split, split_rows
 from costloom.functions.accuracy import improvement_percent, mae, r_squared, rmse
 from costloom.models.boosting import FULL_TREES, SUBSAMPLED_TREES, BoostedTrees, save_and_verify
-from costloom.models.learners import concurrently, training_set
+from costloom.models.learners import concurrently
 from costloom.operators.ordering import top_rows
 from costloom.operators.profiling import unordered_fingerprint
 from costloom.operators.projection import union_all
@@ -62,8 +62,7 @@ def run_experiment(
     A run that is already there is not trained again.
     """
     spark = hourly.sparkSession
-    report_refused_series(hourly, output_dir)
-    rows = checkpointed(split_rows(hourly))
+    rows = checkpointed(split_rows(hourly, spans=screen_series(hourly, output_dir)))
     dataset = rows.agg(unordered_fingerprint([SERIES, TIME, *FEATURES, TARGET])).first()[0]
 
     table = StoredTable(spark, f"{output_dir}/runs", keys=["run_key"])
@@ -88,7 +87,7 @@ def _run(entrant: Entrant, rows: DataFrame, dataset: str, output_dir: str) -> Da
     training_samples = training.count()
     path, importances = None, {}
     if training_samples:
-        model = entrant.learner.fit(training_set(training))
+        model = entrant.learner.fit(training)
         path = save_and_verify(model, rows.where(in_split(TEST)), output_dir, entrant.name)
         importances = model.importances()
         forecasts = model.predict(unseen)

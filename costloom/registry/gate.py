@@ -13,7 +13,7 @@ from costloom.schemas import SERIES
 
 RUN_ID = "run_id"
 FINISHED = "FINISHED"
-PROMOTE = "promote_candidate"
+PROMOTE, REJECT = "promote_candidate", "reject_candidate"
 
 
 def finished(runs: DataFrame) -> DataFrame:
@@ -45,15 +45,25 @@ class PromotionGate:
         if self.minimum_samples < 1:
             raise ValueError("The gate needs at least one test sample")
 
+    def _objections(self) -> list[tuple[Column, str, str]]:
+        """In the order tested: what bars a row, the decision that follows, and why."""
+        too_few = F.col("test_samples") < self.minimum_samples
+        too_little = improvement() < self.minimum_improvement
+        return [
+            (~has_valid_metrics(), "invalid_metrics", "Its metrics are missing or impossible."),
+            (too_few, "insufficient_data", f"It has fewer than {self.minimum_samples} test rows."),
+            (improvement() <= 0, REJECT, "It is no better than the champion."),
+            (too_little, REJECT, f"It is less than {self.minimum_improvement:g} percent better."),
+        ]
+
     def decision(self) -> Column:
         """The gate's verdict on the row."""
-        is_clearly_better = (improvement() > 0) & (improvement() >= self.minimum_improvement)
-        return (
-            F.when(~has_valid_metrics(), "invalid_metrics")
-            .when(F.col("test_samples") < self.minimum_samples, "insufficient_data")
-            .when(is_clearly_better, PROMOTE)
-            .otherwise("reject_candidate")
-        )
+        verdicts = [F.when(applies, verdict) for applies, verdict, _ in self._objections()]
+        return F.coalesce(*verdicts, F.lit(PROMOTE))
+
+    def reason(self) -> Column:
+        """Why the row doesn't pass, in words; null if it does."""
+        return F.coalesce(*[F.when(applies, reason) for applies, _, reason in self._objections()])
 
     def passes(self) -> Column:
         """Whether the row clears the bar. Never null."""

@@ -15,6 +15,7 @@ from costloom.functions.accuracy import error_summary
 from costloom.models.learners import Forecaster, Learner
 from costloom.models.linear import line_forecast
 from costloom.models.selection import DEFAULT_CANDIDATES, Selection, select_challengers
+from costloom.operators.joins import broadcast_if_small
 from costloom.operators.profiling import unordered_fingerprint
 from costloom.registry.gate import DEFAULT_GATE, PromotionGate, improvement
 from costloom.schemas import COST, SERIES, TABLES, TARGET, TIME
@@ -64,11 +65,12 @@ def attempt_retraining(
     if triggered.isEmpty():
         hourly = status.sparkSession.createDataFrame([], TABLES["hourly_metrics"]).limit(0)
     else:
-        hourly = read_hourly().join(triggered, SERIES, "left_semi")
+        hourly = read_hourly().join(broadcast_if_small(triggered), SERIES, "left_semi")
 
-    stages = checkpointed(_stages(status, series_spans(hourly), policy.minimum_rows))
-    trainable = hourly.join(stages.where(F.col("stage") == EVALUATED), SERIES, "left_semi")
-    rows = checkpointed(split_rows(trainable))
+    spans = checkpointed(series_spans(hourly))
+    stages = _stages(status, spans, policy.minimum_rows)
+    long_enough = spans.where(F.col(HOUR_COUNT) >= policy.minimum_rows)
+    rows = checkpointed(split_rows(hourly, spans=long_enough))
     selection = select_challengers(rows, policy.learners)
 
     job_status = (
@@ -77,14 +79,15 @@ def attempt_retraining(
         .when(policy.gate.passes(), READY)
         .otherwise("candidate_rejected")
     )
-    verdict = F.when(F.col("selected_candidate").isNotNull(), policy.gate.decision())
+    has_candidate = F.col("selected_candidate").isNotNull()
     report = (
         stages.join(_evaluations(rows, deployments, selection), SERIES, "left")
         .withColumn("test_mae", F.col("candidate_test_mae"))
         .withColumns(
             {
                 "improvement_percent": improvement(),
-                "gate_decision": verdict,
+                "gate_decision": F.when(has_candidate, policy.gate.decision()),
+                "gate_reason": F.when(has_candidate, policy.gate.reason()),
                 "job_status": job_status,
             }
         )
@@ -106,6 +109,7 @@ def _stages(status: DataFrame, spans: DataFrame, minimum_rows: int) -> DataFrame
         SERIES,
         F.col("decision").alias("monitoring_decision"),
         "trigger_reasons",
+        "observations",
         stage.alias("stage"),
         raw_rows.alias("raw_hourly_rows"),
     )

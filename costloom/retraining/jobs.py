@@ -48,7 +48,7 @@ def run_retraining(
     read_hourly: Callable[[], DataFrame],
     report_dir: str,
     policy: RetrainingPolicy = DEFAULT_POLICY,
-    job_id: str = "",
+    job_id: str | None = None,
 ) -> Attempts:
     """Monitor every deployment, retrain where needed, and write an audit report for each.
 
@@ -56,7 +56,7 @@ def run_retraining(
     left. Only models that are ready for some series are saved and handed on, and only those
     series' reports name them.
     """
-    job_id = re.sub("[^0-9A-Za-z_-]", "", job_id) or str(uuid.uuid4())
+    job_id = re.sub("[^0-9A-Za-z_-]", "", job_id or "") or str(uuid.uuid4())
     started_at = datetime.now(UTC)
     status = recommend_retraining(log, deployments)
     attempts = attempt_retraining(status, deployments, read_hourly, policy)

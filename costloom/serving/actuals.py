@@ -38,29 +38,33 @@ def valid_reports(reports: DataFrame) -> DataFrame:
 
 def first_report() -> Column:
     """Aggregate: the report that arrived first, as the struct ``report``."""
-    return F.min(F.struct("received_at", REPORT_ID, ACTUAL)).alias("report")
+    report = F.struct("received_at", REPORT_ID, ACTUAL)
+    return F.min(F.when(F.col(REPORT_ID).isNotNull(), report)).alias("report")
 
 
-def _addressed_documents(log: DataFrame, reports: DataFrame) -> DataFrame:
-    """Documents with their first valid report. A flood of reports collapses before the join."""
+def addressed_documents(log: DataFrame, reports: DataFrame) -> DataFrame:
+    """The documents that a valid report addresses, each with the first such ``report``.
+
+    A flood of reports for one document collapses before the join.
+    """
     firsts = valid_reports(reports).groupBy(PREDICTION_ID).agg(first_report())
     return log.join(firsts, PREDICTION_ID)
 
 
-def complete_documents(log: DataFrame, reports: DataFrame) -> DataFrame:
-    """The new state of just those documents that the reports complete."""
+def complete_documents(addressed: DataFrame) -> DataFrame:
+    """The new state of just those :func:`addressed_documents` that were waiting."""
     received = F.col("report.received_at").alias("received_timestamp_utc")
     actual = F.struct(f"report.{ACTUAL}", received)
     return (
-        _addressed_documents(log.where(F.col("status") == AWAITING), reports)
+        addressed.where(F.col("status") == AWAITING)
         .withColumns({"actual": actual, "status": F.lit(COMPLETED)})
-        .select(*log.columns)
+        .drop("report")
     )
 
 
-def report_outcomes(reports: DataFrame, log: DataFrame) -> DataFrame:
-    """One row per report: whether it would be recorded in this log, and if not, why."""
-    documents = _addressed_documents(log, reports).select(
+def report_outcomes(reports: DataFrame, addressed: DataFrame) -> DataFrame:
+    """Per report, whether it completes one of the :func:`addressed_documents`, or why not."""
+    documents = addressed.select(
         PREDICTION_ID,
         SERIES,
         "status",
@@ -84,10 +88,13 @@ def report_outcomes(reports: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
-def merge_summary(log: DataFrame, completed: DataFrame) -> DataFrame:
-    """The merged log flattened, with each error and whether the merge ``updated`` the document."""
-    changed = completed.select(PREDICTION_ID, F.lit(True).alias("updated"))
-    return log.join(changed, PREDICTION_ID, "left").select(
+def merge_summary(before: DataFrame, completed: DataFrame) -> DataFrame:
+    """The log after a merge, flattened, with each error and which documents were ``updated``."""
+    untouched = before.join(completed, PREDICTION_ID, "left_anti")
+    merged = untouched.withColumn("updated", F.lit(False)).unionByName(
+        completed.withColumn("updated", F.lit(True))
+    )
+    return merged.select(
         PREDICTION_ID,
         SERIES,
         "status",
@@ -95,5 +102,5 @@ def merge_summary(log: DataFrame, completed: DataFrame) -> DataFrame:
         LOGGED_ACTUAL,
         absolute_error(LOGGED_ACTUAL, LOGGED_FORECAST).alias("absolute_error"),
         LOGGED_ACTUAL_TIME,
-        F.col("updated").isNotNull().alias("updated"),
+        "updated",
     )

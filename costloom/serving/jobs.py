@@ -1,20 +1,23 @@
-"""Jobs that change the stored prediction log. Each can be repeated on the same input."""
+"""Jobs that store forecasts and actual costs. Each can be repeated on the same input."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from costloom.functions.text import read_number
+from costloom.schemas import COST, SERIES
 from costloom.serving import actuals
 from costloom.serving.log import stored_log
-from costloom.serving.requests import score_requests, to_documents
+from costloom.serving.requests import CURRENT_COST, score_costs, score_requests, to_documents
 from costloom.session import checkpointed
+from costloom.sources.csv_files import read_text_columns
 from costloom.sources.store import StoredTable
 
 
-def import_log(documents: DataFrame, output_dir: str) -> None:
-    """Copy existing documents into the stored log, leaving those it already has as they are."""
-    stored_log(documents.sparkSession, output_dir).insert_new(documents)
+def import_log(documents: DataFrame, output_dir: str) -> DataFrame:
+    """Copy the documents that the stored log doesn't have yet into it, and return those."""
+    return stored_log(documents.sparkSession, output_dir).insert_new(documents)
 
 
 def score_and_log(requests: DataFrame, deployments: DataFrame, output_dir: str) -> DataFrame:
@@ -25,6 +28,26 @@ def score_and_log(requests: DataFrame, deployments: DataFrame, output_dir: str)
     return outcomes
 
 
+def score_csv_files(
+    path: str, deployments: DataFrame, output_dir: str, series_id: int | None = None
+) -> DataFrame:
+    """Score CSV files of any size record by record, and publish them as ``batch_forecasts``.
+
+    The records name their series, unless ``series_id`` does so for all. The table is partitioned
+    by outcome, so a bad record is set aside with its text instead of failing its file.
+    """
+    spark = deployments.sparkSession
+    required = [SERIES, COST] if series_id is None else [COST]
+    series = F.col(SERIES) if series_id is None else F.lit(series_id)
+    records = read_text_columns(spark, path, required, "The batch").select(
+        series.try_cast("long").alias(SERIES),
+        F.struct("*").alias("record"),
+        read_number(COST).alias(CURRENT_COST),
+    )
+    table = StoredTable(spark, f"{output_dir}/batch_forecasts", partition_by=["outcome"])
+    return table.replace(score_costs(records, deployments))
+
+
 def record_actuals(reports: DataFrame, output_dir: str) -> DataFrame:
     """Complete the stored log's waiting predictions, and return the documents that changed.
 
@@ -33,7 +56,7 @@ def record_actuals(reports: DataFrame, output_dir: str) -> DataFrame:
     """
     spark = reports.sparkSession
     log = stored_log(spark, output_dir)
-    before = log.read()
+    addressed = checkpointed(actuals.addressed_documents(log.read(), reports))
     outcomes = StoredTable(spark, f"{output_dir}/report_outcomes", keys=[actuals.REPORT_ID])
-    outcomes.insert_new(actuals.report_outcomes(reports, before))
-    return log.upsert(actuals.complete_documents(before, reports))
+    outcomes.insert_new(actuals.report_outcomes(reports, addressed))
+    return log.upsert(actuals.complete_documents(addressed))

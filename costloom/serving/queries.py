@@ -35,15 +35,15 @@ def latest_hour_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def record_actual_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored copy of the log after the reported actual costs have been merged into it."""
     output_dir = scratch_folder(spark, "serving")
-    jobs.import_log(read_table(spark, data_dir, "prediction_log"), output_dir)
+    imported = jobs.import_log(read_table(spark, data_dir, "prediction_log"), output_dir)
     completed = jobs.record_actuals(read_table(spark, data_dir, "actual_reports"), output_dir)
-    return actuals.merge_summary(log.stored_log(spark, output_dir).read(), completed)
+    return actuals.merge_summary(imported, completed)
 
 
 def actual_report_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each reported cost completes a prediction, and if not, why."""
-    inputs = read_tables(spark, data_dir, "actual_reports", "prediction_log")
-    return actuals.report_outcomes(*inputs)
+    reports, documents = read_tables(spark, data_dir, "actual_reports", "prediction_log")
+    return actuals.report_outcomes(reports, actuals.addressed_documents(documents, reports))
 
 
 def recent_predictions(spark: SparkSession, data_dir: str) -> DataFrame:

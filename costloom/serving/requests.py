@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from costloom.functions import json_values
 from costloom.functions.numeric import is_finite, is_quantity
-from costloom.functions.text import name_based_uuid
+from costloom.functions.text import name_based_uuid, present
 from costloom.models.linear import line_forecast
 from costloom.operators.projection import with_columns_once
 from costloom.schemas import ACTUAL, COST, PREDICTED, SERIES
@@ -48,6 +48,29 @@ def _value_error(name: str, bounds: Bounds, number: Column) -> Column:
     return error
 
 
+def _read_bodies(requests: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Replace each ``body`` by its ``_keys``, null unless it is an object, and its ``features``.
+
+    Nearly all bodies hold the named numbers and nothing else. A pattern reads those several times
+    faster than the JSON parser, which gets the rest.
+    """
+    form = json_values.numbers_only_form(names)
+    is_plain, document = F.col("_is_plain"), F.col("_document")
+    sifted = with_columns_once(requests, {"_is_plain": F.col("body").rlike(form)})
+    parsed = with_columns_once(
+        sifted, {"_document": F.when(~is_plain, json_values.parse_document("body"))}
+    )
+    numbers = [
+        F.when(is_plain, F.regexp_extract("body", form, group).cast("double") + 0.0)
+        .otherwise(json_values.as_number(json_values.member(document, name)))
+        .alias(name)
+        for group, name in enumerate(names, start=1)
+    ]
+    keys = F.when(is_plain, F.lit(names)).when(document.isNotNull(), F.json_object_keys("body"))
+    read = with_columns_once(parsed, {"features": F.struct(*numbers), "_keys": keys})
+    return read.drop("body", "_is_plain", "_document")
+
+
 def check_bodies(
     requests: DataFrame, required: Mapping[str, Bounds] = CHAMPION_INPUTS
 ) -> DataFrame:
@@ -56,40 +79,29 @@ def check_bodies(
     The report is ``passed``, ``checked_feature_count``, ``errors``, ``warnings`` and
     ``unexpected_features``. Unexpected features are only warned about.
     """
-    document = F.col("_document")
-    parsed = with_columns_once(requests, {"_document": json_values.parse_document("body")})
-    given = {name: json_values.member(document, name) for name in required}
-    keys = F.when(document.isNotNull(), F.json_object_keys("body")).otherwise(F.array())
-    names = F.lit(list(required))
-    read = with_columns_once(
-        parsed,
-        {
-            "features": F.struct(*[json_values.as_number(v).alias(k) for k, v in given.items()]),
-            "_keys": keys,
-        },
-    )
-
+    read, names = _read_bodies(requests, list(required)), F.lit(list(required))
+    is_object = F.col("_keys").isNotNull()
     value_errors = [
         F.when(F.array_contains("_keys", name), _value_error(name, bounds, F.col("features")[name]))
         for name, bounds in required.items()
     ]
     missing = _listed("Missing required features: ", F.array_except(names, "_keys"))
-    errors = F.when(document.isNull(), F.lit(["Input features must be a dictionary."])).otherwise(
-        F.array_compact(F.array(missing, *value_errors))
+    errors = F.when(is_object, present(missing, *value_errors)).otherwise(
+        F.lit(["Input features must be a dictionary."])
     )
-    unexpected = F.array_except("_keys", names)
-    warnings = F.array_compact(F.array(_listed("Unexpected features received: ", unexpected)))
+    unexpected = F.coalesce(F.array_except("_keys", names), F.array())
+    warnings = present(_listed("Unexpected features received: ", unexpected))
     return (
         read.withColumns(
             {
-                "checked_feature_count": F.when(document.isNull(), 0).otherwise(len(required)),
+                "checked_feature_count": F.when(is_object, len(required)).otherwise(0),
                 "errors": errors,
                 "warnings": warnings,
                 "unexpected_features": unexpected,
             }
         )
         .withColumn("passed", F.size("errors") == 0)
-        .drop("body", "_document", "_keys")
+        .drop("_keys")
     )
 
 
@@ -103,22 +115,14 @@ def validation_results(requests: DataFrame) -> DataFrame:
     )
 
 
-def score_requests(requests: DataFrame, deployments: DataFrame) -> DataFrame:
-    """One row per request with its ``outcome``, and the champion's forecast if it was scored.
-
-    The prediction id is derived from the request id, so scoring a request again, in a retried
-    task or in a later run, gives the same id.
-    """
-    identity = (REQUEST_ID, SERIES, "received_at")
-    cost = F.when(F.col("passed"), F.col("features")[COST]).alias(CURRENT_COST)
-    checked = check_bodies(requests).select(*identity, cost, "warnings").distinct()
-
+def score_costs(rows: DataFrame, deployments: DataFrame) -> DataFrame:
+    """Add the ``outcome``, and the champion's forecast from each ``current_hour_cost``."""
     model = ("registered_model", "model_alias", "model_version")
     champions = deployments.select(SERIES, "intercept", "slope", *model)
     forecast = line_forecast(F.col(CURRENT_COST))
     outcome = (
         F.when(F.col("model_version").isNull(), "no_deployment")
-        .when(F.col(CURRENT_COST).isNull(), "invalid_input")
+        .when(~is_quantity(CURRENT_COST), "invalid_input")
         .when(~is_quantity(forecast), "invalid_prediction")
         .otherwise(SCORED)
     )
@@ -127,16 +131,29 @@ def score_requests(requests: DataFrame, deployments: DataFrame) -> DataFrame:
         PREDICTED: forecast,
         **{name: F.col(name) for name in model},
         "forecast_horizon": F.lit(FORECAST_HORIZON),
-        "status": F.lit(AWAITING),
-        PREDICTION_ID: name_based_uuid(F.lit("request"), F.col(REQUEST_ID)),
     }
     return (
-        checked.join(champions, SERIES, "left")
+        rows.join(champions, SERIES, "left")
         .withColumn("outcome", outcome)
-        .select(*identity, "warnings", "outcome", *if_scored(answer))
+        .select(*rows.drop(CURRENT_COST).columns, "outcome", *if_scored(answer))
     )
 
 
+def score_requests(requests: DataFrame, deployments: DataFrame) -> DataFrame:
+    """One row per request with its ``outcome``, and the champion's forecast if it was scored.
+
+    The prediction id is derived from the request id, so scoring a request again, in a retried
+    task or in a later run, gives the same id.
+    """
+    cost = F.when(F.col("passed"), F.col("features")[COST]).alias(CURRENT_COST)
+    checked = check_bodies(requests).select(REQUEST_ID, SERIES, "received_at", cost, "warnings")
+    entry = {
+        "status": F.lit(AWAITING),
+        PREDICTION_ID: name_based_uuid(F.lit("request"), F.col(REQUEST_ID)),
+    }
+    return score_costs(checked.distinct(), deployments).select("*", *if_scored(entry))
+
+
 def is_scored() -> Column:
     """Whether the row's outcome is a forecast rather than a rejection."""
     return F.col("outcome") == SCORED

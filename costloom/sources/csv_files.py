@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
@@ -52,6 +52,14 @@ def read_csv(
     return spark.read.options(**options).schema(as_written).csv(path).toDF(*names)
 
 
+def read_text_columns(
+    spark: SparkSession, path: str, required: Sequence[str], subject: str
+) -> DataFrame:
+    """:func:`read_csv` for files without line breaks in fields, leaving every value as text."""
+    as_text = StructType([StructField(name, StringType()) for name in required])
+    return read_csv(spark, path, as_text, required, subject, multi_line=False)
+
+
 def write_csv(frame: DataFrame, path: str) -> None:
     """Write the rows to a new folder, in the form that :func:`read_csv` reads."""
     frame.write.options(**CSV_OPTIONS).csv(path)

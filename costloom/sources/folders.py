@@ -88,19 +88,23 @@ def read_lines(spark: SparkSession, folder: str, above_bytes: int) -> DataFrame:
 
     Many tasks share the reading of one such file.
     """
-    # The path comes encoded as a URI, in which a plus sign stands for itself.
-    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
     return (
         spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
         .where(F.col("_metadata.file_size") > above_bytes)
         .select(
-            _relative(path, qualified(spark, folder)),
+            _relative(decoded_path(), qualified(spark, folder)),
             place.alias("place"),
             F.regexp_replace("value", r"\r\z", "").alias("line"),
         )
     )
 
 
+def decoded_path() -> Column:
+    """The qualified path of the file that a row was read from."""
+    # It comes encoded as a URI, in which a plus sign stands for itself.
+    return F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+
+
 def _relative(path: Column, root: str) -> Column:
     return F.substr(path, F.lit(len(root) + 2)).alias("file_path")

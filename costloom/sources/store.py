@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -31,6 +31,7 @@ _FORMAT_OPTIONS = {
     "text": {"wholetext": "true"},
 }
 _FULL, _ADDED, _CHANGED = "full", "added", "changed"
+_LAYOUT_FILE = "_layout.json"
 _BROADCAST_KEYS = 500_000
 
 
@@ -50,6 +51,13 @@ class StoredTable:
     file_format: str = "parquet"
     partition_by: Sequence[str] = ()
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> StoredTable:
+        """The table that a job left at ``path``, with the keys and the format it was given."""
+        found = cls(spark, path)
+        layout = found._layout(found._required_writes()[-1])
+        return cls(spark, path, layout["keys"], layout["file_format"], layout["partition_by"])
+
     def exists(self) -> bool:
         """Whether any write has completed."""
         return bool(self._live_writes())
@@ -60,22 +68,17 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The current rows. Later writes don't affect the returned frame."""
-        writes = self._live_writes()
-        if not writes:
-            raise FileNotFoundError(f"No table has been written at {self.path}")
-        rows = self._load([write for write in writes if write.kind != _CHANGED])
-        changes = [
-            self._load([write]).withColumn("_write", F.lit(write.number))
-            for write in writes
-            if write.kind == _CHANGED
-        ]
+        writes = self._required_writes()
+        schema = StructType.fromJson(self._layout(writes[-1])["schema"])
+        rows = self._load([write for write in writes if write.kind != _CHANGED], schema)
+        changes = [write for write in writes if write.kind == _CHANGED]
         if not changes:
             return rows
-        changed = union_all(changes)
+        changed = self._load(changes, schema, F.col("_metadata.file_path").alias("_file"))
         untouched = attach(rows, changed.select(*self.keys), self.keys, "left_anti")
-        if len(changes) > 1:
-            changed = top_rows(changed, self.keys, [F.desc("_write")], 1, "_place")
-        return untouched.unionByName(changed.drop("_write", "_place"))
+        if len(changes) > 1 and changed.inputFiles():
+            changed = top_rows(changed, self.keys, [F.desc("_file")], 1, "_place")
+        return untouched.unionByName(changed.drop("_file", "_place"))
 
     def read_or_empty(self, schema: StructType) -> DataFrame:
         """The current rows, or none in the given schema if nothing has been written yet."""
@@ -83,11 +86,11 @@ class StoredTable:
 
     def replace(self, frame: DataFrame) -> DataFrame:
         """Make ``frame`` the whole table, and return its rows as stored."""
-        return self._load([self._write(frame, _FULL)])
+        return self._write(frame, _FULL)
 
     def append(self, frame: DataFrame) -> DataFrame:
         """Add rows that are known to be new, and return them as stored."""
-        return self._load([self._write(frame, _ADDED)])
+        return self._write(frame, _ADDED)
 
     def insert_new(self, frame: DataFrame) -> DataFrame:
         """Add the rows whose key the table doesn't hold yet, and return them as stored."""
@@ -95,7 +98,7 @@ class StoredTable:
 
     def upsert(self, frame: DataFrame) -> DataFrame:
         """Add or replace rows by key, writing only those rows, and return them as stored."""
-        return self._load([self._write(frame, _CHANGED)])
+        return self._write(frame, _CHANGED)
 
     def unseen(self, frame: DataFrame) -> DataFrame:
         """The rows of ``frame`` whose key is not in the table.
@@ -106,11 +109,12 @@ class StoredTable:
         writes = self._live_writes()
         if not writes:
             return frame
-        held = self._load(writes).select(*self.keys)
-        offered = checkpointed(frame.select(*self.keys))
-        if offered.count() <= _BROADCAST_KEYS:
-            held = attach(held, F.broadcast(offered), self.keys, "left_semi")
-        return attach(frame, held, self.keys, "left_anti")
+        offered = checkpointed(frame)
+        keys = offered.select(*self.keys)
+        held = self._load(writes, keys.schema).select(*self.keys)
+        if keys.count() <= _BROADCAST_KEYS:
+            held = attach(held, F.broadcast(keys), self.keys, "left_semi")
+        return attach(offered, held, self.keys, "left_anti")
 
     def compact(self) -> None:
         """Fold all writes into one, which keeps reads fast after many small ones."""
@@ -127,11 +131,26 @@ class StoredTable:
             live.append(_Write(int(number), kind, folder))
         return live
 
-    def _write(self, frame: DataFrame, kind: str) -> _Write:
+    def _required_writes(self) -> list[_Write]:
+        writes = self._live_writes()
+        if not writes:
+            raise FileNotFoundError(f"No table has been written at {self.path}")
+        return writes
+
+    def _layout(self, write: _Write) -> dict:
+        return json.loads(files.read_text(self.spark, f"{write.folder}/{_LAYOUT_FILE}"))
+
+    def _write(self, frame: DataFrame, kind: str) -> DataFrame:
         earlier = self._live_writes()
         number, kind = (earlier[-1].number + 1, kind) if earlier else (1, _FULL)
         folder = f"{self.path}/{number:08d}-{kind}-{uuid.uuid4().hex[:8]}"
-        files.create_text(self.spark, f"{folder}/_schema.json", frame.schema.json())
+        layout = {
+            "keys": self.keys,
+            "file_format": self.file_format,
+            "partition_by": self.partition_by,
+            "schema": frame.schema.jsonValue(),
+        }
+        files.create_text(self.spark, f"{folder}/{_LAYOUT_FILE}", json.dumps(layout))
         (
             frame.write.format(self.file_format)
             .options(**_FORMAT_OPTIONS.get(self.file_format, {}))
@@ -139,11 +158,9 @@ class StoredTable:
             .partitionBy(*self.partition_by)
             .save(folder, mode="append")
         )
-        return _Write(number, kind, folder)
+        return self._load([_Write(number, kind, folder)], frame.schema)
 
-    def _load(self, writes: Sequence[_Write]) -> DataFrame:
-        declared = files.read_text(self.spark, f"{writes[-1].folder}/_schema.json")
-        schema = StructType.fromJson(json.loads(declared))
+    def _load(self, writes: Sequence[_Write], schema: StructType, *added: Column) -> DataFrame:
         reader = (
             self.spark.read.format(self.file_format)
             .options(**_FORMAT_OPTIONS.get(self.file_format, {}))
@@ -151,7 +168,8 @@ class StoredTable:
         )
         folders = [write.folder for write in writes]
         if not self.partition_by:
-            return reader.load(folders)
+            return reader.load(folders).select("*", *added)
         # Partition discovery takes one root folder per scan, and needs a partition in it.
-        scans = [reader.load([root]) for root in folders if files.exists(self.spark, f"{root}/*=*")]
+        filled = [root for root in folders if files.exists(self.spark, f"{root}/*=*")]
+        scans = [reader.load([root]).select("*", *added) for root in filled]
         return union_all(scans) if scans else self.spark.createDataFrame([], schema)

@@ -6,11 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from costloom.schemas import TABLES
 from costloom.session import configure
+from costloom.sources.store import StoredTable
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with its declared schema."""
-    return configure(spark).read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read a table with its declared schema.
+
+    A table that a job has stored in the data folder under that name, such as the prediction log,
+    comes first. Jobs whose output folder is their data folder thus build on each other.
+    """
+    path = f"{data_dir}/{name}"
+    if StoredTable(configure(spark), path).exists():
+        return StoredTable.open(spark, path).read().to(TABLES[name])
+    return spark.read.schema(TABLES[name]).parquet(f"{path}.parquet")
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -1,7 +1,7 @@
 """Production error and input drift from the stream of logged predictions.
 
 Documents can be imported long after they were predicted, and none may be lost, so these jobs
-have no watermark. Their state is a few numbers per result row.
+have no watermark. They keep a few numbers per result row.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from costloom.monitoring.binning import BIN, count_bins, gather_bins
 from costloom.monitoring.drift import monitored_inputs, with_drift_status
 from costloom.monitoring.profiles import usable_profiles
 from costloom.schemas import COST, SERIES
-from costloom.serving.log import PREDICTED_AT, is_measurable, logged_error
+from costloom.serving.log import PREDICTED_AT, PREDICTION_ID, is_measurable, logged_error
 from costloom.streaming.runner import StreamRun
 
 
@@ -42,28 +42,39 @@ def track_sliding_error(
 def track_daily_drift(run: StreamRun) -> DataFrame:
     """Keep ``daily_drift`` current: the PSI of each deployed model's inputs, day by day.
 
-    The stream counts inputs per bin into ``daily_bins``; each batch then judges just the days
-    whose counts it changed. Counts are kept per model version, whose bins they refer to.
+    Each batch adds its inputs per bin to ``daily_bins`` under its own number, so a replay adds
+    nothing, and then judges just the days it touched. Joining the profiles batch by batch picks
+    up new deployments and lets Spark split a busy series.
     """
-    profiles = usable_profiles(run.snapshot("deployments"))
     model = [SERIES, "model_version"]
     day = [*model, "prediction_date"]
-    inputs = (
-        monitored_inputs(run.stream("prediction_log"), profiles)
-        .where(is_finite(COST) & F.col(PREDICTED_AT).isNotNull())
-        .withColumn("prediction_date", F.to_date(PREDICTED_AT))
-    )
-    counts = count_bins(inputs, day, F.col(COST))
-    bins = run.table("daily_bins", [*day, BIN])
+    bins = run.table("daily_bins", [*day, BIN, "batch"])
     days = run.table("daily_drift", [SERIES, "prediction_date"])
 
-    def judge(batch: DataFrame) -> None:
-        changed_days = bins.upsert(batch).select(*day)
-        gathered = gather_bins(bins.read().join(changed_days, day, "left_semi"), day)
-        judged = with_drift_status(gathered.join(profiles, model))
+    def judge(documents: DataFrame, number: int) -> None:
+        profiles = usable_profiles(run.snapshot("deployments"))
+        inputs = (
+            monitored_inputs(documents, profiles)
+            .where(is_finite(COST) & F.col(PREDICTED_AT).isNotNull())
+            .withColumn("prediction_date", F.to_date(PREDICTED_AT))
+        )
+        counts = count_bins(inputs, day, F.col(COST))
+        bins.insert_new(counts.withColumn("batch", F.lit(number).cast("long")))
+
+        stored = bins.read()
+        touched = stored.where(F.col("batch") == number).select(*day)
+        totals = (
+            stored.join(touched, day, "left_semi")
+            .groupBy(*day, BIN)
+            .agg(F.sum("bin_count").alias("bin_count"))
+        )
+        judged = with_drift_status(gather_bins(totals, day).join(profiles, model))
         days.upsert(judged.select(*days.keys, "sample_count", "psi", "status"))
 
-    run.drain(run.each_batch(counts, "update", judge))
+    log = run.stream("prediction_log").select(
+        SERIES, PREDICTION_ID, PREDICTED_AT, "input_features", "model"
+    )
+    run.drain(run.writer(log).foreachBatch(judge))
     if not days.exists():
-        judge(run.spark.createDataFrame([], counts.schema))
+        judge(run.spark.createDataFrame([], log.schema), 0)
     return days.read()

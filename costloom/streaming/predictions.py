@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from costloom.functions.times import HOUR, bucket_number
 from costloom.schemas import ACTUAL, PREDICTED, SERIES
 from costloom.serving import actuals, requests
 from costloom.serving.actuals import REPORT_ID
@@ -61,16 +62,23 @@ def match_arriving_actuals(run: StreamRun, patience_hours: int = 3) -> DataFrame
     reports = actuals.valid_reports(run.stream("actual_reports"))
     reports = run.watermarked(reports, "received_at", _TIE_MARGIN, prediction_id=F.lit(""))
     # Unlike dropping duplicates, grouping collapses a flood of redeliveries before the shuffle.
-    addressee = F.col(PREDICTION_ID).alias("addressee")
-    reports = reports.groupBy(addressee, "received_at", REPORT_ID).agg(F.min(ACTUAL).alias(ACTUAL))
+    reports = reports.groupBy(F.col(PREDICTION_ID).alias("addressee"), "received_at").agg(
+        F.min(REPORT_ID).alias(REPORT_ID), F.min_by(ACTUAL, REPORT_ID).alias(ACTUAL)
+    )
 
+    # A prediction waits in two periods of time, which spreads a lasting flood of reports for it.
+    patience = patience_hours * HOUR
+    period = bucket_number(PREDICTED_AT, patience)
     deadline = F.col(PREDICTED_AT) + F.expr(f"INTERVAL {patience_hours} hours")
-    answers = (F.col("addressee") == F.col(PREDICTION_ID)) & F.col("received_at").between(
-        F.col(PREDICTED_AT), deadline
+    answers = (
+        (F.col("addressee") == F.col(PREDICTION_ID))
+        & (bucket_number("received_at", patience) == F.col("period"))
+        & F.col("received_at").between(F.col(PREDICTED_AT), deadline)
     )
     report = F.col("report")
     matches = (
-        waiting.join(reports, answers, "left")
+        waiting.withColumn("period", F.explode(F.array(period, period + 1)))
+        .join(reports, answers, "left")
         # Only one event time may go on to the aggregate, so the other one is computed anew.
         .withColumn("received_at", F.timestamp_micros(F.unix_micros("received_at")))
         .groupBy(PREDICTION_ID, SERIES, PREDICTED_AT)

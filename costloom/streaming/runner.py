@@ -12,11 +12,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from costloom.errors import DataQualityError
+from costloom.session import is_single_machine
 from costloom.sources import files
 from costloom.sources.store import StoredTable
 from costloom.sources.tables import read_table, stream_table
 
 _END_OF_TIME = datetime(9999, 12, 31, tzinfo=UTC)
+_PARTITIONS = "spark.sql.shuffle.partitions"
+# What applies unless the session has made a choice of its own.
+_CLUSTER_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -24,7 +34,8 @@ class StreamRun:
     """One run of a job: it takes in the files that are new since the last run, and then stops.
 
     Progress and state are kept in ``output_dir``, so give each job a folder of its own. State is
-    cut into ``state_partitions``, by default one per core; the first run fixes that number.
+    cut into ``state_partitions``, which the first run fixes. By default a single machine has one
+    per core, and a cluster has its shuffle partitions and keeps them off the heap, in RocksDB.
 
     Jobs that wait for a watermark hold their newest results back for the next run. ``final``
     declares that the feed has ended, which releases those results and closes the folder.
@@ -49,7 +60,9 @@ class StreamRun:
         """A result table in the output folder."""
         return StoredTable(self.spark, f"{self.output_dir}/{name}", keys)
 
-    def writer(self, stream: DataFrame, name: str, mode: str = "append") -> DataStreamWriter:
+    def writer(
+        self, stream: DataFrame, name: str = "main", mode: str = "append"
+    ) -> DataStreamWriter:
         """A writer for the stream that checkpoints under ``name``."""
         return (
             stream.writeStream.outputMode(mode)
@@ -65,7 +78,7 @@ class StreamRun:
         def on_batch(batch: DataFrame, _: int) -> None:
             store(batch)
 
-        return self.writer(stream, "main", mode).foreachBatch(on_batch)
+        return self.writer(stream, mode=mode).foreachBatch(on_batch)
 
     def watermarked(self, stream: DataFrame, time: str, delay: str, **keys: Column) -> DataFrame:
         """``withWatermark``, with an end-of-feed marker that moves the watermark past every row.
@@ -96,7 +109,7 @@ class StreamRun:
     def _catch_up(self, writers: Sequence[DataStreamWriter]) -> None:
         queries = []
         try:
-            with self._state_partitioning():
+            with self._state_settings():
                 queries.extend(writer.start() for writer in writers)
             for query in queries:
                 query.awaitTermination()
@@ -115,16 +128,26 @@ class StreamRun:
             )
 
     @contextmanager
-    def _state_partitioning(self) -> Iterator[None]:
+    def _state_settings(self) -> Iterator[None]:
         """A query copies the session's settings when it starts, so they can be restored at once."""
-        setting = "spark.sql.shuffle.partitions"
-        before = self.spark.conf.get(setting)
-        partitions = self.state_partitions or self.spark.sparkContext.defaultParallelism
-        self.spark.conf.set(setting, partitions)
+        conf = self.spark.conf
+        if is_single_machine(self.spark):
+            wanted = {_PARTITIONS: self.spark.sparkContext.defaultParallelism}
+        else:
+            wanted = {name: conf.get(name, value) for name, value in _CLUSTER_STATE.items()}
+        if self.state_partitions:
+            wanted[_PARTITIONS] = self.state_partitions
+        before = {name: conf.get(name, None) for name in wanted}
         try:
+            for name, value in wanted.items():
+                conf.set(name, value)
             yield
         finally:
-            self.spark.conf.set(setting, before)
+            for name, value in before.items():
+                if value is None:
+                    conf.unset(name)
+                else:
+                    conf.set(name, value)
 
     def keep_current(self, aggregate: DataFrame, name: str, keys: Sequence[str]) -> DataFrame:
         """Upsert the changed rows of a streaming aggregate into a table, and return the table.

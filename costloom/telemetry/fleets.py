@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from costloom.functions.numeric import is_finite, min_max_scale
-from costloom.functions.times import HOUR, MINUTE, floor_time
+from costloom.functions.times import HOUR, MINUTE, bucket_number, floor_time
 from costloom.operators.timelines import fill_gaps, trim_edges
 from costloom.schemas import COST, HOURLY_METRICS, TIME
 from costloom.telemetry.samples import (
@@ -62,6 +62,26 @@ def five_minute_series(samples: DataFrame) -> DataFrame:
     )
 
 
+def coverage(five_minutes: DataFrame) -> DataFrame:
+    """Per fleet, the silences and unscored buckets that its hourly means would hide."""
+    number, index = bucket_number(TIME, BUCKET_SECONDS), F.col("resource_cost_index")
+    silent = number - F.lag(number).over(Window.partitionBy(FLEET).orderBy(TIME)) - 1
+    return (
+        five_minutes.withColumn("silent", F.coalesce(silent, F.lit(0)))
+        .groupBy(FLEET)
+        .agg(
+            F.min(TIME).alias("first_bucket"),
+            F.max(TIME).alias("last_bucket"),
+            F.count("*").alias("bucket_count"),
+            F.sum("silent").alias("silent_buckets"),
+            (F.max("silent") * (BUCKET_SECONDS // MINUTE)).alias("longest_silence_minutes"),
+            F.count_if(index.isNull()).alias("unscored_buckets"),
+            F.min(index).alias("min_index"),
+            F.max(index).alias("max_index"),
+        )
+    )
+
+
 def hourly_series(five_minutes: DataFrame) -> DataFrame:
     """Hourly means of the five-minute series, with the cost index stretched from 0 to 100.
 

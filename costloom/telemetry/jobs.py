@@ -34,10 +34,10 @@ def publish_hourly_series(
     return clean.replace(fleets.clean_hourly_series(hourly).sortWithinPartitions(FLEET, TIME))
 
 
-def publish_vm_features(samples: DataFrame, output_dir: str) -> DataFrame:
+def publish_vm_features(summary: DataFrame, output_dir: str) -> DataFrame:
     """Publish ``vm_features``: the VM summary together with the features derived from it."""
-    features = machines.vm_features(machines.summarise_vms(samples))
-    return StoredTable(samples.sparkSession, f"{output_dir}/vm_features").replace(features)
+    table = StoredTable(summary.sparkSession, f"{output_dir}/vm_features")
+    return table.replace(machines.vm_features(summary))
 
 
 def archive_to_hourly_cost(spark: SparkSession, archive_dir: str, output_dir: str) -> DataFrame:

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costloom.functions.numeric import min_max_scale, sample_std
+from costloom.functions.text import read_number, read_time
 from costloom.functions.times import HOUR, MICROS, floor_divide, floor_time
 from costloom.operators.joins import attach
 from costloom.operators.quantiles import summarise
 from costloom.operators.timelines import consecutive_intervals, fill_gaps
 from costloom.schemas import TIME
 from costloom.session import checkpointed
+from costloom.sources.csv_files import read_text_columns
 from costloom.telemetry.samples import (
     FLEET,
     KB_PER_GB,
@@ -45,6 +47,15 @@ VM_FEATURES = (
     *SCORED_FEATURES,
     "resource_cost_index",
 )
+_SUMMARY_USAGE = (
+    "cpu_mean",
+    "cpu_max",
+    "memory_mean_gb",
+    "disk_read_mean_kbps",
+    "disk_write_mean_kbps",
+    "network_received_mean_kbps",
+    "network_transmitted_mean_kbps",
+)
 
 
 def summarise_vms(samples: DataFrame) -> DataFrame:
@@ -68,6 +79,19 @@ def summarise_vms(samples: DataFrame) -> DataFrame:
     )
 
 
+def read_vm_summary(spark: SparkSession, path: str) -> DataFrame:
+    """Read a VM summary that was made elsewhere from CSV. Without a fleet, a VM is in fleet 0."""
+    readers = {
+        VM: lambda name: F.col(name).try_cast("long"),
+        **dict.fromkeys(("start_time", "end_time"), read_time),
+        **dict.fromkeys(_SUMMARY_USAGE, read_number),
+    }
+    summary = read_text_columns(spark, path, list(readers), "The VM summary")
+    fleet = F.col(FLEET) if FLEET in summary.columns else F.lit(0)
+    typed = [read(name).alias(name) for name, read in readers.items()]
+    return summary.select(fleet.try_cast("long").alias(FLEET), *typed)
+
+
 def _workload_features() -> dict[str, Column]:
     read, received = F.col("disk_read_mean_kbps"), F.col("network_received_mean_kbps")
     disk = read + F.col("disk_write_mean_kbps")

@@ -20,6 +20,11 @@ def fleet_five_minute_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.publish_five_minute_series(_samples(spark, data_dir), output_dir)
 
 
+def fleet_series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How complete each fleet's five-minute series is, and the range of its cost index."""
+    return fleets.coverage(fleets.five_minute_series(_samples(spark, data_dir)))
+
+
 def fleet_hourly_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each fleet's fully observed hours with a cost index from 0 to 100, as published."""
     five_minutes = fleets.five_minute_series(_samples(spark, data_dir))
@@ -34,7 +39,7 @@ def vm_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def vm_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each VM's published workload features and its cost index relative to its fleet."""
     output_dir = scratch_folder(spark, "telemetry")
-    features = jobs.publish_vm_features(_samples(spark, data_dir), output_dir)
+    features = jobs.publish_vm_features(vm_summary(spark, data_dir), output_dir)
     return features.select(FLEET, VM, *machines.VM_FEATURES)
 
 

@@ -42,6 +42,14 @@ def add_file(data_dir: Path, name: str, rows: Iterable[Mapping]) -> None:
     pq.write_table(arrow_table(name, rows), folder / f"{len(list(folder.iterdir())):04d}.parquet")
 
 
+def write_files(folder: Path, files: Mapping[str, str]) -> str:
+    """Write texts to their relative paths, and return the folder."""
+    for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content.encode())
+    return str(folder)
+
+
 def stored_rows(data_dir: str, name: str) -> list[dict]:
     """The rows of an input table, read without Spark."""
     return pq.read_table(Path(data_dir, f"{name}.parquet")).to_pylist()

@@ -55,7 +55,7 @@ def test_daily_cost_that_loses_money_is_refused(spark):
     rows = [charge(account_id=1, billed_cost="5"), charge(account_id=2, billed_cost="7")]
     charges = type_charges(table(spark, "billing_charges", rows))
     with pytest.raises(DataQualityError, match="add up to 5.0, but 12.0"):
-        jobs.check_daily_totals(daily.daily_cost(charges).where("account_id = 1"), charges)
+        jobs.check_daily_totals(daily.daily_cost_with_total(charges).where("NOT account_id <=> 2"))
 
 
 def test_any_two_neighbouring_days_can_be_compared(spark):

@@ -8,7 +8,7 @@ from costloom import cli
 from costloom.catalogue import QUERIES
 from costloom.sources.csv_files import write_csv
 from tests import builders
-from tests.support import add_file, at, table
+from tests.support import add_file, at, lookup, records, table, write_files
 
 
 @pytest.fixture(scope="module")
@@ -18,6 +18,7 @@ def data_dir(spark, tmp_path_factory):
     inputs = {
         "billing_charges": [builders.charge()],
         "cost_history": [builders.cost_line()],
+        "vm_samples": [builders.sample(0)],
         "hourly_metrics": builders.daily_cycle(60),
         "deployments": [builders.deployment()],
         "model_runs": [builders.run(1)],
@@ -46,6 +47,9 @@ def test_every_query_is_listed_with_a_one_line_purpose(capsys):
         ("billing --input {0}/billing_charges.csv --rows 1 --columns 17", "daily_cost"),
         ("cost-history --input {0}/cost_history.csv", "cost_history"),
         ("split --hourly-csv {0}/hourly_metrics.csv", "splits"),
+        ("vm-features --data {0}", "vm_features"),
+        ("forecast --data {0}", "next_hour"),
+        ("score-csv --data {0} --input {0}/hourly_metrics.csv", "batch_forecasts"),
         ("profiles --data {0}", "profiles"),
         ("anomalies --data {0}", "anomaly_rates"),
         ("score --data {0}", "prediction_log"),
@@ -76,6 +80,31 @@ def test_a_refused_input_is_explained(data_dir, output_dir, capsys, command, mes
     assert not Path(output_dir).exists()
 
 
+def test_jobs_that_share_a_folder_build_on_each_other(spark, tmp_path):
+    def run(command):
+        assert cli.main([*command.format(tmp_path).split(), "--output", str(tmp_path)]) == 0
+
+    write_files(tmp_path / "bundle", {"deployment_manifest.json": builders.manifest(slope=2)})
+    run("deploy --input {0}/bundle")
+    add_file(tmp_path, "score_requests", [builders.request(1, builders.cost_body(5), series_id=0)])
+    run("score --data {0}")
+    (logged,) = records(QUERIES["recent_predictions"](spark, str(tmp_path)))
+    reported = builders.report(1, 1, 13.0, 70, prediction_id=logged["prediction_id"])
+    add_file(tmp_path, "actual_reports", [reported])
+    run("record-actuals --data {0}")
+    run("table prediction_log --compact")
+    assert lookup(QUERIES["performance_report"](spark, str(tmp_path)), "series_id", "mae") == {0: 3}
+
+
+def test_the_clean_series_of_the_telemetry_job_can_be_split(tmp_path, output_dir):
+    readings = [[1_767_225_600 + 3600 * hour, *[hour] * 10] for hour in range(12)]
+    archive = write_files(tmp_path / "archive", {"1.csv": builders.vm_file(readings)})
+    assert cli.main(["telemetry", "--input", archive, "--output", output_dir]) == 0
+    series = ["--hourly-csv", f"{output_dir}/clean_hourly_series", "--series-column", "fleet_id"]
+    assert cli.main(["split", *series, "--output", output_dir]) == 0
+    assert len(list(Path(output_dir).glob("splits/*/split_name=*"))) == 3
+
+
 def test_ticks_fall_on_multiples_of_the_interval(monkeypatch):
     waits = []
     monkeypatch.setattr(cli.time, "time", lambda: 130.0)

@@ -64,6 +64,7 @@ def test_every_pair_of_statuses_has_its_decision(spark):
     decided = decisions.with_decision(pairs).collect()
     assert [row.decision for row in decided] == sum(by_drift.values(), [])
     assert all(bool(row.trigger_reasons) == row.trigger_retraining for row in decided)
+    assert all(len(row.trigger_reasons + row.observations) == 2 for row in decided)
     assert decided[-1].trigger_reasons == [decisions.DRIFT_REASON, decisions.PERFORMANCE_REASON]
 
 

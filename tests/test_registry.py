@@ -2,11 +2,13 @@
 
 import pytest
 
+from costloom.errors import DataQualityError
+from costloom.registry.bundles import read_bundles
 from costloom.registry.gate import PromotionGate, judge_runs
 from costloom.registry.jobs import Registry
 from costloom.sources.tables import read_tables
-from tests.builders import deployment, run
-from tests.support import INF, NAN, assert_same_rows, at, lookup, records, table
+from tests.builders import deployment, manifest, profile, run
+from tests.support import INF, NAN, assert_same_rows, at, lookup, records, table, write_files
 
 
 @pytest.fixture
@@ -85,3 +87,22 @@ def test_decisions_that_a_stop_kept_from_the_aliases_are_caught_up(spark, regist
     columns = "champion_version", "previous_champion_version", "challenger_role", "promotions"
     aliases = lookup(registry.aliases.read(), "series_id", *columns)
     assert aliases == {1: ("2", "1", "approved_challenger", 1), 2: ("1", None, None, 0)}
+
+
+def test_each_series_is_deployed_from_its_newest_bundle(spark, tmp_path):
+    two_inputs = manifest(model_version="10", input_schema={"z": "x", "a": "x"}, slope=0.5)
+    files = {
+        "champion/deployment_manifest.json": manifest(model_version=1),
+        "champion/reference_profile.json": profile(),
+        "champion/input_example.json": "{}",
+        "series_id=7/version 9/deployment_manifest.json": manifest(model_version="9"),
+        "series_id=7/version 9/reference_profile.json": profile(),
+        "series_id=7/version 10/deployment_manifest.json": two_inputs,
+    }
+    newer = dict(model_version="10", input_features=["z", "a"], slope=0.5, reference_profile=None)
+    expected = table(spark, "deployments", [deployment(0), deployment(7, **newer)])
+    assert_same_rows(read_bundles(spark, write_files(tmp_path, files)), expected)
+
+    write_files(tmp_path, {"cut/deployment_manifest.json": manifest()[:40]})
+    with pytest.raises(DataQualityError, match="cut/ has no complete"):
+        read_bundles(spark, str(tmp_path))

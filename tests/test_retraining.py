@@ -73,6 +73,7 @@ def test_every_attempt_is_audited_and_only_ready_models_are_kept(spark, data_dir
     assert ready["champion_test_metrics"] == {"sample_count": 30, "mae": 2, "rmse": 2, "bias": 2}
     assert [entry["candidate"] for entry in ready["candidates"]] == ["full_trees", "series_line"]
     assert ready["dataset_fingerprint"] != rejected["dataset_fingerprint"]
+    assert ready["gate_reason"] is None and "impossible" in rejected["gate_reason"]
     assert Path(ready["model_path"]).exists() and rejected["model_path"] is None
 
 

@@ -7,6 +7,7 @@ import uuid
 
 import pytest
 
+from costloom.errors import MissingColumnsError
 from costloom.schemas import COST, PREDICTED, TABLES
 from costloom.serving import jobs, queries, requests
 from costloom.serving.log import stored_log
@@ -28,6 +29,17 @@ def test_a_repeated_key_takes_its_last_value_and_is_listed_once(spark):
     }
 
 
+def test_a_number_is_read_alike_with_and_without_further_keys(spark):
+    sound = ["0", "-0", "-0.0", "7", " 0.1\t", "1E+2", "1e-400", "9" * 30, "0.30000000000000004"]
+    malformed = ["01", "+1", ".5", "5.", "1e", "NaN", "0x1", "1\f", "١"]
+    values = [*sound, *malformed]
+    expected = {n: float(text) if text in sound else None for n, text in enumerate(values)}
+    for further in ("", ', "z": 1'):
+        bodies = [cost_body(value + further) for value in values]
+        checked = requests.check_bodies(as_requests(spark, bodies))
+        assert lookup(checked, "request_id", f"features.{COST}") == expected
+
+
 def test_any_features_and_bounds_can_be_required(spark):
     required = {"a": requests.Bounds(), "b": requests.Bounds(0, 5), "c": requests.Bounds()}
     checked = requests.check_bodies(as_requests(spark, ['{"b": 6, "x": 1, "y": 1}']), required)
@@ -89,6 +101,22 @@ def test_recording_the_same_reports_again_changes_nothing(spark, output_dir):
         }
 
 
+def test_a_bad_record_of_a_batch_is_set_aside_alone(spark, tmp_path, output_dir):
+    path = tmp_path / "batch.csv"
+    path.write_text(f"note,{COST}\na,10\nb,n/a\nc, 20.5 \nd,-1\ne,0\n")
+    deployments = table(spark, "deployments", [deployment(intercept=-1.0)])
+    scored = jobs.score_csv_files(str(path), deployments, output_dir, series_id=1)
+    assert lookup(scored.select("*", "record.*"), "note", COST, "outcome", PREDICTED) == {
+        "a": ("10", "scored", 9),
+        "b": ("n/a", "invalid_input", None),
+        "c": (" 20.5 ", "scored", 19.5),
+        "d": ("-1", "invalid_input", None),
+        "e": ("0", "invalid_prediction", None),
+    }
+    with pytest.raises(MissingColumnsError, match="series_id"):
+        jobs.score_csv_files(str(path), deployments, output_dir)
+
+
 def score_with_csv_module(upload, model):
     """The outcome of an upload as text, or else its costs."""
     if model is None:

@@ -36,6 +36,18 @@ def test_inserts_and_upserts_can_be_repeated(spark, output_dir):
     assert content(table) == {"a": 1, "b": 3, "c": 6, "d": 7}
 
 
+@pytest.mark.parametrize("layout", [{"file_format": "csv"}, {"partition_by": ["value"]}])
+def test_a_table_can_be_opened_by_its_path_alone(spark, output_dir, layout):
+    table = StoredTable(spark, output_dir, ["key"], **layout)
+    table.replace(pairs(spark, a=1, b=2))
+    for values in ({}, {}):
+        table.upsert(pairs(spark, **values))
+    assert content(StoredTable.open(spark, output_dir)) == {"a": 1, "b": 2}
+    for value in range(12, 2, -1):
+        table.upsert(pairs(spark, b=value))
+    assert content(StoredTable.open(spark, output_dir)) == {"a": 1, "b": 3}
+
+
 def test_a_null_key_is_upserted_like_any_other(spark, output_dir):
     table = StoredTable(spark, output_dir, ["key"])
     for value in (1, 2, 3):

@@ -47,6 +47,7 @@ def deliver_third(run, feeds, number):
 
 @pytest.mark.parametrize("name", JOBS)
 def test_a_stop_between_write_and_commit_loses_and_doubles_nothing(run, monkeypatch, name):
+    monkeypatch.setattr("costloom.streaming.runner.is_single_machine", lambda spark: False)
     job, feeds = JOBS[name]
     add_file(Path(run.data_dir), "deployments", awkward_rows("deployments"))
     deliver_third(run, feeds, 0)

@@ -6,12 +6,14 @@ from pathlib import Path
 import numpy as np
 import pytest
 
+from costloom.session import checkpointed
+from costloom.sources.csv_files import write_csv
 from costloom.sources.folders import list_files
 from costloom.sources.store import StoredTable
 from costloom.sources.tables import read_table
-from costloom.telemetry import archive, fleets, jobs
+from costloom.telemetry import archive, fleets, jobs, machines
 from tests.builders import sample, vm_file
-from tests.support import EPOCH, assert_same_rows, at, lookup, records, settings, table
+from tests.support import EPOCH, assert_same_rows, at, lookup, records, settings, table, write_files
 
 HEADER = list(archive.HEADER_NAMES.values())
 
@@ -20,13 +22,6 @@ def reading(minutes, cpu=50):
     return [int(EPOCH.timestamp()) + 60 * minutes, 2, 4000, 2000, cpu, 4096, 1024, 1, 2, 3, 4]
 
 
-def write_files(folder: Path, files: dict[str, str]) -> str:
-    for name, content in files.items():
-        (folder / name).parent.mkdir(parents=True, exist_ok=True)
-        (folder / name).write_bytes(content.encode())
-    return str(folder)
-
-
 @pytest.fixture(scope="module")
 def archive_dir(tmp_path_factory):
     padded = [f" {name} " for name in HEADER]
@@ -98,6 +93,14 @@ def test_the_inventory_counts_empty_and_unreadable_files(spark, archive_dir):
     assert row["largest_files"] == ["x/y/z/3.csv", "7.csv"]
 
 
+def test_a_summary_from_csv_gives_the_features_of_its_samples(spark, awkward_dir, output_dir):
+    summary = checkpointed(machines.summarise_vms(read_table(spark, awkward_dir, "vm_samples")))
+    write_csv(summary, output_dir)
+    shown = ("fleet_id", "vm_id", *machines.VM_FEATURES)
+    from_csv = machines.vm_features(machines.read_vm_summary(spark, output_dir))
+    assert_same_rows(from_csv.select(*shown), machines.vm_features(summary).select(*shown))
+
+
 def test_a_vm_that_reports_often_weighs_no_more(spark):
     rows = [sample(minute, cpu_pct=90.0) for minute in range(5)] + [sample(0, vm_id=2, cpu_pct=0.0)]
     (bucket,) = records(fleets.five_minute_series(table(spark, "vm_samples", rows)))
