@@ -74,6 +74,13 @@ def _gate(args: Namespace) -> PromotionGate:
     return PromotionGate(args.minimum_improvement, args.minimum_samples)
 
 
+def _start_log(spark: SparkSession, args: Namespace) -> None:
+    """The stored log starts as a copy of the data folder's, if that has one."""
+    name = "prediction_log"
+    if not stored_log(spark, args.output).exists() and has_table(spark, args.data, name):
+        serving.import_log(read_table(spark, args.data, name), args.output)
+
+
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made query, and store its result if an output folder is given."""
     result = QUERIES[args.name](spark, args.data)
@@ -135,6 +142,7 @@ def _anomalies(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _score(spark: SparkSession, args: Namespace) -> DataFrame:
     """Score forecast requests and add the predictions to the stored log."""
+    _start_log(spark, args)
     inputs = read_tables(spark, args.data, "score_requests", "deployments")
     return serving.score_and_log(*inputs, args.output)
 
@@ -156,9 +164,8 @@ def _forecast(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _record_actuals(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Record actual costs in the stored log, which starts as a copy of the data folder's."""
-    if not stored_log(spark, args.output).exists():
-        serving.import_log(read_table(spark, args.data, "prediction_log"), args.output)
+    """Record actual costs in the stored log."""
+    _start_log(spark, args)
     return serving.record_actuals(read_table(spark, args.data, "actual_reports"), args.output)
 
 

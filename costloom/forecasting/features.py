@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from costloom.forecasting.series import POSITION, valid_hours
+from costloom.forecasting.series import POSITION, is_inner_hour, valid_hours
 from costloom.forecasting.validation import has_usable_metrics
 from costloom.functions.times import HOUR, MICROS
 from costloom.operators.ordering import RANK, top_rows
@@ -90,7 +90,7 @@ def modelling_rows(
 
     back = max(COST_LAGS) if with_history else 1
     rows = valid_hours(hourly, derive, back, ahead=1, spans=spans)
-    return rows.dropna(subset=["cost_lag_1", TARGET])
+    return rows.where(is_inner_hour())
 
 
 def has_full_history() -> Column:

@@ -56,3 +56,8 @@ def valid_hours(
         rows = derive(rows, Window.partitionBy(SERIES, _BLOCK).orderBy(hour))
     is_own = F.col(_BLOCK) == floor_divide(hour, BLOCK_HOURS)
     return rows.where(is_own).drop(_BLOCK, "_hour", "first_hour")
+
+
+def is_inner_hour() -> Column:
+    """Whether a row of :func:`valid_hours` has an hour before it and an hour after it."""
+    return F.col(POSITION).between(1, F.col(HOUR_COUNT) - 2)

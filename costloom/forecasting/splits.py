@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costloom.forecasting.features import modelling_rows
-from costloom.forecasting.series import POSITION
+from costloom.forecasting.series import POSITION, is_inner_hour
 from costloom.forecasting.validation import HOUR_COUNT
 from costloom.functions.numeric import sample_std
 from costloom.schemas import HOURLY_METRICS, SERIES, TARGET, TIME
@@ -41,13 +41,12 @@ class SplitShares:
     def label(self) -> Column:
         """A row's split by its position; null for edge hours and in series that are too short."""
         sizes, position = self.sizes(), F.col(POSITION)
-        is_split = self.fills_every_split() & position.between(1, F.col(HOUR_COUNT) - 2)
         split = (
             F.when(position <= sizes[TRAIN], TRAIN)
             .when(position <= sizes[TRAIN] + sizes[VALIDATION], VALIDATION)
             .otherwise(TEST)
         )
-        return F.when(is_split, split)
+        return F.when(self.fills_every_split() & is_inner_hour(), split)
 
 
 DEFAULT_SHARES = SplitShares()

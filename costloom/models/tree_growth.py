@@ -20,7 +20,10 @@ _BINS = 32
 def boost(
     matrices: Sequence[np.ndarray], targets: Sequence[np.ndarray], settings: BoostedTrees
 ) -> dict[str, list]:
-    """Per series, its ``base`` forecast and its trees' ``feature``, ``cut`` and ``leaf`` lists."""
+    """Per series, its ``base`` forecast and its trees' ``feature``, ``cut`` and ``leaf`` lists.
+
+    Rows are drawn by their position in the series, so the draw is the same in every batch.
+    """
     edges = np.stack([_bin_edges(matrix) for matrix in matrices])
     bins = np.hstack([list(map(np.searchsorted, own, x.T)) for own, x in zip(edges, matrices)])
     residual = np.concatenate([target - target.mean() for target in targets])
@@ -32,6 +35,7 @@ def boost(
         random = np.random.default_rng([settings.seed, number])
         columns = random.permutation(len(bins))[: math.ceil(len(bins) * settings.feature_fraction)]
         rows = np.flatnonzero(random.random(position.max() + 1)[position] < settings.row_fraction)
+        # The place of each drawn value in a histogram of bins by columns.
         cells = bins[columns].take(rows, axis=1) * len(columns) + np.arange(len(columns))[:, None]
         errors, node = residual[rows], root
         for level in range(settings.max_depth):
@@ -85,6 +89,7 @@ def _best_splits(
     for lower, upper in pairwise(histograms):
         upper += lower
 
+    # With errors centred in each node, the gain is in proportion to sum^2 / (left * right).
     sums, left = histograms[:, 0], histograms[:, 1]
     right = left[-1] - left
     gains = sums * sums / (left * right + 1e-9)

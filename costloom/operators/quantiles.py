@@ -25,6 +25,8 @@ GROUP_VALUE_LIMIT = 250_000
 
 _GRID_STEPS = 2000
 _SKETCH_ACCURACY = 4 * _GRID_STEPS
+# With many more, the brackets would cover the whole grid and never narrow.
+_MOST_QUANTILES = 101
 _LOWS, _HIGHS, _UNSETTLED, _COARSE = "_lows", "_highs", "_unsettled", "_coarse"
 
 
@@ -40,6 +42,8 @@ def summarise(
     They are interpolated linearly, skip nulls, and are null for a group without values.
     ``frame`` may be read several times, and must give the same finite values each time.
     """
+    if len(quantiles) > _MOST_QUANTILES:
+        raise ValueError(f"At most {_MOST_QUANTILES} quantiles can be found at once")
     shares = list(quantiles.values())
     exact = F.percentile(_COARSE, shares)
     return (
@@ -107,6 +111,7 @@ def _narrowed(
         above = F.coalesce(F.get("_grid", grid_step(place + 2) + 2), high)
         lows.append(F.least(F.greatest(below, low), high))
         highs.append(F.least(F.greatest(above, low), high))
+    # A bracket spans at most four places and four steps, and the sketch may err by one more.
     at_most_inside = len(shares) * (5 * F.col("_inside") / _GRID_STEPS + 6)
     return sketched.select(
         *keys,

@@ -6,6 +6,7 @@ import hashlib
 import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
+from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,6 @@ from costloom.models.boosting import FULL_TREES, SUBSAMPLED_TREES, BoostedTrees,
 from costloom.models.learners import concurrently
 from costloom.operators.ordering import top_rows
 from costloom.operators.profiling import unordered_fingerprint
-from costloom.operators.projection import union_all
 from costloom.schemas import COST, PREDICTED, SERIES, TARGET, TIME
 from costloom.session import checkpointed
 from costloom.sources.store import StoredTable
@@ -58,8 +58,8 @@ def run_experiment(
 ) -> DataFrame:
     """Train and test the entrants on all valid series, and rank them against persistence.
 
-    Each run's parameters, metrics, model path and feature importances go to the table ``runs``.
-    A run that is already there is not trained again.
+    Each run's parameters, metrics, model path and feature importances go to the table ``runs``
+    as soon as it has finished. A run that is already there is not trained again.
     """
     spark = hourly.sparkSession
     rows = checkpointed(split_rows(hourly, spans=screen_series(hourly, output_dir)))
@@ -72,11 +72,14 @@ def run_experiment(
         for done in table.read().where(is_wanted).select("run_key").collect():
             del open_runs[done.run_key]
 
-    def run(entrant: Entrant) -> DataFrame:
-        return _run(entrant, rows, dataset, output_dir)
+    one_writer = Lock()
 
-    if open_runs:
-        table.append(union_all(concurrently(spark, run, open_runs.values())))
+    def run_and_record(entrant: Entrant) -> None:
+        run = _run(entrant, rows, dataset, output_dir)
+        with one_writer:
+            table.append(run)
+
+    concurrently(spark, run_and_record, open_runs.values())
     return decision_table(table.read().where(is_wanted), len(entrants) + 1)
 
 

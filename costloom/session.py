@@ -13,7 +13,9 @@ RUNTIME_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # A JSON key that is given twice takes its last value.
     "spark.sql.variant.allowDuplicateKeys": "true",
-    # Split a hot join partition even when the next step then needs a shuffle of its own.
+    # Split a hot join partition, even when the next step then needs a shuffle of its own.
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike INT96, this encoding has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",

@@ -6,9 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from costloom.schemas import TABLES
 from costloom.session import configure
+from costloom.sources import files
 from costloom.sources.store import StoredTable
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether :func:`read_table` would find the table."""
+    path = f"{data_dir}/{name}"
+    return files.exists(spark, f"{path}.parquet") or StoredTable(spark, path).exists()
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema.
 

@@ -96,6 +96,18 @@ def test_jobs_that_share_a_folder_build_on_each_other(spark, tmp_path):
     assert lookup(QUERIES["performance_report"](spark, str(tmp_path)), "series_id", "mae") == {0: 3}
 
 
+@pytest.mark.parametrize(
+    ("command", "name", "rows"),
+    [
+        ("score --data {0}", "recent_predictions", 2),
+        ("cost-history --input {0}/cost_history.csv", "cost_spike_report", 1),
+    ],
+)
+def test_a_stored_table_stands_in_for_the_input(spark, data_dir, output_dir, command, name, rows):
+    assert cli.main([*command.format(data_dir).split(), "--output", output_dir]) == 0
+    assert QUERIES[name](spark, output_dir).count() == rows
+
+
 def test_the_clean_series_of_the_telemetry_job_can_be_split(tmp_path, output_dir):
     readings = [[1_767_225_600 + 3600 * hour, *[hour] * 10] for hour in range(12)]
     archive = write_files(tmp_path / "archive", {"1.csv": builders.vm_file(readings)})

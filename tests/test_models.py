@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from costloom.forecasting.features import FEATURES, has_full_history
 from costloom.forecasting.splits import TEST, TRAIN, VALIDATION, in_split, split_rows
-from costloom.models import attribution, jobs, linear, series_trees, tuning
+from costloom.models import attribution, jobs, linear, queries, series_trees, tuning
 from costloom.models.boosting import SUBSAMPLED_TREES, BoostedTrees, FittedTrees
 from costloom.models.learners import save_model
 from costloom.models.saved import load_model
@@ -21,8 +21,9 @@ from costloom.serving.next_hour import forecast_with_model
 from costloom.session import checkpointed
 from costloom.sources.store import StoredTable
 from costloom.sources.tables import read_table
+from costloom.sql_statements import load_statements
 from tests.builders import daily_cycle, hours
-from tests.support import assert_same_rows, lookup, records, table
+from tests.support import assert_same_rows, lookup, records, run_sql, table
 
 FEW_TREES = replace(SUBSAMPLED_TREES, rounds=6)
 
@@ -154,6 +155,15 @@ def test_the_default_challengers_beat_persistence_on_a_daily_cycle(rows):
         assert winner["candidate_test_mae"] < winner["persistence_test_mae"] / 2
 
 
+def test_constant_tiny_and_very_long_series_all_get_a_challenger(spark, awkward_dir):
+    found = records(queries.challenger_selection(spark, awkward_dir))
+    baselines = run_sql(load_statements()["persistence_baseline_metrics"], awkward_dir).to_pylist()
+    expected = {row["series_id"]: row["mae"] for row in baselines if row["split_name"] == TEST}
+    assert {x["series_id"]: x["persistence_test_mae"] for x in found} == pytest.approx(expected)
+    assert all(math.isfinite(row["candidate_test_mae"]) for row in found)
+    assert [row["candidate_test_mae"] for row in found if not row["persistence_test_mae"]] == [0]
+
+
 def test_shapley_values_equal_the_definition(spark, rows, output_dir):
     features = (COST, "hour", "hour_sin", "cpu_mean", "unused")
     rows = rows.withColumn("unused", F.lit(1.0))

@@ -6,6 +6,7 @@ from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from costloom.models.boosting import FULL_TREES, BoostedTrees, FittedTrees
 from costloom.models.linear import SeriesLines
@@ -13,11 +14,22 @@ from costloom.monitoring.profiles import check_deployments
 from costloom.plans import experiment, lifecycle
 from costloom.retraining.attempts import RetrainingPolicy
 from costloom.retraining.jobs import run_retraining
+from costloom.retraining.queries import retraining_job
 from costloom.serving.log import stored_log
 from costloom.sources.store import StoredTable
 from costloom.sources.tables import read_table, read_tables
+from costloom.sql_statements import load_statements
 from tests import builders
-from tests.support import add_file, assert_same_rows, lookup, records, table
+from tests.support import (
+    INF,
+    add_file,
+    assert_same_rows,
+    assert_same_tables,
+    lookup,
+    records,
+    run_sql,
+    table,
+)
 
 CALM, SHORT, FAULTY, IMPROVABLE, PERFECT, UNPERMITTED, INCOMPATIBLE = range(1, 8)
 LINES_ONLY = RetrainingPolicy(learners=[SeriesLines()])
@@ -77,6 +89,19 @@ def test_every_attempt_is_audited_and_only_ready_models_are_kept(spark, data_dir
     assert Path(ready["model_path"]).exists() and rejected["model_path"] is None
 
 
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
+def test_attempts_get_as_far_as_their_statement_says(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    found = retraining_job(spark, data_dir).toArrow()
+    expected = run_sql(load_statements()["retraining_stages"], data_dir)
+    assert_same_tables(found.select(expected.column_names), expected)
+    trained = [row for row in found.to_pylist() if row["selected_candidate"]]
+    assert len(trained) == expected["stage"].to_pylist().count("evaluated")
+    for row in trained:
+        is_ready = row["candidate_test_mae"] <= 0.98 * row["champion_test_mae"] < INF
+        assert row["job_status"] == ("candidate_ready" if is_ready else "candidate_rejected")
+
+
 def test_an_attempt_fails_when_all_its_candidates_do(spark, data_dir, output_dir):
     policy = RetrainingPolicy(learners=[BoostedTrees("broken", features=["no_such_column"])])
     attempts = retrain(spark, data_dir, output_dir, policy)
@@ -122,7 +147,9 @@ def test_an_experiment_records_each_run_once(spark, output_dir):
         replace(entrant, learner=replace(entrant.learner, rounds=5))
         for entrant in experiment.DEFAULT_ENTRANTS
     ]
-    experiment.run_experiment(hourly, output_dir, entrants[:1])
+    broken = experiment.Entrant(BoostedTrees("broken", ["no_such_column"]), ("train",))
+    with pytest.raises(AnalysisException, match="no_such_column"):
+        experiment.run_experiment(hourly, output_dir, [broken, entrants[0]])
     decided = experiment.run_experiment(hourly, output_dir, entrants)
     assert lookup(decided, "model_name", "training_samples", "test_samples", "decision") == {
         "persistence": (0, 30, "production"),
