@@ -35,7 +35,7 @@ from costloom.serving import next_hour
 from costloom.serving.log import stored_log
 from costloom.session import build_session
 from costloom.sources.store import StoredTable
-from costloom.sources.tables import read_table, read_tables
+from costloom.sources.tables import has_table, read_table, read_tables
 from costloom.streaming import costs, monitors, predictions, usage
 from costloom.streaming.runner import StreamRun
 from costloom.telemetry import jobs as telemetry
