@@ -22,8 +22,8 @@ from costloom.schemas import PREDICTED, SERIES, TARGET, TIME
 from costloom.session import checkpointed
 from costloom.sources import files
 
-# The longest series that one task boosts: three years of hours.
-LONGEST_OWN_FIT = 3 * 365 * 24
+# The most hours of one series that a task boosts, which is about 20 MB of features.
+LONGEST_OWN_FIT = 100_000
 
 _BATCH_ROWS = 1500
 _ENSEMBLE = (

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -74,10 +74,12 @@ class StoredTable:
         changes = [write for write in writes if write.kind == _CHANGED]
         if not changes:
             return rows
-        changed = self._load(changes, schema, F.col("_metadata.file_path").alias("_file"))
+        changed = self._load(changes, schema)
         untouched = attach(rows, changed.select(*self.keys), self.keys, "left_anti")
-        if len(changes) > 1 and changed.inputFiles():
-            changed = top_rows(changed, self.keys, [F.desc("_file")], 1, "_place")
+        if len(changes) > 1:
+            # Folder names begin with the number of their write, so the greatest path is the newest.
+            by_file = changed.withColumn("_file", F.input_file_name())
+            changed = top_rows(by_file, self.keys, [F.desc("_file")], 1, "_place")
         return untouched.unionByName(changed.drop("_file", "_place"))
 
     def read_or_empty(self, schema: StructType) -> DataFrame:
@@ -160,7 +162,7 @@ class StoredTable:
         )
         return self._load([_Write(number, kind, folder)], frame.schema)
 
-    def _load(self, writes: Sequence[_Write], schema: StructType, *added: Column) -> DataFrame:
+    def _load(self, writes: Sequence[_Write], schema: StructType) -> DataFrame:
         reader = (
             self.spark.read.format(self.file_format)
             .options(**_FORMAT_OPTIONS.get(self.file_format, {}))
@@ -168,8 +170,8 @@ class StoredTable:
         )
         folders = [write.folder for write in writes]
         if not self.partition_by:
-            return reader.load(folders).select("*", *added)
+            return reader.load(folders)
         # Partition discovery takes one root folder per scan, and needs a partition in it.
         filled = [root for root in folders if files.exists(self.spark, f"{root}/*=*")]
-        scans = [reader.load([root]).select("*", *added) for root in filled]
+        scans = [reader.load([root]) for root in filled]
         return union_all(scans) if scans else self.spark.createDataFrame([], schema)
