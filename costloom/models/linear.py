@@ -46,6 +46,10 @@ class FittedLines:
         forecast = line_forecast(F.col(COST)).alias(PREDICTED)
         return attach(rows, self.lines, [SERIES], "left").select(*rows.columns, forecast)
 
+    def for_series(self, wanted: DataFrame) -> FittedLines:
+        """The lines of the ``wanted`` series only."""
+        return FittedLines(self.lines.join(wanted, SERIES, "left_semi"))
+
     def save(self, path: str) -> None:
         """Write the lines as Parquet."""
         self.lines.write.parquet(path)

@@ -7,17 +7,19 @@ of a table. Series that are too long for a task go to Spark ML's distributed boo
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from costloom.forecasting.series import POSITION
 from costloom.forecasting.validation import HOUR_COUNT
 from costloom.models.boosting import BoostedTrees, FittedTrees
 from costloom.models.learners import without_forecast
 from costloom.models.tree_growth import boost, forecast
 from costloom.operators.partitioning import spread_over_cores
+from costloom.operators.projection import with_time_as_number
 from costloom.schemas import PREDICTED, SERIES, TARGET, TIME
 from costloom.session import checkpointed
 from costloom.sources import files
@@ -58,6 +60,10 @@ class FittedSeriesTrees:
         names = "".join(f"{name}\n" for name in self.features)
         files.create_text(self.ensembles.sparkSession, f"{path}/features.txt", names)
 
+    def for_series(self, wanted: DataFrame) -> FittedSeriesTrees:
+        """The model with the ensembles of the ``wanted`` series only."""
+        return replace(self, ensembles=self.ensembles.join(wanted, SERIES, "left_semi"))
+
     def predict(self, rows: DataFrame) -> DataFrame:
         """Forecast each row with the trees of its series, else the shared ones, else as null."""
         features = list(self.features)
@@ -73,9 +79,9 @@ class FittedSeriesTrees:
             return paired.applyInPandas(forecast_series, without_forecast(hours).schema)
 
         if self.shared is None:
-            return by_own_trees(rows)
+            return with_time_as_number(rows, TIME, by_own_trees)
         short, long = (rows.join(self.ensembles, SERIES, how) for how in ("left_semi", "left_anti"))
-        return by_own_trees(short).unionByName(self.shared.predict(long))
+        return with_time_as_number(short, TIME, by_own_trees).unionByName(self.shared.predict(long))
 
 
 @dataclass(frozen=True)
@@ -99,13 +105,13 @@ class SeriesTrees:
         settings, features = self.settings, list(self.features)
 
         def fit_batch(hours: pd.DataFrame) -> pd.DataFrame:
-            ids, series = zip(*hours.sort_values(TIME).groupby(SERIES))
+            ids, series = zip(*hours.sort_values(POSITION).groupby(SERIES))
             matrices = [own[features].to_numpy(float) for own in series]
             trees = boost(matrices, [own[TARGET].to_numpy() for own in series], settings)
             return pd.DataFrame({SERIES: ids, "depth": settings.max_depth, **trees})
 
         fits_a_task = F.col(HOUR_COUNT) <= LONGEST_OWN_FIT
-        short = rows.where(fits_a_task).select(SERIES, TIME, TARGET, *features)
+        short = rows.where(fits_a_task).select(SERIES, POSITION, TARGET, *features)
         batch = F.pmod(F.xxhash64(SERIES), F.lit(short.count() // _BATCH_ROWS + 1))
         batches = spread_over_cores(short.withColumn("batch", batch), "batch").groupBy("batch")
         ensembles = checkpointed(batches.applyInPandas(fit_batch, _ENSEMBLE))

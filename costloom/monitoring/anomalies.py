@@ -15,6 +15,7 @@ from costloom.monitoring.isolation_forest import isolation_scores
 from costloom.operators.joins import attach
 from costloom.operators.ordering import top_rows
 from costloom.operators.partitioning import spread_over_cores
+from costloom.operators.projection import with_time_as_number
 from costloom.operators.quantiles import summarise
 from costloom.schemas import COST, HOURLY_METRICS, SERIES, TIME
 from costloom.session import checkpointed
@@ -62,10 +63,12 @@ def score_hours(
         pool, rows = ((part - centre) / spread for part in (pool, own[metrics].to_numpy()))
         return own.assign(**{SCORE: isolation_scores(pool, rows, trees, tree_rows, seed)})
 
-    hours = valid_hours(hourly)
-    schema = StructType([*hours.select(kept).schema, StructField(SCORE, DoubleType())])
-    chunks = spread_over_cores(_in_chunks(hours, chunk_rows, seed), SERIES, "chunk")
-    scored = checkpointed(chunks.groupBy(SERIES, "chunk").applyInPandas(score_chunk, schema))
+    def score(hours: DataFrame) -> DataFrame:
+        schema = StructType([*hours.select(kept).schema, StructField(SCORE, DoubleType())])
+        chunks = spread_over_cores(_in_chunks(hours, chunk_rows, seed), SERIES, "chunk")
+        return chunks.groupBy(SERIES, "chunk").applyInPandas(score_chunk, schema)
+
+    scored = checkpointed(with_time_as_number(valid_hours(hourly), TIME, score))
     limits = summarise(scored, [SERIES], SCORE, {"limit": 1 - contamination})
     flagged = attach(scored, limits, [SERIES]).withColumn(FLAG, F.col(SCORE) > F.col("limit"))
     return flagged.drop("limit")

@@ -17,7 +17,7 @@ def bin_index(value: Column, edges: Column | str) -> Column:
 
 
 def count_bins(values: DataFrame, keys: Sequence[str], value: Column) -> DataFrame:
-    """``bin_count`` per key and occupied bin of the rows' ``edges``. Works on streams too."""
+    """``bin_count`` per key and occupied bin of the rows' ``edges``."""
     by_bin = values.groupBy(*keys, bin_index(value, "edges").alias(BIN))
     return by_bin.agg(F.count("*").alias("bin_count"))
 

@@ -21,7 +21,7 @@ from costloom.serving.log import (
 
 
 def monitored_inputs(log: DataFrame, profiles: DataFrame) -> DataFrame:
-    """The inputs scored by the deployed versions, with their ``edges``. Works on streams too."""
+    """The inputs scored by the deployed versions, with their ``edges``."""
     inputs = log.select(
         SERIES,
         F.col(LOGGED_VERSION).alias("model_version"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -35,3 +35,11 @@ def as_rows(*rows: Mapping[str, Column]) -> Column:
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all the frames, whose columns are matched by name."""
     return reduce(DataFrame.unionByName, frames)
+
+
+def with_time_as_number(
+    frame: DataFrame, time: str, step: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Run a pandas ``step`` on ``time`` in microseconds, as pandas has no times after 2262."""
+    done = step(frame.withColumn(time, F.unix_micros(time)))
+    return done.withColumn(time, F.timestamp_micros(time))

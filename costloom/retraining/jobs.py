@@ -53,8 +53,8 @@ def run_retraining(
     """Monitor every deployment, retrain where needed, and write an audit report for each.
 
     ``job_id`` is reduced to characters that are safe in a file name, and is random if none is
-    left. Only models that are ready for some series are saved and handed on, and only those
-    series' reports name them.
+    left. A model is saved and handed on only for the series for which it is ready, and only their
+    reports name it.
     """
     job_id = re.sub("[^0-9A-Za-z_-]", "", job_id or "") or str(uuid.uuid4())
     started_at = datetime.now(UTC)
@@ -63,7 +63,10 @@ def run_retraining(
 
     ready_candidate = F.when(F.col("job_status") == READY, F.col("selected_candidate"))
     ready_names = attempts.report.agg(F.collect_set(ready_candidate)).first()[0]
-    ready = {name: attempts.models[name] for name in ready_names}
+    ready = {
+        name: attempts.models[name].for_series(attempts.report.where(ready_candidate == name))
+        for name in ready_names
+    }
     paths = [
         F.when(ready_candidate == name, save_model(model, report_dir, name))
         for name, model in ready.items()

@@ -128,6 +128,12 @@ def test_a_series_model_depends_on_its_own_rows_alone(rows):
     alone = learner.fit(rows.where("series_id = 1").orderBy(COST)).predict(rows)
     assert_same_rows(alone.where("series_id = 1"), together.where("series_id = 1"))
     assert {row[PREDICTED] for row in records(alone.where("series_id = 2"))} == {None}
+    assert_same_rows(learner.fit(rows).for_series(rows.where("series_id = 1")).predict(rows), alone)
+
+
+def test_hours_beyond_the_range_of_pandas_are_forecast(spark):
+    rows = split_rows(table(spark, "hourly_metrics", daily_cycle(20, start=24 * 365 * 400)))
+    assert_same_rows(SeriesTrees(FEW_TREES).fit(rows).predict(rows).dropna().drop(PREDICTED), rows)
 
 
 def test_a_series_too_long_for_a_task_is_boosted_by_many(spark, rows, output_dir, monkeypatch):

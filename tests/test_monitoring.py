@@ -192,3 +192,9 @@ def test_all_chunks_of_a_long_series_share_one_forest(spark):
     scores = [row["anomaly_score"] for row in runs[0]]
     assert runs[0] == runs[1] and len(scores) == 330
     assert scores[5] == scores[150] == scores[329] == max(scores)
+
+
+def test_hours_beyond_the_range_of_pandas_are_scored(spark):
+    rows = daily_cycle(20, start=24 * 365 * 400)
+    scored = records(anomalies.score_hours(table(spark, "hourly_metrics", rows)), "time_bucket")
+    assert [row["time_bucket"] for row in scored] == [row["time_bucket"] for row in rows]

@@ -10,6 +10,7 @@ from pyspark.errors import AnalysisException
 
 from costloom.models.boosting import FULL_TREES, BoostedTrees, FittedTrees
 from costloom.models.linear import SeriesLines
+from costloom.models.saved import load_model
 from costloom.monitoring.profiles import check_deployments
 from costloom.plans import experiment, lifecycle
 from costloom.retraining.attempts import RetrainingPolicy
@@ -87,6 +88,8 @@ def test_every_attempt_is_audited_and_only_ready_models_are_kept(spark, data_dir
     assert ready["dataset_fingerprint"] != rejected["dataset_fingerprint"]
     assert ready["gate_reason"] is None and "impossible" in rejected["gate_reason"]
     assert Path(ready["model_path"]).exists() and rejected["model_path"] is None
+    saved = load_model(spark, ready["model_path"]).predict(attempts.rows).dropna()
+    assert {row["series_id"] for row in records(saved)} == {IMPROVABLE, UNPERMITTED, INCOMPATIBLE}
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
