@@ -61,13 +61,16 @@ def _open_folders(
             yield pa.record_batch([paths, [entry.size for entry in found]], schema=_ENTRY)
 
 
-def read_whole_files(listing: DataFrame, folder: str, up_to_bytes: int) -> DataFrame:
-    """``file_path`` and ``content`` of all listed files that are no larger than the limit."""
+def read_whole_files(listing: DataFrame, folder: str, names: str, up_to_bytes: int) -> DataFrame:
+    """``file_path`` and ``content`` of the listed files that are no larger than the limit.
+
+    Only files whose name matches the pattern ``names`` are opened.
+    """
     spark = listing.sparkSession
     root = qualified(spark, folder)
     ordinary = (
         spark.read.load(folder, format="binaryFile", recursiveFileLookup="true")
-        .where(F.col("length") <= up_to_bytes)
+        .where(F.col("_metadata.file_name").rlike(names) & (F.col("length") <= up_to_bytes))
         .select(_relative(F.col("path"), root), "content")
         .where(~F.col("file_path").rlike(_HIDDEN))
     )
@@ -77,20 +80,21 @@ def read_whole_files(listing: DataFrame, folder: str, up_to_bytes: int) -> DataF
         file_system, base = arrow_file_system(root)
         return paths.map(lambda path: file_system.open_input_file(f"{base}/{path}").readall())
 
-    size = F.col("size")
-    overlooked = listing.where((size == 0) | F.col("file_path").rlike(_HIDDEN))
+    wanted = listing.where(F.substring_index("file_path", "/", -1).rlike(names))
+    overlooked = wanted.where((F.col("size") == 0) | F.col("file_path").rlike(_HIDDEN))
     contents = ordinary.union(overlooked.select("file_path", fetch("file_path")))
     return contents.withColumn("content", F.col("content").cast("string"))
 
 
-def read_lines(spark: SparkSession, folder: str, above_bytes: int) -> DataFrame:
+def read_lines(spark: SparkSession, folder: str, names: str, above_bytes: int) -> DataFrame:
     """Each ``line`` of the files above the limit, with ``file_path`` and a sortable ``place``.
 
-    Many tasks share the reading of one such file.
+    Many tasks share the reading of one such file. Its name must match the pattern ``names``.
     """
     place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
     return (
         spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+        .where(F.col("_metadata.file_name").rlike(names))
         .where(F.col("_metadata.file_size") > above_bytes)
         .select(
             _relative(decoded_path(), qualified(spark, folder)),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from costloom.functions.numeric import total
 from costloom.functions.text import read_number
 from costloom.operators.joins import attach
-from costloom.operators.projection import with_columns_once
+from costloom.operators.projection import union_all, with_columns_once
 from costloom.operators.quantiles import describe
 from costloom.schemas import SAMPLE_METRICS
 from costloom.session import checkpointed, configure
@@ -39,6 +39,7 @@ SEPARATOR = ";\t"
 
 _FLEET_FOLDER = r"(?<![^/])fleet_id=(-?\d+)/"
 _VM_FILE = r"(?<![^/])(\d{1,18})\.csv\z"
+_BAD_NAME = "bad_name"
 _MEGABYTE = 1024**2
 
 
@@ -64,14 +65,17 @@ def read_archive(spark: SparkSession, folder: str, large_bytes: int = 16 * _MEGA
     """Parse all files below the folder.
 
     Ordinary files are parsed whole, which needs no shuffle. Those above ``large_bytes`` are read
-    line by line, so that one huge file doesn't end up in one task.
+    line by line, so that one huge file doesn't end up in one task. Misnamed files, which could be
+    anything, are never opened.
     """
     listing = list_files(configure(spark), folder)
-    whole = parse_files(with_fleet(read_whole_files(listing, folder, large_bytes)))
-    if listing.where(F.col("size") > large_bytes).isEmpty():
-        return whole
-    large = parse_lines(with_fleet(read_lines(spark, folder, large_bytes)))
-    return Archive(whole.samples.union(large.samples), whole.skipped.union(large.skipped))
+    is_vm_file = F.col("file_path").rlike(_VM_FILE)
+    parts = [parse_files(with_fleet(read_whole_files(listing, folder, _VM_FILE, large_bytes)))]
+    if not listing.where(is_vm_file & (F.col("size") > large_bytes)).isEmpty():
+        parts.append(parse_lines(with_fleet(read_lines(spark, folder, _VM_FILE, large_bytes))))
+    samples, skipped = zip(*parts)
+    misnamed = with_fleet(listing.where(~is_vm_file)).withColumn("reason", F.lit(_BAD_NAME))
+    return Archive(union_all(samples), union_all([*skipped, _skipped(misnamed)]))
 
 
 def parse_files(files: DataFrame) -> Archive:
@@ -116,7 +120,7 @@ def _judged(files: DataFrame) -> DataFrame:
     )
     absent = F.array_except(F.lit(list(HEADER_NAMES.values())), "header")
     reason = (
-        F.when(F.col("vm_id").isNull(), "bad_name")
+        F.when(F.col("vm_id").isNull(), _BAD_NAME)
         .when(F.col("header").isNull(), "empty_file")
         .when(F.size(absent) > 0, "missing_columns")
         .when(F.col("widest") > F.size("header"), "overlong_line")

@@ -64,6 +64,16 @@ def test_each_file_is_read_by_its_own_header(spark, archive_dir, output_dir):
     }
 
 
+@pytest.mark.parametrize("large_bytes", [1, 10**6])
+def test_no_file_name_stops_the_job(spark, tmp_path, large_bytes):
+    misnamed = ["dump 10:30.csv", "1[a].csv", "*.csv", "{1,2}.csv", "1.csv.gz", ".1.csv"]
+    names = [*misnamed, "at 10:30/2.csv", "rack[1]/3.csv"]
+    folder = write_files(tmp_path, dict.fromkeys(names, vm_file([reading(0)])))
+    samples, skipped = archive.read_archive(spark, folder, large_bytes)
+    assert lookup(samples, "vm_id", "cpu_pct") == {2: 50, 3: 50}
+    assert lookup(skipped, "file_path", "reason") == dict.fromkeys(misnamed, "bad_name")
+
+
 def test_files_split_among_tasks_read_like_whole_ones(spark, archive_dir):
     whole = archive.read_archive(spark, archive_dir)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "150"}):
