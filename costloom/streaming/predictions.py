@@ -18,7 +18,7 @@ from costloom.serving.log import (
     absolute_error,
 )
 from costloom.session import checkpointed
-from costloom.streaming.runner import StreamRun
+from costloom.streaming.runner import StreamRun, real_time
 
 # Rows with the same time can lie on both sides of a batch boundary.
 _TIE_MARGIN = "1 minute"
@@ -90,9 +90,9 @@ def match_arriving_actuals(run: StreamRun, patience_hours: int = 3) -> DataFrame
             PREDICTED,
             f"report.{ACTUAL}",
             absolute_error(report[ACTUAL], PREDICTED).alias("absolute_error"),
-            "report.received_at",
+            real_time("report.received_at").alias("received_at"),
             f"report.{REPORT_ID}",
-            PREDICTED_AT,
+            real_time(PREDICTED_AT).alias(PREDICTED_AT),
         )
     )
 

@@ -18,6 +18,8 @@ from costloom.sources.store import StoredTable
 from costloom.sources.tables import read_table, stream_table
 
 _END_OF_TIME = datetime(9999, 12, 31, tzinfo=UTC)
+# Spark's watermark starts in 1970, and would drop the rows of a clock that was never set.
+_HEAD_START = "INTERVAL 720000 DAYS"
 _PARTITIONS = "spark.sql.shuffle.partitions"
 # What applies unless the session has made a choice of its own.
 _CLUSTER_STATE = {
@@ -29,6 +31,11 @@ _CLUSTER_STATE = {
 }
 
 
+def real_time(event_time: str) -> Column:
+    """The true value of a time that comes from :meth:`StreamRun.watermarked`."""
+    return F.col(event_time) - F.expr(_HEAD_START)
+
+
 @dataclass(frozen=True)
 class StreamRun:
     """One run of a job: it takes in the files that are new since the last run, and then stops.
@@ -85,13 +92,19 @@ class StreamRun:
 
         The marker is dropped right afterwards. ``keys`` give it a value in the columns that are
         joined on, lest the optimiser's null filter drop it before it has been seen.
+
+        ``time`` comes out ahead by whole days, until :func:`real_time` sets it back.
         """
-        end = F.lit(_END_OF_TIME)
+        end, head_start = F.lit(_END_OF_TIME), F.expr(_HEAD_START)
         marker = self.spark.readStream.text(f"{self.output_dir}/{{end_of_feed}}").select(
             end.alias(time), *[value.alias(name) for name, value in keys.items()]
         )
-        marked = stream.unionByName(marker, allowMissingColumns=True)
-        return marked.withWatermark(time, delay).where(F.col(time) < end)
+        return (
+            stream.unionByName(marker, allowMissingColumns=True)
+            .withColumn(time, F.col(time) + head_start)
+            .withWatermark(time, delay)
+            .where(F.col(time) < end + head_start)
+        )
 
     def drain(self, *writers: DataStreamWriter) -> None:
         """Run the writers side by side until they have caught up with their input."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costloom.schemas import TIME
-from costloom.streaming.runner import StreamRun
+from costloom.streaming.runner import StreamRun, real_time
 from costloom.telemetry.fleets import BUCKET_SECONDS, fleet_usage
 from costloom.telemetry.samples import FLEET, SAMPLED_AT, USAGE
 
@@ -35,7 +35,7 @@ def track_fleet_hours(run: StreamRun, grace_minutes: int = 10) -> DataFrame:
     hours = (
         buckets.groupBy(FLEET, F.window("window", "1 hour").alias("hour"))
         .agg(F.sum("sample_count").alias("sample_count"), *[F.avg(x).alias(x) for x in means])
-        .select(FLEET, F.col("hour.start").alias(TIME), "sample_count", *means)
+        .select(FLEET, real_time("hour.start").alias(TIME), "sample_count", *means)
     )
 
     table = run.table("fleet_hours", [FLEET, TIME])

@@ -1,7 +1,7 @@
 """Streaming jobs under late files, restarts and replayed batches."""
 
 from dataclasses import replace
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -121,3 +121,16 @@ def test_rejected_requests_are_set_aside_once(run, tmp_path):
         2: ("invalid_input", at() + timedelta(minutes=2)),
         3: ("no_deployment", at() + timedelta(minutes=3)),
     }
+
+
+@pytest.mark.parametrize("name", ["stream_match_actuals", "stream_fleet_hourly_usage"])
+def test_a_clock_that_was_never_set_loses_no_row(run, tmp_path, name):
+    times = [datetime(year, 1, 1, tzinfo=UTC) for year in (1900, 1970, 2026)]
+    for n, time in enumerate(times):
+        add_file(tmp_path, "prediction_log", [document(n, prediction_timestamp_utc=time)])
+        add_file(tmp_path, "actual_reports", [report(n, n, 9.0, 0, received_at=time)])
+        add_file(tmp_path, "vm_samples", [sample(0, sampled_at=time, received_at=time)])
+    expected = run_sql(load_statements()[name], run.data_dir)
+    result = JOBS[name][0](replace(run, final=True))
+    assert expected.num_rows == 3
+    assert_same_tables(result.select(expected.column_names).toArrow(), expected)
