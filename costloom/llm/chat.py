@@ -108,7 +108,7 @@ def _digest_parts(parts: Iterator[tuple]) -> Iterator[tuple]:
 
 
 def _parts(turns: DataFrame, part_bytes: int) -> DataFrame:
-    """``conv_id``, ``part`` and its ``turns`` in order. Only long conversations are range-sorted."""
+    """``conv_id``, ``part`` and its ``turns`` in order. Only long ones need a range sort."""
     require_columns(turns.columns, ["conv_id", "turn", "role", "text"], "The conversation table")
     rows = turns.select(
         F.col("conv_id").cast("long"),

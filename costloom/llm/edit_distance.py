@@ -126,7 +126,7 @@ def character_tally(text: Column) -> Column:
     def add(sums: Column, code: Column) -> Column:
         digits = [F.pmod(F.shiftright(code, 10 * n), _TALLY_BITS) for n in range(len(_TALLIES))]
         powers = [F.call_function("shiftleft", F.lit(1), digit) for digit in digits]
-        return F.struct(*[(sums[name] + power).alias(name) for name, power in zip(_TALLIES, powers)])
+        return F.struct(*[(sums[name] + x).alias(name) for name, x in zip(_TALLIES, powers)])
 
     zeros = F.struct(*[F.lit(0).cast("long").alias(name) for name in _TALLIES])
     return F.aggregate(F.transform(_characters(text), lambda c: F.hash(c)), zeros, add)

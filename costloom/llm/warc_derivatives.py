@@ -89,4 +89,5 @@ def _described(content: bytes, declared: str | None) -> dict[str, object]:
         actual = hashlib.new(algorithm, content).digest()
         spellings = (base64.b32encode(actual).decode().lower().rstrip("="), actual.hex())
         verified = value.rstrip("=") in spellings
-    return {"Length": len(content), "Digest": declared or warc.digest(content), "Verified": verified}
+    digest = declared or warc.digest(content)
+    return {"Length": len(content), "Digest": digest, "Verified": verified}

@@ -17,7 +17,7 @@ CLASHING_NAMES = """a b bucket component copies count good kept key line node or
 
 
 def documents(spark: SparkSession, texts: Mapping[int, str | None]) -> DataFrame:
-    """The texts by their ids, in several partitions, with columns that should not get in the way."""
+    """The texts by their ids, in several partitions, beside columns with clashing names."""
     rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     return with_clashing_columns(rows)
 

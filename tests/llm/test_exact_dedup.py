@@ -30,8 +30,8 @@ def test_a_full_table_still_finds_what_it_holds():
 
 def test_only_the_case_of_ascii_letters_is_ignored(spark):
     long = "Long " * 500_000
-    texts = [None, "", " ", "Ab", "aB", "ab ", "É", "é", "a\0b", "a\0c", long, long.upper(), long + "!"]
-    texts = dict(enumerate(texts, -3))
+    texts = [None, "", " ", "Ab", "aB", "ab ", "É", "é", "a\0b", "a\0c"]
+    texts = dict(enumerate([*texts, long, long.upper(), long + "!"], -3))
     found = find_copies(corpora.documents(spark, texts))
     assert sorted(found.collect()) == list(expected_rows(texts))
 

@@ -49,7 +49,8 @@ def test_hashes_agree_exactly_where_the_subsets_of_terms_do(spark, lexicon):
     subsets = dict(lexicon.select("term", "subsets").collect())
     hashes = {i: value.split("-") for i, value in prints_of(spark, lexicon, texts).items()}
     for subset in range(len(fingerprints.SUBSET_SHARES)):
-        kept = {i: {t for t in terms_of(texts[i]) if subsets.get(t, 0) >> subset & 1} for i in texts}
+        members = {term for term, bits in subsets.items() if bits >> subset & 1}
+        kept = {i: terms_of(text) & members for i, text in texts.items()}
         for a, b in combinations(texts, 2):
             assert (hashes[a][subset] == hashes[b][subset]) == (kept[a] == kept[b])
 

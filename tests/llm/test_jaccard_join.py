@@ -59,7 +59,8 @@ def test_the_threshold_is_included_and_long_texts_count_to_their_end(spark):
         return " ".join(f"{name}{number}" for number in range(count))
 
     start = counting("s", 150_000)
-    texts = {1: counting("a", 104), 2: counting("a", 79), 3: counting("b", 104), 4: counting("b", 78)}
+    texts = {1: counting("a", 104), 2: counting("a", 79)}
+    texts |= {3: counting("b", 104), 4: counting("b", 78)}
     texts |= {5: f"{start} {counting('t', 30_000)}", 6: f"{start} {counting('u', 30_000)}"}
     texts[7] = texts[6] + " more"
     found = jaccard_join.similar_groups(corpora.documents(spark, texts)).drop("n_shingles")

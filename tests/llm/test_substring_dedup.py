@@ -20,7 +20,8 @@ def test_sets_at_the_threshold_collide_as_often_as_promised():
     banding = tune_bands(0.75, 0.99, 64)
     unions = np.random.default_rng(1).integers(0, 2**64, (4000, 80), np.uint64)
     offsets = np.arange(4001) * 70
-    first, second = (band_keys(s.ravel(), offsets, banding) for s in (unions[:, 10:], unions[:, :70]))
+    sides = unions[:, 10:], unions[:, :70]
+    first, second = (band_keys(sets.ravel(), offsets, banding) for sets in sides)
     assert (first == second).any(axis=1).mean() > 0.985
     assert not (first[1:] == second[:-1]).any()
 

@@ -15,7 +15,8 @@ from tests.llm import corpora
 NOON = datetime(2026, 3, 4, 12, tzinfo=UTC)
 PAGE = """<!DOCTYPE html><html><head><title>Tea &amp; cake</title><meta name=robots content='none'>
 <script>let a = "</p><a href=no>";</script><style>p {}</style></head><body><!-- <p>hidden -->
-<h1>Caf&eacute;</h1><p>One <b>bo</b>ld   word<br>2 < 3 <A title="x > y" HREF="/a?b&amp;c">here</a>"""
+<h1>Caf&eacute;</h1>
+<p>One <b>bo</b>ld   word<br>2 < 3 <A title="x > y" HREF="/a?b&amp;c">here</a>"""
 NESTED = "\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n\r\n\0é"
 
 
@@ -67,7 +68,7 @@ def test_records_survive_their_files(spark, output_dir, compress):
 
 def test_files_with_a_member_per_record_are_read_up_to_where_they_break(spark, tmp_path):
     records = [warc.build_record({"WARC-Type": "resource"}, b"%d" % n * 50) for n in range(3)]
-    members = [gzip.compress(f"{head}\r\n".encode() + block + b"\r\n\r\n") for head, block in records]
+    members = [gzip.compress(b"%s\r\n%s\r\n\r\n" % (head.encode(), x)) for head, x in records]
     (tmp_path / "cut.warc.gz").write_bytes(b"".join(members)[:-40])
     (tmp_path / "notes.txt").write_text("no archive")
     assert warc.read_warc(spark, str(tmp_path)).collect() == records[:2]
