@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from costloom.forecasting.splits import SPLIT, TEST, TRAIN, VALIDATION, in_split, split_rows
 from costloom.models.attribution import attribute_forecasts, most_influential
-from costloom.models.boosting import SUBSAMPLED_TREES, BoostedTrees, save_and_verify
-from costloom.models.learners import Learner, save_model, without_forecast
+from costloom.models.boosting import SUBSAMPLED_TREES, BoostedTrees
+from costloom.models.learners import Learner, without_forecast
+from costloom.models.saved import fit_once
 from costloom.models.selection import DEFAULT_CANDIDATES, select_challengers
 from costloom.operators.partitioning import spread_over_cores
 from costloom.schemas import COST, PREDICTED, SERIES, TARGET, TIME
@@ -32,8 +33,7 @@ def train_forecaster(
     if rows.isEmpty():
         forecasts = without_forecast(held_out)
     else:
-        model = learner.fit(rows.where(in_split(TRAIN)))
-        save_and_verify(model, held_out, output_dir, learner.name)
+        model, _ = fit_once(learner, rows.where(in_split(TRAIN)), output_dir)
         forecasts = model.predict(held_out)
     persistence = F.col(COST).alias("persistence_forecast")
     return forecasts.select(SERIES, TIME, SPLIT, TARGET, persistence, PREDICTED)
@@ -48,8 +48,7 @@ def explain_forecaster(
     if rows.isEmpty():
         attributions = spark.createDataFrame([], _ATTRIBUTION_SCHEMA)
     else:
-        model = learner.fit(rows.where(in_split(TRAIN)))
-        path = save_model(model, output_dir, learner.name)
+        model, path = fit_once(learner, rows.where(in_split(TRAIN)), output_dir)
         validation = spread_over_cores(rows.where(in_split(VALIDATION)), SERIES, TIME)
         attributions = attribute_forecasts(validation, model, path)
     stored = StoredTable(spark, f"{output_dir}/attributions").replace(attributions)
@@ -63,4 +62,4 @@ def choose_challengers(
     """Select each series' challenger. All ``candidates`` are published, failed ones too."""
     selection = select_challengers(checkpointed(split_rows(hourly)), learners)
     StoredTable(hourly.sparkSession, f"{output_dir}/candidates").replace(selection.candidates)
-    return selection.challengers.drop("candidate_test_metrics")
+    return selection.challengers.drop("candidate_test_metrics", "invalid_test_forecasts")

@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import partial
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from costloom.forecasting.series import POSITION
 from costloom.functions.times import floor_divide
+from costloom.models.linear import line_forecast
 from costloom.operators.sequential import scan_groups
 from costloom.schemas import COST, SERIES, TARGET, TIME
 
@@ -35,14 +37,14 @@ def replay_promotions(
         _challengers(rows, warm_up, step),
         keys=[SERIES],
         order=["number"],
-        inputs=["number", "start", "intercept", "slope", "points.x", "points.y"],
+        inputs=["number", "start", "intercept", "slope", "mae", "points.x", "points.y"],
         scan=partial(_follow_title, minimum_improvement=minimum_improvement),
         outputs=_ROUND_RESULT,
     )
 
 
 def _challengers(rows: DataFrame, warm_up: int, step: int) -> DataFrame:
-    """Each complete step's ``points``, with the line fitted to everything before them."""
+    """Each complete step's ``points``, the line fitted to everything before, and its ``mae``."""
     number = F.greatest(floor_divide(F.col(POSITION) - warm_up - 1, step) + 1, F.lit(0))
     point = F.when(F.col("number") > 0, F.struct(POSITION, "x", "y"))
     steps = (
@@ -72,24 +74,23 @@ def _challengers(rows: DataFrame, warm_up: int, step: int) -> DataFrame:
     covariance = so_far(F.col("covariance") + x * y) - so_far(x) * so_far(y)
     varies = F.min("low").over(earlier) < F.max("high").over(earlier)
     slope = F.coalesce(F.when(varies, F.try_divide(covariance, variance)), F.lit(0.0))
+    misses = F.transform("points", lambda point: F.abs(point["y"] - line_forecast(point["x"])))
     return (
         steps.withColumn("origin", F.first("mean_x").over(in_order))
         .withColumns({"slope": slope, "intercept": so_far(y) - slope * so_far(F.col("mean_x"))})
         .where(F.size("points") == step)
+        .withColumn("mae", F.aggregate(misses, F.lit(0.0), lambda total, miss: total + miss) / step)
     )
 
 
 def _follow_title(challengers: Iterator[tuple], minimum_improvement: float) -> Iterator[tuple]:
-    holder, champion = 0, (0.0, 1.0)
-    for number, start, intercept, slope, costs, targets in challengers:
-        defended, attacked = (
-            sum(abs(y - (a + b * x)) for x, y in zip(costs, targets)) / len(costs)
-            for a, b in (champion, (intercept, slope))
-        )
+    holder, champion = 0, (1.0, 0.0)
+    for number, start, intercept, slope, attacked, costs, targets in challengers:
+        defended = float(np.abs(targets - np.polyval(champion, costs)).mean())
         promoted = (
             defended > _PERFECT_MAE
             and (defended - attacked) / defended * 100 >= minimum_improvement
         )
         yield number, start, holder, defended, attacked, promoted
         if promoted:
-            holder, champion = number, (intercept, slope)
+            holder, champion = number, (slope, intercept)

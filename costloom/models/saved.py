@@ -1,21 +1,54 @@
-"""Reading back any model that a training or retraining job has saved."""
+"""Saved models: reading them back, and reusing one instead of fitting it again."""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import hashlib
+import json
+from dataclasses import asdict
 
-from costloom.models.boosting import FittedTrees
-from costloom.models.learners import Forecaster
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from costloom.errors import DataQualityError
+from costloom.models.boosting import BoostedTrees, FittedTrees
+from costloom.models.learners import Forecaster, save_model
 from costloom.models.linear import FittedLines
-from costloom.models.series_trees import FittedSeriesTrees
+from costloom.operators.profiling import unordered_fingerprint
+from costloom.schemas import PREDICTED, SERIES, TARGET, TIME
 from costloom.sources import files
 
+RELOAD_TOLERANCE = 1e-6
+
+# Written last, so it also marks a model as complete and verified.
+IMPORTANCES_FILE = "importances.json"
+
 
 def load_model(spark: SparkSession, path: str) -> Forecaster:
     """The model in the folder ``path``, whose content tells which kind it is."""
     files.require_path(spark, path, "The model")
-    if files.exists(spark, f"{path}/ensembles"):
-        return FittedSeriesTrees.load(spark, path)
     if files.exists(spark, f"{path}/stages"):
         return FittedTrees.load(path)
     return FittedLines(spark.read.parquet(path))
+
+
+def fit_once(learner: BoostedTrees, rows: DataFrame, output_dir: str) -> tuple[FittedTrees, str]:
+    """The learner's model of ``rows``, and its folder below ``output_dir``.
+
+    A model that any job has saved there for the same rows and settings is loaded. Otherwise it is
+    fitted, saved with its feature importances, and proven to forecast alike when loaded.
+    """
+    spark = rows.sparkSession
+    dataset = rows.agg(unordered_fingerprint([SERIES, TIME, *learner.features, TARGET])).first()[0]
+    identity = json.dumps([dataset, asdict(learner)], sort_keys=True)
+    name = f"{learner.name}-{hashlib.sha256(identity.encode()).hexdigest()[:24]}"
+    if saved := files.matching(spark, f"{output_dir}/models/{name}-*/{IMPORTANCES_FILE}"):
+        path = saved[0].rpartition("/")[0]
+        return FittedTrees.load(path), path
+
+    model = learner.fit(rows)
+    path = save_model(model, output_dir, name)
+    both = FittedTrees.load(path).predict(model.predict(rows).withColumnRenamed(PREDICTED, "_own"))
+    if not both.where(F.abs(F.col(PREDICTED) - F.col("_own")) > RELOAD_TOLERANCE).isEmpty():
+        raise DataQualityError(f"The model saved at {path} doesn't reproduce its forecasts")
+    files.create_text(spark, f"{path}/{IMPORTANCES_FILE}", json.dumps(model.importances()))
+    return model, path

@@ -6,7 +6,8 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException, IllegalArgumentException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costloom.forecasting.baselines import persistence_error
@@ -15,12 +16,15 @@ from costloom.functions.accuracy import error_summary, mae
 from costloom.functions.numeric import is_quantity
 from costloom.models.boosting import FULL_TREES, SUBSAMPLED_TREES
 from costloom.models.learners import Forecaster, Learner, concurrently, without_forecast
-from costloom.models.series_trees import SeriesTrees
 from costloom.operators.projection import union_all
 from costloom.schemas import PREDICTED, SERIES, TARGET
 from costloom.session import checkpointed
 
-DEFAULT_CANDIDATES = (SeriesTrees(SUBSAMPLED_TREES), SeriesTrees(FULL_TREES))
+DEFAULT_CANDIDATES = (SUBSAMPLED_TREES, FULL_TREES)
+
+# What a learner raises when its settings or its rows are at fault. Anything else, such as a job
+# that the cluster aborts, says nothing about the candidate and must stop the selection.
+_MODEL_ERRORS = (ValueError, ArithmeticError, AnalysisException, IllegalArgumentException)
 
 _log = logging.getLogger(__name__)
 
@@ -31,7 +35,7 @@ class Selection:
 
     ``candidates`` has a row per series and candidate, with its ``validation`` metrics and its
     ``failure``, if any. ``challengers`` has a row per series, with the winner and its test
-    metrics. ``models`` holds the refitted models by name.
+    metrics. ``models`` holds the winners by name, refitted.
     """
 
     candidates: DataFrame
@@ -50,57 +54,67 @@ def select_challengers(
     if not learners or len({learner.name for learner in learners}) < len(learners):
         raise ValueError("Selection needs at least one learner, each with a name of its own")
 
-    # Among many series every learner wins somewhere, so the refits run alongside the first fits.
-    learned_from = rows.where(in_split(TRAIN)), rows.where(in_split(TRAIN, VALIDATION))
-    attempts = [(learner, training) for learner in learners for training in learned_from]
-    fits = concurrently(rows.sparkSession, lambda attempt: _try_fit(*attempt), attempts)
-
-    models, scores = {}, []
-    for learner, first, refit in zip(learners, fits[::2], fits[1::2]):
-        error = next((fit for fit in (first, refit) if isinstance(fit, Exception)), None)
-        if error is None:
-            models[learner.name] = refit
-            forecasts = first.predict(rows.where(in_split(VALIDATION))).unionByName(
-                refit.predict(rows.where(in_split(TEST)))
-            )
-        else:
-            forecasts = without_forecast(rows)
-        scores.append(_score(forecasts, learner.name, error))
-
-    candidates = checkpointed(union_all(scores))
-    return Selection(candidates.drop("test"), _winners(rows, candidates), models)
-
-
-def _try_fit(learner: Learner, training: DataFrame) -> Forecaster | Exception:
-    if training.isEmpty():
-        return ValueError("there are no rows to learn from")
-    try:
-        return learner.fit(training)
-    except Exception as error:
-        _log.warning("Candidate %s could not be fitted", learner.name, exc_info=True)
-        return error
+    spark = rows.sparkSession
+    training, validation, test = (rows.where(in_split(x)) for x in (TRAIN, VALIDATION, TEST))
+    trials = concurrently(spark, lambda learner: _validate(learner, training, validation), learners)
+    candidates = checkpointed(union_all(trials))
+    best = (
+        candidates.where(F.col("failure").isNull())
+        .groupBy(SERIES)
+        .agg(F.min(F.struct("validation.mae", "candidate")).alias("best"))
+        .select(SERIES, F.col("best.candidate").alias("selected_candidate"), "best.mae")
+        .withColumnRenamed("mae", "validation_mae")
+    )
 
+    names = best.agg(F.collect_set("selected_candidate")).first()[0]
+    winners = [learner for learner in learners if learner.name in names]
+    refits = concurrently(spark, lambda learner: learner.fit(rows.where(~in_split(TEST))), winners)
+    models = {learner.name: refit for learner, refit in zip(winners, refits)}
+    return Selection(candidates, _challengers(rows, best, _test(models, test)), models)
 
-def _score(forecasts: DataFrame, name: str, fit_error: Exception | None) -> DataFrame:
-    def metrics(split: str) -> Column:
-        error = F.when(in_split(split), F.col(TARGET) - F.col(PREDICTED))
-        return F.struct(*error_summary(error)).alias(split)
 
-    if fit_error is None:
-        impossible = F.bool_or(in_split(VALIDATION) & ~is_quantity(PREDICTED))
-        failure = F.when(impossible, "negative or non-finite validation forecast")
-    else:
-        failure = F.lit(f"{type(fit_error).__name__}: {fit_error}")
+def forecast_quality(forecasts: DataFrame) -> DataFrame:
+    """Per series the error ``metrics``, and how many forecasts are negative or not finite."""
     return forecasts.groupBy(SERIES).agg(
-        F.lit(name).alias("candidate"), metrics(VALIDATION), metrics(TEST), failure.alias("failure")
+        F.struct(*error_summary(F.col(TARGET) - F.col(PREDICTED))).alias("metrics"),
+        F.count_if(~is_quantity(PREDICTED)).alias("invalid_forecasts"),
     )
 
 
-def _winners(rows: DataFrame, candidates: DataFrame) -> DataFrame:
-    best = (
-        candidates.where(F.col("failure").isNull())
-        .groupBy(SERIES)
-        .agg(F.min(F.struct("validation.mae", "candidate", "test")).alias("best"))
+def _validate(learner: Learner, training: DataFrame, validation: DataFrame) -> DataFrame:
+    """The learner's row of ``candidates`` for every series."""
+    try:
+        if training.isEmpty():
+            raise ValueError("there are no rows to learn from")
+        forecasts = learner.fit(training).predict(validation)
+        impossible = F.col("invalid_forecasts") > 0
+        failure = F.when(impossible, "negative or non-finite validation forecast")
+    except _MODEL_ERRORS as error:
+        _log.warning("Candidate %s could not be fitted: %s", learner.name, error)
+        forecasts, failure = without_forecast(validation), F.lit(f"{type(error).__name__}: {error}")
+    return forecast_quality(forecasts).select(
+        SERIES,
+        F.lit(learner.name).alias("candidate"),
+        F.col("metrics").alias("validation"),
+        failure.alias("failure"),
+    )
+
+
+def _test(models: dict[str, Forecaster], test: DataFrame) -> DataFrame:
+    """The :func:`forecast_quality` of each model on each series."""
+    forecasts = {name: model.predict(test) for name, model in models.items()}
+    return union_all(
+        forecast_quality(rows).withColumn("selected_candidate", F.lit(name))
+        for name, rows in (forecasts or {"": without_forecast(test.limit(0))}).items()
+    )
+
+
+def _challengers(rows: DataFrame, best: DataFrame, tested: DataFrame) -> DataFrame:
+    results = best.join(tested, [SERIES, "selected_candidate"]).select(
+        *best.columns,
+        F.col("metrics.mae").alias("candidate_test_mae"),
+        F.col("metrics").alias("candidate_test_metrics"),
+        F.col("invalid_forecasts").alias("invalid_test_forecasts"),
     )
     return (
         rows.groupBy(SERIES)
@@ -109,14 +123,5 @@ def _winners(rows: DataFrame, candidates: DataFrame) -> DataFrame:
             F.count_if(in_split(TEST)).alias("test_samples"),
             mae(F.when(in_split(TEST), persistence_error())).alias("persistence_test_mae"),
         )
-        .join(best, SERIES, "left")
-        .withColumns(
-            {
-                "selected_candidate": F.col("best.candidate"),
-                "validation_mae": F.col("best.mae"),
-                "candidate_test_mae": F.col("best.test.mae"),
-                "candidate_test_metrics": F.col("best.test"),
-            }
-        )
-        .drop("best")
+        .join(results, SERIES, "left")
     )

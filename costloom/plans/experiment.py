@@ -15,8 +15,9 @@ from costloom.forecasting.features import FEATURES
 from costloom.forecasting.jobs import screen_series
 from costloom.forecasting.splits import TEST, TRAIN, VALIDATION, in_split, split_rows
 from costloom.functions.accuracy import improvement_percent, mae, r_squared, rmse
-from costloom.models.boosting import FULL_TREES, SUBSAMPLED_TREES, BoostedTrees, save_and_verify
+from costloom.models.boosting import FULL_TREES, SUBSAMPLED_TREES, BoostedTrees
 from costloom.models.learners import concurrently
+from costloom.models.saved import fit_once
 from costloom.operators.ordering import top_rows
 from costloom.operators.profiling import unordered_fingerprint
 from costloom.schemas import COST, PREDICTED, SERIES, TARGET, TIME
@@ -56,7 +57,14 @@ DEFAULT_ENTRANTS = (
 def run_experiment(
     hourly: DataFrame, output_dir: str, entrants: Sequence[Entrant] = DEFAULT_ENTRANTS
 ) -> DataFrame:
-    """Train and test the entrants on all valid series, and rank them against persistence.
+    """Train and test the entrants on all valid series, and rank them against persistence."""
+    return decision_table(tracked_runs(hourly, output_dir, entrants), len(entrants) + 1)
+
+
+def tracked_runs(
+    hourly: DataFrame, output_dir: str, entrants: Sequence[Entrant] = DEFAULT_ENTRANTS
+) -> DataFrame:
+    """The runs of persistence and the entrants on all valid series.
 
     Each run's parameters, metrics, model path and feature importances go to the table ``runs``
     as soon as it has finished. A run that is already there is not trained again.
@@ -80,7 +88,7 @@ def run_experiment(
             table.append(run)
 
     concurrently(spark, run_and_record, open_runs.values())
-    return decision_table(table.read().where(is_wanted), len(entrants) + 1)
+    return table.read().where(is_wanted)
 
 
 def _run(entrant: Entrant, rows: DataFrame, dataset: str, output_dir: str) -> DataFrame:
@@ -90,8 +98,7 @@ def _run(entrant: Entrant, rows: DataFrame, dataset: str, output_dir: str) -> Da
     training_samples = training.count()
     path, importances = None, {}
     if training_samples:
-        model = entrant.learner.fit(training)
-        path = save_and_verify(model, rows.where(in_split(TEST)), output_dir, entrant.name)
+        model, path = fit_once(entrant.learner, training, output_dir)
         importances = model.importances()
         forecasts = model.predict(unseen)
     else:
@@ -138,3 +145,26 @@ def decision_table(runs: DataFrame, count: int) -> DataFrame:
         "mae_rank",
         decision.alias("decision"),
     )
+
+
+def leading_features(runs: DataFrame, count: int = 5) -> DataFrame:
+    """The features with the largest shares of each run's split gain, ties by their position.
+
+    A run without a fitted model gives one row of rank 0, with the reason.
+    """
+    entries = F.transform(
+        F.map_entries("importances"),
+        lambda entry, position: F.struct(-entry["value"], position, entry.alias("entry")),
+    )
+    leaders = F.posexplode_outer(F.slice(F.sort_array(entries), 1, count)).alias("place", "leader")
+    supported = F.col("model_path").isNotNull()
+    reason = F.when(F.col("model_name") == PERSISTENCE.name, "persistence_baseline")
+    return runs.select("*", leaders).select(
+        "model_name",
+        F.coalesce(F.col("place") + 1, F.lit(0)).alias("importance_rank"),
+        supported.alias("supported"),
+        reason.when(~supported, "no_data").alias("reason"),
+        "training_samples",
+        F.col("leader.entry.key").alias("feature"),
+        F.col("leader.entry.value").alias("importance"),
+    )

@@ -8,7 +8,7 @@ import random
 from collections.abc import Iterable, Sequence
 
 from costloom.forecasting.features import FEATURES
-from costloom.schemas import COST, PREDICTED, SAMPLE_METRICS
+from costloom.schemas import COST, HOURLY_METRICS, PREDICTED, SAMPLE_METRICS
 from costloom.telemetry.archive import HEADER_NAMES, SEPARATOR
 from tests.support import at
 
@@ -54,31 +54,25 @@ def vm_file(lines: Iterable[Sequence], header: Iterable[str] = HEADER_NAMES.valu
 
 
 def hours(costs: Iterable[float], series_id: int = 1, start: float = 0) -> list[dict]:
-    """A valid hourly series with the given costs and steadily rising usage."""
-    return [
-        {
-            "series_id": series_id,
-            "time_bucket": at(start + n),
-            "cpu_mean": 10.0 + n,
-            "memory_mean_gb": 2 + 0.1 * n,
-            "disk_activity_kbps": 5.0 + 2 * n,
-            "network_activity_kbps": 3 + 0.5 * n,
-            "active_vms": 20.0 + n,
-            "resource_cost_index": 4 + 1.5 * n,
-            COST: float(cost),
-        }
-        for n, cost in enumerate(costs)
-    ]
+    """A valid hourly series with the given costs.
+
+    Usage is noise that says nothing about the cost. It is seeded by series and hour, so an hour
+    looks the same in whatever stretch of its series a test builds.
+    """
+
+    def hour(number: float, cost: float) -> dict:
+        draw = random.Random(f"{series_id} at {number}")
+        usage = {name: round(draw.triangular(15, 25), 2) for name in HOURLY_METRICS}
+        return {"series_id": series_id, "time_bucket": at(number), **usage, COST: float(cost)}
+
+    return [hour(start + offset, cost) for offset, cost in enumerate(costs)]
 
 
 def daily_cycle(length: int, series_id: int = 1, start: float = 0) -> list[dict]:
-    """A valid hourly series whose cost follows the time of day, with noise in every metric."""
+    """A valid hourly series whose cost follows the time of day, with some noise."""
     draw = random.Random(series_id)
     costs = [round(50 + 25 * math.sin(math.tau * n / 24) + draw.gauss(), 2) for n in range(length)]
-    rows = hours(costs, series_id, start)
-    for row in rows:
-        row.update({name: round(draw.gauss(20, 1), 2) for name in FEATURES[:6]})
-    return rows
+    return hours(costs, series_id, start)
 
 
 def profile(edges: object = (10, 20), shares: object = (0.25, 0.5, 0.25), **changes) -> str:
@@ -200,3 +194,14 @@ def run(run_id: int, **changes) -> dict:
         "allow_promotion": True,
         **changes,
     }
+
+
+def approval(approval_id: int, version: str | None, allow: bool | None = True, **changes) -> dict:
+    return {
+        "approval_id": approval_id,
+        "series_id": 1,
+        "candidate_version": version,
+        "allow_promotion": allow,
+        "decided_at": at(approval_id),
+        **changes,
+    }

@@ -41,10 +41,12 @@ def test_a_file_of_one_series_needs_no_key_but_all_metrics(spark, tmp_path):
 
 def test_valid_series_get_features_and_the_others_a_reason(spark, output_dir):
     repeated = hours([1, 2, 3], series_id=2)
-    rows = hourly(spark, hours(range(5, 29, 2)), repeated, repeated[:1])
+    sound = hours([41, 17, 88, 60, 3, 72])
+    rows = hourly(spark, sound, repeated, repeated[:1])
     built = records(jobs.build_modelling_table(rows, output_dir), "time_bucket")
-    assert len(built) == 10 and list(built[0])[2:] == [*features.FEATURES, TARGET]
-    expected = {"time_bucket": at(1), "day_of_week": 3, "cpu_change": 1, "cost_lag_1": 5, TARGET: 9}
+    assert len(built) == 4 and list(built[0])[2:] == [*features.FEATURES, TARGET]
+    expected = {"time_bucket": at(1), "day_of_week": 3, "cost_lag_1": 41, TARGET: 88}
+    expected["cpu_change"] = sound[1]["cpu_mean"] - sound[0]["cpu_mean"]
     assert expected.items() <= built[0].items()
     refused = StoredTable(spark, f"{output_dir}/refused_series").read()
     assert lookup(refused, "series_id", "failed_checks") == {

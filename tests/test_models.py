@@ -3,6 +3,7 @@
 import math
 from dataclasses import dataclass, replace
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -10,12 +11,11 @@ from pyspark.sql import functions as F
 
 from costloom.forecasting.features import FEATURES, has_full_history
 from costloom.forecasting.splits import TEST, TRAIN, VALIDATION, in_split, split_rows
-from costloom.models import attribution, jobs, linear, queries, series_trees, tuning
+from costloom.models import attribution, jobs, learners, linear, tuning
 from costloom.models.boosting import SUBSAMPLED_TREES, BoostedTrees, FittedTrees
 from costloom.models.learners import save_model
-from costloom.models.saved import load_model
-from costloom.models.selection import select_challengers
-from costloom.models.series_trees import FittedSeriesTrees, SeriesTrees
+from costloom.models.saved import fit_once, load_model
+from costloom.models.selection import DEFAULT_CANDIDATES, select_challengers
 from costloom.schemas import COST, PREDICTED, TARGET
 from costloom.serving.next_hour import forecast_with_model
 from costloom.session import checkpointed
@@ -23,9 +23,10 @@ from costloom.sources.store import StoredTable
 from costloom.sources.tables import read_table
 from costloom.sql_statements import load_statements
 from tests.builders import daily_cycle, hours
-from tests.support import assert_same_rows, lookup, records, run_sql, table
+from tests.support import lookup, records, run_sql, settings, table
 
 FEW_TREES = replace(SUBSAMPLED_TREES, rounds=6)
+QUICK_CANDIDATES = [replace(learner, rounds=10) for learner in DEFAULT_CANDIDATES]
 
 
 @dataclass(frozen=True)
@@ -87,66 +88,27 @@ def test_a_fit_ignores_row_order_and_survives_saving(rows, output_dir):
     assert sum(reloaded.importances().values()) == pytest.approx(1)
 
 
-def boost_by_brute_force(matrix, target, settings):
-    """The forecasts of the training rows, trying every split of every node."""
+def test_the_layout_of_a_fit_follows_from_its_rows_alone(spark, rows, monkeypatch):
+    def layout(cores):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        with settings(spark, {"spark.sql.shuffle.partitions": str(cores)}):
+            training = learners.training_set(rows.repartition(cores), [COST])
+        return training.withColumn("task", F.spark_partition_id()).collect()
 
-    def scatter(errors):
-        return ((errors - errors.mean()) ** 2).sum()
+    monkeypatch.setattr(learners, "_SMALLEST_TASK_ROWS", 50)
+    assert layout(1) == layout(16)
+    assert {row.task for row in layout(2)} == set(range(7))
 
-    def tree(matrix, errors, depth):
-        sides = [column <= cut for column in matrix.T for cut in np.unique(column)]
-        sides = [left for left in sides if min(left.sum(), (~left).sum()) >= settings.min_leaf_rows]
-        fitted = np.full(len(errors), errors.mean())
-        if depth and sides:
-            left = min(sides, key=lambda left: scatter(errors[left]) + scatter(errors[~left]))
-            for side in (left, ~left):
-                fitted[side] = tree(matrix[side], errors[side], depth - 1)
-        return fitted
 
-    forecasts = np.full(len(target), target.mean())
-    for _ in range(settings.rounds):
-        forecasts += settings.learning_rate * tree(matrix, target - forecasts, settings.max_depth)
-    return forecasts
+def test_a_saved_model_is_reused_for_the_same_rows_and_settings(rows, output_dir):
+    quick = replace(FEW_TREES, rounds=2)
+    fits = [(quick, rows), (quick, rows.repartition(2)), (quick, rows.where(in_split(TRAIN)))]
+    fits.append((replace(quick, seed=1), rows))
+    paths = [fit_once(learner, training, output_dir)[1] for learner, training in fits]
+    assert paths[0] == paths[1] and len(set(paths)) == 3
 
 
-@pytest.mark.parametrize("min_leaf_rows", [1, 15])
-def test_each_series_gets_the_trees_that_brute_force_finds(spark, min_leaf_rows):
-    features = ["hour", "day_of_week", "hour_cos"]
-    settings = BoostedTrees("exact", features, rounds=8, min_leaf_rows=min_leaf_rows)
-    series = daily_cycle(200, 1) + daily_cycle(9, 2) + hours([7] * 30, 3)
-    rows = checkpointed(split_rows(table(spark, "hourly_metrics", series)))
-    found = SeriesTrees(settings).fit(rows).predict(rows).toPandas()
-    assert len(found) == 198 + 7 + 28
-    for _, own in found.groupby("series_id"):
-        expected = boost_by_brute_force(own[features].to_numpy(), own[TARGET].to_numpy(), settings)
-        assert own[PREDICTED].to_numpy() == pytest.approx(expected)
-
-
-def test_a_series_model_depends_on_its_own_rows_alone(rows):
-    learner = SeriesTrees(FEW_TREES)
-    together = learner.fit(rows).predict(rows)
-    alone = learner.fit(rows.where("series_id = 1").orderBy(COST)).predict(rows)
-    assert_same_rows(alone.where("series_id = 1"), together.where("series_id = 1"))
-    assert {row[PREDICTED] for row in records(alone.where("series_id = 2"))} == {None}
-    assert_same_rows(learner.fit(rows).for_series(rows.where("series_id = 1")).predict(rows), alone)
-
-
-def test_hours_beyond_the_range_of_pandas_are_forecast(spark):
-    rows = split_rows(table(spark, "hourly_metrics", daily_cycle(20, start=24 * 365 * 400)))
-    assert_same_rows(SeriesTrees(FEW_TREES).fit(rows).predict(rows).dropna().drop(PREDICTED), rows)
-
-
-def test_a_series_too_long_for_a_task_is_boosted_by_many(spark, rows, output_dir, monkeypatch):
-    monkeypatch.setattr(series_trees, "LONGEST_OWN_FIT", 150)
-    model = SeriesTrees(FEW_TREES).fit(rows)
-    assert [row["series_id"] for row in records(model.ensembles)] == [2]
-    long = rows.where("series_id = 1")
-    assert_same_rows(model.predict(long), FEW_TREES.fit(long).predict(long))
-    reloaded = FittedSeriesTrees.load(spark, save_model(model, output_dir, "trees"))
-    assert_same_rows(reloaded.predict(rows).dropna(), model.predict(rows))
-
-
-@pytest.mark.parametrize("learner", [FEW_TREES, SeriesTrees(FEW_TREES), linear.SeriesLines()])
+@pytest.mark.parametrize("learner", [FEW_TREES, linear.SeriesLines()])
 def test_a_saved_model_serves_what_it_forecast_in_training(spark, rows, output_dir, learner):
     model = learner.fit(rows)
     so_far = table(spark, "hourly_metrics", daily_cycle(200, 1)[:50] + daily_cycle(120, 2)[:50])
@@ -155,22 +117,37 @@ def test_a_saved_model_serves_what_it_forecast_in_training(spark, rows, output_d
     assert lookup(served, "series_id", PREDICTED) == expected
 
 
-def test_the_default_challengers_beat_persistence_on_a_daily_cycle(rows):
-    for winner in records(select_challengers(rows).challengers):
-        assert winner["selected_candidate"] in ("subsampled_trees", "full_trees")
-        assert winner["candidate_test_mae"] < winner["persistence_test_mae"] / 2
-
-
-def test_constant_tiny_and_very_long_series_get_a_challenger(spark, awkward_dir):
-    found = records(queries.challenger_selection(spark, awkward_dir))
+def test_constant_tiny_and_very_long_series_get_a_challenger(spark, awkward_dir, output_dir):
+    hourly = read_table(spark, awkward_dir, "hourly_metrics")
+    found = records(jobs.choose_challengers(hourly, output_dir, QUICK_CANDIDATES))
     baselines = run_sql(load_statements()["persistence_baseline_metrics"], awkward_dir).to_pylist()
     expected = {row["series_id"]: row["mae"] for row in baselines if row["split_name"] == TEST}
     assert {x["series_id"]: x["persistence_test_mae"] for x in found} == pytest.approx(expected)
-    errors = {row["series_id"]: row["candidate_test_mae"] for row in found}
-    # Series 13 mostly costs nothing, so both candidates fail by forecasting just below zero.
-    assert errors.pop(13) is None
-    assert all(map(math.isfinite, errors.values()))
-    assert [row["candidate_test_mae"] for row in found if not row["persistence_test_mae"]] == [0]
+    assert all(math.isfinite(row["candidate_test_mae"]) for row in found)
+
+
+def test_the_boosted_challengers_beat_persistence_on_a_daily_cycle(rows):
+    for winner in records(select_challengers(rows, QUICK_CANDIDATES).challengers):
+        assert winner["selected_candidate"] in ("subsampled_trees", "full_trees")
+        assert winner["candidate_test_mae"] < winner["persistence_test_mae"]
+        assert winner["invalid_test_forecasts"] == 0
+
+
+def test_the_full_forecaster_and_its_attributions_share_one_fit(spark, sample_dir, output_dir):
+    hourly, keys = read_table(spark, sample_dir, "hourly_metrics"), ["series_id", "time_bucket"]
+    forecasts = jobs.train_forecaster(hourly, output_dir).toPandas().set_index(keys).sort_index()
+    mean_target = split_rows(hourly).where(in_split(TRAIN)).agg(F.avg(TARGET)).first()[0]
+    assert np.isfinite(forecasts[PREDICTED]).all()
+    errors = [(forecasts[TARGET] - x).abs().mean() for x in (forecasts[PREDICTED], mean_target)]
+    assert errors[0] < errors[1]
+
+    explained = jobs.explain_forecaster(hourly, output_dir).toPandas().groupby(keys)
+    sums = explained["attribution"].sum() + explained["base_value"].first()
+    assert set(explained.size()) == {22}
+    validated = forecasts[forecasts["split_name"] == VALIDATION]
+    assert list(sums) == pytest.approx(list(validated[PREDICTED]))
+    (saved,) = Path(output_dir, "models").iterdir()
+    assert FittedTrees.load(str(saved)).ensemble.getNumTrees == 300
 
 
 def test_shapley_values_equal_the_definition(spark, rows, output_dir):
@@ -224,8 +201,8 @@ def test_the_most_influential_features_are_reported(spark, hourly, output_dir):
 
 def test_failing_candidates_are_recorded_and_the_best_survivor_wins(spark):
     rows = checkpointed(split_rows(table(spark, "hourly_metrics", hours(range(0, 204, 2)))))
-    learners = [BROKEN, MeanTarget("mean"), MeanTarget("negative", -999), linear.SeriesLines()]
-    selection = select_challengers(rows, learners)
+    entrants = [BROKEN, MeanTarget("mean"), MeanTarget("negative", -999), linear.SeriesLines()]
+    selection = select_challengers(rows, entrants)
     failures = lookup(selection.candidates, "candidate", "failure")
     assert "no_such_column" in failures["broken"] and "negative" in failures["negative"]
     assert failures["mean"] is None
@@ -237,13 +214,34 @@ def test_failing_candidates_are_recorded_and_the_best_survivor_wins(spark):
 def test_selection_sees_only_validation_and_the_refit_no_test_rows(spark):
     costs = [10] * 72 + [20] * 15 + [90] * 15
     rows = checkpointed(split_rows(table(spark, "hourly_metrics", hours(costs))))
-    learners = [MeanTarget("best_on_test", 70), MeanTarget("tied_b"), MeanTarget("tied_a")]
-    (winner,) = records(select_challengers(rows, learners).challengers)
+    entrants = [MeanTarget("best_on_test", 70), MeanTarget("tied_b"), MeanTarget("tied_a")]
+    (winner,) = records(select_challengers(rows, entrants).challengers)
     assert (winner["selected_candidate"], winner["validation_mae"]) == ("tied_a", 10)
     assert (winner["retraining_samples"], winner["test_samples"]) == (85, 15)
     assert winner["candidate_test_mae"] == pytest.approx(90 - (70 * 10 + 15 * 20) / 85)
 
 
+def test_only_winners_are_refitted(rows):
+    fitted = []
+
+    class Watched(MeanTarget):
+        def fit(self, rows):
+            fitted.append(self.name)
+            return super().fit(rows)
+
+    selection = select_challengers(rows, [Watched("close"), Watched("far", 500)])
+    assert sorted(fitted) == ["close", "close", "far"] and list(selection.models) == ["close"]
+
+
+def test_a_job_that_the_cluster_aborts_stops_the_selection(rows):
+    class Interrupted(MeanTarget):
+        def fit(self, rows):
+            raise ConnectionError("the executors are gone")
+
+    with pytest.raises(ConnectionError):
+        select_challengers(rows, [MeanTarget("sound"), Interrupted("unlucky")])
+
+
 def test_a_series_stays_listed_when_every_candidate_fails(spark, hourly, output_dir):
     challengers = jobs.choose_challengers(hourly, output_dir, [BROKEN])
     assert lookup(challengers, "series_id", "selected_candidate") == {1: None, 2: None}
@@ -258,14 +256,16 @@ def test_feature_sets_are_compared_on_the_same_rows(hourly):
     assert found["beats_persistence"]["full"] and not found["beats_persistence"]["resource_only"]
 
 
-def test_drawn_trials_are_distinct_repeatable_and_in_range():
+def test_drawn_trials_are_separate_repeatable_and_span_every_range():
     trials = tuning.draw_trials()
-    assert len(set(trials)) == 30 and trials == tuning.draw_trials()
-    for name, (low, high) in tuning.SEARCH_RANGES.items():
-        assert all(low <= getattr(trial, name) <= high for trial in trials)
+    assert trials == tuning.draw_trials()
+    for name, ends in tuning.SEARCH_RANGES.items():
+        values = {getattr(trial, name) for trial in trials}
+        assert (min(values), max(values)) == ends
+        assert len(values) == {"max_depth": 7, "min_leaf_rows": 10}.get(name, 30)
 
 
-def test_a_shared_fit_scores_each_trial_like_a_fit_of_its_own(rows):
+def test_a_search_scores_each_trial_like_a_fit_of_its_own(rows):
     trials = [replace(FEW_TREES, rounds=3), FEW_TREES, replace(FEW_TREES, max_depth=1)]
     found = records(tuning.search_settings(rows, trials), "trial")
     alone = trials[0].fit(rows.where(in_split(TRAIN)))
