@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import math
+from dataclasses import dataclass
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from costloom.forecasting.series import POSITION, valid_hours
 from costloom.forecasting.validation import HOUR_COUNT
 from costloom.functions.times import floor_divide
-from costloom.monitoring.isolation_forest import isolation_scores
+from costloom.monitoring.isolation_forest import draw_positions, isolation_scores
 from costloom.operators.joins import attach
 from costloom.operators.ordering import top_rows
 from costloom.operators.partitioning import spread_over_cores
@@ -23,63 +26,105 @@ from costloom.session import checkpointed
 SCORE, FLAG = "anomaly_score", "anomaly_flag"
 
 
-def _in_chunks(hours: DataFrame, chunk_rows: int, seed: int) -> DataFrame:
-    """Cut each series into chunks, and give every chunk the same pool of rows to grow trees on.
+@dataclass(frozen=True)
+class Forest:
+    """The settings of each series' forest. ``chunk_rows`` only divides the work of scoring."""
 
-    A series of ``k`` chunks puts one random row out of every ``k`` consecutive ones into its pool,
-    so a task never holds more than two chunks' worth of rows.
-    """
-    position = F.col(POSITION)
-    chunks = floor_divide(F.col(HOUR_COUNT) - 1, chunk_rows) + 1
-    own = floor_divide(position, chunk_rows)
-    offset = position % chunks
-    in_pool = offset == F.pmod(F.xxhash64(F.lit(seed), position - offset), chunks)
-    receivers = F.when(in_pool, F.sequence(F.lit(0), chunks - 1)).otherwise(F.array(own))
-    return hours.withColumn("chunk", F.explode(receivers)).withColumns(
-        {"in_pool": in_pool, "is_own": F.col("chunk") == own}
+    trees: int = 300
+    tree_rows: int = 256
+    seed: int = 42
+    chunk_rows: int = 65_536
+
+    def draws(self, hour_count: int) -> np.ndarray:
+        """The positions that each tree of a series of this length grows on."""
+        return draw_positions(int(hour_count), self.trees, self.tree_rows, self.seed)
+
+
+DEFAULT_FOREST = Forest()
+
+
+def _scales(hourly: DataFrame) -> DataFrame:
+    """Each series' ``centre`` and ``spread``. An infinite spread turns a constant metric into 0."""
+    spreads = [
+        F.when(F.min(name) < F.max(name), F.stddev_pop(name)).otherwise(math.inf)
+        for name in HOURLY_METRICS
+    ]
+    return hourly.groupBy(F.col(SERIES).alias("scaled")).agg(
+        F.array(*map(F.avg, HOURLY_METRICS)).alias("centre"),
+        F.array(*spreads).alias("spread"),
+        F.count("*").alias(HOUR_COUNT),
     )
 
 
-def score_hours(
-    hourly: DataFrame,
-    contamination: float = 0.05,
-    trees: int = 300,
-    tree_rows: int = 256,
-    seed: int = 42,
-    chunk_rows: int = 4096,
-) -> DataFrame:
-    """Every hour of the valid series with its isolation score, the top share of each flagged.
+def _all_chunks(forest: Forest) -> Column:
+    return F.sequence(F.lit(0), floor_divide(F.col(HOUR_COUNT) - 1, forest.chunk_rows))
+
+
+def _in_chunks(hours: DataFrame, forest: Forest) -> DataFrame:
+    """Cut each series into chunks, and copy the hours that some tree has drawn into all of them."""
 
-    Each chunk of a series grows the same forest and scores its own hours with it. That is cheaper
-    than shipping the forest, which is many times larger than the rows it was grown on.
+    @F.pandas_udf("boolean")
+    def is_shared(positions: pd.Series, hour_counts: pd.Series) -> pd.Series:
+        shared = pd.Series(False, positions.index)
+        for count in hour_counts[hour_counts > forest.chunk_rows].unique():
+            shared |= (hour_counts == count) & positions.isin(forest.draws(count).ravel())
+        return shared
+
+    own = F.array(floor_divide(F.col(POSITION), forest.chunk_rows))
+    receivers = F.when(is_shared(POSITION, HOUR_COUNT), _all_chunks(forest)).otherwise(own)
+    return hours.withColumn("chunk", F.explode(receivers))
+
+
+def isolation_of_hours(hourly: DataFrame, forest: Forest = DEFAULT_FOREST) -> DataFrame:
+    """Every hour of the valid series with its isolation score.
+
+    Each tree draws its hours from the whole series. A series of several chunks grows the same
+    forest in each, which takes a hundredth of the time that scoring the chunk does.
     """
     kept, metrics = [SERIES, TIME, *HOURLY_METRICS], list(HOURLY_METRICS)
 
-    def score_chunk(chunk: pd.DataFrame) -> pd.DataFrame:
-        pool = chunk[chunk["in_pool"]].sort_values(POSITION)[metrics].to_numpy()
-        own = chunk.loc[chunk["is_own"], kept]
-        centre = pool.mean(axis=0)
-        spread = np.where(np.ptp(pool, axis=0) > 0, pool.std(axis=0), np.inf)
-        pool, rows = ((part - centre) / spread for part in (pool, own[metrics].to_numpy()))
-        return own.assign(**{SCORE: isolation_scores(pool, rows, trees, tree_rows, seed)})
+    def score_chunk(hours: pd.DataFrame, scale: pd.DataFrame) -> pd.DataFrame:
+        if hours.empty:
+            return pd.DataFrame()
+        hours, scale = hours.sort_values(POSITION), scale.iloc[0]
+        positions = hours[POSITION].to_numpy()
+        standard = (hours[metrics].to_numpy() - scale["centre"]) / scale["spread"]
+        samples = standard[np.searchsorted(positions, forest.draws(scale[HOUR_COUNT]))]
+        own = positions // forest.chunk_rows == scale["chunk"]
+        scores = isolation_scores(samples, standard[own], forest.seed)
+        return hours.loc[own, kept].assign(**{SCORE: scores})
 
     def score(hours: DataFrame) -> DataFrame:
         schema = StructType([*hours.select(kept).schema, StructField(SCORE, DoubleType())])
-        chunks = spread_over_cores(_in_chunks(hours, chunk_rows, seed), SERIES, "chunk")
-        return chunks.groupBy(SERIES, "chunk").applyInPandas(score_chunk, schema)
+        scales = _scales(hourly).withColumn("chunk", F.explode(_all_chunks(forest)))
+        chunks, scales = (
+            spread_over_cores(side, key, "chunk").groupBy(key, "chunk")
+            for side, key in ((_in_chunks(hours, forest), SERIES), (scales, "scaled"))
+        )
+        return chunks.cogroup(scales).applyInPandas(score_chunk, schema)
 
-    scored = checkpointed(with_time_as_number(valid_hours(hourly), TIME, score))
+    return with_time_as_number(valid_hours(hourly), TIME, score)
+
+
+def flag_hours(scored: DataFrame, contamination: float = 0.05) -> DataFrame:
+    """Flag that share of each series' hours. ``scored`` is read repeatedly, so store it first."""
     limits = summarise(scored, [SERIES], SCORE, {"limit": 1 - contamination})
     flagged = attach(scored, limits, [SERIES]).withColumn(FLAG, F.col(SCORE) > F.col("limit"))
     return flagged.drop("limit")
 
 
+def score_hours(hourly: DataFrame, forest: Forest = DEFAULT_FOREST) -> DataFrame:
+    """Every hour of the valid series with its isolation score, the top share of each flagged."""
+    return flag_hours(checkpointed(isolation_of_hours(hourly, forest)))
+
+
 def anomaly_rates(scored: DataFrame) -> DataFrame:
-    """How many of each series' hours are flagged."""
+    """How many of each series' hours are flagged, and the lowest score that is."""
     return scored.groupBy(SERIES).agg(
         F.count("*").alias("hour_count"),
         F.count_if(FLAG).alias("anomaly_count"),
         (F.count_if(FLAG) / F.count("*")).alias("anomaly_rate"),
+        F.min(F.when(F.col(FLAG), F.col(SCORE))).alias("lowest_flagged_score"),
     )
 
 

@@ -1,18 +1,15 @@
 """The retraining recommendation as it stood at regular check times, for many checks at once.
 
-Checks are numbered from the epoch. Running monitoring once per check would rank the log again
-each time. But a document belongs to a series' newest ones for one unbroken run of checks, so
-that run is found once, and each check only adds up the documents whose run covers it.
+Checks are numbered from the epoch, and the time between two of them is a period. Running monitoring
+once per check would rank the log again each time. But a check's newest documents are some whole
+periods and part of one more. Counts per period say which, so only that last one is ever ranked.
 """
 
 from __future__ import annotations
 
-import heapq
-from collections.abc import Iterator, Sequence
 from datetime import datetime
-from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from costloom.functions.numeric import is_finite
@@ -22,13 +19,14 @@ from costloom.monitoring.decisions import with_decision
 from costloom.monitoring.drift import monitored_inputs, with_drift_status
 from costloom.monitoring.performance import baselines, with_performance_status
 from costloom.monitoring.profiles import usable_profiles
+from costloom.operators.joins import broadcast_if_small
 from costloom.operators.ordering import top_rows
-from costloom.operators.sequential import scan_groups
 from costloom.operators.timelines import with_each_number
 from costloom.schemas import COST, SERIES
 from costloom.serving.log import (
     LOGGED_ACTUAL_TIME,
     PREDICTED_AT,
+    PREDICTION_ID,
     RECENT_DOCUMENTS,
     is_measurable,
     logged_error,
@@ -39,6 +37,9 @@ from costloom.session import checkpointed
 CHECKED_AT = "checked_at"
 DEFAULT_INTERVAL = 6 * HOUR
 
+# Drift and error each have their own newest documents of a series.
+_MEASURE = (SERIES, "measure")
+
 
 def _first_check_after(time: Column | str, interval: int) -> Column:
     return bucket_number(time, interval) + 1
@@ -82,28 +83,15 @@ def run_checks(
     checks = checkpointed(checks.withColumn("check", bucket_number(CHECKED_AT, interval)))
     wanted = checks.groupBy(SERIES).agg(F.min("check").alias("first"), F.max("check").alias("last"))
     profiles = usable_profiles(deployments)
-    timed = log.where(F.col(PREDICTED_AT).isNotNull())
+    documents = _measured_documents(log, profiles, interval).join(wanted, SERIES)
+    totals = checkpointed(_totals_per_check(documents.where("enters <= last"), recent))
 
-    inputs = monitored_inputs(timed, profiles).withColumns(
-        {
-            "enters": _first_check_after(PREDICTED_AT, interval),
-            "value": F.when(is_finite(COST), bin_index(F.col(COST), "edges").cast("double")),
-        }
-    )
-    binned = _stays(inputs, recent).withColumn(BIN, F.col("value").cast("int")).dropna(subset=BIN)
-    bins = _totals_per_check(binned, wanted, [BIN]).withColumnRenamed("sample_count", "bin_count")
+    bins = totals.dropna(subset=BIN).withColumnRenamed("sample_count", "bin_count")
     counts = checks.join(profiles, SERIES).join(gather_bins(bins, keys), keys, "left")
     drift = with_drift_status(counts).select(*keys, "psi", F.col("status").alias("drift_status"))
 
-    completed = timed.where(is_measurable() & F.col(LOGGED_ACTUAL_TIME).isNotNull()).withColumns(
-        {
-            "enters": _first_check_after(F.greatest(PREDICTED_AT, LOGGED_ACTUAL_TIME), interval),
-            "value": F.abs(logged_error()),
-        }
-    )
-    errors = _totals_per_check(_stays(completed, recent), wanted, []).withColumn(
-        "mae", F.col("value_sum") / F.col("sample_count")
-    )
+    mae = F.col("error_sum") / F.col("sample_count")
+    errors = totals.where("measure = 'error'").withColumn("mae", mae)
     measured = checks.join(baselines(deployments), SERIES).join(errors, keys, "left")
 
     return with_decision(with_performance_status(measured).join(drift, keys, "left")).select(
@@ -111,44 +99,83 @@ def run_checks(
     )
 
 
-def _stays(documents: DataFrame, recent: int) -> DataFrame:
-    """Per document, its ``value`` and the checks at which it ``enters`` and ``leaves``.
+def _measured_documents(log: DataFrame, profiles: DataFrame, interval: int) -> DataFrame:
+    """Each document once per measure, with its ``period`` and the check at which it ``enters``."""
+    timed = log.where(F.col(PREDICTED_AT).isNotNull())
+    period = _first_check_after(PREDICTED_AT, interval)
+    identity = (SERIES, PREDICTED_AT, PREDICTION_ID, period.alias("period"))
+    inputs = monitored_inputs(timed, profiles).select(
+        *identity,
+        F.lit("drift").alias("measure"),
+        period.alias("enters"),
+        F.when(is_finite(COST), bin_index(F.col(COST), "edges")).alias(BIN),
+    )
+    completed = timed.where(is_measurable() & F.col(LOGGED_ACTUAL_TIME).isNotNull()).select(
+        *identity,
+        F.lit("error").alias("measure"),
+        F.greatest(period, _first_check_after(LOGGED_ACTUAL_TIME, interval)).alias("enters"),
+        F.abs(logged_error()).alias("error_sum"),
+    )
+    both = inputs.unionByName(completed, allowMissingColumns=True)
+    return both.withColumn("sample_count", F.lit(1))
+
+
+def _totals_per_check(documents: DataFrame, recent: int) -> DataFrame:
+    """Count and sum the ``recent`` newest documents that each check sees, by measure and bin."""
+    # A document that isn't among the newest of those entering with it never counts.
+    documents = checkpointed(top_rows(documents, [*_MEASURE, "enters"], newest_first(), recent))
+    sums = [F.sum(name).alias(name) for name in ("sample_count", "error_sum")]
+    cells = documents.groupBy(*_MEASURE, "first", "last", "period", "enters", BIN).agg(*sums)
+    cells = checkpointed(_with_last_check(cells, recent))
+    first, last = F.greatest("enters", "first"), F.col("last")
+    seen = with_each_number(cells.where(first <= last), "check", first, last)
+
+    boundaries = _boundary_periods(seen.where(F.col("total") > recent), recent)
+    boundaries = broadcast_if_small(checkpointed(boundaries))
+    whole = seen.join(boundaries, [*_MEASURE, "check"], "left").where(
+        "boundary IS NULL OR period > boundary"
+    )
+    on_boundary = documents.withColumnRenamed("period", "boundary").join(
+        boundaries, [*_MEASURE, "boundary"]
+    )
+    visible = on_boundary.where("enters <= check")
+    rest = top_rows(visible, [*_MEASURE, "check"], newest_first(), recent).where("rank <= room")
+    counted = whole.unionByName(rest, allowMissingColumns=True)
+    return counted.groupBy(*_MEASURE, "check", BIN).agg(*sums)
+
+
+def _with_last_check(cells: DataFrame, recent: int) -> DataFrame:
+    """Add the measure's ``total``, and lower ``last`` where a period can't count that long.
 
-    A document that isn't among the newest of those entering with it never counts. Dropping those
-    first leaves a series at most ``recent`` rows per check, however heavy its traffic is.
+    A period is out for certain once the ``recent`` documents that follow it have all entered.
     """
-    return scan_groups(
-        top_rows(documents, [SERIES, "enters"], newest_first(), recent),
-        keys=[SERIES],
-        order=newest_first(),
-        inputs=["enters", "value"],
-        scan=partial(_find_leaving_checks, recent=recent),
-        outputs="enters long, leaves long, value double",
+    periods = cells.groupBy(*_MEASURE, "period").agg(
+        F.sum("sample_count").alias("size"), F.max("enters").alias("complete")
     )
+    measure = Window.partitionBy(*_MEASURE)
+    in_order = measure.orderBy("before")
+    periods = periods.withColumns(
+        {
+            "before": F.sum("size").over(measure.orderBy("period")) - F.col("size"),
+            "total": F.sum("size").over(measure),
+        }
+    )
+    all_entered = F.max("complete").over(in_order.rangeBetween(0, recent - 1))
+    filled = F.when(F.col("total") - F.col("before") >= recent, all_entered)
+    exits = periods.withColumn("filled", filled).select(
+        *_MEASURE, "period", "total", F.lead("filled").over(in_order).alias("out")
+    )
+    last = F.least("last", F.col("out") - 1)
+    return cells.join(exits, [*_MEASURE, "period"]).withColumn("last", last)
 
 
-def _find_leaving_checks(documents: Iterator[tuple], recent: int) -> Iterator[tuple]:
-    """A document leaves as soon as ``recent`` newer ones have entered, which may be never."""
-    earliest: list[int] = []  # negated, so that the latest of the earliest entries is on top
-    for enters, value in documents:
-        if len(earliest) < recent:
-            heapq.heappush(earliest, -enters)
-            yield enters, None, value
-        elif enters < -earliest[0]:
-            yield enters, -heapq.heapreplace(earliest, -enters), value
-
-
-def _totals_per_check(stays: DataFrame, wanted: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Count and sum the documents present at each check. Equal stays are merged beforehand."""
-    first, last = F.greatest("enters", "first"), F.least(F.col("leaves") - 1, F.col("last"))
-    merged = (
-        stays.groupBy(SERIES, "enters", "leaves", *by)
-        .agg(F.count("*").alias("sample_count"), F.sum("value").alias("value_sum"))
-        .join(wanted, SERIES)
-        .where(first <= last)
-    )
+def _boundary_periods(seen: DataFrame, recent: int) -> DataFrame:
+    """Per check, the period in which its newest documents end, and the ``room`` left for it."""
+    backwards = Window.partitionBy(*_MEASURE, "check").orderBy(F.desc("boundary"))
     return (
-        with_each_number(merged, "check", first, last)
-        .groupBy(SERIES, "check", *by)
-        .agg(F.sum("sample_count").alias("sample_count"), F.sum("value_sum").alias("value_sum"))
+        seen.groupBy(*_MEASURE, "check", F.col("period").alias("boundary"))
+        .agg(F.sum("sample_count").alias("size"))
+        .withColumn("room", recent - F.sum("size").over(backwards) + F.col("size"))
+        .where("room BETWEEN 1 AND size")
+        .drop("size")
     )

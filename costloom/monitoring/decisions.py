@@ -10,6 +10,7 @@ from costloom.monitoring.drift import recent_drift
 from costloom.monitoring.performance import recent_performance
 from costloom.schemas import SERIES
 
+RETRAIN = "trigger_retraining"
 DRIFT_REASON = "Significant production input drift detected."
 PERFORMANCE_REASON = "Production model performance has degraded."
 
@@ -31,7 +32,7 @@ def with_decision(statuses: DataFrame) -> DataFrame:
     drift, performance = F.col("drift_status"), F.col("performance_status")
     has_drifted, has_degraded = drift == "significant", performance == "degraded"
     decision = (
-        F.when(has_drifted | has_degraded, "trigger_retraining")
+        F.when(has_drifted | has_degraded, RETRAIN)
         .when(drift == "moderate", "monitor_closely")
         .when(drift.isin(*_UNDECIDED) & performance.isin(*_UNDECIDED), "wait_for_data")
         .otherwise("no_retraining")
@@ -49,7 +50,8 @@ def with_decision(statuses: DataFrame) -> DataFrame:
 
 
 def recommend_retraining(log: DataFrame, deployments: DataFrame) -> DataFrame:
-    """One row per deployment with both monitoring statuses, the decision and its reasons."""
-    drift = recent_drift(log, deployments).select(SERIES, F.col("status").alias("drift_status"))
-    performance = recent_performance(log, deployments).select(SERIES, "performance_status")
+    """One row per deployment with both measures and statuses, the decision and its reasons."""
+    drift = recent_drift(log, deployments).withColumnRenamed("status", "drift_status")
+    drift = drift.select(SERIES, "psi", "drift_status")
+    performance = recent_performance(log, deployments).select(SERIES, "mae", "performance_status")
     return with_decision(drift.join(performance, SERIES, "right"))

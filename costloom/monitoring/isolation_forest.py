@@ -6,24 +6,35 @@ import math
 
 import numpy as np
 
+_SCORED_AT_ONCE = 2048
 
-def isolation_scores(
-    pool: np.ndarray, rows: np.ndarray, trees: int, tree_rows: int, seed: int
-) -> np.ndarray:
-    """Scores above 0 and up to 1 for ``rows``, from trees grown on random subsets of ``pool``.
 
-    The forest depends on the pool and the seed alone, so any part of a series gets the scores
+def draw_positions(row_count: int, trees: int, tree_rows: int, seed: int) -> np.ndarray:
+    """For each tree, the positions of its own rows, drawn from all rows without replacement."""
+    random, size = np.random.default_rng([seed, row_count]), min(tree_rows, row_count)
+    return np.stack([random.choice(row_count, size, replace=False) for _ in range(trees)])
+
+
+def isolation_scores(samples: np.ndarray, rows: np.ndarray, seed: int) -> np.ndarray:
+    """Scores above 0 and up to 1 for ``rows``, where tree ``t`` grows on the rows ``samples[t]``.
+
+    The forest depends on the samples and the seed alone, so any part of a series gets the scores
     that it would get as part of the whole.
     """
-    size = min(tree_rows, len(pool))
+    trees, size, width = samples.shape
     height = math.ceil(math.log2(size))
-    feature, cut, left, depth = _grow(pool, trees, size, height, np.random.default_rng(seed))
+    feature, cut, left, depth = _grow(samples, height, np.random.default_rng(seed))
+
+    def total_depth(part: np.ndarray) -> np.ndarray:
+        cells, row_start = part.ravel(), np.arange(len(part)) * width
+        node = np.arange(trees)[:, None]
+        for _ in range(height):
+            node = left[node] + (cells[row_start + feature[node]] > cut[node])
+        return sum(depth[node])
 
-    cells, row_start = rows.ravel(), np.arange(len(rows)) * rows.shape[1]
-    node = np.arange(trees)[:, None]
-    for _ in range(height):
-        node = left[node] + (cells[row_start + feature[node]] > cut[node])
-    return 2 ** (-sum(depth[node]) / trees / _typical_depth(np.array(size)))
+    parts = np.split(rows, range(_SCORED_AT_ONCE, len(rows), _SCORED_AT_ONCE))
+    depths = np.concatenate([total_depth(part) for part in parts])
+    return 2 ** (-depths / trees / _typical_depth(np.array(size)))
 
 
 def _typical_depth(rows: np.ndarray) -> np.ndarray:
@@ -32,13 +43,11 @@ def _typical_depth(rows: np.ndarray) -> np.ndarray:
     return np.where(rows > 2, estimate, rows - 1)
 
 
-def _grow(
-    pool: np.ndarray, trees: int, size: int, height: int, random: np.random.Generator
-) -> list[np.ndarray]:
+def _grow(samples: np.ndarray, height: int, random: np.random.Generator) -> list[np.ndarray]:
     """Each node's feature, cut, left child and depth. The roots come first; leaves loop back."""
-    cells, width = pool.ravel(), pool.shape[1]
+    (trees, size, width), cells = samples.shape, samples.ravel()
     # For each row of each tree: where it starts in ``cells``, and its node in the current level.
-    starts = random.random((trees, len(pool))).argpartition(size - 1)[:, :size].ravel() * width
+    starts = np.arange(trees * size) * width
     node, first_id, levels = np.arange(trees).repeat(size), 0, []
 
     while len(node):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,39 +25,43 @@ _log = logging.getLogger(__name__)
 
 
 def export_profiles(
-    hourly: DataFrame, output_dir: str, manifests: DataFrame | None = None, as_files: bool = False
+    hourly: DataFrame, output_dir: str, deployments: DataFrame, as_files: bool = False
 ) -> DataFrame:
     """Write a JSON profile of each series' training rows, and return the profiles as a table.
 
-    ``manifests`` name the models that the profiles are for; by default that is version 1 of a
-    model named after the series. The files are read back and must pass the same checks as a
-    deployed profile, among them that the proportions add up to 1.
+    A profile names the series' deployed model, so it can take the place of that model's own. For a
+    series that isn't deployed yet, it names version 1 of a model called after the series. The files
+    are read back and must pass the same checks as a deployed profile, among them that the
+    proportions add up to 1.
     """
     built = checkpointed(profiles.build_profiles(split_rows(hourly).where(in_split(TRAIN))))
-    if manifests is None:
-        manifests = built.select(
-            SERIES,
-            F.concat(F.lit("next-hour-"), F.col(SERIES).cast("string")).alias("registered_model"),
-            F.lit("champion").alias("model_alias"),
-            F.lit("1").alias("model_version"),
-        )
-    documents = profiles.profile_documents(built, manifests).select(SERIES, profiles.PROFILE)
+    own_name = F.concat(F.lit("next-hour-"), F.col(SERIES).cast("string"))
+    manifests = (
+        built.select(SERIES)
+        .join(deployments.select(SERIES, *profiles.MODEL_NAMES), SERIES, "left")
+        .withColumn("registered_model", F.coalesce("registered_model", own_name))
+        .fillna({"model_alias": "champion", "model_version": "1"})
+    )
+    documents = profiles.profile_documents(built, manifests)
+    table = profiles.stored_profiles(hourly.sparkSession, output_dir, as_files)
     if as_files:
-        documents = spread_over_cores(documents, SERIES)
-    written = profiles.stored_profiles(hourly.sparkSession, output_dir, as_files).replace(documents)
+        written = table.replace(spread_over_cores(profiles.as_json(documents), SERIES))
+    else:
+        written = profiles.as_json(table.replace(documents))
 
-    read_back = profiles.read_profiles(manifests.drop(profiles.PROFILE).join(written, SERIES))
+    read_back = profiles.read_profiles(manifests.join(written, SERIES))
     if faulty := read_back.dropna(subset="problem").select(SERIES, "problem").first():
         raise DataQualityError(f"The profile of series {faulty[SERIES]} has {faulty.problem}")
     return built
 
 
 def detect_anomalies(hourly: DataFrame, output_dir: str) -> DataFrame:
-    """Publish ``scored_hours`` and each series' ``anomaly_rates``, and return the hours."""
+    """Publish ``scored_hours`` and each series' ``anomaly_rates``, and return the flagged hours."""
     spark = hourly.sparkSession
-    scored = StoredTable(spark, f"{output_dir}/scored_hours").replace(anomalies.score_hours(hourly))
-    StoredTable(spark, f"{output_dir}/anomaly_rates").replace(anomalies.anomaly_rates(scored))
-    return scored
+    scores = StoredTable(spark, f"{output_dir}/scored_hours")
+    flagged = anomalies.flag_hours(scores.replace(anomalies.isolation_of_hours(hourly)))
+    StoredTable(spark, f"{output_dir}/anomaly_rates").replace(anomalies.anomaly_rates(flagged))
+    return flagged
 
 
 def check_records(spark: SparkSession, output_dir: str) -> StoredTable:
@@ -82,18 +87,25 @@ def record_due_checks(
 
 
 def attempt_due_checks(
-    spark: SparkSession, data_dir: str, output_dir: str, interval: int = DEFAULT_INTERVAL
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    interval: int = DEFAULT_INTERVAL,
+    follow_up: Callable[[DataFrame], object] | None = None,
 ) -> bool:
     """One scheduled attempt on the current tables. Returns whether it succeeded.
 
-    A failure is written to ``failed_checks`` instead of being raised, and the next attempt
-    catches up on the checks that it missed.
+    ``follow_up`` gets the deployments once the checks are recorded, for instance to retrain. A
+    failure is written to ``failed_checks`` instead of being raised, and the next attempt catches up
+    on what it missed.
     """
     require_interval(interval)
     now = datetime.now(UTC)
     try:
         log, deployments = read_tables(spark, data_dir, "prediction_log", "deployments")
         record_due_checks(log, deployments, output_dir, interval, now)
+        if follow_up:
+            follow_up(deployments)
     except Exception as error:
         _log.exception("The retraining check at %s failed", now)
         failure = spark.createDataFrame(

@@ -31,6 +31,7 @@ SCHEMA_VERSION = "1.0"
 MINIMUM_SAMPLES = 30
 PSI_THRESHOLDS = {"moderate": 0.10, "significant": 0.25}
 
+MODEL_NAMES = ("registered_model", "model_alias", "model_version")
 REQUIRED_SECTIONS = ("schema_version", "minimum_production_samples", "psi_thresholds", "features")
 STATISTICS = ("training_sample_count", "minimum", "maximum", "mean", "standard_deviation")
 SUM_TOLERANCE = 1e-5
@@ -143,7 +144,7 @@ def one_row_per_bin(profiles: DataFrame) -> DataFrame:
 
 
 def profile_documents(profiles: DataFrame, manifests: DataFrame) -> DataFrame:
-    """The manifests, each with the JSON profile of its series as ``reference_profile``.
+    """Each series' profile document, with a column for each of its sections.
 
     ``manifests`` name each series' ``registered_model``, ``model_alias`` and ``model_version``.
     """
@@ -159,24 +160,27 @@ def profile_documents(profiles: DataFrame, manifests: DataFrame) -> DataFrame:
         )
     )
     thresholds = F.struct(*[F.lit(at).alias(name) for name, at in PSI_THRESHOLDS.items()])
-    document = F.struct(
+    return manifests.join(features, SERIES).select(
+        SERIES,
         F.lit(SCHEMA_VERSION).alias("schema_version"),
-        "registered_model",
-        "model_alias",
-        "model_version",
+        *MODEL_NAMES,
         F.lit(MINIMUM_SAMPLES).alias("minimum_production_samples"),
         thresholds.alias("psi_thresholds"),
         "features",
     )
-    text = F.to_json(document, {"pretty": "true"})
-    return manifests.join(features, SERIES).withColumn(PROFILE, text).drop("features")
+
+
+def as_json(documents: DataFrame) -> DataFrame:
+    """The :func:`profile_documents` as ``series_id`` and the text ``reference_profile``."""
+    text = F.to_json(F.struct(*documents.drop(SERIES).columns), {"pretty": "true"})
+    return documents.select(SERIES, text.alias(PROFILE))
 
 
 def stored_profiles(spark: SparkSession, output_dir: str, as_files: bool = False) -> StoredTable:
-    """The exported profiles, read as ``series_id`` and ``reference_profile``.
+    """The exported profiles: one JSON document per line, which also names its series.
 
-    They are kept as one JSON record per series. ``as_files`` gives every series a folder with its
-    own multi-line JSON file instead, which is handier as long as the series are few.
+    ``as_files`` gives every series a folder with its own multi-line JSON file instead, which is
+    handier as long as the series are few.
     """
     if as_files:
         return StoredTable(spark, f"{output_dir}/profile_files", (), "text", partition_by=[SERIES])

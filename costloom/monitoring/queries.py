@@ -10,7 +10,7 @@ from costloom.monitoring.binning import BIN
 from costloom.monitoring.spikes import grade_spikes
 from costloom.schemas import COST, HOURLY_METRICS, SERIES, TARGET, TIME
 from costloom.session import checkpointed, scratch_folder
-from costloom.sources.tables import read_table, read_tables
+from costloom.sources.tables import read_optional_table, read_table, read_tables
 
 
 def _production(spark: SparkSession, data_dir: str) -> list[DataFrame]:
@@ -32,7 +32,9 @@ def deployment_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reference_profile_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export each series' training profile of the cost index, and list its bins."""
-    built = jobs.export_profiles(_hourly(spark, data_dir), scratch_folder(spark, "profiles"))
+    deployments = read_optional_table(spark, data_dir, "deployments")
+    output_dir = scratch_folder(spark, "profiles")
+    built = jobs.export_profiles(_hourly(spark, data_dir), output_dir, deployments)
     return profiles.one_row_per_bin(built).select(
         SERIES, BIN, "lower_edge", "upper_edge", "expected_proportion", *profiles.STATISTICS
     )
@@ -55,7 +57,8 @@ def drift_bin_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retraining_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each deployed model should be retrained, watched or left alone."""
-    return decisions.recommend_retraining(*_production(spark, data_dir)).drop("observations")
+    recommendations = decisions.recommend_retraining(*_production(spark, data_dir))
+    return recommendations.drop("psi", "mae", "observations")
 
 
 def scheduled_retraining_checks(spark: SparkSession, data_dir: str) -> DataFrame:

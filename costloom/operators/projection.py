@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 _COMPUTED = "_computed"
 
@@ -32,6 +33,12 @@ def as_rows(*rows: Mapping[str, Column]) -> Column:
     return F.inline(F.array(*structs))
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table, which the optimiser knows to be empty."""
+    columns = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    return spark.range(0).select(*columns).limit(0)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all the frames, whose columns are matched by name."""
     return reduce(DataFrame.unionByName, frames)

@@ -14,13 +14,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from costloom.operators.joins import attach
 from costloom.operators.ordering import top_rows
-from costloom.operators.projection import union_all
+from costloom.operators.projection import no_rows, union_all
 from costloom.session import checkpointed
 from costloom.sources import files
 from costloom.sources.csv_files import CSV_OPTIONS
@@ -32,6 +32,7 @@ _FORMAT_OPTIONS = {
 }
 _FULL, _ADDED, _CHANGED = "full", "added", "changed"
 _LAYOUT_FILE = "_layout.json"
+_DAY = "day"
 _BROADCAST_KEYS = 500_000
 
 
@@ -43,20 +44,26 @@ class _Write(NamedTuple):
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table in the folder ``path``. ``keys`` identify a row for inserts and upserts."""
+    """A table in the folder ``path``. ``keys`` identify a row for inserts and upserts.
+
+    ``dated_by`` names a time or date by whose day the files are laid out, so that a batch can read
+    just the days it touches. It is an alternative to ``partition_by``.
+    """
 
     spark: SparkSession
     path: str
     keys: Sequence[str] = ()
     file_format: str = "parquet"
     partition_by: Sequence[str] = ()
+    dated_by: str | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> StoredTable:
         """The table that a job left at ``path``, with the keys and the format it was given."""
         found = cls(spark, path)
         layout = found._layout(found._required_writes()[-1])
-        return cls(spark, path, layout["keys"], layout["file_format"], layout["partition_by"])
+        del layout["schema"]
+        return cls(spark, path, **layout)
 
     def exists(self) -> bool:
         """Whether any write has completed."""
@@ -66,15 +73,18 @@ class StoredTable:
         """The folders that make up the table now. Retention rules may expire all others."""
         return [write.folder for write in self._live_writes()]
 
-    def read(self) -> DataFrame:
-        """The current rows. Later writes don't affect the returned frame."""
-        writes = self._required_writes()
+    def read(self, days_of: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those on the days that another frame touches.
+
+        Later writes don't affect the returned frame.
+        """
+        writes, days = self._required_writes(), self._days(days_of)
         schema = StructType.fromJson(self._layout(writes[-1])["schema"])
-        rows = self._load([write for write in writes if write.kind != _CHANGED], schema)
+        rows = self._load([write for write in writes if write.kind != _CHANGED], schema, days)
         changes = [write for write in writes if write.kind == _CHANGED]
         if not changes:
             return rows
-        changed = self._load(changes, schema)
+        changed = self._load(changes, schema, days)
         untouched = attach(rows, changed.select(*self.keys), self.keys, "left_anti")
         if len(changes) > 1:
             # Folder names begin with the number of their write, so the greatest path is the newest.
@@ -84,7 +94,7 @@ class StoredTable:
 
     def read_or_empty(self, schema: StructType) -> DataFrame:
         """The current rows, or none in the given schema if nothing has been written yet."""
-        return self.read() if self.exists() else self.spark.createDataFrame([], schema)
+        return self.read() if self.exists() else no_rows(self.spark, schema)
 
     def replace(self, frame: DataFrame) -> DataFrame:
         """Make ``frame`` the whole table, and return its rows as stored."""
@@ -94,26 +104,28 @@ class StoredTable:
         """Add rows that are known to be new, and return them as stored."""
         return self._write(frame, _ADDED)
 
-    def insert_new(self, frame: DataFrame) -> DataFrame:
-        """Add the rows whose key the table doesn't hold yet, and return them as stored."""
-        return self.append(self.unseen(frame))
+    def insert_new(self, frame: DataFrame, same_day: bool = False) -> DataFrame:
+        """Add the rows that are :meth:`unseen`, and return them as stored."""
+        return self.append(self.unseen(frame, same_day))
 
     def upsert(self, frame: DataFrame) -> DataFrame:
         """Add or replace rows by key, writing only those rows, and return them as stored."""
         return self._write(frame, _CHANGED)
 
-    def unseen(self, frame: DataFrame) -> DataFrame:
+    def unseen(self, frame: DataFrame, same_day: bool = False) -> DataFrame:
         """The rows of ``frame`` whose key is not in the table.
 
         A small batch is sent to the table's files, so that the table is only scanned. For a large
-        one, the keys of both sides are shuffled.
+        one, the keys of both sides are shuffled. ``same_day`` promises that a key always comes with
+        the same day, so that only the batch's own days are read.
         """
         writes = self._live_writes()
         if not writes:
             return frame
         offered = checkpointed(frame)
         keys = offered.select(*self.keys)
-        held = self._load(writes, keys.schema).select(*self.keys)
+        days = self._days(offered if same_day else None)
+        held = self._load(writes, keys.schema, days).select(*self.keys)
         if keys.count() <= _BROADCAST_KEYS:
             held = attach(held, F.broadcast(keys), self.keys, "left_semi")
         return attach(offered, held, self.keys, "left_anti")
@@ -150,28 +162,41 @@ class StoredTable:
             "keys": self.keys,
             "file_format": self.file_format,
             "partition_by": self.partition_by,
+            "dated_by": self.dated_by,
             "schema": frame.schema.jsonValue(),
         }
         files.create_text(self.spark, f"{folder}/{_LAYOUT_FILE}", json.dumps(layout))
+        rows = frame.withColumn(_DAY, self._day()) if self.dated_by else frame
         (
-            frame.write.format(self.file_format)
+            rows.write.format(self.file_format)
             .options(**_FORMAT_OPTIONS.get(self.file_format, {}))
             .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-            .partitionBy(*self.partition_by)
+            .partitionBy([_DAY] if self.dated_by else list(self.partition_by))
             .save(folder, mode="append")
         )
         return self._load([_Write(number, kind, folder)], frame.schema)
 
-    def _load(self, writes: Sequence[_Write], schema: StructType) -> DataFrame:
+    def _day(self) -> Column:
+        return F.coalesce(F.to_date(self.dated_by).cast("string"), F.lit("undated"))
+
+    def _days(self, frame: DataFrame | None) -> list[str] | None:
+        return None if frame is None else frame.agg(F.collect_set(self._day())).first()[0]
+
+    def _load(
+        self, writes: Sequence[_Write], schema: StructType, days: Sequence[str] | None = None
+    ) -> DataFrame:
         reader = (
             self.spark.read.format(self.file_format)
             .options(**_FORMAT_OPTIONS.get(self.file_format, {}))
             .schema(schema)
         )
         folders = [write.folder for write in writes]
-        if not self.partition_by:
-            return reader.load(folders)
+        if days is not None:
+            dated = files.matching(self.spark, f"{self.path}/*/{_DAY}={{{','.join(days)}}}")
+            folders = [folder for folder in dated if folder.rpartition("/")[0] in folders]
+        if folders and not self.partition_by:
+            return reader.load(folders, recursiveFileLookup=True)
         # Partition discovery takes one root folder per scan, and needs a partition in it.
         filled = [root for root in folders if files.exists(self.spark, f"{root}/*=*")]
         scans = [reader.load([root]) for root in filled]
-        return union_all(scans) if scans else self.spark.createDataFrame([], schema)
+        return union_all(scans) if scans else no_rows(self.spark, schema)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from costloom.operators.projection import no_rows
 from costloom.schemas import TABLES
 from costloom.session import configure
 from costloom.sources import files
@@ -28,6 +29,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{path}.parquet")
 
 
+def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """:func:`read_table`, with no rows if the folder has no such table."""
+    if has_table(spark, data_dir, name):
+        return read_table(spark, data_dir, name)
+    return no_rows(configure(spark), TABLES[name])
+
+
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Read several tables, in the order given."""
     return [read_table(spark, data_dir, name) for name in names]
@@ -36,7 +44,15 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Read a table as a stream of its files, oldest first, with its declared schema."""
+    """Read a table as a stream of its files, oldest first, with its declared schema.
+
+    A table that a job has stored is refused: its rows change, so its files are no feed.
+    """
+    if StoredTable(spark, f"{data_dir}/{name}").exists():
+        raise ValueError(
+            f"{data_dir}/{name} is a stored table, which can't be streamed. Use the batch reports "
+            "or the serving monitor on it, or stream from a folder of arriving files."
+        )
     reader = configure(spark).readStream.schema(TABLES[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -1,6 +1,8 @@
 """Drift, performance, scheduled checks, spikes and anomalies."""
 
 import json
+import random
+from datetime import timedelta
 from itertools import product
 from pathlib import Path
 
@@ -10,7 +12,7 @@ import pytest
 from costloom.monitoring import anomalies, checks, decisions, drift, jobs, performance, profiles
 from costloom.monitoring.isolation_forest import isolation_scores
 from costloom.monitoring.spikes import grade_spikes
-from costloom.schemas import COST, HOURLY_METRICS
+from costloom.schemas import ACTUAL, COST, HOURLY_METRICS
 from costloom.session import checkpointed
 from costloom.sources.store import StoredTable
 from costloom.sources.tables import read_table
@@ -80,6 +82,30 @@ def test_restarted_checks_neither_repeat_nor_skip(spark, output_dir):
     assert_same_rows(jobs.check_records(spark, output_dir).read(), at_once)
 
 
+@pytest.mark.parametrize("recent", [1000, 40])
+def test_checks_of_a_hot_series_with_late_actuals_see_its_newest_documents(spark, recent):
+    draw, log = random.Random(recent), []
+    for number in range(3000):
+        made = at(minutes=draw.choice([draw.randrange(4000), draw.randrange(1500, 1700)]))
+        row = document(number, draw.uniform(0, 30), draw.uniform(0, 30))
+        delay = draw.choice([1, 1, 1, 9, 30, 500])
+        row["actual"]["received_timestamp_utc"] = made + timedelta(hours=delay)
+        log.append({**row, "prediction_timestamp_utc": made})
+    log.sort(key=lambda row: (row["prediction_timestamp_utc"], row["prediction_id"]))
+
+    inputs = production(spark, log)
+    found = records(checks.run_checks(checks.due_checks(*inputs), *inputs, recent=recent))
+    assert len(found) == 12
+    for check in found:
+        made = [row for row in log if row["prediction_timestamp_utc"] < check["checked_at"]]
+        known = [x for x in made if x["actual"]["received_timestamp_utc"] < check["checked_at"]]
+        errors = [abs(x["actual"][ACTUAL] - x["input_features"][COST]) for x in known[-recent:]]
+        costs = [row["input_features"][COST] for row in made[-recent:]]
+        shares, expected = np.histogram(costs, [0, 10, 20, 31])[0] / len(costs), [0.25, 0.5, 0.25]
+        psi = sum((shares - expected) * np.log(shares / expected))
+        assert (check["mae"], check["psi"]) == pytest.approx((np.mean(errors), psi))
+
+
 def test_a_failed_check_is_recorded_and_made_up_for(spark, tmp_path, output_dir):
     add_file(tmp_path, "prediction_log", [document(1, prediction_timestamp_utc=at(days=-3650))])
     assert not jobs.attempt_due_checks(spark, str(tmp_path), output_dir)
@@ -99,6 +125,7 @@ def test_exported_profiles_are_fit_to_deploy(spark, output_dir):
     deployments = table(spark, "deployments", [deployment(n, model_version="4") for n in (1, 2, 3)])
     hourly = table(spark, "hourly_metrics", rows)
     jobs.export_profiles(hourly, output_dir, deployments, as_files=True)
+    jobs.export_profiles(hourly, output_dir, deployments)
 
     files = sorted(Path(output_dir).glob("profile_files/*/series_id=*/part-*"))
     varied, flat = (json.loads(path.read_text()) for path in files)
@@ -106,6 +133,8 @@ def test_exported_profiles_are_fit_to_deploy(spark, output_dir):
     assert varied["psi_thresholds"] == {"moderate": 0.1, "significant": 0.25}
     assert varied["features"][COST]["expected_bin_proportions"] == pytest.approx([0.1] * 10)
     assert flat["features"][COST]["internal_bin_edges"] == [49.5, 50.5]
+    lines = "".join(path.read_text() for path in Path(output_dir).glob("profiles/*/part-*"))
+    assert {"series_id": 2, **flat} in map(json.loads, lines.splitlines())
 
     written = profiles.stored_profiles(spark, output_dir, as_files=True).read()
     redeployed = deployments.drop(profiles.PROFILE).join(written, "series_id")
@@ -113,16 +142,17 @@ def test_exported_profiles_are_fit_to_deploy(spark, output_dir):
     assert lookup(checked, "series_id", "bin_count") == {1: 10, 2: 3}
 
 
-def test_spikes_are_graded_by_score_or_by_ratio(spark):
-    groups = {
-        "high": [100, 101, 102, 105, 99, 600],
-        "moderate": [100] * 12 + [101],
-        "critical": [-5, 1],
-        "normal": [0.1] * 3,
-    }
-    rows = [(name, float(cost)) for name, costs in groups.items() for cost in costs]
-    graded = grade_spikes(spark.createDataFrame(rows, "name string, x double"), ["name"], "x")
-    assert lookup(graded, "name", "severity") == {name: name for name in groups}
+def test_spikes_are_graded_on_both_sides_of_every_limit(spark):
+    # One value above n equal ones lies the square root of n deviations above the mean.
+    by_score = {8: "normal", 10: "moderate", 15: "moderate", 17: "high", 35: "high", 37: "critical"}
+    # Six values with a mean of 1 can't reach a score of 3, and their highest is the ratio.
+    by_ratio = {2.4: "normal", 2.6: "moderate", 2.9: "moderate", 3.1: "high", 4.9: "high"}
+    by_ratio |= {5.1: "critical", 1: "normal"}
+    cases = [([1000] * n + [1001], grade) for n, grade in by_score.items()]
+    cases += [([(6 - top) / 5] * 5 + [top], grade) for top, grade in by_ratio.items()]
+    rows = [(number, float(cost)) for number, (costs, _) in enumerate(cases) for cost in costs]
+    graded = grade_spikes(spark.createDataFrame(rows, "number int, x double"), ["number"], "x")
+    assert [row["severity"] for row in records(graded, "number")] == [grade for _, grade in cases]
 
 
 def test_the_forest_agrees_with_a_tree_by_tree_version():
@@ -144,7 +174,7 @@ def test_the_forest_agrees_with_a_tree_by_tree_version():
         return result
 
     expected = 2 ** (-np.mean([depths(pool, 0) for _ in range(1500)], axis=0) / typical(40))
-    assert isolation_scores(pool, pool, 3000, 256, seed=1) == pytest.approx(expected, abs=0.015)
+    assert isolation_scores(np.stack([pool] * 3000), pool, 1) == pytest.approx(expected, abs=0.015)
 
 
 @pytest.fixture(scope="module")
@@ -183,15 +213,25 @@ def test_anomaly_reports_follow_from_the_scores(scored_hours):
         assert found == pytest.approx(list(values.agg(["mean", "median", "min", "max"])))
 
 
-def test_all_chunks_of_a_long_series_share_one_forest(spark):
-    rows = daily_cycle(330)
-    for twin in (5, 150, 329):
+def test_scores_depend_neither_on_the_chunks_nor_on_the_order(spark):
+    rows = daily_cycle(700) + hours([4, -1, 4], series_id=2)
+    for twin in (5, 150, 699):
         rows[twin].update(dict.fromkeys(HOURLY_METRICS, 99.0))
-    inputs = [table(spark, "hourly_metrics", order) for order in (rows, rows[::-1])]
-    runs = [records(anomalies.score_hours(each, chunk_rows=100), "time_bucket") for each in inputs]
-    scores = [row["anomaly_score"] for row in runs[0]]
-    assert runs[0] == runs[1] and len(scores) == 330
-    assert scores[5] == scores[150] == scores[329] == max(scores)
+
+    def scores(order, chunk_rows):
+        forest = anomalies.Forest(trees=20, tree_rows=32, chunk_rows=chunk_rows)
+        scored = anomalies.score_hours(table(spark, "hourly_metrics", order), forest)
+        return [row["anomaly_score"] for row in records(scored, "time_bucket")]
+
+    whole = scores(rows, 100_000)
+    assert whole == scores(rows[::-1], 37) and len(whole) == 700
+    assert whole[5] == whole[150] == whole[699] == max(whole)
+
+
+def test_the_trees_of_a_long_series_draw_from_all_its_hours():
+    draws = anomalies.DEFAULT_FOREST.draws(8400)
+    assert draws.shape == (300, 256) and all(len(set(tree)) == 256 for tree in draws)
+    assert len(np.unique(draws)) > 8390
 
 
 def test_hours_beyond_the_range_of_pandas_are_scored(spark):
