@@ -49,12 +49,6 @@ def daily_cost(charges: DataFrame, keys: Sequence[str] = (ACCOUNT,)) -> DataFram
     return dated_charges(charges).groupBy(*keys, DAY).agg(*_day_figures())
 
 
-def daily_cost_with_total(charges: DataFrame) -> DataFrame:
-    """:func:`daily_cost` and, from the same scan, a row without a day for all dated charges."""
-    account_day = [ACCOUNT, DAY]
-    return dated_charges(charges).groupingSets([account_day, []], *account_day).agg(*_day_figures())
-
-
 def _last_two_days(charges: DataFrame, keys: Sequence[str], last_day: date | None) -> DataFrame:
     """Daily cost on ``last_day``, by default the latest one, and on the day before."""
     days = daily_cost(charges, keys)

@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from costloom.billing.audit import ExpectedShape, quality_report, totals_agree
-from costloom.billing.charges import DAY, enrich_charges, read_export, type_charges
-from costloom.billing.daily import DAY_TOTAL, daily_cost_with_total
+from costloom.billing.charges import (
+    ACCOUNT,
+    BILLED,
+    DAY,
+    START,
+    enrich_charges,
+    read_export,
+    type_charges,
+)
+from costloom.billing.daily import DAY_TOTAL, daily_cost
 from costloom.billing.history import prepare_history, read_history
 from costloom.errors import DataQualityError
 from costloom.functions.numeric import total
@@ -17,13 +25,18 @@ from costloom.sources.store import StoredTable
 
 
 def ingest_export(
-    spark: SparkSession, export_path: str, output_dir: str, expected: ExpectedShape | None = None
+    spark: SparkSession,
+    export_path: str,
+    output_dir: str,
+    expected: ExpectedShape | None = None,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Publish the export's CSV files as the typed table ``charges``, partitioned by day.
 
-    Every row and column is kept. With ``expected``, the export is audited first.
+    Every row and column is kept. With ``expected``, the export is audited first. Turn
+    ``multi_line`` off if no field holds a line break, so that many tasks can read one file.
     """
-    charges = type_charges(read_export(spark, export_path))
+    charges = type_charges(read_export(spark, export_path, multi_line))
     if expected is not None:
         StoredTable(spark, f"{output_dir}/quality").replace(quality_report(charges, expected))
     # Rebalancing gathers each day into few files and splits the days that are too large for one.
@@ -31,25 +44,27 @@ def ingest_export(
     return StoredTable(spark, f"{output_dir}/charges", partition_by=[DAY]).replace(by_day)
 
 
-def check_daily_totals(days_and_total: DataFrame) -> None:
-    """Raise :class:`DataQualityError` unless the days add up to the row without a day."""
-    daily, billed = total(DAY_TOTAL, F.col(DAY).isNotNull()), total(DAY_TOTAL, F.col(DAY).isNull())
-    daily, billed, agree = days_and_total.agg(daily, billed, totals_agree(daily, billed)).first()
+def publish_daily_cost(charges: DataFrame, output_dir: str) -> DataFrame:
+    """Publish each account's ``daily_cost``, once it is known to account for all dated money.
+
+    That money is summed as the charges are read, apart from the aggregation it checks.
+    """
+    source = Observation()
+    dated_money = total(BILLED, F.col(START).isNotNull()).alias("billed")
+    observed = charges.select(ACCOUNT, START, BILLED).observe(source, dated_money)
+    days = checkpointed(daily_cost(observed))
+    billed = source.get["billed"]
+    daily, agree = days.agg(total(DAY_TOTAL), totals_agree(total(DAY_TOTAL), F.lit(billed))).first()
     if not agree:
         raise DataQualityError(f"Daily totals add up to {daily}, but {billed} was billed")
+    return StoredTable(charges.sparkSession, f"{output_dir}/daily_cost").replace(days)
 
 
-def publish_daily_cost(charges: DataFrame, output_dir: str) -> DataFrame:
-    """Publish each account's ``daily_cost``, once it is known to account for all dated money."""
-    days_and_total = checkpointed(daily_cost_with_total(charges))
-    check_daily_totals(days_and_total)
-    table = StoredTable(charges.sparkSession, f"{output_dir}/daily_cost")
-    return table.replace(days_and_total.dropna(subset=DAY))
-
-
-def load_cost_history(spark: SparkSession, history_path: str, output_dir: str) -> DataFrame:
+def load_cost_history(
+    spark: SparkSession, history_path: str, output_dir: str, multi_line: bool = True
+) -> DataFrame:
     """Publish the readable lines of history CSV files as ``cost_history``, in time order."""
-    lines = checkpointed(prepare_history(read_history(spark, history_path)))
+    lines = checkpointed(prepare_history(read_history(spark, history_path, multi_line)))
     if lines.isEmpty():
         raise DataQualityError(f"No line at {history_path} has a readable time and cost")
     # The further sort keys let the range partitioner split a busy hour.

@@ -43,7 +43,8 @@ def _with_shares(
 def _with_typical_charge(charges: DataFrame, group: str, *totals: Column) -> DataFrame:
     """The ``totals`` of each group, with the mean and the exact median of its costs."""
     aggregates = (*totals, F.avg(BILLED).alias("mean_cost"), record_count())
-    groups = summarise(charges, [group], BILLED, {"median_cost": 0.5}, *aggregates)
+    costs = checkpointed(charges.select(group, BILLED))
+    groups = summarise(costs, [group], BILLED, {"median_cost": 0.5}, *aggregates)
     return groups.select(*groups.drop("record_count").columns, "record_count")
 
 

@@ -16,10 +16,10 @@ from costloom.serving.log import (
     LOGGED_ACTUAL_TIME,
     LOGGED_FORECAST,
     PREDICTION_ID,
+    REPORT_ID,
     absolute_error,
 )
 
-REPORT_ID = "report_id"
 RECORDED = "recorded"
 
 
@@ -58,6 +58,7 @@ def complete_documents(addressed: DataFrame) -> DataFrame:
     return (
         addressed.where(F.col("status") == AWAITING)
         .withColumns({"actual": actual, "status": F.lit(COMPLETED)})
+        .withColumn(REPORT_ID, F.col("report")[REPORT_ID])
         .drop("report")
     )
 

@@ -5,19 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from costloom.functions.text import read_number
-from costloom.schemas import COST, SERIES
 from costloom.serving import actuals
-from costloom.serving.log import stored_log
-from costloom.serving.requests import CURRENT_COST, score_costs, score_requests, to_documents
+from costloom.serving.batches import score_records
+from costloom.serving.log import REPORT_ID, STORED_DOCUMENT, stored_log
+from costloom.serving.requests import score_requests, to_documents
 from costloom.session import checkpointed
-from costloom.sources.csv_files import read_text_columns
+from costloom.sources.csv_records import read_records
+from costloom.sources.folders import data_files
 from costloom.sources.store import StoredTable
 
 
 def import_log(documents: DataFrame, output_dir: str) -> DataFrame:
     """Copy the documents that the stored log doesn't have yet into it, and return those."""
-    return stored_log(documents.sparkSession, output_dir).insert_new(documents)
+    return stored_log(documents.sparkSession, output_dir).insert_new(documents.to(STORED_DOCUMENT))
 
 
 def score_and_log(requests: DataFrame, deployments: DataFrame, output_dir: str) -> DataFrame:
@@ -33,19 +33,13 @@ def score_csv_files(
 ) -> DataFrame:
     """Score CSV files of any size record by record, and publish them as ``batch_forecasts``.
 
-    The records name their series, unless ``series_id`` does so for all. The table is partitioned
-    by outcome, so a bad record is set aside with its text instead of failing its file.
+    ``path`` is a file or a folder; :func:`score_records` says which series a file is for. The table
+    is partitioned by outcome, which sets bad records aside with their text and lists refused files.
     """
     spark = deployments.sparkSession
-    required = [SERIES, COST] if series_id is None else [COST]
-    series = F.col(SERIES) if series_id is None else F.lit(series_id)
-    records = read_text_columns(spark, path, required, "The batch").select(
-        series.try_cast("long").alias(SERIES),
-        F.struct("*").alias("record"),
-        read_number(COST).alias(CURRENT_COST),
-    )
+    records = read_records(spark, path)
     table = StoredTable(spark, f"{output_dir}/batch_forecasts", partition_by=["outcome"])
-    return table.replace(score_costs(records, deployments))
+    return table.replace(score_records(data_files(spark, path), records, deployments, series_id))
 
 
 def record_actuals(reports: DataFrame, output_dir: str) -> DataFrame:
@@ -57,6 +51,6 @@ def record_actuals(reports: DataFrame, output_dir: str) -> DataFrame:
     spark = reports.sparkSession
     log = stored_log(spark, output_dir)
     addressed = checkpointed(actuals.addressed_documents(log.read(), reports))
-    outcomes = StoredTable(spark, f"{output_dir}/report_outcomes", keys=[actuals.REPORT_ID])
+    outcomes = StoredTable(spark, f"{output_dir}/report_outcomes", keys=[REPORT_ID])
     outcomes.insert_new(actuals.report_outcomes(reports, addressed))
     return log.upsert(actuals.complete_documents(addressed))

@@ -4,14 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from costloom.functions.numeric import finite, is_finite
 from costloom.operators.ordering import top_rows
-from costloom.schemas import ACTUAL, COST, PREDICTED, SERIES
+from costloom.schemas import ACTUAL, COST, PREDICTED, SERIES, TABLES
 from costloom.sources.store import StoredTable
 
 PREDICTION_ID = "prediction_id"
 PREDICTED_AT = "prediction_timestamp_utc"
+REQUEST_ID, REPORT_ID = "request_id", "report_id"
+
+# A stored document also names the request that made it and the report that completed it, if any.
+STORED_DOCUMENT = StructType(
+    [*TABLES["prediction_log"], *StructType().add(REQUEST_ID, "long").add(REPORT_ID, "long")]
+)
 
 LOGGED_INPUT = f"input_features.{COST}"
 LOGGED_FORECAST = f"prediction.{PREDICTED}"
@@ -27,7 +34,8 @@ RECENT_DOCUMENTS = 1000
 
 def stored_log(spark: SparkSession, output_dir: str) -> StoredTable:
     """The log that the scoring jobs add to and in which actual costs are recorded."""
-    return StoredTable(spark, f"{output_dir}/prediction_log", keys=[PREDICTION_ID])
+    path = f"{output_dir}/prediction_log"
+    return StoredTable(spark, path, keys=[PREDICTION_ID], dated_by=PREDICTED_AT)
 
 
 def newest_first() -> list[Column]:

@@ -14,9 +14,8 @@ from costloom.functions.text import name_based_uuid, present
 from costloom.models.linear import line_forecast
 from costloom.operators.projection import with_columns_once
 from costloom.schemas import ACTUAL, COST, PREDICTED, SERIES
-from costloom.serving.log import AWAITING, PREDICTED_AT, PREDICTION_ID
+from costloom.serving.log import AWAITING, PREDICTED_AT, PREDICTION_ID, REPORT_ID, REQUEST_ID
 
-REQUEST_ID = "request_id"
 CURRENT_COST = "current_hour_cost"
 FORECAST_HORIZON = "1_hour"
 SCORED = "scored"
@@ -184,6 +183,8 @@ def to_documents(outcomes: DataFrame, predicted_at: Column) -> DataFrame:
             F.col("model_version").alias("version"),
         ).alias("model"),
         "status",
+        REQUEST_ID,
+        F.lit(None).cast("long").alias(REPORT_ID),
     )
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from costloom.functions.csv_text import has_open_quote, unquoted
 from costloom.functions.numeric import is_quantity
 from costloom.functions.text import read_number
 from costloom.models.linear import line_forecast
@@ -16,24 +17,14 @@ from costloom.operators.projection import with_columns_once
 from costloom.schemas import COST, PREDICTED, SERIES
 from costloom.serving.requests import CURRENT_COST, SCORED, if_scored, is_scored
 
-_OPENING_QUOTE = r'(?<![^,\n])"'
-_QUOTED_FIELD = _OPENING_QUOTE + r'(?:[^"]++|"")*+"'
-# Captures the text of a quoted field that needed no quotes, and otherwise only its closing quote.
-_QUOTED_TEXT = _OPENING_QUOTE + r'(?:(?! *+")([^",\r\n]++)"(?!")|(?:[^"]++|"")*+("))'
-
 
 def _read_costs(uploads: DataFrame) -> DataFrame:
-    """Per upload, the ``costs`` of its records and the first ``problem`` with the file itself.
-
-    A field that holds a comma, a quote or a line break can be neither the wanted header nor a
-    number. Once such fields are reduced to a placeholder, plain splitting is exact.
-    """
+    """Per upload, the ``costs`` of its records and the first ``problem`` with the file itself."""
 
     def fields(line: Column) -> Column:
         return F.split(line, ",")
 
-    plain = F.regexp_replace("content", _QUOTED_TEXT, "$1$2")
-    lines = F.filter(F.split(plain, r"\r?\n"), lambda line: F.trim(line) != "")
+    lines = F.filter(F.split(unquoted("content"), r"\r?\n"), lambda line: F.trim(line) != "")
     split = with_columns_once(uploads, {"rows": F.transform(lines, fields)})
 
     header = F.get("rows", 0)
@@ -41,11 +32,10 @@ def _read_costs(uploads: DataFrame) -> DataFrame:
     located = with_columns_once(split, {"place": (F.array_position(header, COST) - 1).cast("int")})
     costs = F.transform(records, lambda record: read_number(F.get(record, F.col("place"))))
 
-    has_open_quote = F.regexp_replace("content", _QUOTED_FIELD, "-").rlike(_OPENING_QUOTE)
     has_surplus = F.exists("rows", lambda row: F.size(row) > F.size(header))
     problem = (
         F.when(F.col("file_name").isNull() | ~F.col("file_name").rlike(r"(?i)\.csv\z"), "not_csv")
-        .when(header.isNull() | has_open_quote | has_surplus, "unparsable")
+        .when(header.isNull() | has_open_quote("content") | has_surplus, "unparsable")
         .when(F.col("place") < 0, "missing_column")
         .when(~F.forall("costs", is_quantity), "invalid_value")
     )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from costloom.errors import require_columns
+from costloom.operators.partitioning import spread_over_cores
 from costloom.session import configure
 from costloom.sources.files import require_path
 
@@ -37,7 +38,8 @@ def read_csv(
     columns are kept as text. A file whose header differs from the others stops the read, so that
     its values can't end up in the wrong columns.
 
-    Turn ``multi_line`` off if no field holds a line break: large files can then be split.
+    Turn ``multi_line`` off if no field holds a line break: large files can then be split. Otherwise
+    one task cuts each file into fields, and the rows are dealt out to all cores for what follows.
     """
     require_path(configure(spark), path, subject)
     options = {**CSV_OPTIONS, "multiLine": str(multi_line).lower(), "enforceSchema": "false"}
@@ -49,7 +51,8 @@ def read_csv(
     require_columns(names, required, subject)
 
     as_written = StructType([StructField(name, to.dataType) for name, to in zip(header, fields)])
-    return spark.read.options(**options).schema(as_written).csv(path).toDF(*names)
+    rows = spark.read.options(**options).schema(as_written).csv(path).toDF(*names)
+    return spread_over_cores(rows) if multi_line else rows
 
 
 def read_text_columns(

@@ -34,6 +34,12 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return len(_glob(spark, pattern)) > 0
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether the path names a folder, rather than a file, a pattern or nothing."""
+    file_system, location = _resolve(spark, path)
+    return file_system.isDirectory(location)
+
+
 def require_path(spark: SparkSession, path: str, subject: str) -> None:
     """Raise ``FileNotFoundError`` if nothing exists at the path or pattern."""
     if not exists(spark, path):

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costloom.session import checkpointed
-from costloom.sources.files import qualified, require_path
+from costloom.sources.files import is_folder, qualified, require_path
 
 _ENTRY = pa.schema([("file_path", pa.string()), ("size", pa.int64())])
 _ENTRY_DDL = "file_path string, size long"
@@ -47,6 +47,15 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     return checkpointed(opened(entries, recursive=True).dropna(subset="size"))
 
 
+def data_files(spark: SparkSession, path: str) -> DataFrame:
+    """The qualified ``file_path`` of a file, or of all in a folder that aren't hidden."""
+    root = qualified(spark, path)
+    if not is_folder(spark, path):
+        return spark.range(1).select(F.lit(root).alias("file_path"))
+    visible = list_files(spark, path).where(~F.col("file_path").rlike(_HIDDEN))
+    return visible.select(F.concat(F.lit(f"{root}/"), "file_path").alias("file_path"))
+
+
 def _open_folders(
     batches: Iterator[pa.RecordBatch], root: str, recursive: bool
 ) -> Iterator[pa.RecordBatch]:

@@ -14,8 +14,10 @@ from costloom.functions.numeric import is_finite
 from costloom.monitoring.binning import BIN, count_bins, gather_bins
 from costloom.monitoring.drift import monitored_inputs, with_drift_status
 from costloom.monitoring.profiles import usable_profiles
+from costloom.operators.projection import no_rows
 from costloom.schemas import COST, SERIES
 from costloom.serving.log import PREDICTED_AT, PREDICTION_ID, is_measurable, logged_error
+from costloom.session import checkpointed
 from costloom.streaming.runner import StreamRun
 
 
@@ -43,12 +45,12 @@ def track_daily_drift(run: StreamRun) -> DataFrame:
     """Keep ``daily_drift`` current: the PSI of each deployed model's inputs, day by day.
 
     Each batch adds its inputs per bin to ``daily_bins`` under its own number, so a replay adds
-    nothing, and then judges just the days it touched. Joining the profiles batch by batch picks
-    up new deployments and lets Spark split a busy series.
+    nothing, and then reads and judges just the days it touched. Joining the profiles batch by batch
+    picks up new deployments and lets Spark split a busy series.
     """
     model = [SERIES, "model_version"]
     day = [*model, "prediction_date"]
-    bins = run.table("daily_bins", [*day, BIN, "batch"])
+    bins = run.table("daily_bins", [*day, BIN, "batch"], dated_by="prediction_date")
     days = run.table("daily_drift", [SERIES, "prediction_date"])
 
     def judge(documents: DataFrame, number: int) -> None:
@@ -58,13 +60,11 @@ def track_daily_drift(run: StreamRun) -> DataFrame:
             .where(is_finite(COST) & F.col(PREDICTED_AT).isNotNull())
             .withColumn("prediction_date", F.to_date(PREDICTED_AT))
         )
-        counts = count_bins(inputs, day, F.col(COST))
-        bins.insert_new(counts.withColumn("batch", F.lit(number).cast("long")))
-
-        stored = bins.read()
-        touched = stored.where(F.col("batch") == number).select(*day)
+        counts = checkpointed(count_bins(inputs, day, F.col(COST)))
+        bins.insert_new(counts.withColumn("batch", F.lit(number).cast("long")), same_day=True)
         totals = (
-            stored.join(touched, day, "left_semi")
+            bins.read(days_of=counts)
+            .join(counts, day, "left_semi")
             .groupBy(*day, BIN)
             .agg(F.sum("bin_count").alias("bin_count"))
         )
@@ -76,5 +76,5 @@ def track_daily_drift(run: StreamRun) -> DataFrame:
     )
     run.drain(run.writer(log).foreachBatch(judge))
     if not days.exists():
-        judge(run.spark.createDataFrame([], log.schema), 0)
+        judge(no_rows(run.spark, log.schema), 0)
     return days.read()

@@ -2,20 +2,27 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costloom.functions.times import HOUR, bucket_number
 from costloom.schemas import ACTUAL, PREDICTED, SERIES
 from costloom.serving import actuals, requests
-from costloom.serving.actuals import REPORT_ID
 from costloom.serving.log import (
     AWAITING,
     COMPLETED,
     LOGGED_FORECAST,
+    LOGGED_INPUT,
+    LOGGED_VERSION,
     PREDICTED_AT,
     PREDICTION_ID,
+    REPORT_ID,
+    REQUEST_ID,
+    STORED_DOCUMENT,
     absolute_error,
+    stored_log,
 )
 from costloom.session import checkpointed
 from costloom.streaming.runner import StreamRun, real_time
@@ -24,25 +31,39 @@ from costloom.streaming.runner import StreamRun, real_time
 _TIE_MARGIN = "1 minute"
 
 
-def score_arriving_requests(run: StreamRun) -> DataFrame:
-    """Add new requests to ``predictions`` or to ``rejected_requests``, and return the former.
+def log_requests(run: StreamRun, batch: DataFrame) -> DataFrame:
+    """Score a batch by the champions of the moment, and return the outcomes.
 
-    The tables themselves say which requests were seen, so a redelivery is recognised after any
-    length of time without state that grows. Each batch is scored by the champions of its moment.
+    New requests go to the stored ``prediction_log``, timed at their arrival, or to
+    ``rejected_requests``. The tables themselves say which requests were seen, so a redelivery is
+    recognised after any length of time without state that grows. As it repeats the time of arrival,
+    only the days of the batch are looked at.
     """
-    predictions = run.table("predictions", [requests.REQUEST_ID])
-    rejected = run.table("rejected_requests", [requests.REQUEST_ID])
+    outcomes = checkpointed(requests.score_requests(batch, run.snapshot("deployments")))
+    documents = requests.to_documents(outcomes, F.col("received_at"))
+    stored_log(run.spark, run.output_dir).insert_new(documents, same_day=True)
+    rejected = run.table("rejected_requests", [REQUEST_ID], dated_by="received_at")
+    rejected.insert_new(requests.rejections(outcomes), same_day=True)
+    return outcomes
 
-    def score(batch: DataFrame) -> None:
-        outcomes = checkpointed(requests.score_requests(batch, run.snapshot("deployments")))
-        predictions.insert_new(outcomes.where(requests.is_scored()).drop("outcome"))
-        rejected.insert_new(requests.rejections(outcomes))
 
-    arriving = run.stream("score_requests")
-    run.drain(run.each_batch(arriving, "append", score))
-    if not predictions.exists():
-        score(run.spark.createDataFrame([], arriving.schema))
-    return predictions.read()
+def score_arriving_requests(run: StreamRun) -> DataFrame:
+    """:func:`log_requests` for all new requests. Returns the log, which the batch jobs can read."""
+    run.drain(run.each_batch(run.stream("score_requests"), "append", partial(log_requests, run)))
+    return stored_log(run.spark, run.output_dir).read_or_empty(STORED_DOCUMENT)
+
+
+def as_requests(log: DataFrame) -> DataFrame:
+    """The documents that :func:`log_requests` wrote, flattened to each request and its answer."""
+    return log.dropna(subset=REQUEST_ID).select(
+        REQUEST_ID,
+        SERIES,
+        F.col(PREDICTED_AT).alias("received_at"),
+        F.col(LOGGED_INPUT).alias(requests.CURRENT_COST),
+        LOGGED_FORECAST,
+        F.col(LOGGED_VERSION).alias("model_version"),
+        "status",
+    )
 
 
 def match_arriving_actuals(run: StreamRun, patience_hours: int = 3) -> DataFrame:
@@ -96,18 +117,31 @@ def match_arriving_actuals(run: StreamRun, patience_hours: int = 3) -> DataFrame
         )
     )
 
-    table = run.table("matches", [PREDICTION_ID])
-    run.drain(run.each_batch(matches, "append", table.upsert))
+    table = run.table("matches", [PREDICTION_ID], dated_by=PREDICTED_AT)
+    run.drain(run.each_batch(matches, "append", partial(table.insert_new, same_day=True)))
     settled = table.read_or_empty(matches.schema)
-    run.table("unused_reports", [REPORT_ID]).insert_new(_unused_reports(run, settled))
+    _set_unused_reports_aside(run, settled, patience)
     return settled
 
 
-def _unused_reports(run: StreamRun, settled: DataFrame) -> DataFrame:
-    """The reports that won no prediction and are too old to win one that is still open."""
-    reports = run.snapshot("actual_reports")
+def _set_unused_reports_aside(run: StreamRun, settled: DataFrame, patience: int) -> None:
+    """Record the reports that won no prediction and are too old to win one that is still open.
+
+    ``judged_until`` remembers how far that has got, so a run reads only the newer rows.
+    """
+    reports, progress = run.snapshot("actual_reports"), run.table("judged_until")
+    if progress.exists():
+        since = F.timestamp_micros(F.lit(progress.read().first()["micros"]))
+        reports = reports.where(F.col("received_at") > since)
+        earliest = since - F.expr(f"INTERVAL {patience} seconds")
+        settled = settled.where(F.col(PREDICTED_AT) > earliest)
+    until = settled.agg(F.max(F.unix_micros(PREDICTED_AT))).first()[0]
     if not run.final:
-        reports = reports.where(F.col("received_at") <= settled.agg(F.max(PREDICTED_AT)).scalar())
+        reports = reports.where(F.unix_micros("received_at") <= F.lit(until))
+
     winners = settled.select(REPORT_ID).dropna()
     unused = actuals.check_reports(reports.distinct().join(winners, REPORT_ID, "left_anti"))
-    return unused.withColumnRenamed("problem", "reason").fillna("unmatched", ["reason"])
+    unused = unused.withColumnRenamed("problem", "reason").fillna("unmatched", ["reason"])
+    run.table("unused_reports", [REPORT_ID], "received_at").insert_new(unused, same_day=True)
+    if until is not None:
+        progress.replace(run.spark.range(until, until + 1, numPartitions=1).toDF("micros"))

@@ -4,12 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from costloom.schemas import PREDICTED, SERIES
-from costloom.serving.actuals import REPORT_ID
-from costloom.serving.log import PREDICTED_AT
-from costloom.serving.requests import CURRENT_COST, REQUEST_ID
+from costloom.serving import log
 from costloom.session import scratch_folder
-from costloom.streaming import costs, monitors, predictions, usage
+from costloom.streaming import costs, monitors, predictions, service, usage
 from costloom.streaming.runner import StreamRun
 
 
@@ -35,15 +32,20 @@ def stream_fleet_hourly_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """One logged forecast for every request that can be scored, however often it was delivered."""
     logged = predictions.score_arriving_requests(_whole_feed(spark, data_dir))
-    return logged.select(
-        REQUEST_ID, SERIES, "received_at", CURRENT_COST, PREDICTED, "model_version", "status"
-    )
+    return predictions.as_requests(logged)
+
+
+def stream_serving_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each deployed model's recommendation after all requests and reports have fed one log."""
+    run = _whole_feed(spark, data_dir)
+    recommendations = service.serve_and_monitor(run)
+    return service.with_log_counts(recommendations, log.stored_log(spark, run.output_dir).read())
 
 
 def stream_match_actuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each waiting prediction with the first actual cost reported within three hours, if any."""
     matches = predictions.match_arriving_actuals(_whole_feed(spark, data_dir))
-    return matches.drop(REPORT_ID, PREDICTED_AT)
+    return matches.drop(log.REPORT_ID, log.PREDICTED_AT)
 
 
 def stream_sliding_error(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,11 +5,11 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from costloom.errors import DataQualityError
 from costloom.session import is_single_machine
@@ -17,10 +17,13 @@ from costloom.sources import files
 from costloom.sources.store import StoredTable
 from costloom.sources.tables import read_table, stream_table
 
-_END_OF_TIME = datetime(9999, 12, 31, tzinfo=UTC)
+# In microseconds: a quarter of a million years on, and still a time that Spark can add to.
+_END_OF_TIME = 9 * 10**18
 # Spark's watermark starts in 1970, and would drop the rows of a clock that was never set.
 _HEAD_START = "INTERVAL 720000 DAYS"
 _PARTITIONS = "spark.sql.shuffle.partitions"
+_KEPT_PROGRESS = "spark.sql.streaming.numRecentProgressUpdates"
+_SECONDS_BETWEEN_LOOKS = 2
 # What applies unless the session has made a choice of its own.
 _CLUSTER_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -63,9 +66,11 @@ class StreamRun:
         """An input table as it is now."""
         return read_table(self.spark, self.data_dir, name)
 
-    def table(self, name: str, keys: Sequence[str] = ()) -> StoredTable:
+    def table(
+        self, name: str, keys: Sequence[str] = (), dated_by: str | None = None
+    ) -> StoredTable:
         """A result table in the output folder."""
-        return StoredTable(self.spark, f"{self.output_dir}/{name}", keys)
+        return StoredTable(self.spark, f"{self.output_dir}/{name}", keys, dated_by=dated_by)
 
     def writer(
         self, stream: DataFrame, name: str = "main", mode: str = "append"
@@ -78,14 +83,14 @@ class StreamRun:
         )
 
     def each_batch(
-        self, stream: DataFrame, mode: str, store: Callable[[DataFrame], object]
+        self, stream: DataFrame, mode: str, store: Callable[[DataFrame], object], name: str = "main"
     ) -> DataStreamWriter:
         """A writer that hands each batch to ``store``, which must tolerate a repeated batch."""
 
         def on_batch(batch: DataFrame, _: int) -> None:
             store(batch)
 
-        return self.writer(stream, mode=mode).foreachBatch(on_batch)
+        return self.writer(stream, name, mode).foreachBatch(on_batch)
 
     def watermarked(self, stream: DataFrame, time: str, delay: str, **keys: Column) -> DataFrame:
         """``withWatermark``, with an end-of-feed marker that moves the watermark past every row.
@@ -95,19 +100,27 @@ class StreamRun:
 
         ``time`` comes out ahead by whole days, until :func:`real_time` sets it back.
         """
-        end, head_start = F.lit(_END_OF_TIME), F.expr(_HEAD_START)
         marker = self.spark.readStream.text(f"{self.output_dir}/{{end_of_feed}}").select(
-            end.alias(time), *[value.alias(name) for name, value in keys.items()]
+            F.lit(True).alias("_is_marker"),
+            F.timestamp_micros(F.lit(_END_OF_TIME)).alias(time),
+            *[value.alias(name) for name, value in keys.items()],
         )
         return (
             stream.unionByName(marker, allowMissingColumns=True)
-            .withColumn(time, F.col(time) + head_start)
+            .withColumn(time, F.col(time) + F.expr(_HEAD_START))
             .withWatermark(time, delay)
-            .where(F.col(time) < end + head_start)
+            # Naming the time keeps the optimiser from moving this filter ahead of the watermark.
+            .where(F.when(F.col("_is_marker"), F.col(time)).isNull())
+            .drop("_is_marker")
         )
 
     def drain(self, *writers: DataStreamWriter) -> None:
-        """Run the writers side by side until they have caught up with their input."""
+        """Run the writers side by side until they have caught up with their input.
+
+        If a watermark drops a row, the folder is marked ``incomplete``, and this run and every
+        later one fails. Process the feed again, in order, into a new folder.
+        """
+        self._require_complete()
         marker = f"{self.output_dir}/end_of_feed"
         is_closed = files.exists(self.spark, marker)
         if is_closed and not self.final:
@@ -125,21 +138,31 @@ class StreamRun:
             with self._state_settings():
                 queries.extend(writer.start() for writer in writers)
             for query in queries:
-                query.awaitTermination()
+                while not query.awaitTermination(_SECONDS_BETWEEN_LOOKS):
+                    self._mark_losses([each.lastProgress for each in queries if each.lastProgress])
+                    self._require_complete()
         finally:
             for query in queries:
                 query.stop()
-        dropped = sum(
-            operator.numRowsDroppedByWatermark
-            for query in queries
-            for progress in query.recentProgress
-            for operator in progress.stateOperators
-        )
-        if dropped:
+                self._mark_losses(query.recentProgress)
+        self._require_complete()
+
+    def _mark_losses(self, batches: Sequence[StreamingQueryProgress]) -> None:
+        operators = (operator for batch in batches for operator in batch.stateOperators)
+        dropped = sum(operator.numRowsDroppedByWatermark for operator in operators)
+        if dropped and not files.exists(self.spark, self._loss_mark):
+            files.create_text(self.spark, self._loss_mark, f"A watermark dropped {dropped} rows.\n")
+
+    def _require_complete(self) -> None:
+        if files.exists(self.spark, self._loss_mark):
             raise DataQualityError(
                 f"Input came out of order, so the results in {self.output_dir} are incomplete"
             )
 
+    @property
+    def _loss_mark(self) -> str:
+        return f"{self.output_dir}/incomplete"
+
     @contextmanager
     def _state_settings(self) -> Iterator[None]:
         """A query copies the session's settings when it starts, so they can be restored at once."""
@@ -148,6 +171,8 @@ class StreamRun:
             wanted = {_PARTITIONS: self.spark.sparkContext.defaultParallelism}
         else:
             wanted = {name: conf.get(name, value) for name, value in _CLUSTER_STATE.items()}
+        # Dropped rows show only in the progress of their own batch, so none may be forgotten.
+        wanted[_KEPT_PROGRESS] = 2**31 - 1
         if self.state_partitions:
             wanted[_PARTITIONS] = self.state_partitions
         before = {name: conf.get(name, None) for name in wanted}

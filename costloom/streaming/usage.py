@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,11 +40,11 @@ def track_fleet_hours(run: StreamRun, grace_minutes: int = 10) -> DataFrame:
         .select(FLEET, real_time("hour.start").alias(TIME), "sample_count", *means)
     )
 
-    table = run.table("fleet_hours", [FLEET, TIME])
-    late_path = f"{run.output_dir}/late_samples"
-    set_aside = run.writer(samples.where(is_late), "late").format("parquet").options(path=late_path)
-    run.drain(run.each_batch(hours, "append", table.upsert), set_aside)
-
-    late = run.spark.read.schema(samples.schema).parquet(late_path)
-    run.table("late_sample_counts").replace(late.groupBy(FLEET).count())
+    table = run.table("fleet_hours", [FLEET, TIME], dated_by=TIME)
+    late, late_counts = samples.where(is_late), run.table("late_sample_counts", [FLEET])
+    run.drain(
+        run.each_batch(hours, "append", partial(table.insert_new, same_day=True)),
+        run.writer(late, "late").format("parquet").options(path=f"{run.output_dir}/late_samples"),
+        run.each_batch(late.groupBy(FLEET).count(), "update", late_counts.upsert, "late_counts"),
+    )
     return table.read_or_empty(hours.schema)

@@ -51,11 +51,12 @@ def test_every_unmet_expectation_is_reported(spark):
         audit.quality_report(charges, expected)
 
 
-def test_daily_cost_that_loses_money_is_refused(spark):
+def test_daily_cost_that_loses_money_is_refused(spark, output_dir, monkeypatch):
     rows = [charge(account_id=1, billed_cost="5"), charge(account_id=2, billed_cost="7")]
     charges = type_charges(table(spark, "billing_charges", rows))
+    monkeypatch.setattr(jobs, "daily_cost", lambda x: daily.daily_cost(x.where("account_id = 1")))
     with pytest.raises(DataQualityError, match="add up to 5.0, but 12.0"):
-        jobs.check_daily_totals(daily.daily_cost_with_total(charges).where("NOT account_id <=> 2"))
+        jobs.publish_daily_cost(charges, output_dir)
 
 
 def test_any_two_neighbouring_days_can_be_compared(spark):
@@ -94,14 +95,14 @@ def test_unusable_history_is_an_error(spark, tmp_path, output_dir, text, error,
 
 def test_provider_totals_ignore_case(spark):
     rows = [
-        cost_line(cost_usd="12.5"),
-        cost_line(provider="NIMBUS", service="Disk", cost_usd="7.5"),
+        cost_line(cost_usd="3.25"),
+        cost_line(provider="NIMBUS", service="Disk", cost_usd="-0.75"),
     ]
     lines = history.prepare_history(table(spark, "cost_history", rows))
     providers = table(spark, "cloud_providers", [{"provider_name": "nimbus"}])
     summary = history.provider_summary(lines, providers)
     found = lookup(summary, "service", "service_cost_usd", "total_cost_usd", "time_range_end")
-    assert found == {"Compute": (12.5, 20, at()), "Disk": (7.5, 20, at())}
+    assert found == {"Compute": (3.25, 2.5, at()), "Disk": (-0.75, 2.5, at())}
 
 
 def test_sketched_quartiles_are_within_one_percent_in_rank(spark, sample_dir):

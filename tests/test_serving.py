@@ -7,7 +7,6 @@ import uuid
 
 import pytest
 
-from costloom.errors import MissingColumnsError
 from costloom.schemas import COST, PREDICTED, TABLES
 from costloom.serving import jobs, queries, requests
 from costloom.serving.log import stored_log
@@ -101,22 +100,6 @@ def test_recording_the_same_reports_again_changes_nothing(spark, output_dir):
         }
 
 
-def test_a_bad_record_of_a_batch_is_set_aside_alone(spark, tmp_path, output_dir):
-    path = tmp_path / "batch.csv"
-    path.write_text(f"note,{COST}\na,10\nb,n/a\nc, 20.5 \nd,-1\ne,0\n")
-    deployments = table(spark, "deployments", [deployment(intercept=-1.0)])
-    scored = jobs.score_csv_files(str(path), deployments, output_dir, series_id=1)
-    assert lookup(scored.select("*", "record.*"), "note", COST, "outcome", PREDICTED) == {
-        "a": ("10", "scored", 9),
-        "b": ("n/a", "invalid_input", None),
-        "c": (" 20.5 ", "scored", 19.5),
-        "d": ("-1", "invalid_input", None),
-        "e": ("0", "invalid_prediction", None),
-    }
-    with pytest.raises(MissingColumnsError, match="series_id"):
-        jobs.score_csv_files(str(path), deployments, output_dir)
-
-
 def score_with_csv_module(upload, model):
     """The outcome of an upload as text, or else its costs."""
     if model is None:

@@ -8,13 +8,21 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from costloom.errors import DataQualityError
+from costloom.monitoring.queries import performance_report
+from costloom.schemas import ACTUAL
+from costloom.serving.log import stored_log
 from costloom.sources.store import StoredTable
 from costloom.sql_statements import load_statements
-from costloom.streaming import costs, monitors, predictions, usage
+from costloom.streaming import costs, monitors, predictions, service, usage
 from costloom.streaming.runner import StreamRun
 from tests.awkward_data import awkward_rows
 from tests.builders import cost_body, deployment, document, prediction_id, report, request, sample
-from tests.support import add_file, assert_same_tables, at, lookup, run_sql
+from tests.support import add_file, assert_same_tables, at, lookup, records, run_sql
+
+
+def logged_requests(run):
+    return predictions.as_requests(predictions.score_arriving_requests(run))
+
 
 # Per statement: the job, and its feeds with the column by which they arrive, if any.
 JOBS = {
@@ -22,7 +30,7 @@ JOBS = {
     "stream_cost_spikes": (costs.track_daily_spikes, {"cost_history": None}),
     "stream_sliding_error": (monitors.track_sliding_error, {"prediction_log": None}),
     "stream_daily_drift": (monitors.track_daily_drift, {"prediction_log": None}),
-    "stream_score_requests": (predictions.score_arriving_requests, {"score_requests": None}),
+    "stream_score_requests": (logged_requests, {"score_requests": None}),
     "stream_fleet_hourly_usage": (usage.track_fleet_hours, {"vm_samples": "received_at"}),
     "stream_match_actuals": (
         predictions.match_arriving_actuals,
@@ -90,8 +98,9 @@ def test_files_out_of_arrival_order_are_not_dropped_silently(run, tmp_path):
     add_file(tmp_path, "vm_samples", [sample(600)])
     usage.track_fleet_hours(run)
     add_file(tmp_path, "vm_samples", [sample(0)])
-    with pytest.raises(DataQualityError, match="out of order"):
-        usage.track_fleet_hours(run)
+    for attempt in (run, run, replace(run, final=True)):
+        with pytest.raises(DataQualityError, match="out of order"):
+            usage.track_fleet_hours(attempt)
 
 
 def test_the_first_report_in_time_wins_and_the_others_are_set_aside(run, tmp_path):
@@ -114,7 +123,7 @@ def test_rejected_requests_are_set_aside_once(run, tmp_path):
     for _ in range(2):
         rows = [request(1, cost_body(5)), request(2, "{"), request(3, cost_body(5), series_id=9)]
         add_file(tmp_path, "score_requests", rows)
-    logged = predictions.score_arriving_requests(replace(run, files_per_batch=1))
+    logged = logged_requests(replace(run, files_per_batch=1))
     assert lookup(logged, "request_id", "predicted_next_hour_cost") == {1: 5}
     rejected = lookup(run.table("rejected_requests").read(), "request_id", "reason", "received_at")
     assert rejected == {
@@ -124,13 +133,116 @@ def test_rejected_requests_are_set_aside_once(run, tmp_path):
 
 
 @pytest.mark.parametrize("name", ["stream_match_actuals", "stream_fleet_hourly_usage"])
-def test_a_clock_that_was_never_set_loses_no_row(run, tmp_path, name):
+def test_unset_clocks_and_placeholder_dates_lose_no_row(run, tmp_path, name):
     times = [datetime(year, 1, 1, tzinfo=UTC) for year in (1900, 1970, 2026)]
+    times.append(datetime(9999, 12, 31, 5, tzinfo=UTC))
     for n, time in enumerate(times):
         add_file(tmp_path, "prediction_log", [document(n, prediction_timestamp_utc=time)])
         add_file(tmp_path, "actual_reports", [report(n, n, 9.0, 0, received_at=time)])
         add_file(tmp_path, "vm_samples", [sample(0, sampled_at=time, received_at=time)])
     expected = run_sql(load_statements()[name], run.data_dir)
     result = JOBS[name][0](replace(run, final=True))
-    assert expected.num_rows == 3
+    assert expected.num_rows == 4
     assert_same_tables(result.select(expected.column_names).toArrow(), expected)
+
+
+@pytest.mark.parametrize(
+    ("job", "stored"),
+    [
+        (predictions.score_arriving_requests, "prediction_log"),
+        (monitors.track_daily_drift, "daily_bins"),
+    ],
+)
+def test_a_batch_reads_only_the_days_it_touches(run, tmp_path, job, stored):
+    def deliver(minute):
+        add_file(tmp_path, "score_requests", [request(minute, cost_body(5))])
+        add_file(tmp_path, "prediction_log", [document(minute)])
+        job(run)
+
+    add_file(tmp_path, "deployments", [deployment()])
+    deliver(1)
+    (first_day,) = Path(run.output_dir, stored).glob("*/day=2026-01-01/*.parquet")
+    first_day.write_text("ruined on purpose, so that reading it would fail")
+    deliver(2000)
+    deliver(2000)
+    assert len(list(Path(run.output_dir, stored).glob("*/day=2026-01-02"))) >= 1
+
+
+def test_a_streamed_prediction_is_completed_and_shows_in_the_batch_report(spark, tmp_path):
+    run = StreamRun(spark, str(tmp_path), str(tmp_path))
+    add_file(tmp_path, "deployments", [deployment()])
+    add_file(tmp_path, "score_requests", [request(1, cost_body(5)), request(2, "{")])
+    assert lookup(service.serve_and_monitor(run), "series_id", "mae") == {1: None}
+
+    (logged,) = records(stored_log(spark, run.output_dir).read())
+    # Two reports of the same instant arrive in different batches, the one that wins second.
+    addressee = logged["prediction_id"]
+    later, first = (report(n, 0, 5.0 + n, 70, prediction_id=addressee) for n in (8, 3))
+    for delivery in ([later, report(1, 404, 1.0, 60)], [first, later]):
+        add_file(tmp_path, "actual_reports", delivery)
+    recommended = service.serve_and_monitor(replace(run, files_per_batch=1))
+    assert lookup(recommended, "series_id", "mae", "decision") == {1: (3, "wait_for_data")}
+    assert lookup(performance_report(spark, run.data_dir), "series_id", "mae") == {1: 3}
+    rejected = lookup(run.table("rejected_reports").read(), "report_id", "reason")
+    assert rejected == {1: "unknown_prediction", 8: "already_recorded"}
+    with pytest.raises(ValueError, match="can't be streamed"):
+        monitors.track_sliding_error(run)
+
+
+def sql_rows(name, data_dir):
+    return run_sql(load_statements()[name], data_dir).to_pylist()
+
+
+def log_after_serving(data_dir):
+    """The final documents by SQL, the added ones with the greatest ids, and the completed ids."""
+    merged = sql_rows("record_actual_costs", data_dir)
+    actuals = {row["prediction_id"]: row[ACTUAL] for row in merged if row["updated"]}
+    documents = awkward_rows("prediction_log")
+    for row in documents:
+        if row["prediction_id"] in actuals:
+            row.update(status="completed", actual={ACTUAL: actuals[row["prediction_id"]]})
+    for row in sql_rows("stream_score_requests", data_dir):
+        added = document(0, row["current_hour_cost"], prediction_id=f"~{row['request_id']:09d}")
+        added.update(series_id=row["series_id"], prediction_timestamp_utc=row["received_at"])
+        added["model"]["version"] = row["model_version"]
+        documents.append(added)
+    return documents, set(actuals)
+
+
+def test_the_stopped_service_ends_as_the_batch_jobs_would(run, tmp_path, monkeypatch):
+    feeds = {"score_requests": "received_at", "actual_reports": "received_at"}
+    for name in ("deployments", "prediction_log"):
+        add_file(tmp_path, name, awkward_rows(name))
+    deliver_third(run, feeds, 0)
+
+    def stop_after_recording(table, frame, upsert=StoredTable.upsert):
+        stored = upsert(table, frame)
+        if table.path.endswith("prediction_log"):
+            raise RuntimeError("stopped on purpose")
+        return stored
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="on purpose"):
+        patch.setattr(StoredTable, "upsert", stop_after_recording)
+        service.serve_and_monitor(run)
+    deliver_third(run, feeds, 1)
+    deliver_third(run, feeds, 2)
+    recommendations = service.serve_and_monitor(run)
+    log = stored_log(run.spark, run.output_dir).read()
+
+    final, actuals = log_after_serving(tmp_path)
+    add_file(tmp_path / "final", "prediction_log", final)
+    add_file(tmp_path / "final", "deployments", awkward_rows("deployments"))
+    status, drift, error = (
+        {row["series_id"]: row for row in sql_rows(name, tmp_path / "final")}
+        for name in ("retraining_status", "drift_report", "performance_report")
+    )
+    found = records(service.with_log_counts(recommendations, log))
+    assert len(found) == len(status)
+    for row in found:
+        series = row["series_id"]
+        ids = [entry["prediction_id"] for entry in final if entry["series_id"] == series]
+        counts = len(ids), sum(x.startswith("~") for x in ids), sum(x in actuals for x in ids)
+        assert (row["document_count"], row["logged_requests"], row["recorded_actuals"]) == counts
+        assert row["decision"] == status[series]["decision"]
+        expected = drift.get(series, {}).get("psi"), error[series]["mae"]
+        assert (row["psi"], row["mae"]) == pytest.approx(expected)
