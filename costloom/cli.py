@@ -16,7 +16,7 @@ from costloom.billing import jobs as billing
 from costloom.billing.audit import ExpectedShape
 from costloom.catalogue import QUERIES
 from costloom.forecasting import jobs as forecasting
-from costloom.forecasting.splits import split_periods
+from costloom.forecasting.splits import TRAIN, in_split, split_periods, split_rows
 from costloom.forecasting.validation import read_hourly
 from costloom.models import jobs as models
 from costloom.models.saved import load_model
@@ -24,19 +24,21 @@ from costloom.monitoring import jobs as monitoring
 from costloom.monitoring.checks import DEFAULT_INTERVAL
 from costloom.plans.experiment import run_experiment
 from costloom.plans.lifecycle import run_lifecycle
-from costloom.registry.bundles import read_bundles
+from costloom.plans.registration import register_retrained, side_by_side
+from costloom.registry import bundles
 from costloom.registry.gate import DEFAULT_GATE, PromotionGate
 from costloom.registry.jobs import Registry
 from costloom.retraining import jobs as retraining
 from costloom.retraining.attempts import DEFAULT_POLICY, RetrainingPolicy
+from costloom.retraining.schedule import record_due_attempts
 from costloom.schemas import SERIES
 from costloom.serving import jobs as serving
 from costloom.serving import next_hour
 from costloom.serving.log import stored_log
 from costloom.session import build_session
 from costloom.sources.store import StoredTable
-from costloom.sources.tables import has_table, read_table, read_tables
-from costloom.streaming import costs, monitors, predictions, usage
+from costloom.sources.tables import has_table, read_optional_table, read_table, read_tables
+from costloom.streaming import costs, monitors, predictions, service, usage
 from costloom.streaming.runner import StreamRun
 from costloom.telemetry import jobs as telemetry
 from costloom.telemetry import machines
@@ -48,6 +50,7 @@ STREAMS = {
     "daily-spikes": costs.track_daily_spikes,
     "fleet-hours": usage.track_fleet_hours,
     "score-requests": predictions.score_arriving_requests,
+    "serving-monitor": service.serve_and_monitor,
     "match-actuals": predictions.match_arriving_actuals,
     "sliding-error": monitors.track_sliding_error,
     "daily-drift": monitors.track_daily_drift,
@@ -74,6 +77,10 @@ def _gate(args: Namespace) -> PromotionGate:
     return PromotionGate(args.minimum_improvement, args.minimum_samples)
 
 
+def _policy(args: Namespace) -> RetrainingPolicy:
+    return RetrainingPolicy(args.minimum_rows, _gate(args))
+
+
 def _start_log(spark: SparkSession, args: Namespace) -> None:
     """The stored log starts as a copy of the data folder's, if that has one."""
     name = "prediction_log"
@@ -92,13 +99,13 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
 def _billing(spark: SparkSession, args: Namespace) -> DataFrame:
     """Audit and ingest a billing export, then publish its daily cost."""
     expected = ExpectedShape(args.rows, args.columns, args.first_date, args.last_date)
-    charges = billing.ingest_export(spark, args.input, args.output, expected)
+    charges = billing.ingest_export(spark, args.input, args.output, expected, args.multi_line)
     return billing.publish_daily_cost(charges, args.output)
 
 
 def _cost_history(spark: SparkSession, args: Namespace) -> DataFrame:
     """Load provider cost history from CSV files."""
-    return billing.load_cost_history(spark, args.input, args.output)
+    return billing.load_cost_history(spark, args.input, args.output, args.multi_line)
 
 
 def _telemetry(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -131,8 +138,9 @@ def _experiment(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _profiles(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Export each series' training profile for drift monitoring."""
-    return monitoring.export_profiles(_hourly(spark, args), args.output, as_files=args.as_files)
+    """Export each series' training profile, under the name of its deployed model."""
+    deployments = read_optional_table(spark, args.data, "deployments")
+    return monitoring.export_profiles(_hourly(spark, args), args.output, deployments, args.as_files)
 
 
 def _anomalies(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -170,9 +178,14 @@ def _record_actuals(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _check(spark: SparkSession, args: Namespace) -> None:
-    """Record whether each model needs retraining, at every check that is due."""
-    for _ in ticks(None if args.run_once else args.interval_seconds):
-        passed = monitoring.attempt_due_checks(spark, args.data, args.output, args.interval_seconds)
+    """Record whether each model needs retraining, at every check that is due, and act if asked."""
+
+    def retrain(deployments: DataFrame) -> None:
+        record_due_attempts(deployments, partial(_hourly, spark, args), args.output, _policy(args))
+
+    interval, follow_up = args.interval_seconds, retrain if args.retrain else None
+    for _ in ticks(None if args.run_once else interval):
+        passed = monitoring.attempt_due_checks(spark, args.data, args.output, interval, follow_up)
     if not passed:
         raise ValueError(f"The check failed, and is recorded in {args.output}/failed_checks")
 
@@ -185,30 +198,49 @@ def _datasets(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _retrain(spark: SparkSession, args: Namespace) -> DataFrame:
     """Make one audited retraining attempt per deployment, without changing any champion."""
-    policy = RetrainingPolicy(args.minimum_rows, _gate(args))
     log, deployments = read_tables(spark, args.data, "prediction_log", "deployments")
-    hourly = partial(_hourly, spark, args)
+    hourly, policy = partial(_hourly, spark, args), _policy(args)
     attempts = retraining.run_retraining(log, deployments, hourly, args.output, policy, args.job_id)
-    return attempts.report.select(SERIES, "job_id", "job_status", "model_path")
+    if not args.register:
+        return attempts.report.select(SERIES, "job_id", "job_status", "model_path")
+    registry = Registry(deployments, args.output, policy.gate)
+    tracked = read_optional_table(spark, args.data, "model_runs")
+    challengers = register_retrained(attempts, registry, tracked)
+    registry.promote(challengers.to(tracked.schema))
+    return side_by_side(challengers)
 
 
 def _promote(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Register approved runs, decide on versioned ones, and move the aliases."""
+    """Give approved runs a version, decide on all that have one, and move the aliases."""
     runs, deployments = read_tables(spark, args.data, "model_runs", "deployments")
     registry = Registry(deployments, args.output, _gate(args))
     registry.register(runs)
-    registry.promote(runs)
+    registry.promote(registry.with_versions(runs))
     return registry.aliases.read()
 
 
+def _approve(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Apply operators' approvals to the registry, promoting the versions that they name."""
+    approvals, deployments = read_tables(spark, args.data, "promotion_approvals", "deployments")
+    return Registry(deployments, args.output).approve(approvals)
+
+
+def _export(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Export each champion as a bundle with a fresh profile, and prove that it loads."""
+    training = split_rows(_hourly(spark, args)).where(in_split(TRAIN))
+    champions = bundles.with_fresh_profiles(read_table(spark, args.data, "deployments"), training)
+    return bundles.export_and_verify(champions, f"{args.output}/bundles")
+
+
 def _deploy(spark: SparkSession, args: Namespace) -> DataFrame:
     """Make the table of deployments from a folder of exported model bundles."""
-    return StoredTable(spark, f"{args.output}/deployments").replace(read_bundles(spark, args.input))
+    deployments = bundles.read_bundles(spark, args.input)
+    return StoredTable(spark, f"{args.output}/deployments").replace(deployments)
 
 
 def _lifecycle(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run one turn from scoring through retraining to promotion."""
-    return run_lifecycle(spark, args.data, args.output, _gate(args))
+    return run_lifecycle(spark, args.data, args.output, _policy(args))
 
 
 def _stream(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -249,27 +281,28 @@ def build_parser() -> ArgumentParser:
     query.add_argument("name", choices=QUERIES, metavar="NAME", help="see the list command")
     query.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")
 
-    export = add(_billing, _input_option)
+    export = add(_billing, _csv_options)
     export.add_argument("--rows", type=int, help="expected number of rows")
     export.add_argument("--columns", type=int, help="expected number of columns")
     export.add_argument("--first-date", type=date.fromisoformat, help="expected first day")
     export.add_argument("--last-date", type=date.fromisoformat, help="expected last day")
 
-    for run in (_cost_history, _telemetry, _deploy):
+    add(_cost_history, _csv_options)
+    for run in (_telemetry, _deploy):
         add(run, _input_option)
-    for run in (_split, _train, _experiment, _anomalies):
+    for run in (_split, _train, _experiment, _anomalies, _export):
         add(run, _hourly_options)
-    for run in (_score, _record_actuals, _datasets):
+    for run in (_score, _record_actuals, _datasets, _approve):
         add(run, _data_option)
-    for run in (_promote, _lifecycle):
-        add(run, _data_option, _gate_options)
+    add(_promote, _data_option, _gate_options)
+    add(_lifecycle, _data_option, _policy_options)
 
     source = add(_vm_features).add_mutually_exclusive_group(required=True)
     source.add_argument("--data", help="folder with vm_samples.parquet")
     source.add_argument("--summary-csv", help="one row of mean usage per VM")
 
     batch = add(_score_csv, _data_option, _input_option)
-    batch.add_argument("--series", type=int, help="the series of files without a series_id")
+    batch.add_argument("--series", type=int, help="the series that all records are for")
 
     forecast = add(_forecast, _hourly_options)
     forecast.add_argument("--model", help="folder of a model that a job has saved")
@@ -277,12 +310,13 @@ def build_parser() -> ArgumentParser:
     profiles = add(_profiles, _hourly_options)
     profiles.add_argument("--as-files", action="store_true", help="write one file per series")
 
-    check = add(_check, _data_option)
+    check = add(_check, _data_option, _hourly_csv_options, _policy_options)
+    check.add_argument("--retrain", action="store_true", help="let a triggered check retrain")
     check.add_argument("--interval-seconds", type=int, default=DEFAULT_INTERVAL, help="60 or more")
     check.add_argument("--run-once", action="store_true", help="stop after catching up")
 
-    retrain = add(_retrain, _data_option, _hourly_csv_options, _gate_options)
-    retrain.add_argument("--minimum-rows", type=int, default=DEFAULT_POLICY.minimum_rows)
+    retrain = add(_retrain, _data_option, _hourly_csv_options, _policy_options)
+    retrain.add_argument("--register", action="store_true", help="give better models a version")
     retrain.add_argument("--job-id", help="names the folder of the reports; random by default")
 
     stream = add(_stream, _data_option)
@@ -303,6 +337,16 @@ def _input_option(command: ArgumentParser) -> None:
     command.add_argument("--input", required=True, help="file or folder to read")
 
 
+def _csv_options(command: ArgumentParser) -> None:
+    _input_option(command)
+    command.add_argument(
+        "--single-line",
+        dest="multi_line",
+        action="store_false",
+        help="no field holds a line break, so many tasks can read one file",
+    )
+
+
 def _data_option(command: ArgumentParser) -> None:
     command.add_argument("--data", required=True, help="folder with the Parquet input tables")
 
@@ -325,6 +369,11 @@ def _gate_options(command: ArgumentParser) -> None:
     command.add_argument("--minimum-samples", type=int, default=samples, help="test rows")
 
 
+def _policy_options(command: ArgumentParser) -> None:
+    command.add_argument("--minimum-rows", type=int, default=DEFAULT_POLICY.minimum_rows)
+    _gate_options(command)
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command, and return the exit status."""
     args = build_parser().parse_args(argv)

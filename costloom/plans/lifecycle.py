@@ -1,9 +1,10 @@
 """One turn of the model lifecycle, for all deployed series at once.
 
 Requests are scored and logged, actual costs are recorded, and monitoring picks the series to
-retrain. A challenger that passes the gate and fits the serving interface gets a version and a
-bundle; with an operator's permission it becomes the champion. All state lives in one folder,
-from which the next turn goes on.
+retrain. Every challenger that passes the gate gets a version. Serving runs a line on the cost
+index, so a better model of 22 features stays registered as incompatible, while a better line gets a
+bundle and waits for permission: a standing one of its series, or an approval of its version in this
+or any later turn. All state lives in one folder, from which the next turn goes on.
 """
 
 from __future__ import annotations
@@ -14,78 +15,68 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costloom.forecasting.splits import TEST, in_split
-from costloom.models.linear import SeriesLines, fit_lines, line_forecast
-from costloom.monitoring.profiles import PROFILE, build_profiles, profile_documents
-from costloom.registry import ledger
-from costloom.registry.gate import DEFAULT_GATE, FINISHED, RUN_ID, PromotionGate
+from costloom.models.linear import fit_lines, line_forecast
+from costloom.plans.registration import APPROVED, LINE, register_retrained, side_by_side
+from costloom.registry import bundles, ledger
+from costloom.registry.approvals import with_standing_permission
 from costloom.registry.jobs import Registry
-from costloom.registry.runs import is_compatible, with_served_interface
-from costloom.registry.versions import NEW_VERSION, RUN_ORDER
-from costloom.retraining.attempts import READY, Attempts, RetrainingPolicy
+from costloom.retraining.attempts import DEFAULT_POLICY, Attempts, RetrainingPolicy
 from costloom.retraining.jobs import run_retraining
 from costloom.schemas import PREDICTED, SERIES, TABLES
 from costloom.serving import jobs as serving
-from costloom.serving.log import stored_log
-from costloom.serving.requests import CURRENT_COST, REQUEST_ID, is_scored
+from costloom.serving.log import REQUEST_ID, stored_log
+from costloom.serving.requests import CURRENT_COST, is_scored
 from costloom.session import checkpointed
-from costloom.sources.store import StoredTable
-from costloom.sources.tables import read_table
+from costloom.sources import files
+from costloom.sources.tables import read_optional_table, read_table
 
-# A deployment serves a line on the cost index, so that is what the lifecycle retrains.
-_LEARNER = SeriesLines()
 
-
-def stored_bundles(spark: SparkSession, state_dir: str) -> StoredTable:
-    """Every exported version as a deployment row: manifest, model and profile. None is changed."""
-    return StoredTable(spark, f"{state_dir}/bundles", [SERIES, "model_version"], "json")
-
-
-def serving_deployments(registry: Registry, bundles: StoredTable) -> DataFrame:
+def serving_deployments(registry: Registry, bundle_dir: str) -> DataFrame:
     """The deployments, with the champion's bundle in place of each one that has been replaced."""
     original = registry.deployments
-    if not bundles.exists():
+    if not files.exists(original.sparkSession, bundle_dir):
         return original
     champions = registry.aliases.read().withColumnRenamed(ledger.CHAMPION, "model_version")
-    promoted = bundles.read().join(champions, list(bundles.keys), "left_semi")
+    promoted = (
+        bundles.load_bundles(original.sparkSession, bundle_dir)
+        .join(champions, list(bundles.VERSION), "left_semi")
+        .join(original.select(SERIES, "telemetry_model"), SERIES)
+        .select(*original.columns)
+    )
     return checkpointed(original.join(promoted, SERIES, "left_anti").unionByName(promoted))
 
 
 def run_lifecycle(
-    spark: SparkSession, data_dir: str, state_dir: str, gate: PromotionGate = DEFAULT_GATE
+    spark: SparkSession, data_dir: str, state_dir: str, policy: RetrainingPolicy = DEFAULT_POLICY
 ) -> DataFrame:
     """Run one turn, and return per series what happened and its champion's latest forecast."""
-    table = partial(read_table, spark, data_dir)
-    registry = Registry(table("deployments"), f"{state_dir}/registry", gate)
-    bundles = stored_bundles(spark, state_dir)
-    deployments = serving_deployments(registry, bundles)
+    table, bundle_dir = partial(read_table, spark, data_dir), f"{state_dir}/bundles"
+    registry = Registry(table("deployments"), f"{state_dir}/registry", policy.gate)
+    deployments = serving_deployments(registry, bundle_dir)
 
     serving.import_log(table("prediction_log"), state_dir)
     outcomes = serving.score_and_log(table("score_requests"), deployments, state_dir)
     completed = serving.record_actuals(table("actual_reports"), state_dir)
 
-    attempts = run_retraining(
-        stored_log(spark, state_dir).read(),
-        deployments,
-        partial(table, "hourly_metrics"),
-        f"{state_dir}/retraining",
-        RetrainingPolicy(gate=gate, learners=[_LEARNER]),
-    )
-    tracked = table("model_runs")
-    ready = checkpointed(_ready_runs(attempts, deployments, tracked))
-    runs = _register(registry, ready.where("contract_compatible"), tracked)
+    log, read_hourly = stored_log(spark, state_dir).read(), partial(table, "hourly_metrics")
+    attempts = run_retraining(log, deployments, read_hourly, f"{state_dir}/retraining", policy)
+    challengers = register_retrained(attempts, registry, table("model_runs"))
+    servable = challengers.where((F.col("run_name") == LINE) & (F.col("outcome") == APPROVED))
+    runs = servable.to(TABLES["model_runs"])
+
     # The bundle comes first, so that no alias ever points at a version that can't be served.
-    bundles.insert_new(_bundles(runs, attempts, deployments))
-    entries = registry.promote(runs)
+    bundles.export_bundles(_as_deployments(runs, attempts, deployments), bundle_dir)
+    approvals = read_optional_table(spark, data_dir, "promotion_approvals")
+    entries = registry.promote(with_standing_permission(runs, approvals))
+    entries = entries.unionByName(registry.approve(approvals))
 
     steps = (
         completed.groupBy(SERIES).agg(F.count("*").alias("recorded_actuals")),
-        attempts.report.select(
-            SERIES, "monitoring_decision", "job_status", "champion_test_mae", "candidate_test_mae"
-        ),
-        ready.select(SERIES, "contract_compatible"),
-        entries.select(SERIES, ledger.CANDIDATE, ledger.DECISION),
+        attempts.report.select(SERIES, "monitoring_decision", "job_status"),
+        side_by_side(challengers),
+        entries.groupBy(SERIES).agg(F.max_by(ledger.DECISION, ledger.ENTRY).alias(ledger.DECISION)),
         registry.aliases.read().select(SERIES, ledger.CHAMPION, ledger.PREVIOUS_CHAMPION),
-        _latest_forecasts(outcomes, serving_deployments(registry, bundles)),
+        _latest_forecasts(outcomes, serving_deployments(registry, bundle_dir)),
     )
     summary = deployments.select(SERIES)
     for step in steps:
@@ -93,46 +84,8 @@ def run_lifecycle(
     return summary.fillna(0, ["recorded_actuals", "scored_requests"])
 
 
-def _ready_runs(attempts: Attempts, deployments: DataFrame, tracked: DataFrame) -> DataFrame:
-    """The challengers that passed the gate as tracked runs, with ``contract_compatible``.
-
-    A run's id comes from its training data, so the same data is never registered twice. The
-    permission to promote is the one that the operator gave on the series' latest tracked run.
-    """
-    permissions = tracked.groupBy(SERIES).agg(
-        F.max_by("allow_promotion", F.struct(*RUN_ORDER)).alias("allow_promotion")
-    )
-    runs = (
-        attempts.report.where(F.col("job_status") == READY)
-        .join(permissions, SERIES, "left")
-        .withColumns(
-            {
-                RUN_ID: F.xxhash64(SERIES, "dataset_fingerprint"),
-                "run_name": F.col("selected_candidate"),
-                "status": F.lit(FINISHED),
-                "started_at": F.col("started_at_utc"),
-                "test_mae": F.col("candidate_test_mae"),
-                "feature_names": F.lit(list(_LEARNER.features)),
-                "output_name": F.lit(PREDICTED),
-                ledger.CANDIDATE: F.lit(None).cast("string"),
-            }
-        )
-    )
-    return with_served_interface(runs, deployments).select(
-        *TABLES["model_runs"].names, is_compatible().alias("contract_compatible")
-    )
-
-
-def _register(registry: Registry, runs: DataFrame, tracked: DataFrame) -> DataFrame:
-    """The runs with their new versions, which avoid those that tracked runs already carry."""
-    runs = runs.select(*tracked.columns)
-    registered = registry.register(runs.unionByName(tracked.dropna(subset=ledger.CANDIDATE)))
-    versions = registered.select(RUN_ID, F.col(NEW_VERSION).cast("string").alias(ledger.CANDIDATE))
-    return checkpointed(runs.drop(ledger.CANDIDATE).join(versions, RUN_ID))
-
-
-def _bundles(runs: DataFrame, attempts: Attempts, deployments: DataFrame) -> DataFrame:
-    """A deployment row for each run, with a fresh profile of the rows that it learned from."""
+def _as_deployments(runs: DataFrame, attempts: Attempts, deployments: DataFrame) -> DataFrame:
+    """A deployment row for each line, with a fresh profile of the rows that it learned from."""
     learned_from = attempts.rows.where(~in_split(TEST)).join(runs, SERIES, "left_semi")
     manifests = runs.select(
         SERIES,
@@ -140,13 +93,9 @@ def _bundles(runs: DataFrame, attempts: Attempts, deployments: DataFrame) -> Dat
         F.col("feature_names").alias("input_features"),
         "output_name",
         F.col("test_mae").alias("production_test_mae"),
-    ).join(deployments.select(SERIES, "registered_model", "model_alias", "telemetry_model"), SERIES)
-    documents = profile_documents(build_profiles(learned_from), manifests).select(SERIES, PROFILE)
-    return (
-        manifests.join(fit_lines(learned_from), SERIES)
-        .join(documents, SERIES, "left")
-        .select(*TABLES["deployments"].names)
-    )
+    ).join(deployments.select(SERIES, "registered_model", "model_alias"), SERIES)
+    profiled = bundles.with_fresh_profiles(manifests, learned_from)
+    return profiled.join(fit_lines(learned_from), SERIES)
 
 
 def _latest_forecasts(outcomes: DataFrame, deployments: DataFrame) -> DataFrame:

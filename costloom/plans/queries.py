@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from costloom.plans.experiment import run_experiment
+from costloom.plans.experiment import leading_features, run_experiment, tracked_runs
 from costloom.plans.lifecycle import run_lifecycle
 from costloom.plans.readiness import fleet_readiness
+from costloom.plans.registration import register_retrained, side_by_side
+from costloom.registry.jobs import Registry
+from costloom.retraining.jobs import run_retraining
 from costloom.session import scratch_folder
 from costloom.sources.tables import read_table
 
@@ -22,6 +27,21 @@ def model_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_experiment(hourly, scratch_folder(spark, "experiment"))
 
 
+def tree_feature_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five features that each of the experiment's tree models relies on most."""
+    hourly = read_table(spark, data_dir, "hourly_metrics")
+    return leading_features(tracked_runs(hourly, scratch_folder(spark, "experiment")))
+
+
+def register_retrained_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each retrained series' line and trees get towards serving, and their versions."""
+    table, output_dir = partial(read_table, spark, data_dir), scratch_folder(spark, "registration")
+    deployments, read_hourly = table("deployments"), partial(table, "hourly_metrics")
+    attempts = run_retraining(table("prediction_log"), deployments, read_hourly, output_dir)
+    registry = Registry(deployments, f"{output_dir}/registry")
+    return side_by_side(register_retrained(attempts, registry, table("model_runs")))
+
+
 def model_lifecycle_loop(spark: SparkSession, data_dir: str) -> DataFrame:
     """What one turn from scoring to promotion and back does for each deployed series."""
     return run_lifecycle(spark, data_dir, scratch_folder(spark, "lifecycle"))

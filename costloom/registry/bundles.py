@@ -1,66 +1,189 @@
-"""Model bundles that were exported as folders, read back as deployments.
+"""Model bundles: a folder per series and version, from which a deployment is made.
 
-A bundle is a folder with a ``deployment_manifest.json`` and, usually, a ``reference_profile.json``.
-It belongs to the series of the ``series_id=N`` folder above it, or to series 0 if there is none.
+A bundle holds ``deployment_manifest.json`` and, usually, ``model.json`` and
+``reference_profile.json``. The manifest is put there last, and without it a folder is no bundle. A
+bundle belongs to the series of the ``series_id=N`` folder above it, or else to series 0.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costloom.errors import DataQualityError
+from costloom.functions.numeric import finite
+from costloom.models.linear import line_forecast
+from costloom.monitoring import profiles
 from costloom.monitoring.profiles import PROFILE
 from costloom.operators.ordering import top_rows
+from costloom.operators.partitioning import spread_over_cores
 from costloom.schemas import SERIES, TABLES
+from costloom.serving.requests import FORECAST_HORIZON
 from costloom.session import checkpointed
-from costloom.sources.files import require_path
-from costloom.sources.folders import decoded_path
+from costloom.sources.files import qualified, require_path
+from costloom.sources.folders import arrow_file_system, decoded_path
 
-MANIFEST_FILE = "deployment_manifest.json"
+MODEL_FILE = "model.json"
 PROFILE_FILE = "reference_profile.json"
+MANIFEST_FILE = "deployment_manifest.json"
+VERSION = (SERIES, "model_version")
+
+# The cost index that a freshly loaded model is tried on.
+PROBE_COST = 24.397998
 
+_FILES = (MODEL_FILE, PROFILE_FILE, MANIFEST_FILE)
+_MODEL = "intercept double, slope double"
 _MANIFEST = (
     "registered_model string, alias string, model_version string, input_schema string, "
-    "output string, production_test_mae double, intercept double, slope double"
+    "output string, production_test_mae double, forecast_horizon string"
 )
-_REQUIRED = ("registered_model", "model_alias", "model_version", "input_features", "output_name")
+_REQUIRED = (*profiles.MODEL_NAMES, "input_features", "output_name")
 
 
-def read_bundles(spark: SparkSession, folder: str) -> DataFrame:
-    """The bundle with the highest version of each series, as a row of the deployments table.
+def with_fresh_profiles(deployments: DataFrame, learned_from: DataFrame) -> DataFrame:
+    """Replace each profile by one of the given modelling rows, or by null if they are too few."""
+    documents = profiles.profile_documents(profiles.build_profiles(learned_from), deployments)
+    return deployments.drop(PROFILE).join(profiles.as_json(documents), SERIES, "left")
+
 
-    A manifest without ``intercept`` and ``slope`` stands for persistence. One that is unreadable
-    or incomplete is an error, whereas a bad profile is left for the deployment check to report.
+def export_bundles(deployments: DataFrame, folder: str) -> DataFrame:
+    """Have the executors write a bundle for each row, and return its ``export_status``.
+
+    That is ``written``, ``exists`` for a version that has a bundle and keeps it, or ``no_version``.
+    """
+    root = qualified(deployments.sparkSession, folder)
+    file_system, base = arrow_file_system(root)
+    file_system.create_dir(base)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            statuses = [
+                _write_bundle(file_system, f"{base}/{row['place']}", row["texts"])
+                if row["model_version"]
+                else "no_version"
+                for row in batch.to_pylist()
+            ]
+            versions = batch.select(list(VERSION))
+            yield versions.append_column("export_status", pa.array(statuses, pa.string()))
+
+    model = _document(F.col("intercept"), F.col("slope"))
+    texts = F.array(model, PROFILE, _manifest()).alias("texts")
+    bundles = spread_over_cores(deployments.select(*VERSION, _place(), texts), *VERSION)
+    schema = "series_id long, model_version string, export_status string"
+    return checkpointed(bundles.mapInArrow(write, schema))
+
+
+def _place() -> Column:
+    """A bundle's folder. A version that is no safe file name gets a digest as its name."""
+    version = F.col("model_version")
+    name = F.when(version.rlike(r"\A[0-9a-z_.-]{1,60}\z"), version).otherwise(F.sha2(version, 256))
+    return F.format_string("series_id=%d/version=%s", F.col(SERIES), name).alias("place")
+
+
+def _document(*fields: Column) -> Column:
+    return F.to_json(F.struct(*fields), {"pretty": "true", "ignoreNullFields": "false"})
+
+
+def _manifest() -> Column:
+    names = F.array_distinct(F.array_compact("input_features"))
+    return _document(
+        F.col("registered_model"),
+        F.col("model_alias").alias("alias"),
+        F.col("model_version"),
+        F.map_from_arrays(names, F.transform(names, lambda _: F.lit("float64"))).alias(
+            "input_schema"
+        ),
+        F.col("output_name").alias("output"),
+        finite("production_test_mae").alias("production_test_mae"),
+        F.lit(FORECAST_HORIZON).alias("forecast_horizon"),
+    )
+
+
+def _write_bundle(file_system: fs.FileSystem, folder: str, texts: list[str | None]) -> str:
+    if file_system.get_file_info(f"{folder}/{MANIFEST_FILE}").is_file:
+        return "exists"
+    file_system.create_dir(folder)
+    for name, text in zip(_FILES, texts):
+        if text is not None:
+            unfinished = f"{folder}/_{uuid.uuid4().hex}"
+            with file_system.open_output_stream(unfinished) as stream:
+                stream.write(text.encode())
+            file_system.move(unfinished, f"{folder}/{name}")
+    return "written"
+
+
+def load_bundles(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ``bundle`` below a folder, with the columns of a deployment and its horizon.
+
+    Without a model file, ``intercept`` and ``slope`` are the manifest's, and else those of
+    persistence. A manifest or model file that is unreadable or incomplete is an error, whereas a
+    bad profile is left for the deployment check to report.
     """
     require_path(spark, folder, "The folder of bundles")
     texts = spark.read.text(
-        folder,
-        wholetext=True,
-        pathGlobFilter=f"{{{MANIFEST_FILE},{PROFILE_FILE}}}",
-        recursiveFileLookup=True,
+        folder, wholetext=True, pathGlobFilter=f"{{{','.join(_FILES)}}}", recursiveFileLookup=True
     ).withColumn("path", decoded_path())
 
     def text_of(file_name: str) -> Column:
         return F.max(F.when(F.col("path").endswith(file_name), F.col("value")))
 
+    def coefficient(name: str, persistence: float) -> Column:
+        stated = F.coalesce(F.from_json(text_of(MANIFEST_FILE), _MODEL)[name], F.lit(persistence))
+        saved = F.from_json(text_of(MODEL_FILE), _MODEL)[name]
+        return F.when(text_of(MODEL_FILE).isNull(), stated).otherwise(saved).alias(name)
+
     series = F.regexp_extract("bundle", r"/series_id=(-?\d+)/", 1).try_cast("long")
     bundles = checkpointed(
         texts.groupBy(F.regexp_extract("path", r"\A.*/", 0).alias("bundle"))
         .agg(
+            F.bool_or(F.col("path").endswith(MANIFEST_FILE)).alias("is_bundle"),
             F.from_json(text_of(MANIFEST_FILE), _MANIFEST).alias("manifest"),
             text_of(PROFILE_FILE).alias(PROFILE),
+            coefficient("intercept", 0.0),
+            coefficient("slope", 1.0),
         )
-        .select("bundle", series.alias(SERIES), PROFILE, "manifest.*")
+        .where("is_bundle")
+        .select("bundle", series.alias(SERIES), PROFILE, "intercept", "slope", "manifest.*")
         .withColumn("input_features", F.json_object_keys("input_schema"))
         .withColumnsRenamed({"alias": "model_alias", "output": "output_name"})
-        .fillna({SERIES: 0, "intercept": 0.0, "slope": 1.0})
+        .fillna({SERIES: 0})
     )
-    if faulty := bundles.where(F.greatest(*map(F.isnull, _REQUIRED))).select("bundle").first():
-        raise DataQualityError(f"The bundle {faulty.bundle} has no complete {MANIFEST_FILE}")
+    is_faulty = F.greatest(*map(F.isnull, [*_REQUIRED, "intercept", "slope"]))
+    if faulty := bundles.where(is_faulty).select("bundle").first():
+        raise DataQualityError(f"The bundle {faulty.bundle} has no complete manifest and model")
+    return bundles
+
 
+def read_bundles(spark: SparkSession, folder: str) -> DataFrame:
+    """The bundle with the highest version of each series, as a row of the deployments table."""
     newest_first = [F.col("model_version").try_cast("long").desc(), F.desc("bundle")]
-    schema = TABLES["deployments"]
-    no_model = F.lit(None).cast(schema["telemetry_model"].dataType)
-    newest = top_rows(bundles, [SERIES], newest_first, 1)
-    return newest.withColumn("telemetry_model", no_model).select(*schema.names)
+    newest = top_rows(load_bundles(spark, folder), [SERIES], newest_first, 1)
+    return newest.to(TABLES["deployments"])
+
+
+def export_and_verify(deployments: DataFrame, folder: str) -> DataFrame:
+    """Export the deployments, then load, check and try each bundle as a deployment would."""
+    statuses = export_bundles(deployments, folder)
+    loaded = load_bundles(deployments.sparkSession, folder).join(statuses, list(VERSION))
+    tried = loaded.join(profiles.check_deployments(loaded), SERIES)
+    return (
+        deployments.select(SERIES)
+        .join(tried, SERIES, "left")
+        .select(
+            SERIES,
+            F.col("bundle").isNotNull().alias("exported"),
+            *_REQUIRED,
+            "production_test_mae",
+            "forecast_horizon",
+            "problem",
+            "bin_count",
+            "reference_sample_count",
+            finite(line_forecast(F.lit(PROBE_COST))).alias("test_prediction"),
+            "export_status",
+        )
+    )

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from costloom.operators.joins import attach
+from costloom.operators.projection import no_rows
 from costloom.registry import ledger, versions
+from costloom.registry.approvals import decide_approvals
 from costloom.registry.gate import DEFAULT_GATE, RUN_ID, PromotionGate
+from costloom.registry.ledger import APPROVAL_ID, CANDIDATE
+from costloom.registry.runs import with_served_interface
 from costloom.registry.versions import NEW_ROLE, NEW_VERSION
-from costloom.schemas import SERIES
+from costloom.schemas import SERIES, TABLES
 from costloom.sources.store import StoredTable
 
 
@@ -26,9 +32,10 @@ class Registry:
         """Open the registry, giving each deployed series that has no champion its deployed one."""
         spark = deployments.sparkSession
         self.deployments = deployments
+        self.folder = folder
         self.gate = gate
         self.versions = StoredTable(spark, f"{folder}/versions", keys=[RUN_ID])
-        self.ledger = StoredTable(spark, f"{folder}/ledger", keys=[RUN_ID])
+        self.ledger = StoredTable(spark, f"{folder}/ledger", keys=[RUN_ID, APPROVAL_ID])
         self.aliases = StoredTable(spark, f"{folder}/aliases", keys=[SERIES])
 
         newcomers = ledger.initial_aliases(deployments)
@@ -63,18 +70,19 @@ class Registry:
             (F.col(NEW_VERSION) == F.col("newest")).alias("is_challenger"),
             "lifecycle_role",
         )
-        self._name_challengers(self.ledger.unseen(registered.where("is_challenger")))
+        self._name_challengers(self._not_entered(registered.where("is_challenger"), RUN_ID))
         return registered
 
+    def with_versions(self, runs: DataFrame) -> DataFrame:
+        """The runs, with the version that :meth:`register` gave to those that had none."""
+        version = F.coalesce(CANDIDATE, F.col(NEW_VERSION).cast("string"))
+        known = runs.join(self.versions.read().select(RUN_ID, NEW_VERSION), RUN_ID, "left")
+        return known.withColumn(CANDIDATE, version).select(*runs.columns)
+
     def decide(self, runs: DataFrame) -> DataFrame:
         """Enter the versioned runs that aren't in the ledger yet, and return their entries."""
-        aliases = self.aliases.read()
-        if self.ledger.exists():
-            overdue = ledger.changed_aliases(aliases, self.ledger.read())
-            if not overdue.isEmpty():
-                self.aliases.upsert(overdue)
-                aliases = self.aliases.read()
-        return self.ledger.append(ledger.decide(self.ledger.unseen(runs), aliases, self.gate))
+        waiting = with_served_interface(self._not_entered(runs, RUN_ID), self.deployments)
+        return self.ledger.append(ledger.decide(waiting, self._current_aliases(), self.gate))
 
     def apply(self, entries: DataFrame) -> None:
         """Move the aliases of the series that a batch of ledger entries concerns."""
@@ -86,6 +94,27 @@ class Registry:
         self.apply(entries)
         return entries
 
+    def approve(self, approvals: DataFrame) -> DataFrame:
+        """Enter and apply the approvals that aren't in the ledger yet, and return their entries."""
+        if not self.ledger.exists():
+            self.decide(no_rows(approvals.sparkSession, TABLES["model_runs"]))
+        waiting = self._not_entered(approvals, APPROVAL_ID)
+        decided = decide_approvals(waiting, self.ledger.read(), self._current_aliases())
+        entries = self.ledger.append(decided)
+        self.apply(entries)
+        return entries
+
+    def _not_entered(self, rows: DataFrame, key: str) -> DataFrame:
+        return replace(self.ledger, keys=[key]).unseen(rows)
+
+    def _current_aliases(self) -> DataFrame:
+        """The aliases, after catching up on entries that a stop kept from them."""
+        if self.ledger.exists():
+            overdue = ledger.changed_aliases(self.aliases.read(), self.ledger.read())
+            if not overdue.isEmpty():
+                self.aliases.upsert(overdue)
+        return self.aliases.read()
+
     def _name_challengers(self, challengers: DataFrame) -> None:
         aliases = self.aliases.read()
         version = F.col(NEW_VERSION).cast("string")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,14 +16,22 @@ from costloom.registry.gate import (
     has_valid_metrics,
     improvement,
 )
+from costloom.registry.runs import is_compatible
 from costloom.registry.versions import RUN_ORDER
 from costloom.schemas import SERIES
 
+APPROVAL_ID = "approval_id"
+COMPATIBLE = "contract_compatible"
 ENTRY = "entry_number"
 DECISION = "registry_decision"
 CANDIDATE = "candidate_version"
 CHAMPION = "champion_version"
 PREVIOUS_CHAMPION = "previous_champion_version"
+REJECTED = "candidate_rejected"
+
+# What an entry decided, and what it records about the run that it concerns.
+OUTCOME = (DECISION, CHAMPION, "champion_changed", PREVIOUS_CHAMPION)
+EVIDENCE = ("test_mae", "champion_test_mae", "improvement_percent", COMPATIBLE)
 
 
 def initial_aliases(deployments: DataFrame) -> DataFrame:
@@ -41,49 +51,55 @@ def initial_aliases(deployments: DataFrame) -> DataFrame:
 def decide(runs: DataFrame, aliases: DataFrame, gate: PromotionGate = DEFAULT_GATE) -> DataFrame:
     """The ledger entries that the versioned runs add, in order, to the state in ``aliases``.
 
-    A promotion takes a passed gate and an operator's permission. Neither depends on the current
-    champion, so the champion before a run is just the last earlier candidate that had both, and
-    no series needs to be replayed run by run.
+    ``runs`` come with their served interface, so that a later approval can see whether they fit.
     """
-    is_allowed = F.col("allow_promotion").eqNullSafe(True)
-    candidates = (
+    proposals = (
         finished(runs)
         .withColumn(CANDIDATE, F.trim(CANDIDATE))
         .where(has_valid_metrics() & (F.col(CANDIDATE) != ""))
-        .select(
-            SERIES,
-            *RUN_ORDER,
-            CANDIDATE,
-            "test_mae",
-            "champion_test_mae",
-            gate.passes().alias("is_approved"),
-            F.when(gate.passes() & is_allowed, F.col(CANDIDATE)).alias("winner"),
+        .withColumns(
+            {
+                APPROVAL_ID: F.lit(None).cast("long"),
+                "improvement_percent": improvement(),
+                COMPATIBLE: is_compatible(),
+                "objection": F.when(~gate.passes(), REJECTED),
+            }
         )
     )
+    return enter(proposals, RUN_ORDER, aliases)
+
+
+def enter(proposals: DataFrame, order: Sequence[str], aliases: DataFrame) -> DataFrame:
+    """The entries for proposed versions, which win with ``allow_promotion`` and no ``objection``.
+
+    Neither depends on the current champion, so the champion before a proposal is just the last
+    earlier winner, and no series needs to be replayed step by step.
+    """
+    wins = F.col("objection").isNull() & F.col("allow_promotion").eqNullSafe(True)
+    subject = (RUN_ID, APPROVAL_ID, SERIES, CANDIDATE)
+    proposals = proposals.select(
+        *dict.fromkeys([*subject, *order, *EVIDENCE, "objection"]),
+        F.when(wins, F.col(CANDIDATE)).alias("winner"),
+    )
     start = aliases.dropna(subset=CHAMPION).select(SERIES, CHAMPION, ENTRY)
 
     winner, defender = F.col("winner"), F.coalesce("previous_winner", CHAMPION)
     is_promoted = winner.isNotNull() & (winner != defender)
     decision = (
-        F.when(~F.col("is_approved"), "candidate_rejected")
-        .when(winner.isNull(), "promotion_pending")
+        F.when(winner.isNull(), F.coalesce("objection", F.lit("promotion_pending")))
         .when(is_promoted, "candidate_promoted")
         .otherwise("already_champion")
     )
     return (
-        ranked(candidates, [SERIES], RUN_ORDER, carry=["winner"])
+        ranked(proposals, [SERIES], order, carry=["winner"])
         .join(start, SERIES)
         .select(
-            RUN_ID,
-            SERIES,
-            CANDIDATE,
+            *subject,
             decision.alias(DECISION),
             F.coalesce(winner, defender).alias(CHAMPION),
             is_promoted.alias("champion_changed"),
             F.when(is_promoted, defender).alias(PREVIOUS_CHAMPION),
-            "test_mae",
-            "champion_test_mae",
-            improvement().alias("improvement_percent"),
+            *EVIDENCE,
             (F.col(ENTRY) + F.col(RANK)).alias(ENTRY),
         )
     )
@@ -93,11 +109,14 @@ def changed_aliases(aliases: DataFrame, entries: DataFrame) -> DataFrame:
     """The new alias rows of the series for which ``entries`` holds something not yet applied."""
     applied = aliases.select(SERIES, F.col(ENTRY).alias("applied"))
     role = (
-        F.when(F.col(DECISION) == "candidate_rejected", "rejected_challenger")
+        F.when(F.col(DECISION) == REJECTED, "rejected_challenger")
         .when(F.col(DECISION) == "promotion_pending", "approved_challenger")
         .otherwise("production_champion")
     )
 
+    # An approval that promotes nothing leaves the challenger as it was.
+    names_challenger = F.col(APPROVAL_ID).isNull() | F.col("champion_changed")
+
     def latest(value: Column) -> Column:
         return F.max_by(value, F.when(value.isNotNull(), F.col(ENTRY)))
 
@@ -108,8 +127,8 @@ def changed_aliases(aliases: DataFrame, entries: DataFrame) -> DataFrame:
         .agg(
             latest(F.col(CHAMPION)).alias(CHAMPION),
             latest(F.col(PREVIOUS_CHAMPION)).alias("replaced"),
-            latest(F.col(CANDIDATE)).alias("challenger_version"),
-            latest(role).alias("challenger_role"),
+            latest(F.when(names_challenger, F.col(CANDIDATE))).alias("challenger_version"),
+            latest(F.when(names_challenger, role)).alias("challenger_role"),
             F.count_if("champion_changed").alias("new_promotions"),
             F.max(ENTRY).alias(ENTRY),
         )

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from costloom.registry import gate, ledger, runs
+from costloom.forecasting.splits import TRAIN, in_split, split_rows
+from costloom.registry import bundles, gate, ledger, runs
 from costloom.registry.jobs import Registry
+from costloom.schemas import SERIES
 from costloom.session import scratch_folder
 from costloom.sources.tables import read_table, read_tables
 
@@ -46,7 +48,7 @@ def register_challengers(spark: SparkSession, data_dir: str) -> DataFrame:
 def registry_promotion_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored decision on each versioned run, with the champion that it leaves in place."""
     entries = _new_registry(spark, data_dir).decide(_runs(spark, data_dir))
-    return entries.drop("test_mae", "champion_test_mae", "improvement_percent", ledger.ENTRY)
+    return entries.select(gate.RUN_ID, SERIES, ledger.CANDIDATE, *ledger.OUTCOME)
 
 
 def registry_alias_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,3 +56,20 @@ def registry_alias_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     registry = _new_registry(spark, data_dir)
     registry.promote(_runs(spark, data_dir))
     return registry.aliases.read().drop(ledger.ENTRY)
+
+
+def approve_pending_challengers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of the operators' later approvals does to its series' champion."""
+    registry = _new_registry(spark, data_dir)
+    registry.decide(_runs(spark, data_dir))
+    entries = registry.approve(read_table(spark, data_dir, "promotion_approvals"))
+    subject = (ledger.APPROVAL_ID, SERIES, ledger.CANDIDATE, gate.RUN_ID)
+    return entries.select(*subject, *ledger.OUTCOME)
+
+
+def deployment_bundle_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each champion as it loads from the bundle that it was exported to, with a fresh profile."""
+    deployments, hourly = read_tables(spark, data_dir, "deployments", "hourly_metrics")
+    champions = bundles.with_fresh_profiles(deployments, split_rows(hourly).where(in_split(TRAIN)))
+    folder = scratch_folder(spark, "bundles")
+    return bundles.export_and_verify(champions, folder).drop("export_status")

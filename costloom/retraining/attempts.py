@@ -17,6 +17,7 @@ from costloom.models.linear import line_forecast
 from costloom.models.selection import DEFAULT_CANDIDATES, Selection, select_challengers
 from costloom.operators.joins import broadcast_if_small
 from costloom.operators.profiling import unordered_fingerprint
+from costloom.operators.projection import no_rows
 from costloom.registry.gate import DEFAULT_GATE, PromotionGate, improvement
 from costloom.schemas import COST, SERIES, TABLES, TARGET, TIME
 from costloom.session import checkpointed
@@ -63,7 +64,7 @@ def attempt_retraining(
     status = checkpointed(status)
     triggered = status.where("trigger_retraining").select(SERIES)
     if triggered.isEmpty():
-        hourly = status.sparkSession.createDataFrame([], TABLES["hourly_metrics"]).limit(0)
+        hourly = no_rows(status.sparkSession, TABLES["hourly_metrics"])
     else:
         hourly = read_hourly().join(broadcast_if_small(triggered), SERIES, "left_semi")
 
@@ -80,11 +81,16 @@ def attempt_retraining(
         .otherwise("candidate_rejected")
     )
     has_candidate = F.col("selected_candidate").isNotNull()
+    features = [
+        F.when(F.col("selected_candidate") == learner.name, F.lit(list(learner.features)))
+        for learner in policy.learners
+    ]
     report = (
         stages.join(_evaluations(rows, deployments, selection), SERIES, "left")
         .withColumn("test_mae", F.col("candidate_test_mae"))
         .withColumns(
             {
+                "candidate_features": F.coalesce(*features),
                 "improvement_percent": improvement(),
                 "gate_decision": F.when(has_candidate, policy.gate.decision()),
                 "gate_reason": F.when(has_candidate, policy.gate.reason()),
@@ -106,10 +112,8 @@ def _stages(status: DataFrame, spans: DataFrame, minimum_rows: int) -> DataFrame
         .otherwise(EVALUATED)
     )
     return status.join(spans, SERIES, "left").select(
-        SERIES,
+        *status.drop("decision", "trigger_retraining").columns,
         F.col("decision").alias("monitoring_decision"),
-        "trigger_reasons",
-        "observations",
         stage.alias("stage"),
         raw_rows.alias("raw_hourly_rows"),
     )

@@ -38,7 +38,7 @@ def publish_datasets(log: DataFrame, deployments: DataFrame, output_dir: str) ->
 
 def audit_reports(spark: SparkSession, report_dir: str) -> StoredTable:
     """The audit trail: one JSON report per attempt, in a folder named by the id of its job."""
-    keys = ["job_id", SERIES]
+    keys = ["attempt_id", SERIES]
     return StoredTable(spark, f"{report_dir}/reports", keys, "json", partition_by=["job_id"])
 
 
@@ -53,12 +53,28 @@ def run_retraining(
     """Monitor every deployment, retrain where needed, and write an audit report for each.
 
     ``job_id`` is reduced to characters that are safe in a file name, and is random if none is
-    left. A model is saved and handed on only for the series for which it is ready, and only their
-    reports name it.
+    left. It may be used again, as every run has an ``attempt_id`` of its own.
     """
-    job_id = re.sub("[^0-9A-Za-z_-]", "", job_id or "") or str(uuid.uuid4())
-    started_at = datetime.now(UTC)
     status = recommend_retraining(log, deployments)
+    attempts = retrain_and_save(status, deployments, read_hourly, report_dir, policy, job_id)
+    audit_reports(log.sparkSession, report_dir).append(attempts.report)
+    return attempts
+
+
+def retrain_and_save(
+    status: DataFrame,
+    deployments: DataFrame,
+    read_hourly: Callable[[], DataFrame],
+    report_dir: str,
+    policy: RetrainingPolicy = DEFAULT_POLICY,
+    job_id: str | None = None,
+) -> Attempts:
+    """Make the attempts that ``status`` asks for, and stamp their reports.
+
+    A model is saved and handed on only for the series for which it is ready, and only their reports
+    name it.
+    """
+    attempt_id, started_at = str(uuid.uuid4()), datetime.now(UTC)
     attempts = attempt_retraining(status, deployments, read_hourly, policy)
 
     ready_candidate = F.when(F.col("job_status") == READY, F.col("selected_candidate"))
@@ -73,11 +89,11 @@ def run_retraining(
     ]
     report = attempts.report.withColumns(
         {
-            "job_id": F.lit(job_id),
+            "job_id": F.lit(re.sub("[^0-9A-Za-z_-]", "", job_id or "") or attempt_id),
+            "attempt_id": F.lit(attempt_id),
             "model_path": F.coalesce(*paths, F.lit(None).cast("string")),
             "started_at_utc": F.lit(started_at),
             "finished_at_utc": F.lit(datetime.now(UTC)),
         }
     )
-    audit_reports(log.sparkSession, report_dir).insert_new(report)
     return replace(attempts, report=report, models=ready)

@@ -6,11 +6,23 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from costloom.retraining import datasets, jobs
+from costloom.monitoring.checks import CHECKED_AT
+from costloom.monitoring.jobs import record_due_checks
+from costloom.retraining import datasets, jobs, schedule
 from costloom.schemas import SERIES
 from costloom.session import scratch_folder
 from costloom.sources.tables import read_table, read_tables
 
+_PROGRESS = (
+    "monitoring_decision",
+    "stage",
+    "raw_hourly_rows",
+    "test_samples",
+    "champion_test_mae",
+    "selected_candidate",
+    "candidate_test_mae",
+)
+
 
 def _production(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return read_tables(spark, data_dir, "prediction_log", "deployments")
@@ -39,14 +51,14 @@ def retraining_job(spark: SparkSession, data_dir: str) -> DataFrame:
     read_hourly = partial(read_table, spark, data_dir, "hourly_metrics")
     report_dir = scratch_folder(spark, "retraining")
     attempts = jobs.run_retraining(*_production(spark, data_dir), read_hourly, report_dir)
-    return attempts.report.select(
-        SERIES,
-        "monitoring_decision",
-        "stage",
-        "raw_hourly_rows",
-        "test_samples",
-        "champion_test_mae",
-        "selected_candidate",
-        "candidate_test_mae",
-        "job_status",
-    )
+    return attempts.report.select(SERIES, *_PROGRESS, "job_status")
+
+
+def scheduled_retraining_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The report of the retraining attempt that each six-hourly check leads to."""
+    log, deployments = _production(spark, data_dir)
+    output_dir = scratch_folder(spark, "schedule")
+    record_due_checks(log, deployments, output_dir)
+    read_hourly = partial(read_table, spark, data_dir, "hourly_metrics")
+    reports = schedule.record_due_attempts(deployments, read_hourly, output_dir)
+    return reports.select(SERIES, CHECKED_AT, *_PROGRESS, "invalid_test_forecasts", "job_status")

@@ -130,4 +130,11 @@ TABLES = {
     "actual_reports": _struct(
         report_id=_LONG, prediction_id=_TEXT, actual_next_hour_cost=_DOUBLE, received_at=_TIME
     ),
+    "promotion_approvals": _struct(
+        approval_id=_LONG,
+        series_id=_LONG,
+        candidate_version=_TEXT,
+        allow_promotion=_FLAG,
+        decided_at=_TIME,
+    ),
 }

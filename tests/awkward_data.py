@@ -263,6 +263,15 @@ class _Tables:
             rows += [{**row, "prediction_id": pad + row["prediction_id"]} for pad in (" ", "\t")]
         return rows + [{**rows[1], "prediction_id": blank} for blank in ("", " ")]
 
+    def promotion_approvals(self) -> list[dict]:
+        def entry(approval_id: int) -> dict:
+            version = self.mostly(str(self.key(6)), "*", " * ", " 2 ", "", None, chance=0.25)
+            changes = {"series_id": self.key(22), "decided_at": at(self.key(20))}
+            allow = self.mostly(True, False, None)
+            return builders.approval(approval_id, version, allow, **changes)
+
+        return self.with_repeats([entry(number) for number in range(400)])
+
     def actual_reports(self) -> list[dict]:
         def entry(report_id: int) -> dict:
             row = builders.report(report_id, self.key(400), self.double(), 20 * self.key(210))

@@ -22,6 +22,7 @@ def data_dir(spark, tmp_path_factory):
         "hourly_metrics": builders.daily_cycle(60),
         "deployments": [builders.deployment()],
         "model_runs": [builders.run(1)],
+        "promotion_approvals": [builders.approval(1, "2")],
         "score_requests": [builders.request(1, builders.cost_body(5))],
         "prediction_log": [builders.document(1, prediction_timestamp_utc=long_ago)],
         "actual_reports": [builders.report(1, 1, 2.0, 70)],
@@ -55,6 +56,10 @@ def test_every_query_is_listed_with_a_one_line_purpose(capsys):
         ("score --data {0}", "prediction_log"),
         ("record-actuals --data {0}", "report_outcomes"),
         ("check --data {0} --run-once --interval-seconds 60", "checks"),
+        ("check --data {0} --run-once --retrain", "attempts"),
+        ("cost-history --input {0}/cost_history.csv --single-line", "cost_history"),
+        ("retrain --data {0} --register", "registered_models"),
+        ("approve --data {0}", "ledger"),
         ("datasets --data {0}", "acceptance"),
         ("retrain --data {0} --minimum-rows 50 --minimum-improvement 5", "reports"),
         ("promote --data {0}", "versions"),
@@ -117,6 +122,13 @@ def test_the_clean_series_of_the_telemetry_job_can_be_split(tmp_path, output_dir
     assert len(list(Path(output_dir).glob("splits/*/split_name=*"))) == 3
 
 
+def test_exported_champions_can_be_deployed_again(spark, data_dir, output_dir):
+    assert cli.main(["export", "--data", str(data_dir), "--output", output_dir]) == 0
+    assert cli.main(["deploy", "--input", f"{output_dir}/bundles", "--output", output_dir]) == 0
+    checked = QUERIES["deployment_check"](spark, output_dir)
+    assert lookup(checked, "series_id", "usable", "reference_sample_count") == {1: (True, 40)}
+
+
 def test_ticks_fall_on_multiples_of_the_interval(monkeypatch):
     waits = []
     monkeypatch.setattr(cli.time, "time", lambda: 130.0)

@@ -3,11 +3,12 @@
 import pytest
 
 from costloom.errors import DataQualityError
-from costloom.registry.bundles import read_bundles
+from costloom.registry.approvals import with_standing_permission
+from costloom.registry.bundles import export_and_verify, read_bundles
 from costloom.registry.gate import PromotionGate, judge_runs
 from costloom.registry.jobs import Registry
 from costloom.sources.tables import read_tables
-from tests.builders import deployment, manifest, profile, run
+from tests.builders import approval, deployment, manifest, profile, run
 from tests.support import INF, NAN, assert_same_rows, at, lookup, records, table, write_files
 
 
@@ -89,6 +90,71 @@ def test_decisions_that_a_stop_kept_from_the_aliases_are_caught_up(spark, regist
     assert aliases == {1: ("2", "1", "approved_challenger", 1), 2: ("1", None, None, 0)}
 
 
+def approvals(spark, *rows):
+    return table(spark, "promotion_approvals", rows)
+
+
+def test_a_run_is_promoted_under_the_version_that_registration_gave_it(spark, registry):
+    unversioned = runs(spark, run(1))
+    registry.register(unversioned)
+    entries = registry.promote(registry.with_versions(unversioned))
+    assert lookup(entries, "candidate_version", "registry_decision") == {"2": "candidate_promoted"}
+
+
+def test_later_approvals_promote_only_what_passed_and_fits(spark, registry):
+    changes = [{}, {}, {"test_mae": 30.0}, {"output_name": "other"}]
+    pending = [
+        run(n, candidate_version=str(n), allow_promotion=False, **changed)
+        for n, changed in enumerate(changes, 2)
+    ]
+    registry.promote(runs(spark, *pending))
+    cases = [
+        (approval(1, "3", allow=None), "promotion_pending", "1"),
+        (approval(2, " 3 "), "candidate_promoted", "3"),
+        (approval(3, "3"), "already_champion", "3"),
+        (approval(4, "2"), "candidate_promoted", "2"),
+        (approval(5, "4"), "candidate_rejected", "2"),
+        (approval(6, "5"), "incompatible", "2"),
+        (approval(7, None), "unknown_version", "2"),
+    ]
+    given = [row for row, _, _ in cases] + [approval(8, "*"), approval(9, "2", series_id=77)]
+    batches = [registry.approve(approvals(spark, *rows)) for rows in (given[:2] * 2, given, given)]
+    assert [batch.count() for batch in batches] == [2, 5, 0]
+
+    entered = registry.ledger.read().dropna(subset="approval_id")
+    decided = lookup(entered, "approval_id", "registry_decision", "champion_version")
+    assert decided == {row["approval_id"]: tuple(outcome) for row, *outcome in cases}
+    columns = "champion_version", "previous_champion_version", "challenger_version", "promotions"
+    aliases = lookup(registry.aliases.read(), "series_id", *columns)
+    assert aliases == {1: ("2", "3", "2", 2), 2: ("1", None, None, 0)}
+
+
+def test_a_standing_permission_can_be_withdrawn_or_refused_for_a_version(spark):
+    withdrawn = [approval(3, "*", series_id=2), approval(4, "*", False, series_id=2)]
+    given = approvals(spark, approval(1, "*"), approval(2, "7", False), *withdrawn)
+    versions = [(1, "6"), (1, "7"), (2, "6"), (3, "6")]
+    rows = [run(n, series_id=series, candidate_version=v) for n, (series, v) in enumerate(versions)]
+    permitted = with_standing_permission(runs(spark, *rows), given).where("allow_promotion")
+    assert [row.run_id for row in permitted.collect()] == [0]
+
+
+def test_a_bundle_is_written_once_and_an_unfinished_one_does_not_count(spark, tmp_path):
+    def export(slope):
+        odd = deployment(2, model_version="../Ü 1", input_features=["b", None, "a", "b"], slope=INF)
+        unversioned = deployment(3, model_version="")
+        rows = table(spark, "deployments", [deployment(1, slope=slope), odd, unversioned])
+        columns = "export_status", "model_version", "input_features", "test_prediction"
+        return lookup(export_and_verify(rows, str(tmp_path)), "series_id", *columns)
+
+    write_files(tmp_path, {f"series_id={n}/version=1/model.json": "{" for n in (1, 9)})
+    for slope, status in ((2.0, "written"), (3.0, "exists")):
+        assert export(slope) == {
+            1: (status, "1", ["estimated_cost_index"], 48.795996),
+            2: (status, "../Ü 1", ["b", "a"], None),
+            3: (None, None, None, None),
+        }
+
+
 def test_each_series_is_deployed_from_its_newest_bundle(spark, tmp_path):
     two_inputs = manifest(model_version="10", input_schema={"z": "x", "a": "x"}, slope=0.5)
     files = {

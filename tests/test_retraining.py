@@ -7,15 +7,22 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
+from costloom.forecasting.features import FEATURES
 from costloom.models.boosting import FULL_TREES, BoostedTrees, FittedTrees
 from costloom.models.linear import SeriesLines
 from costloom.models.saved import load_model
+from costloom.models.selection import DEFAULT_CANDIDATES
+from costloom.monitoring.jobs import attempt_due_checks
 from costloom.monitoring.profiles import check_deployments
-from costloom.plans import experiment, lifecycle
+from costloom.plans import experiment, lifecycle, registration
+from costloom.registry.bundles import read_bundles
+from costloom.registry.jobs import Registry
+from costloom.retraining import schedule
 from costloom.retraining.attempts import RetrainingPolicy
 from costloom.retraining.jobs import run_retraining
-from costloom.retraining.queries import retraining_job
+from costloom.schemas import COST, PREDICTED
 from costloom.serving.log import stored_log
 from costloom.sources.store import StoredTable
 from costloom.sources.tables import read_table, read_tables
@@ -34,23 +41,25 @@ from tests.support import (
 
 CALM, SHORT, FAULTY, IMPROVABLE, PERFECT, UNPERMITTED, INCOMPATIBLE = range(1, 8)
 LINES_ONLY = RetrainingPolicy(learners=[SeriesLines()])
+QUICK_TREES = RetrainingPolicy(learners=[replace(x, rounds=3) for x in DEFAULT_CANDIDATES])
 
 
 @pytest.fixture
 def data_dir(tmp_path):
-    """Seven deployments of persistence, all of which have degraded but the first."""
-    rising = range(0, 404, 2)
-    costs = {SHORT: rising[:-1], FAULTY: [-1, *rising], PERFECT: [5] * 202}
+    """Seven deployments of persistence, all of which have degraded but the first.
+
+    Most costs swing between 10 and 12, which a line or a tree foresees and persistence misses by 2.
+    """
+    swinging = [10, 12] * 101
+    costs = {SHORT: swinging[:-1], FAULTY: [-1, *swinging], PERFECT: [5] * 202}
     for series in range(1, 8):
         numbers = range(100 * series, 100 * series + (0 if series == CALM else 30))
         log = [builders.document(number, 15, 25, series_id=series) for number in numbers]
         output = "other" if series == INCOMPATIBLE else "predicted_next_hour_cost"
-        tracked = builders.run(
-            series, series_id=series, candidate_version="4", allow_promotion=series != UNPERMITTED
-        )
+        tracked = builders.run(series, series_id=series, candidate_version="4")
         add_file(tmp_path, "prediction_log", [*log, builders.document(series, series_id=series)])
         add_file(tmp_path, "deployments", [builders.deployment(series, output_name=output)])
-        add_file(tmp_path, "hourly_metrics", builders.hours(costs.get(series, rising), series))
+        add_file(tmp_path, "hourly_metrics", builders.hours(costs.get(series, swinging), series))
         add_file(tmp_path, "model_runs", [tracked])
         add_file(tmp_path, "actual_reports", [builders.report(series, series, 25.0, 70)])
         asked = builders.request(series, builders.cost_body(10), series)
@@ -65,7 +74,7 @@ def retrain(spark, data_dir, output_dir, policy, name=None):
 
 
 def test_every_attempt_is_audited_and_only_ready_models_are_kept(spark, data_dir, output_dir):
-    policy = RetrainingPolicy(learners=[SeriesLines(), replace(FULL_TREES, rounds=2)])
+    policy = RetrainingPolicy(learners=[SeriesLines(), replace(FULL_TREES, rounds=2, max_depth=0)])
     attempts = retrain(spark, data_dir, output_dir, policy, name="../night run")
     assert lookup(attempts.report, "series_id", "job_status", "raw_hourly_rows") == {
         CALM: ("skipped", None),
@@ -83,7 +92,7 @@ def test_every_attempt_is_audited_and_only_ready_models_are_kept(spark, data_dir
     assert len(lines) == len(reports) == 7
     ready, rejected = reports[IMPROVABLE], reports[PERFECT]
     assert ready["split_sizes"] == {"train": 140, "validation": 30, "test": 30}
-    assert ready["champion_test_metrics"] == {"sample_count": 30, "mae": 2, "rmse": 2, "bias": 2}
+    assert ready["champion_test_metrics"] == {"sample_count": 30, "mae": 2, "rmse": 2, "bias": 0}
     assert [entry["candidate"] for entry in ready["candidates"]] == ["full_trees", "series_line"]
     assert ready["dataset_fingerprint"] != rejected["dataset_fingerprint"]
     assert ready["gate_reason"] is None and "impossible" in rejected["gate_reason"]
@@ -93,9 +102,9 @@ def test_every_attempt_is_audited_and_only_ready_models_are_kept(spark, data_dir
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
-def test_attempts_get_as_far_as_their_statement_says(spark, request, folder):
+def test_attempts_get_as_far_as_their_statement_says(spark, request, output_dir, folder):
     data_dir = request.getfixturevalue(folder)
-    found = retraining_job(spark, data_dir).toArrow()
+    found = retrain(spark, data_dir, output_dir, QUICK_TREES).report.toArrow()
     expected = run_sql(load_statements()["retraining_stages"], data_dir)
     assert_same_tables(found.select(expected.column_names), expected)
     trained = [row for row in found.to_pylist() if row["selected_candidate"]]
@@ -121,27 +130,102 @@ def test_no_hourly_data_is_read_when_nothing_is_triggered(spark, tmp_path, outpu
     assert (report["monitoring_decision"], report["job_status"]) == ("wait_for_data", "skipped")
 
 
-def test_a_turn_promotes_what_is_better_compatible_and_permitted(spark, data_dir, output_dir):
-    columns = "contract_compatible", "registry_decision", "champion_version"
-    turn = lifecycle.run_lifecycle(spark, data_dir, output_dir)
-    assert lookup(turn, "series_id", "recorded_actuals", *columns, "predicted_next_hour_cost") == {
-        **dict.fromkeys([CALM, SHORT, FAULTY, PERFECT], (1, None, None, "1", 10)),
-        IMPROVABLE: (1, True, "candidate_promoted", "5", pytest.approx(12)),
-        UNPERMITTED: (1, True, "promotion_pending", "1", 10),
-        INCOMPATIBLE: (1, False, None, "1", 10),
+def test_attempts_under_one_job_id_all_keep_their_reports(spark, tmp_path, output_dir):
+    add_file(tmp_path, "prediction_log", [])
+    add_file(tmp_path, "deployments", [builders.deployment()])
+    add_file(tmp_path, "hourly_metrics", [])
+    retrain(spark, str(tmp_path), output_dir, LINES_ONLY, "nightly")
+    add_file(tmp_path, "prediction_log", [builders.document(n, 15, 25) for n in range(30)])
+    retrain(spark, str(tmp_path), output_dir, LINES_ONLY, "nightly")
+    reports = StoredTable.open(spark, f"{output_dir}/reports").read()
+    assert lookup(reports, "job_status", "job_id") == {"skipped": "nightly", "blocked": "nightly"}
+
+
+def test_every_check_is_an_attempt_and_a_failed_one_is_made_up_for(spark, tmp_path, output_dir):
+    def tick():
+        read_hourly = partial(read_table, spark, str(tmp_path), "hourly_metrics")
+
+        def follow_up(deployments):
+            schedule.record_due_attempts(deployments, read_hourly, output_dir, LINES_ONLY)
+
+        return attempt_due_checks(spark, str(tmp_path), output_dir, follow_up=follow_up)
+
+    # Ten years back, 20 bad forecasts per six hours: too few for the first check, enough after it.
+    start = -3650 * 24 * 60
+    for series in (1, 2):
+        minutes = range(start + series, start + 1080, 18)
+        log = [builders.document(minute, 15, 25, series_id=series) for minute in minutes]
+        add_file(tmp_path, "prediction_log", log)
+        add_file(tmp_path, "deployments", [builders.deployment(series)])
+    assert not tick()
+
+    # The second series runs down to nothing within its test hours, and its line goes on below that.
+    dwindling = [max(0, 380 - 2 * hour) for hour in range(202)]
+    add_file(tmp_path, "hourly_metrics", builders.hours([10, 12] * 101))
+    add_file(tmp_path, "hourly_metrics", builders.hours(dwindling, 2))
+    assert tick() and tick()
+    reports = records(schedule.attempt_records(spark, output_dir).read(), "series_id", "checked_at")
+    found = [(x["job_status"], x["raw_hourly_rows"], x["invalid_test_forecasts"]) for x in reports]
+    skipped, ready = ("skipped", None, None), ("candidate_ready", 202, 0)
+    unsound = ("failed", 202, 11)
+    assert found == [skipped, ready, ready, skipped, unsound, unsound]
+    assert [bool(report["model_path"]) for report in reports] == [x == ready for x in found]
+
+
+def test_better_models_get_a_version_once_whether_or_not_they_fit(spark, data_dir, output_dir):
+    deployments, tracked = read_tables(spark, data_dir, "deployments", "model_runs")
+    registry = Registry(deployments, output_dir)
+    attempts = retrain(spark, data_dir, output_dir, QUICK_TREES)
+    columns = "line_outcome", "line_version", "tree_outcome", "tree_version"
+    for _ in range(2):
+        challengers = registration.register_retrained(attempts, registry, tracked)
+        assert lookup(registration.side_by_side(challengers), "series_id", *columns) == {
+            **dict.fromkeys([IMPROVABLE, UNPERMITTED], ("approved", 5, "incompatible", 6)),
+            INCOMPATIBLE: ("incompatible", 5, "incompatible", 6),
+            PERFECT: ("rejected", None, "rejected", None),
+        }
+    aliases = lookup(registry.aliases.read(), "series_id", "champion_version", "challenger_version")
+    assert (aliases[IMPROVABLE], aliases[PERFECT]) == (("1", "6"), ("1", None))
+
+    stored = registration.registered_models(spark, output_dir).read()
+    own = stored.where(F.col("series_id") == IMPROVABLE)
+    extra = lookup(own, "candidate_version", "extra_features")
+    assert stored.count() == 6 and extra == {"5": [], "6": sorted(set(FEATURES) - {COST})}
+    hours = attempts.rows.where((F.col("series_id") == IMPROVABLE) & (F.col(COST) == 10))
+    for version in (5, 6):
+        model = registration.load_version(spark, output_dir, IMPROVABLE, version)
+        assert model.predict(hours).first()[PREDICTED] == pytest.approx(12)
+
+
+def test_a_challenger_waits_for_its_permission_and_then_serves(spark, data_dir, output_dir):
+    def turn(*columns):
+        summary = lifecycle.run_lifecycle(spark, data_dir, output_dir, QUICK_TREES)
+        return lookup(summary, "series_id", *columns, "champion_version", PREDICTED)
+
+    standing = [builders.approval(n, "*", n != UNPERMITTED, series_id=n) for n in range(1, 8)]
+    add_file(Path(data_dir), "promotion_approvals", standing)
+    improved = ("5", pytest.approx(12))
+    assert turn("recorded_actuals", "line_outcome", "tree_outcome", "registry_decision") == {
+        **dict.fromkeys([CALM, SHORT, FAULTY], (1, None, None, None, "1", 10)),
+        PERFECT: (1, "rejected", "rejected", None, "1", 10),
+        IMPROVABLE: (1, "approved", "incompatible", "candidate_promoted", *improved),
+        UNPERMITTED: (1, "approved", "incompatible", "promotion_pending", "1", 10),
+        INCOMPATIBLE: (1, "incompatible", "incompatible", None, "1", 10),
     }
-    bundles = lifecycle.stored_bundles(spark, output_dir)
-    exported = bundles.read()
+    exported = read_bundles(spark, f"{output_dir}/bundles")
     usable = lookup(check_deployments(exported), "series_id", "usable")
     assert usable == {IMPROVABLE: True, UNPERMITTED: True}
 
+    granted = builders.approval(9, "5", series_id=UNPERMITTED)
+    add_file(Path(data_dir), "promotion_approvals", [granted])
     newcomer = builders.request(99, builders.cost_body(20), IMPROVABLE)
     add_file(Path(data_dir), "score_requests", [newcomer])
-    again = lookup(lifecycle.run_lifecycle(spark, data_dir, output_dir), "series_id", *columns[1:])
-    assert (again[IMPROVABLE], again[UNPERMITTED]) == ((None, "5"), (None, "1"))
-    assert_same_rows(bundles.read(), exported)
+    again = turn("registry_decision")
+    assert again[IMPROVABLE] == (None, "5", pytest.approx(2))
+    assert again[UNPERMITTED] == ("candidate_promoted", *improved)
+    assert_same_rows(read_bundles(spark, f"{output_dir}/bundles"), exported)
     (logged,) = records(stored_log(spark, output_dir).read().where("model.version = '5'"))
-    assert logged["prediction"]["predicted_next_hour_cost"] == pytest.approx(22)
+    assert logged["prediction"][PREDICTED] == pytest.approx(2)
 
 
 def test_an_experiment_records_each_run_once(spark, output_dir):
@@ -168,3 +252,17 @@ def test_an_experiment_records_each_run_once(spark, output_dir):
     path, importances = runs["full_trees"]
     assert FittedTrees.load(path).importances() == pytest.approx(dict(importances))
     assert len(runs) == 4 and len(list(Path(output_dir, "models").iterdir())) == 3
+
+    leading = records(experiment.leading_features(stored), "model_name", "importance_rank")
+    most_first = sorted(importances, key=lambda entry: -entry[1])
+    assert [(row["feature"], row["importance"]) for row in leading[:5]] == most_first[:5]
+    unexplained = ["persistence", 0, False, "persistence_baseline", 0, None, None]
+    assert len(leading) == 16 and list(leading[5].values()) == unexplained
+
+
+def test_models_without_data_have_nothing_to_explain(spark, output_dir):
+    too_short = table(spark, "hourly_metrics", builders.hours([1, 2]))
+    runs = experiment.tracked_runs(too_short, output_dir)
+    reasons = lookup(experiment.leading_features(runs), "model_name", "importance_rank", "reason")
+    assert reasons.pop("persistence") == (0, "persistence_baseline")
+    assert list(reasons.values()) == [(0, "no_data")] * 3
