@@ -53,7 +53,8 @@ def publish_daily_cost(charges: DataFrame, output_dir: str) -> DataFrame:
     dated_money = total(BILLED, F.col(START).isNotNull()).alias("billed")
     observed = charges.select(ACCOUNT, START, BILLED).observe(source, dated_money)
     days = checkpointed(daily_cost(observed))
-    billed = source.get["billed"]
+    # Spark drops an observation along with a plan that turns out to be empty.
+    billed = (charges.agg(dated_money).first() if days.isEmpty() else source.get)["billed"]
     daily, agree = days.agg(total(DAY_TOTAL), totals_agree(total(DAY_TOTAL), F.lit(billed))).first()
     if not agree:
         raise DataQualityError(f"Daily totals add up to {daily}, but {billed} was billed")

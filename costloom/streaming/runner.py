@@ -100,9 +100,10 @@ class StreamRun:
 
         ``time`` comes out ahead by whole days, until :func:`real_time` sets it back.
         """
+        end = F.timestamp_micros(F.lit(_END_OF_TIME))
         marker = self.spark.readStream.text(f"{self.output_dir}/{{end_of_feed}}").select(
             F.lit(True).alias("_is_marker"),
-            F.timestamp_micros(F.lit(_END_OF_TIME)).alias(time),
+            end.alias(time),
             *[value.alias(name) for name, value in keys.items()],
         )
         return (
@@ -110,7 +111,7 @@ class StreamRun:
             .withColumn(time, F.col(time) + F.expr(_HEAD_START))
             .withWatermark(time, delay)
             # Naming the time keeps the optimiser from moving this filter ahead of the watermark.
-            .where(F.when(F.col("_is_marker"), F.col(time)).isNull())
+            .where(F.col("_is_marker").isNull() | (F.col(time) < end))
             .drop("_is_marker")
         )
 

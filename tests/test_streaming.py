@@ -89,7 +89,8 @@ def test_hours_are_written_when_finished_and_a_fast_clock_finishes_none(run, tmp
     add_file(tmp_path, "vm_samples", [sample(90)])
     closed = usage.track_fleet_hours(replace(run, final=True, files_per_batch=1))
     assert lookup(closed, "time_bucket", "sample_count") == {at(0): 1, at(1): 3, at(100): 1}
-    assert lookup(run.table("late_sample_counts").read(), "fleet_id", "count") == {1: 2}
+    late_counts = run.table("late_sample_counts", ["fleet_id"]).read()
+    assert lookup(late_counts, "fleet_id", "count") == {1: 2}
     with pytest.raises(DataQualityError, match="declared ended"):
         usage.track_fleet_hours(run)
 
