@@ -42,7 +42,7 @@ def fit_once(learner: BoostedTrees, rows: DataFrame, output_dir: str) -> tuple[F
     identity = json.dumps([dataset, asdict(learner)], sort_keys=True)
     name = f"{learner.name}-{hashlib.sha256(identity.encode()).hexdigest()[:24]}"
     if saved := files.matching(spark, f"{output_dir}/models/{name}-*/{IMPORTANCES_FILE}"):
-        path = saved[0].rpartition("/")[0]
+        path = f"{output_dir}/models/{saved[0].split('/')[-2]}"
         return FittedTrees.load(path), path
 
     model = learner.fit(rows)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from costloom.functions.times import MICROS, bucket_number, bucket_start, floor_divide
+from costloom.operators.partitioning import spread_over_cores
 from costloom.operators.projection import as_rows
 
 _FILL_STRIDE = 4096
@@ -59,14 +60,13 @@ def consecutive_intervals(
 def with_each_number(frame: DataFrame, name: str, first: Column, last: Column) -> DataFrame:
     """Repeat every row for each integer from ``first`` to ``last``, in the column ``name``.
 
-    The range is unfolded in strides, so a stray timestamp centuries away builds no huge array.
+    The range is cut into strides, which are dealt out before they are unfolded. A stray timestamp
+    centuries away thus builds no huge array and keeps no single task busy.
     """
     stride = F.col("_stride")
-    return (
-        frame.withColumn("_stride", F.explode(F.sequence(first, last, F.lit(_FILL_STRIDE))))
-        .withColumn(name, F.explode(F.sequence(stride, F.least(stride + _FILL_STRIDE - 1, last))))
-        .drop("_stride")
-    )
+    strides = frame.withColumn("_stride", F.explode(F.sequence(first, last, F.lit(_FILL_STRIDE))))
+    numbers = F.explode(F.sequence(stride, F.least(stride + _FILL_STRIDE - 1, last)))
+    return spread_over_cores(strides).withColumn(name, numbers).drop("_stride")
 
 
 def fill_gaps(buckets: DataFrame, keys: Sequence[str], time: str, seconds: int) -> DataFrame:

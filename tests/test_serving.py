@@ -70,7 +70,7 @@ def test_each_scored_request_is_logged_exactly_once(spark, output_dir):
     }
 
     log = stored_log(spark, output_dir).read()
-    assert log.schema == TABLES["prediction_log"]
+    assert log.drop("request_id", "report_id").schema == TABLES["prediction_log"]
     first, second = records(log, "prediction_timestamp_utc")
     ids = lookup(outcomes, "request_id", "prediction_id")
     assert [first["prediction_id"], second["prediction_id"]] == [ids[1], str(uuid.UUID(ids[5]))]
@@ -85,7 +85,8 @@ def test_recording_the_same_reports_again_changes_nothing(spark, output_dir):
     jobs.import_log(table(spark, "prediction_log", documents), output_dir)
 
     actual = {"actual_next_hour_cost": 17, "received_timestamp_utc": at(minutes=65)}
-    expected = [document(1) | {"status": "completed", "actual": actual}, *documents[1:]]
+    expected = [row | {"request_id": None, "report_id": None} for row in documents]
+    expected[0].update(status="completed", actual=actual, report_id=12)
     for changes in (1, 0):
         completed = jobs.record_actuals(table(spark, "actual_reports", reports * 2), output_dir)
         assert completed.count() == changes
