@@ -26,6 +26,9 @@ from costloom.operators.ordering import RANK, ranked
 FEATURE_BITS = 16
 MAX_EXAMPLES = 50_000
 
+# Losing a good document counts as this many times worse than keeping a bad one.
+LOSS_COST = 5
+
 # Weights are those of a passage of this many n-grams, so that length alone wins nothing.
 PASSAGE_NGRAMS = 256
 
@@ -156,14 +159,14 @@ def _weigh(counts: NgramCounts, batches: Iterator[pa.RecordBatch]) -> Iterator[p
 
 
 def _separating_weight(weights: DataFrame) -> float:
-    """The middle of the widest gap among those that misplace the fewest examples."""
+    """The middle of the widest gap among those whose misplaced examples cost least."""
     examples = weights.dropna().select("log_weight", "good").toArrow().sort_by("log_weight")
     values, good = examples["log_weight"].to_numpy(), examples["good"].to_numpy()
     gaps = np.flatnonzero(np.diff(values) > 0)
     if not len(gaps) or good.all() or not good.any():
         return -math.inf
     # Rejecting a bad example mends an error of keeping everything; rejecting a good one makes one.
-    more_errors = np.cumsum(np.where(good, 1, -1))[gaps]
+    more_errors = np.cumsum(np.where(good, LOSS_COST, -1))[gaps]
     if more_errors.min() >= 0:
         return -math.inf
     best = gaps[np.lexsort((-np.diff(values)[gaps], more_errors))[0]]
