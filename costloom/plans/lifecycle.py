@@ -18,7 +18,7 @@ from costloom.forecasting.splits import TEST, in_split
 from costloom.models.linear import fit_lines, line_forecast
 from costloom.plans.registration import APPROVED, LINE, register_retrained, side_by_side
 from costloom.registry import bundles, ledger
-from costloom.registry.approvals import with_standing_permission
+from costloom.registry.approvals import of_entered_versions, with_standing_permission
 from costloom.registry.jobs import Registry
 from costloom.retraining.attempts import DEFAULT_POLICY, Attempts, RetrainingPolicy
 from costloom.retraining.jobs import run_retraining
@@ -68,7 +68,8 @@ def run_lifecycle(
     bundles.export_bundles(_as_deployments(runs, attempts, deployments), bundle_dir)
     approvals = read_optional_table(spark, data_dir, "promotion_approvals")
     entries = registry.promote(with_standing_permission(runs, approvals))
-    entries = entries.unionByName(registry.approve(approvals))
+    due = of_entered_versions(approvals, registry.ledger.read())
+    entries = entries.unionByName(registry.approve(due))
 
     steps = (
         completed.groupBy(SERIES).agg(F.count("*").alias("recorded_actuals")),

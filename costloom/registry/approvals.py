@@ -36,6 +36,11 @@ def decide_approvals(approvals: DataFrame, entries: DataFrame, aliases: DataFram
     return ledger.enter(proposals.withColumn("objection", objection), _ORDER, aliases)
 
 
+def of_entered_versions(approvals: DataFrame, entries: DataFrame) -> DataFrame:
+    """The approvals whose version is in the ledger. The others can wait until it is."""
+    return _trimmed(approvals).join(entries, [SERIES, CANDIDATE], "left_semi")
+
+
 def with_standing_permission(runs: DataFrame, approvals: DataFrame) -> DataFrame:
     """Set ``allow_promotion`` by each series' latest standing decision.
 
