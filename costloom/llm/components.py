@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from costloom.llm.corpus import materialised
 from costloom.operators.joins import attach
+from costloom.session import scratch_folder
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,9 +19,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     aggregated to their minimum, so a node may have any number of them.
     """
     edges = links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other"))
-    edges = materialised(edges.where("node != other"))
+    edges = _written(edges.where("node != other"))
     while not _are_stars(edges):
-        edges = materialised(_small_star(_large_star(edges)))
+        edges = _written(_small_star(_large_star(edges)))
     return edges.withColumnRenamed("other", "component")
 
 
@@ -38,7 +38,19 @@ def extended(components: DataFrame, links: DataFrame) -> DataFrame:
     ends = with_component(with_component(links, components, "a", "from"), components, "b", "to")
     merges = connected_components(ends.select("from", "to").toDF("a", "b").distinct())
     moved = with_component(components, merges, "component", "merged")
-    return merges.unionByName(moved.select("node", F.col("merged").alias("component")))
+    return _written(merges.union(moved.select("node", "merged")))
+
+
+def _written(edges: DataFrame) -> DataFrame:
+    """Cut the lineage with a table in the shared folder.
+
+    A checkpoint would hand on Spark's estimate of its size, which every round raises to the fourth
+    power, until planning spends minutes on multiplying numbers.
+    """
+    spark = edges.sparkSession
+    folder = scratch_folder(spark, "edges")
+    edges.write.parquet(folder)
+    return spark.read.schema(edges.schema).parquet(folder)
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:

@@ -1,15 +1,33 @@
-"""A Jaccard threshold in whole numbers, so that pairs right on it are decided exactly."""
+"""An exact Jaccard threshold, and the bounds that rule a pair out without comparing its sets."""
 
 from __future__ import annotations
 
 from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from costloom.llm.arrays import list_column
+
 SHINGLE_WORDS = 5
 SIMILARITY = 0.75
 
+_BITMAP_WORDS = 8
+
+
+def parity_bitmaps(hashes: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+    """A bitmap per set, in which each element flips one bit (Sandes, Teodoro and Melo, 2020).
+
+    Common elements cancel, so two sets differ in no fewer elements than their bitmaps in bits.
+    """
+    sets, bits = len(offsets) - 1, hashes % (64 * _BITMAP_WORDS)
+    words = np.zeros((sets, _BITMAP_WORDS), np.uint64)
+    rows = np.repeat(np.arange(sets), np.diff(offsets))
+    np.bitwise_xor.at(words, (rows, bits // 64), np.uint64(1) << bits % 64)
+    return list_column(words.view(np.int64).ravel(), np.arange(sets + 1) * _BITMAP_WORDS)
+
 
 class Threshold:
     """Two sets match if their intersection is at least ``similarity`` times their union."""
@@ -27,3 +45,13 @@ class Threshold:
         """The largest set that a set of ``size`` can match, if it has only so much to share."""
         total = F.floor(most_overlap.cast("long") * (self.part + self.whole) / self.part)
         return total - size
+
+    def bitmaps_allow(self, first: Column, second: Column) -> Column:
+        """Whether two sets can match.
+
+        Each has a ``size``, a ``bitmap``, and a count of ``unique`` elements that it leaves out.
+        """
+        words = (first["bitmap"][n].bitwiseXOR(second["bitmap"][n]) for n in range(_BITMAP_WORDS))
+        least_difference = sum(map(F.bit_count, words), first["unique"] + second["unique"])
+        both = first["size"].cast("long") + second["size"]
+        return least_difference * (self.whole + self.part) <= both * (self.whole - self.part)

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from costloom.llm import arrays
 from costloom.llm.components import with_component
 from costloom.llm.corpus import document_texts, materialised, shuffle_partitions
-from costloom.llm.jaccard import SHINGLE_WORDS, SIMILARITY, Threshold
-from costloom.llm.linking import candidate_pairs, linked_components
+from costloom.llm.jaccard import SHINGLE_WORDS, SIMILARITY, Threshold, parity_bitmaps
+from costloom.llm.linking import Screen, candidate_pairs, linked_components
 from costloom.llm.shingles import as_sets, lower_case_words, shingle_hashes
 from costloom.operators.joins import attach
 
@@ -67,7 +67,7 @@ def similar_groups(
     threshold = Threshold(similarity)
     sizes, sets = _ordered_sets(document_texts(documents), width, threshold)
     verify = partial(_matching_pairs, sets, threshold)
-    components = linked_components(_prefix_postings(sets, threshold), verify)
+    components = linked_components(*_prefix_index(sets, threshold), verify)
     counted = sizes.select("doc_id", F.col("size").alias("n_shingles"))
     return with_component(counted, components, "doc_id", "component_id")
 
@@ -90,7 +90,7 @@ def similar_pairs(
     copies = materialised(copies.select(F.col("doc_id").alias("node"), "component"))
 
     sets = materialised(sets.join(copies, F.col("doc_id") == F.col("node"), "left_anti"))
-    links = _matching_pairs(sets, threshold, candidate_pairs(_prefix_postings(sets, threshold)))
+    links = _matching_pairs(sets, threshold, candidate_pairs(*_prefix_index(sets, threshold)))
     membership = with_component(sizes.select("doc_id"), copies, "doc_id", "representative")
     return SimilarPairs(links, membership)
 
@@ -114,18 +114,20 @@ def _matching_pairs(sets: DataFrame, threshold: Threshold, pairs: DataFrame) ->
     )
 
 
-def _prefix_postings(sets: DataFrame, threshold: Threshold) -> DataFrame:
+def _prefix_index(sets: DataFrame, threshold: Threshold) -> tuple[DataFrame, Screen]:
     """Post each document under the n-grams that could be the first it shares with a match."""
     size, shared = F.col("size"), F.col("n_shared")
     spare = F.size("shared") - F.ceil(size * threshold.part / threshold.whole)
     prefix = F.posexplode(F.slice("shared", 1, (spare + 1).cast("int"))).alias("skipped", "bucket")
-    return sets.select("doc_id", "size", F.size("shared").alias("n_shared"), prefix).select(
+    postings = sets.select("doc_id", "size", F.size("shared").alias("n_shared"), prefix).select(
         "bucket",
         F.col("doc_id").alias("node"),
         (shared / size).alias("priority"),
         "size",
         threshold.reach(size, shared - F.col("skipped")).alias("reach"),
     )
+    traits = sets.select("doc_id", "bitmap", size - F.size("shared"))
+    return postings, Screen(traits.toDF("node", "bitmap", "unique"), threshold.bitmaps_allow)
 
 
 def _ordered_sets(
@@ -165,7 +167,7 @@ def _ordered_sets(
         .cogroup(by_shard(slotted))
         .applyInArrow(
             lambda shard, known: _gather_sets(shard, known, threshold),
-            "doc_id long, size long, shared array<long>, "
+            "doc_id long, size long, shared array<long>, bitmap array<long>, "
             "cuts array<struct<fragment: int, start: int, length: int>>",
         )
     )
@@ -278,6 +280,7 @@ def _gather_sets(shard: pa.Table, known: pa.Table, threshold: Threshold) -> pa.T
             "doc_id": doc_ids[hopeful],
             "size": sizes[hopeful],
             "shared": arrays.list_column(places, offsets),
+            "bitmap": parity_bitmaps(places.view(np.uint64), offsets),
             "cuts": arrays.list_column(segments, np.searchsorted(cuts, offsets)),
         }
     )

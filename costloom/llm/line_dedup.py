@@ -23,7 +23,7 @@ from costloom.llm.edit_distance import (
     character_tally,
     least_character_changes,
 )
-from costloom.llm.linking import linked_components
+from costloom.llm.linking import Screen, linked_components
 from costloom.operators.joins import attach
 from costloom.operators.partitioning import spread_over_cores
 
@@ -124,10 +124,10 @@ def _similar_lines(lines: DataFrame, max_edits: int, min_length: int) -> DataFra
         F.col("indexed").alias("priority"),
         "size",
         (F.col("size") + max_edits).alias("reach"),
-        "tally",
     )
     verify = partial(_close_pairs, candidates.select("node", "line"), max_edits)
-    components = linked_components(materialised(postings), verify, plausible)
+    screen = Screen(candidates.select("node", "tally"), plausible)
+    components = linked_components(materialised(postings), screen, verify)
     placed = with_component(candidates.select("node", _digest()), components)
     return placed.select("digest", F.unhex(F.hex("component")).alias("family"))
 

@@ -9,61 +9,77 @@ An index is a table of postings, one per item and bucket:
 ``reach``     the greatest size of an item that it can match through this bucket. For one item,
               this must not rise with the bucket's number.
 
-Further columns are passed to the ``plausible`` filter. A ``verify`` function takes pairs of
-nodes ``a`` and ``b`` and returns those that really match.
+A ``verify`` function takes pairs of nodes ``a`` and ``b`` and returns those that really match.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costloom.llm.components import connected_components, extended, with_component
-from costloom.llm.corpus import materialised
+from costloom.llm.corpus import materialised, uniform_draw
 from costloom.operators.joins import attach
 from costloom.operators.partitioning import spread_over_cores
 
 # A crowded bucket is searched in tiles of about this many members by this many.
 TILE_SIDE = 256
 
+# How many members of a bucket the first panel has, and by what factor each further one grows.
+FIRST_PANEL = 32
+PANEL_GROWTH = 256
+
 Verify = Callable[[DataFrame], DataFrame]
-Plausible = Callable[[Column, Column], Column]
 
 
-def _always(first: Column, second: Column) -> Column:
-    return F.lit(True)
+class Screen(NamedTuple):
+    """A cheap test that all matching pairs pass, for buckets in which many pairs don't match.
+
+    ``traits`` has a row per ``node``. ``allows`` gets two structs of a posting and its traits.
+    """
+
+    traits: DataFrame
+    allows: Callable[[Column, Column], Column]
 
 
-def linked_components(
-    postings: DataFrame, verify: Verify, plausible: Plausible = _always
-) -> DataFrame:
+def linked_components(postings: DataFrame, screen: Screen, verify: Verify) -> DataFrame:
     """The components that all matching pairs in all buckets form, without listing those pairs.
 
-    First every member is compared with the leader of its bucket. That joins a group of near
-    copies at a cost in proportion to its size. Then the members that are still in different
-    components are compared, so a pair is skipped only when it could add nothing. The second
-    step is quadratic only among items that pass every filter and yet don't match.
+    First every member is compared with the leader of its bucket. That joins a group of near copies
+    at a cost in proportion to its size. Members still outside are then compared with random panels
+    that grow until they hold the whole bucket, so a pair is skipped only when it could add nothing.
+    An item with many matches finds one in a small panel. The work is quadratic only in filtering
+    the pairs that don't match.
     """
     members = _led_members(postings)
-    to_leaders = members.where(_may_match(F.col("member"), F.col("leader"), plausible))
+    to_leaders = members.where(_in_reach(F.col("member"), F.col("leader")))
     components = connected_components(verify(_node_pairs(to_leaders, "member", "leader")))
 
-    placed = with_component(members.select("bucket", "member", "member.node"), components)
-    links = materialised(verify(_pairs_across_components(materialised(placed), plausible)))
-    return components if links.isEmpty() else materialised(extended(components, links))
+    panel = FIRST_PANEL
+    while not members.isEmpty():
+        placed = with_component(members.select("bucket", "member", "member.node"), components)
+        members = _in_mixed_buckets(materialised(placed))
+        links = materialised(verify(_pairs_across_components(members, screen, panel)))
+        if not links.isEmpty():
+            components = extended(components, links)
+        members = members.where(F.col("members") > panel)
+        panel *= PANEL_GROWTH
+    return components
 
 
-def candidate_pairs(postings: DataFrame, plausible: Plausible = _always) -> DataFrame:
+def candidate_pairs(postings: DataFrame, screen: Screen) -> DataFrame:
     """Each pair ``a`` < ``b`` that passes the filters in some bucket, for when links are wanted."""
     apart = _led_members(postings).withColumn("component", F.col("member.node"))
-    return _pairs_across_components(apart, plausible)
+    return _pairs_across_components(_in_mixed_buckets(apart), screen, math.inf)
 
 
-def _may_match(first: Column, second: Column, plausible: Plausible) -> Column:
+def _in_reach(first: Column, second: Column) -> Column:
     in_reach = (first["size"] <= second["reach"]) & (second["size"] <= first["reach"])
-    return (first["node"] != second["node"]) & in_reach & plausible(first, second)
+    return (first["node"] != second["node"]) & in_reach
 
 
 def _node_pairs(rows: DataFrame, first: str, second: str) -> DataFrame:
@@ -76,8 +92,7 @@ def _led_members(postings: DataFrame) -> DataFrame:
 
     Of buckets with the very same members, the first stands for all.
     """
-    traits = [name for name in postings.columns if name not in ("bucket", "priority", "node")]
-    rows = postings.select("bucket", F.struct("priority", "node", *traits).alias("member"))
+    rows = postings.select("bucket", F.struct("priority", "node", "size", "reach").alias("member"))
     buckets = rows.groupBy("bucket").agg(
         F.count("*").alias("members"),
         F.bit_xor(F.xxhash64("member.node", "member.priority")).alias("roster"),
@@ -96,39 +111,43 @@ def _led_members(postings: DataFrame) -> DataFrame:
     return materialised(members.select("bucket", "member", "leader"))
 
 
-def _pairs_across_components(placed: DataFrame, plausible: Plausible) -> DataFrame:
-    """The candidate pairs whose members lie in different components.
-
-    Only the outsiders, those not in a bucket's largest component, look for partners.
-    """
-    shares = placed.groupBy("bucket", "component").count()
+def _in_mixed_buckets(placed: DataFrame) -> DataFrame:
+    """The members of buckets with several components, and who is ``inside`` the largest."""
     mixed = (
-        shares.groupBy("bucket")
+        placed.groupBy("bucket", "component")
+        .count()
+        .groupBy("bucket")
         .agg(F.sum("count").alias("members"), F.max(F.struct("count", "component")).alias("main"))
-        .where("members > main.count")
-        .select(
-            "bucket",
-            F.col("main.component").alias("main"),
-            F.ceil((F.col("members") - F.col("main.count")) / TILE_SIDE).alias("rows"),
-            F.ceil(F.col("members") / TILE_SIDE).alias("columns"),
-        )
+        .withColumn("outsiders", F.col("members") - F.col("main.count"))
+        .where("outsiders > 0")
     )
     members = attach(placed.select("bucket", "member", "component"), mixed, ["bucket"])
-    members = materialised(members.withColumn("inside", F.col("component") == F.col("main")))
+    inside = F.col("component") == F.col("main.component")
+    return materialised(members.withColumn("inside", inside).drop("main"))
+
+
+def _pairs_across_components(members: DataFrame, screen: Screen, panel: float) -> DataFrame:
+    """The candidate pairs between each bucket's outsiders and about ``panel`` of its members."""
+    tiles = {
+        "row": F.ceil(F.col("outsiders") / TILE_SIDE),
+        "column": F.ceil(F.least("members", F.lit(panel)) / TILE_SIDE),
+    }
 
     def tiled(rows: DataFrame, own: str, every: str, name: str) -> DataFrame:
-        copies = rows.select(
+        described = rows.select("*", "member.node").join(screen.traits, "node")
+        copies = described.select(
             "bucket",
-            F.pmod(F.xxhash64("member.node"), F.col(own)).alias(own),
-            F.explode(F.sequence(F.lit(0).cast("long"), F.col(every) - 1)).alias(every),
-            F.struct("member.*", "component", "inside").alias(name),
+            F.pmod(F.hash("member.node"), tiles[own]).alias(own),
+            F.explode(F.sequence(F.lit(0).cast("long"), tiles[every] - 1)).alias(every),
+            F.struct("member.*", "component", *screen.traits.drop("node").columns).alias(name),
         )
-        return spread_over_cores(copies, "bucket", "rows", "columns")
+        return spread_over_cores(copies, "bucket", *tiles)
 
-    outsider, partner = F.col("outsider"), F.col("partner")
-    once = partner["inside"] | (outsider["component"] < partner["component"])
-    met = tiled(members.where("NOT inside"), "rows", "columns", "outsider").join(
-        tiled(members, "columns", "rows", "partner"), ["bucket", "rows", "columns"]
+    on_panel = uniform_draw("member.node") * F.col("members") <= panel
+    met = tiled(members.where("NOT inside"), "row", "column", "outsider").join(
+        tiled(members.where(on_panel), "column", "row", "partner"), ["bucket", *tiles]
     )
-    hopeful = met.where(once & _may_match(outsider, partner, plausible))
+    outsider, partner = F.col("outsider"), F.col("partner")
+    apart = outsider["component"] != partner["component"]
+    hopeful = met.where(apart & _in_reach(outsider, partner) & screen.allows(outsider, partner))
     return _node_pairs(hopeful, "outsider", "partner")

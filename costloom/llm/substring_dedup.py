@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from costloom.llm import arrays
 from costloom.llm.components import with_component
 from costloom.llm.corpus import WORD, document_texts, materialised
-from costloom.llm.jaccard import SHINGLE_WORDS, SIMILARITY, Threshold
-from costloom.llm.linking import linked_components
+from costloom.llm.jaccard import SHINGLE_WORDS, SIMILARITY, Threshold, parity_bitmaps
+from costloom.llm.linking import Screen, linked_components
 from costloom.llm.minhash import Banding, band_keys, tune_bands
 from costloom.llm.shingles import Words, as_sets, lower_case_words, sequence_hashes, shingle_hashes
 from costloom.operators.joins import attach
@@ -98,7 +98,9 @@ def _near_copy_owners(
 
     sets = _shingle_sets(texts, outline, collisions.select("node").distinct(), width)
     postings = materialised(collisions.join(_prospects(sets, threshold), "node"))
-    components = linked_components(postings, partial(_matching_pairs, sets, threshold))
+    verify = partial(_matching_pairs, sets, threshold)
+    traits = sets.select("node", "bitmap", F.lit(0).cast("long").alias("unique"))
+    components = linked_components(postings, Screen(traits, threshold.bitmaps_allow), verify)
     placed = with_component(sets.select("node", "doc_id"), components)
     firsts = placed.groupBy("component").agg(F.min("doc_id").alias("doc_id"))
     owned = attach(placed.drop("doc_id"), firsts, ["component"])
@@ -115,7 +117,7 @@ def _shingle_sets(texts: DataFrame, outline: DataFrame, nodes: DataFrame, width:
         .groupBy("doc_id")
         .agg(F.collect_list("node").alias("nodes"))
     )
-    schema = "node long, doc_id long, shingles array<long>"
+    schema = "node long, doc_id long, shingles array<long>, bitmap array<long>"
     return materialised(texts.join(wanted, "doc_id").mapInArrow(partial(_read_sets, width), schema))
 
 
@@ -131,8 +133,8 @@ def _prospects(sets: DataFrame, threshold: Threshold) -> DataFrame:
     return (
         sets.select("node", F.size("shingles").alias("size"))
         .join(alone.groupBy("node").count(), "node", "left")
-        .select("node", size, (shared / size).alias("priority"), threshold.reach(size, shared))
-        .toDF("node", "size", "priority", "reach")
+        .withColumns({"priority": shared / size, "reach": threshold.reach(size, shared)})
+        .drop("count")
     )
 
 
@@ -198,6 +200,7 @@ def _read_sets(width: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
                 "node": nodes[chosen],
                 "doc_id": batch["doc_id"].take(rows[chosen]),
                 "shingles": arrays.list_column(shingles.view(np.int64), offsets),
+                "bitmap": parity_bitmaps(shingles, offsets),
             }
         )
 

@@ -26,6 +26,11 @@ def test_a_shuffled_chain_a_star_a_loop_and_repeated_links(spark):
     assert sorted(connected_components(graph(spark, links)).collect()) == expected_components(links)
 
 
+def test_planning_stays_cheap_through_the_many_rounds_of_a_long_chain(spark):
+    links = spark.range(5000).selectExpr("id AS a", "id + 1 AS b")
+    assert connected_components(links).groupBy("component").count().collect() == [(0, 5000)]
+
+
 def test_later_links_merge_whole_components(spark):
     first, later = [(5, 6), (6, 7), (2, 9), (20, 21)], [(7, 9), (30, 21), (41, 40)]
     merged = extended(connected_components(graph(spark, first)), graph(spark, later))
@@ -34,7 +39,9 @@ def test_later_links_merge_whole_components(spark):
 
 def one_bucket(spark, members):
     fixed = {"bucket": 1, "priority": 0, "size": 1, "reach": 1}
-    return spark.range(members).toDF("node").withColumns({k: F.lit(v) for k, v in fixed.items()})
+    nodes = spark.range(members).toDF("node")
+    postings = nodes.withColumns({name: F.lit(value) for name, value in fixed.items()})
+    return postings, linking.Screen(nodes, lambda first, second: F.lit(True))
 
 
 def test_a_large_group_of_matches_costs_one_comparison_per_member(spark):
@@ -44,12 +51,24 @@ def test_a_large_group_of_matches_costs_one_comparison_per_member(spark):
         compared.append(pairs.count())
         return pairs
 
-    components = linking.linked_components(one_bucket(spark, 3000), everything_matches)
+    components = linking.linked_components(*one_bucket(spark, 3000), everything_matches)
     assert sum(compared) == 2999
     assert sorted(components.collect()) == [(node, 0) for node in range(1, 3000)]
 
 
+def test_a_large_group_that_its_leader_does_not_match_is_joined_through_a_panel(spark):
+    compared = []
+
+    def all_but_the_leader_match(pairs):
+        compared.append(pairs.count())
+        return pairs.where("b < 1999")
+
+    components = linking.linked_components(*one_bucket(spark, 2000), all_but_the_leader_match)
+    assert sum(compared) < 100 * 2000
+    assert sorted(components.collect()) == [(node, 0) for node in range(1, 1999)]
+
+
 def test_links_that_avoid_the_leader_are_found_in_every_tile(spark, monkeypatch):
     monkeypatch.setattr(linking, "TILE_SIDE", 7)
-    components = linking.linked_components(one_bucket(spark, 60), lambda p: p.where("b - a = 30"))
+    components = linking.linked_components(*one_bucket(spark, 60), lambda p: p.where("b - a = 30"))
     assert sorted(components.collect()) == [(node + 30, node) for node in range(30)]
