@@ -57,19 +57,26 @@ def consecutive_intervals(
     return within_blocks.unionByName(between_blocks).where(is_real)
 
 
-def with_each_number(frame: DataFrame, name: str, first: Column, last: Column) -> DataFrame:
+def with_each_number(
+    frame: DataFrame, name: str, first: Column, last: Column, spread: bool = True
+) -> DataFrame:
     """Repeat every row for each integer from ``first`` to ``last``, in the column ``name``.
 
-    The range is cut into strides, which are dealt out before they are unfolded. A stray timestamp
-    centuries away thus builds no huge array and keeps no single task busy.
+    The range is unfolded in strides, so a stray timestamp centuries away builds no huge array.
+    ``spread`` first deals the strides out to all tasks. Turn it off if the next step gathers each
+    group in one task again.
     """
     stride = F.col("_stride")
     strides = frame.withColumn("_stride", F.explode(F.sequence(first, last, F.lit(_FILL_STRIDE))))
     numbers = F.explode(F.sequence(stride, F.least(stride + _FILL_STRIDE - 1, last)))
-    return spread_over_cores(strides).withColumn(name, numbers).drop("_stride")
+    if spread:
+        strides = spread_over_cores(strides)
+    return strides.withColumn(name, numbers).drop("_stride")
 
 
-def fill_gaps(buckets: DataFrame, keys: Sequence[str], time: str, seconds: int) -> DataFrame:
+def fill_gaps(
+    buckets: DataFrame, keys: Sequence[str], time: str, seconds: int, spread: bool = True
+) -> DataFrame:
     """Add a row of nulls for every bucket missing between a group's first and last one.
 
     ``buckets`` must already be aggregated to one row per group and bucket, so the window sees
@@ -81,7 +88,7 @@ def fill_gaps(buckets: DataFrame, keys: Sequence[str], time: str, seconds: int)
         "_until", F.coalesce(following - 1, own)
     )
     values = [name for name in buckets.columns if name not in (*keys, time)]
-    return with_each_number(spans, "_step", own, F.col("_until")).select(
+    return with_each_number(spans, "_step", own, F.col("_until"), spread).select(
         *keys,
         bucket_start(step, seconds).alias(time),
         *[F.when(step == own, F.col(name)).alias(name) for name in values],

@@ -92,7 +92,7 @@ def hourly_series(five_minutes: DataFrame) -> DataFrame:
         .groupBy(FLEET, floor_time(TIME, HOUR).alias(TIME))
         .agg(*[F.avg(name).alias(name) for name in HOURLY_METRICS])
     )
-    return fill_gaps(hours, [FLEET], TIME, HOUR)
+    return fill_gaps(hours, [FLEET], TIME, HOUR, spread=False)
 
 
 def clean_hourly_series(hourly: DataFrame) -> DataFrame:
