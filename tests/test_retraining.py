@@ -104,8 +104,9 @@ def test_every_attempt_is_audited_and_only_ready_models_are_kept(spark, data_dir
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
 def test_attempts_get_as_far_as_their_statement_says(spark, request, output_dir, folder):
     data_dir = request.getfixturevalue(folder)
-    found = retrain(spark, data_dir, output_dir, QUICK_TREES).report.toArrow()
     expected = run_sql(load_statements()["retraining_stages"], data_dir)
+    columns = [*expected.column_names, "selected_candidate", "candidate_test_mae", "job_status"]
+    found = retrain(spark, data_dir, output_dir, QUICK_TREES).report.select(columns).toArrow()
     assert_same_tables(found.select(expected.column_names), expected)
     trained = [row for row in found.to_pylist() if row["selected_candidate"]]
     assert len(trained) == expected["stage"].to_pylist().count("evaluated")
