@@ -20,7 +20,11 @@ TABLES = {
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A join needs no sort if every partition of one side has been measured to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -84,10 +88,12 @@ def materialised(frame: DataFrame) -> DataFrame:
     A job of many steps then needs disk for its largest step, not for the sum of them.
     """
     settings = frame.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+    before = {name: settings.get(name) for name in _STEP_SETTINGS}
     try:
-        # Spark reads the setting when a DataFrame is made.
+        for name, value in _STEP_SETTINGS.items():
+            settings.set(name, value)
+        # Spark decides about the files when a DataFrame is made.
         return checkpointed(frame.select("*"))
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            settings.set(name, value)

@@ -54,7 +54,7 @@ def remove_repeated_lines(
     lines = (
         texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("place", "line"))
         .withColumn("line", F.trim("line"))
-        .where(F.col("line").rlike(WORD))
+        .where((F.ascii("line") > ord(" ")) | F.col("line").rlike(WORD))
     )
     removed = (
         _later_occurrences(lines, _similar_lines(lines, max_edits, min_length))
@@ -159,13 +159,16 @@ def _bucket(max_edits: int, shorter: int, segment: int, shift: int) -> Column:
         F.floor(length.cast("long") * edge / (max_edits + 1)).cast("int")
         for edge in (segment, segment + 1)
     )
-    return F.xxhash64(length, F.lit(segment), F.substring("line", start + shift + 1, end - start))
+    piece = F.substring("code_points", 4 * (start + shift) + 1, 4 * (end - start))
+    return F.xxhash64(length, F.lit(segment), piece)
 
 
 def _meetings(lines: DataFrame, max_edits: int) -> DataFrame:
     """``bucket``, ``key`` and ``indexed`` wherever a probe finds the segment of another line."""
     own = [(0, segment, 0) for segment in range(max_edits + 1)]
     others = [probe for probe in _probes(max_edits) if probe not in own]
+    # At four bytes per code point, a substring is found without walking the line up to it.
+    lines = lines.select("key", "size", F.encode("line", "UTF-32").alias("code_points"))
 
     def keyed(places: list[tuple[int, int, int]]) -> DataFrame:
         buckets = F.array(*[_bucket(max_edits, *place) for place in places])
