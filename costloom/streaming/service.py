@@ -24,7 +24,7 @@ from costloom.sources.tables import read_optional_table
 from costloom.streaming.predictions import log_requests
 from costloom.streaming.runner import StreamRun
 
-_VERDICT = ("psi", "mae", "drift_status", "performance_status", "decision")
+_FINDINGS = ("psi", "mae", "drift_status", "performance_status", "decision")
 
 
 def serve_and_monitor(run: StreamRun) -> DataFrame:
@@ -45,7 +45,7 @@ def serve_and_monitor(run: StreamRun) -> DataFrame:
 
     run.drain(run.each_batch(run.stream("score_requests"), "append", on_requests, "requests"))
     run.drain(run.each_batch(run.stream("actual_reports"), "append", on_reports, "reports"))
-    return _recommend(run, run.snapshot("deployments").limit(0)).select(SERIES, *_VERDICT)
+    return _recommend(run, run.snapshot("deployments").limit(0)).select(SERIES, *_FINDINGS)
 
 
 def with_log_counts(recommendations: DataFrame, log: DataFrame) -> DataFrame:
