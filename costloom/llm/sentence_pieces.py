@@ -41,6 +41,11 @@ class SentencePieces:
         """The text of a list of ids. A null list is empty; an id not in the model is an error."""
         return self._function(decode_ids, "string")(ids)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of a text's ``ids`` and what they are ``decoded`` to, from one Python worker."""
+        result = "struct<ids: array<int>, decoded: string>"
+        return self._function(_encode_and_decode, result)(text_or_empty(text))
+
     def _function(
         self, convert: Callable[[PieceModel, pa.Array], pa.Array], result: str
     ) -> Callable[[Column | str], Column]:
@@ -54,6 +59,11 @@ class SentencePieces:
         return F.arrow_udf(apply, result)
 
 
+def _encode_and_decode(model: PieceModel, texts: pa.StringArray) -> pa.StructArray:
+    ids = encode_texts(model, texts)
+    return pa.StructArray.from_arrays([ids, decode_ids(model, ids)], ["ids", "decoded"])
+
+
 def encode_texts(model: PieceModel, texts: pa.StringArray) -> pa.ListArray:
     """Encode a batch. Each distinct word is merged once, and its ids are copied to its places."""
     texts = pc.replace_substring(texts, SPACE_MARK, " ")

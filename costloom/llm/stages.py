@@ -42,13 +42,13 @@ def plan_mix(documents: DataFrame) -> DataFrame:
 def token_digests(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Each row's ``input_ids``, their number, and digests of them and of what they decode to."""
     pieces = SentencePieces(tokenizer_file(PIECE_MODEL, tokenizer_dir))
-    ids = F.col("input_ids")
-    return documents.select("doc_id", pieces.encode("text").alias("input_ids")).select(
+    ids = F.col("trip.ids")
+    return documents.select("doc_id", pieces.round_trip("text").alias("trip")).select(
         "doc_id",
         F.size(ids).cast("long").alias("n_tokens"),
         F.sha2(F.array_join(ids.cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(pieces.decode(ids), 256).alias("decoded_sha256"),
-        ids,
+        F.sha2("trip.decoded", 256).alias("decoded_sha256"),
+        ids.alias("input_ids"),
     )
 
 
