@@ -2,9 +2,12 @@
 
 The lexicon holds the terms of middling inverse document frequency: common terms say little about
 a document, and rare ones are often noise. A document's distinct lexicon terms are sorted and
-hashed, once for the whole lexicon and once for each of several random subsets of it. An edit
-leaves the hash of every subset that lacks the edited terms as it was. The subsets get ever
-sparser, so the share of equal hashes falls gradually as two texts drift apart.
+hashed, once for the whole lexicon and once for each of many random subsets of it. An edit leaves
+the hash of every subset that lacks the edited terms as it was.
+
+The subsets come from dealing the lexicon out at random, several times over: half of it to the
+first subset of a deal, half of the rest to the second, and so on. However long a text is, some
+subsets then hold so few of its terms that they outlast an edit.
 
 Everything here is DataFrame operations.
 """
@@ -12,12 +15,11 @@ Everything here is DataFrame operations.
 from __future__ import annotations
 
 import math
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from costloom.llm.corpus import document_texts, materialised, uniform_draw
+from costloom.llm.corpus import document_texts, materialised
 from costloom.operators.joins import broadcast_if_small
 
 TERM = r"[\p{L}\p{N}]+"
@@ -25,8 +27,8 @@ TERM = r"[\p{L}\p{N}]+"
 # Terms in at most a tenth of the documents, and in at least one of ten thousand.
 IDF_BAND = (math.log(10), math.log(10_000))
 
-# The part of the lexicon in each subset: all of it, then half as much every third subset.
-SUBSET_SHARES = tuple(2 ** (-subset / 3) for subset in range(24))
+DEALS = 6
+SUBSETS_PER_DEAL = 16
 
 MIN_TERMS = 5
 
@@ -40,37 +42,31 @@ def _terms(text: Column) -> Column:
 def build_lexicon(
     documents: DataFrame, idf_band: tuple[float, float] = IDF_BAND, seed: int = 42
 ) -> DataFrame:
-    """``term``, ``idf`` and ``subsets`` for the terms whose ``ln(N / df)`` lies in ``idf_band``.
+    """``term``, ``idf`` and ``code`` for the terms whose ``ln(N / df)`` lies in ``idf_band``.
 
     Terms are lower-cased runs of letters and digits, counted over all documents; a null text is an
-    empty document. Bit ``i`` of ``subsets`` says whether the term is in subset ``i``.
+    empty document. ``code`` stands for the term in fingerprints and decides its subsets.
     """
     texts = document_texts(documents)
     lowest, highest = idf_band
     counts = texts.select(F.explode(_terms(F.col("text"))).alias("term")).groupBy("term").count()
-    memberships = [
-        F.when(uniform_draw("term", F.lit(seed), F.lit(subset)) < share, 1 << subset).otherwise(0)
-        for subset, share in enumerate(SUBSET_SHARES)
-    ]
     return materialised(
         counts.select("term", F.log(texts.count() / F.col("count")).alias("idf"))
         .where(F.col("idf").between(lowest, highest))
-        .withColumn("subsets", reduce(Column.bitwiseOR, memberships))
+        .withColumn("code", F.hash(F.lit(seed), "term"))
     )
 
 
 def fingerprint_documents(documents: DataFrame, lexicon: DataFrame) -> DataFrame:
     """``doc_id``, ``n_terms`` (those in the lexicon) and ``fingerprint`` of every document.
 
-    A fingerprint has one hexadecimal hash per subset, blank if the text has no term in it. Equal
-    texts have equal fingerprints, whatever their length. A text with fewer than ``MIN_TERMS``
-    lexicon terms would collide with unrelated ones, so its only hash is that of all its terms, or
-    of the text itself if it has none. Null counts as empty. Ids follow
+    A fingerprint has a hexadecimal hash for the whole lexicon and then one per subset, blank if the
+    text has no term in it. Equal texts have equal fingerprints, whatever their length. A text with
+    fewer than ``MIN_TERMS`` lexicon terms would collide with unrelated ones, so its first hash is
+    that of all its terms, or of the text itself if it has none. Null counts as empty. Ids follow
     :func:`~costloom.llm.corpus.document_texts`, and an empty table gives an empty result.
     """
-    # A term travels as one number: its hash above, its subsets below.
-    code = F.shiftleft(F.xxhash64("term"), len(SUBSET_SHARES)).bitwiseOR(F.col("subsets"))
-    codes = broadcast_if_small(lexicon.select(F.xxhash64("term").alias("key"), code.alias("code")))
+    codes = broadcast_if_small(lexicon.select(F.xxhash64("term").alias("key"), "code"))
     terms = document_texts(documents).select(
         "doc_id", "text", F.explode_outer(_terms(F.col("text"))).alias("term")
     )
@@ -80,25 +76,60 @@ def fingerprint_documents(documents: DataFrame, lexicon: DataFrame) -> DataFrame
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_list("code")).alias("codes"), F.bit_xor("key").alias("all"))
     )
-    bits = F.lit([1 << subset for subset in range(len(SUBSET_SHARES))]).cast("array<long>")
-    subsets = F.transform(bits, lambda bit: F.filter("codes", lambda c: c.bitwiseAND(bit) != 0))
-    hashes = F.transform(subsets, lambda kept: F.when(F.size(kept) > 0, F.hex(F.xxhash64(kept))))
-    enough = F.size("codes") >= MIN_TERMS
-    fingerprint = F.when(enough, F.array_join(hashes, _SEPARATOR, "")).otherwise(F.hex("all"))
+    whole = F.when(F.size("codes") >= MIN_TERMS, F.xxhash64("codes")).otherwise(F.col("all"))
+    deals = [_subset_hashes(F.col("codes"), deal) for deal in range(DEALS)]
     return bags.select(
         "doc_id",
         F.size("codes").cast("long").alias("n_terms"),
-        F.lower(fingerprint).alias("fingerprint"),
+        F.lower(F.concat_ws(_SEPARATOR, F.hex(whole), *deals)).alias("fingerprint"),
     )
 
 
+def _subset_hashes(codes: Column, deal: int) -> Column:
+    """The hashes of one deal. Each term draws a number, whose lowest set bit names its subset."""
+
+    def take_half(dealt: Column, bit: Column) -> Column:
+        taken = F.filter(dealt["rest"], lambda draw: draw.bitwiseAND(bit) != 0)
+        rest = F.filter(dealt["rest"], lambda draw: draw.bitwiseAND(bit) == 0)
+        return F.struct(rest.alias("rest"), F.array_append(dealt["taken"], taken).alias("taken"))
+
+    def digest(subset: Column) -> Column:
+        short_hash = F.hex(F.shiftrightunsigned(F.xxhash64(subset), 32))
+        return F.when(F.size(subset) > 0, short_hash).otherwise("")
+
+    def digests(dealt: Column) -> Column:
+        return F.transform(F.array_append(dealt["taken"], dealt["rest"]), digest)
+
+    draws = F.transform(codes, lambda code: F.hash(F.lit(deal), code))
+    start = F.struct(draws, F.array()).cast("struct<rest: array<int>, taken: array<array<int>>>")
+    bits = F.lit([1 << subset for subset in range(SUBSETS_PER_DEAL - 1)])
+    return F.aggregate(bits, start, take_half, digests)
+
+
 def likeness(first: Column | str, second: Column | str) -> Column:
-    """The share of equal hashes, from 0 to 1, among the subsets where either text has a term."""
+    """The share of equal hashes, from 0 to 1, among the subsets where either text has a term.
+
+    It goes by the number of terms that differ, so it tells very near copies apart.
+    """
+    return F.try_divide(*_equal_and_compared(first, second))
+
+
+def estimated_jaccard(first: Column | str, second: Column | str) -> Column:
+    """A rough Jaccard similarity of two texts' lexicon terms, from their fingerprints alone.
+
+    It is 1 for equal fingerprints and 0 if no hash agrees. Texts of similarity ``s`` agree in about
+    ``-log2(1 - s)`` subsets of each deal, at any length, and this solves that for ``s``.
+    """
+    equal, compared = _equal_and_compared(first, second)
+    return F.try_divide(1 - 0.5 ** (equal / DEALS), 1 - 0.5 ** (compared / DEALS))
+
+
+def _equal_and_compared(first: Column | str, second: Column | str) -> tuple[Column, Column]:
     agreements = F.array_compact(
         F.zip_with(
             F.split(first, _SEPARATOR),
             F.split(second, _SEPARATOR),
-            lambda one, other: F.when(F.concat_ws("", one, other) != "", one.eqNullSafe(other)),
+            lambda one, other: F.when((one != "") | (other != ""), one == other),
         )
     )
-    return F.try_divide(F.size(F.array_remove(agreements, False)), F.size(agreements))
+    return F.size(F.array_remove(agreements, False)), F.size(agreements)

@@ -4,6 +4,7 @@ import math
 import random
 import re
 from collections import Counter
+from functools import partial
 from itertools import combinations
 from statistics import mean
 
@@ -31,8 +32,16 @@ def prints_of(spark, lexicon, texts):
     return {doc_id: row.fingerprint for doc_id, row in found.items()}
 
 
-def likenesses(spark, pairs):
-    rows = spark.createDataFrame(list(pairs), "a string, b string").select(likeness("a", "b"))
+def subsets_of(spark, lexicon):
+    """The terms behind each hash, as the fingerprints of single terms show them."""
+    terms = [row.term for row in lexicon.collect()]
+    alone = prints_of(spark, lexicon, dict(enumerate(terms)))
+    by_subset = zip(*(alone[i].split("-") for i in range(len(terms))))
+    return [{term for term, value in zip(terms, values) if value} for values in by_subset]
+
+
+def likenesses(spark, pairs, measure=likeness):
+    rows = spark.createDataFrame(list(pairs), "a string, b string").select(measure("a", "b"))
     return [value for (value,) in rows.collect()]
 
 
@@ -43,13 +52,22 @@ def test_the_lexicon_is_the_band_of_inverse_document_frequency(spark):
     assert dict(found.collect()) == pytest.approx({t: x for t, x in idf.items() if 1 <= x <= 3.5})
 
 
+def test_every_deal_halves_the_lexicon_again_and_again_in_its_own_way(spark, lexicon):
+    whole, *subsets = subsets_of(spark, lexicon)
+    size = fingerprints.SUBSETS_PER_DEAL
+    deals = [subsets[start : start + size] for start in range(0, len(subsets), size)]
+    assert len({frozenset(deal[0]) for deal in deals}) == fingerprints.DEALS
+    for deal in deals:
+        assert sorted(term for subset in deal for term in subset) == sorted(whole)
+        shares = [len(subset) / len(whole) for subset in deal[:3]]
+        assert shares == pytest.approx([1 / 2, 1 / 4, 1 / 8], abs=0.06)
+
+
 def test_hashes_agree_exactly_where_the_subsets_of_terms_do(spark, lexicon):
     draw = random.Random(1)
     texts = {i: corpora.reworded(draw, CORPUS[i % 2], i) for i in range(12)}
-    subsets = dict(lexicon.select("term", "subsets").collect())
     hashes = {i: value.split("-") for i, value in prints_of(spark, lexicon, texts).items()}
-    for subset in range(len(fingerprints.SUBSET_SHARES)):
-        members = {term for term, bits in subsets.items() if bits >> subset & 1}
+    for subset, members in enumerate(subsets_of(spark, lexicon)):
         kept = {i: terms_of(text) & members for i, text in texts.items()}
         for a, b in combinations(texts, 2):
             assert (hashes[a][subset] == hashes[b][subset]) == (kept[a] == kept[b])
@@ -77,3 +95,18 @@ def test_likeness_falls_as_more_is_rewritten(spark, lexicon):
         after = prints_of(spark, lexicon, edited)
         means.append(mean(likenesses(spark, [(before[i], after[i]) for i in ids])))
     assert 1 == means[0] > means[1] > 0.6 > means[2] > 0.1 > means[3] == 0
+
+
+@pytest.mark.parametrize("length", [30, 300, 6000])
+def test_the_estimate_is_near_the_share_of_common_terms_at_any_length(spark, length):
+    def terms(pair, start):
+        return " ".join(f"p{pair}t{n}" for n in range(start, start + length))
+
+    # The second text of a pair has two thirds of the first, which is half of what both have.
+    pairs = range(30)
+    texts = {2 * pair + late: terms(pair, late * length // 3) for pair in pairs for late in (0, 1)}
+    found = prints_of(spark, build_lexicon(corpora.documents(spark, texts)), texts)
+    estimates = partial(likenesses, spark, measure=fingerprints.estimated_jaccard)
+    related = estimates((found[2 * pair], found[2 * pair + 1]) for pair in pairs)
+    assert mean(related) == pytest.approx(0.5, abs=0.1) and min(related) > 0
+    assert estimates((found[0], found[2 * pair]) for pair in pairs) == [1] + [0] * 29
