@@ -20,13 +20,15 @@ from costloom.llm import arrays
 from costloom.llm.chat_template import ChatVocabulary
 from costloom.llm.corpus import materialised, text_or_empty
 from costloom.operators.joins import attach, broadcast_if_small
-from costloom.operators.ordering import ranked
+from costloom.operators.ordering import GROUP_SIZE, RANK, ranked
 from costloom.operators.sequential import scan_groups
 
 # A conversation goes on in a new part after about this many bytes, some 64,000 tokens.
 PART_BYTES = 256 * 1024
 
 _MARKER_BYTES = 16
+_PART_KEYS = ["conv_id", "part", "is_last"]
+_PART_SCHEMA = "conv_id long, part long, is_last boolean"
 _TURNS = pa.list_(pa.struct([("role", pa.string()), ("text", pa.string())]))
 
 
@@ -36,11 +38,11 @@ def format_conversations(
     trained_roles: Collection[str] = ("assistant",),
     part_bytes: int = PART_BYTES,
 ) -> DataFrame:
-    """``conv_id``, ``part``, ``input_ids`` and ``loss_mask``, which covers the trained texts.
+    """``conv_id``, ``part``, ``is_last``, ``input_ids`` and ``loss_mask`` over the trained texts.
 
     A conversation is one row with part 0, unless it is longer than ``part_bytes``. It then takes
-    several rows of whole turns, to be joined in the order of ``part``, so that no task holds all of
-    it. No text is ever cut short.
+    several rows of whole turns, to be joined in the order of ``part`` up to the one that is last,
+    so that no task holds all of it. No text is ever cut short.
 
     Turns go by ``turn``, null last, then by role and text. Repeated rows are repeated turns. A null
     role or text is empty, and the rows without a ``conv_id`` are one conversation. Other columns
@@ -51,7 +53,7 @@ def format_conversations(
         for batch in arrays.slices(batches, "turns", 2_000):
             yield _assembled(batch, vocabulary, trained_roles)
 
-    schema = "conv_id long, part long, input_ids array<int>, loss_mask array<boolean>"
+    schema = f"{_PART_SCHEMA}, input_ids array<int>, loss_mask array<boolean>"
     return _parts(turns, part_bytes).mapInArrow(assemble, schema)
 
 
@@ -62,9 +64,9 @@ def read_back(formatted: DataFrame, vocabulary: ChatVocabulary) -> DataFrame:
         for batch in arrays.slices(batches, "input_ids", 500_000):
             yield _read(batch, vocabulary)
 
-    return formatted.select("conv_id", "part", "input_ids", "loss_mask").mapInArrow(
+    return formatted.select(*_PART_KEYS, "input_ids", "loss_mask").mapInArrow(
         read,
-        "conv_id long, part long, turns array<struct<role: string, text: string>>, "
+        f"{_PART_SCHEMA}, turns array<struct<role: string, text: string>>, "
         "loss_text string, rendering string",
     )
 
@@ -73,22 +75,30 @@ def conversation_digests(formatted: DataFrame, vocabulary: ChatVocabulary) -> Da
     """Counts and SHA-256 digests of what the tokens hold, to audit them against their source.
 
     ``turns_sha256`` covers role, line feed, text, line feed of every turn, and ``loss_sha256`` the
-    text under the mask. Parts are decoded in parallel and then stream through the digests.
+    text under the mask. A conversation of one part is digested where it is decoded. The parts of a
+    longer one are decoded in parallel and then stream through the digests.
     """
+    is_whole = (F.col("part") == 0) & F.col("is_last")
+
+    def digested_if_whole(text: Column) -> Column:
+        return F.when(is_whole, F.sha2(text, 256)).otherwise(text)
+
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
     parts = read_back(formatted, vocabulary).select(
         "conv_id",
         "part",
+        is_whole.alias("is_whole"),
         F.size("turns").alias("n_turns"),
-        F.array_join(lines, "").alias("transcript"),
-        "loss_text",
+        digested_if_whole(F.array_join(lines, "")).alias("transcript"),
+        F.length("loss_text").alias("n_loss_chars"),
+        digested_if_whole(F.col("loss_text")).alias("loss_text"),
         F.length("rendering").alias("n_chars"),
     )
     return scan_groups(
         parts,
         ["conv_id"],
         ["part"],
-        ["n_turns", "transcript", "loss_text", "n_chars"],
+        ["is_whole", "n_turns", "transcript", "n_loss_chars", "loss_text", "n_chars"],
         _digest_parts,
         "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
         "formatted_chars long",
@@ -98,11 +108,14 @@ def conversation_digests(formatted: DataFrame, vocabulary: ChatVocabulary) -> Da
 def _digest_parts(parts: Iterator[tuple]) -> Iterator[tuple]:
     everything, trained = hashlib.sha256(), hashlib.sha256()
     turns = loss_chars = formatted_chars = 0
-    for n_turns, transcript, loss_text, n_chars in parts:
+    for is_whole, n_turns, transcript, n_loss_chars, loss_text, n_chars in parts:
+        if is_whole:
+            yield n_turns, transcript, n_loss_chars, loss_text, n_chars
+            return
         everything.update(transcript.encode())
         trained.update(loss_text.encode())
         turns += n_turns
-        loss_chars += len(loss_text)
+        loss_chars += n_loss_chars
         formatted_chars += n_chars
     yield turns, everything.hexdigest(), loss_chars, trained.hexdigest(), formatted_chars
 
@@ -116,18 +129,23 @@ def _parts(turns: DataFrame, part_bytes: int) -> DataFrame:
         "turn",
         text_or_empty("role").alias("role"),
         text_or_empty("text").alias("text"),
-    ).withColumn("size", F.octet_length("role") + F.octet_length("text") + _MARKER_BYTES)
+    ).withColumn("bytes", F.octet_length("role") + F.octet_length("text") + _MARKER_BYTES)
     order = ["unnumbered", "turn", "role", "text"]
 
-    totals = rows.groupBy("conv_id").agg(F.sum("size").alias("total"))
+    totals = rows.groupBy("conv_id").agg(F.sum("bytes").alias("total"))
     long = broadcast_if_small(materialised(totals.where(F.col("total") > part_bytes)))
-    whole = attach(rows, long, ["conv_id"], "left_anti").withColumn("part", F.lit(0).cast("long"))
-    cut = ranked(attach(rows, long, ["conv_id"], "left_semi"), ["conv_id"], order, ["size"])
-    cut = cut.withColumn("part", F.floor((F.col("running_size") - F.col("size")) / part_bytes))
+    whole = attach(rows, long, ["conv_id"], "left_anti")
+    whole = whole.withColumns({"part": F.lit(0).cast("long"), "is_last": F.lit(True)})
+    cut = ranked(attach(rows, long, ["conv_id"], "left_semi"), ["conv_id"], order, ["bytes"])
+    cut = cut.withColumn("part", F.floor((F.col("running_bytes") - F.col("bytes")) / part_bytes))
+    cut = cut.withColumn("is_last", F.col(RANK) == F.col(GROUP_SIZE))
     return (
         whole.unionByName(cut.select(*whole.columns))
         .groupBy("conv_id", "part")
-        .agg(F.sort_array(F.collect_list(F.struct(*order))).alias("turns"))
+        .agg(
+            F.max("is_last").alias("is_last"),
+            F.sort_array(F.collect_list(F.struct(*order))).alias("turns"),
+        )
     )
 
 
@@ -162,7 +180,7 @@ def _assembled(
     steps[text_starts[trained]] += 1
     steps[text_ends[trained]] -= 1
     return (
-        batch.select(["conv_id", "part"])
+        batch.select(_PART_KEYS)
         .append_column("input_ids", arrays.list_column(ids, bounds[by_part]))
         .append_column("loss_mask", arrays.list_column(steps.cumsum() > 0, bounds[by_part]))
     )
@@ -188,7 +206,7 @@ def _read(batch: pa.RecordBatch, vocabulary: ChatVocabulary) -> pa.RecordBatch:
         loss_texts.append("".join(decode(tokens[start:end]) for start, end in spans))
         renderings.append(vocabulary.render(tokens))
     return (
-        batch.select(["conv_id", "part"])
+        batch.select(_PART_KEYS)
         .append_column("turns", pa.array(turns, _TURNS))
         .append_column("loss_text", pa.array(loss_texts, pa.string()))
         .append_column("rendering", pa.array(renderings, pa.string()))

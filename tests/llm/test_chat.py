@@ -46,7 +46,7 @@ def test_the_ids_and_mask_of_one_exchange(spark, vocabulary):
     prompt = [begin, opening, *user, closing, *hi, end, opening, *assistant, closing]
     mask = [False] * len(prompt) + [True] * len(reply) + [False]
     assert max(reply) < begin
-    assert formatted.collect() == [(1, 0, [*prompt, *reply, end], mask)]
+    assert formatted.collect() == [(1, 0, True, [*prompt, *reply, end], mask)]
     rendering = r"<s>[INST]user[/INST]Hi</s>[INST]assistant[/INST]Use <\/s></s>"
     assert read_back(formatted, vocabulary).first().rendering == rendering
 
@@ -82,15 +82,17 @@ def test_a_long_conversation_is_the_same_in_parts(spark, vocabulary):
     formatted = format_conversations(rows, vocabulary, part_bytes=1000)
     parts = sorted(formatted.collect())
     assert len(parts) > 15
+    assert [part for part in parts if part.is_last] == parts[-1:]
     assert [i for part in parts for i in part.input_ids] == whole.input_ids
     assert [flag for part in parts for flag in part.loss_mask] == whole.loss_mask
 
     transcript = "".join(f"{role}\n{text}\n" for role, text in said)
     trained = "".join(text for role, text in said if role == "assistant")
     digests = [hashlib.sha256(text.encode()).hexdigest() for text in (transcript, trained)]
-    assert conversation_digests(formatted, vocabulary).collect() == [
-        (7, 400, digests[0], len(trained), digests[1], len(vocabulary.render(whole.input_ids)))
-    ]
+    for form in (formatted, format_conversations(rows, vocabulary)):
+        assert conversation_digests(form, vocabulary).collect() == [
+            (7, 400, digests[0], len(trained), digests[1], len(vocabulary.render(whole.input_ids)))
+        ]
 
 
 def test_no_turns_give_no_conversations(spark, vocabulary):
