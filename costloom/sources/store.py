@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -67,7 +67,7 @@ class StoredTable:
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return bool(self._live_writes())
+        return any(self._completed_writes())
 
     def folders(self) -> list[str]:
         """The folders that make up the table now. Retention rules may expire all others."""
@@ -134,16 +134,21 @@ class StoredTable:
         """Fold all writes into one, which keeps reads fast after many small ones."""
         self.replace(self.read())
 
+    def _completed_writes(self) -> Iterator[_Write]:
+        """Newest first. A folder is looked into only when the caller gets that far."""
+        for folder in reversed(files.matching(self.spark, f"{self.path}/[0-9]*-*-*")):
+            if files.exists(self.spark, f"{folder}/_SUCCESS"):
+                number, kind, _ = folder.rpartition("/")[2].split("-")
+                yield _Write(int(number), kind, folder)
+
     def _live_writes(self) -> list[_Write]:
         """The completed writes since the table was last replaced, oldest first."""
         live: list[_Write] = []
-        for marker in files.matching(self.spark, f"{self.path}/[0-9]*-*-*/_SUCCESS"):
-            folder = marker.removesuffix("/_SUCCESS")
-            number, kind, _ = folder.rpartition("/")[2].split("-")
-            if kind == _FULL:
-                live.clear()
-            live.append(_Write(int(number), kind, folder))
-        return live
+        for write in self._completed_writes():
+            live.append(write)
+            if write.kind == _FULL:
+                break
+        return live[::-1]
 
     def _required_writes(self) -> list[_Write]:
         writes = self._live_writes()
@@ -155,8 +160,8 @@ class StoredTable:
         return json.loads(files.read_text(self.spark, f"{write.folder}/{_LAYOUT_FILE}"))
 
     def _write(self, frame: DataFrame, kind: str) -> DataFrame:
-        earlier = self._live_writes()
-        number, kind = (earlier[-1].number + 1, kind) if earlier else (1, _FULL)
+        newest = next(self._completed_writes(), None)
+        number, kind = (newest.number + 1, kind) if newest else (1, _FULL)
         folder = f"{self.path}/{number:08d}-{kind}-{uuid.uuid4().hex[:8]}"
         layout = {
             "keys": self.keys,
@@ -192,8 +197,8 @@ class StoredTable:
         )
         folders = [write.folder for write in writes]
         if days is not None:
-            dated = files.matching(self.spark, f"{self.path}/*/{_DAY}={{{','.join(days)}}}")
-            folders = [folder for folder in dated if folder.rpartition("/")[0] in folders]
+            patterns = [f"{root}/{_DAY}={{{','.join(days)}}}" for root in folders]
+            folders = [day for pattern in patterns for day in files.matching(self.spark, pattern)]
         if folders and not self.partition_by:
             return reader.load(folders, recursiveFileLookup=True)
         # Partition discovery takes one root folder per scan, and needs a partition in it.

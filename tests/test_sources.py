@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from costloom.errors import MissingColumnsError
 from costloom.session import shared_folder
+from costloom.sources import files
 from costloom.sources.csv_files import read_csv, write_csv
 from costloom.sources.store import StoredTable
 from tests.support import at, lookup, records
@@ -66,6 +67,21 @@ def test_a_write_that_stops_leaves_the_table_as_it_was(spark, output_dir):
     assert content(table) == {"b": 4}
 
 
+def test_older_writes_are_not_looked_into(spark, output_dir, monkeypatch):
+    table = StoredTable(spark, output_dir)
+    for write in (table.replace, table.append, table.replace, table.append):
+        write(pairs(spark, a=1))
+
+    def writes_seen_by(action):
+        with monkeypatch.context() as patch:
+            patch.setattr(files, "exists", probe := Mock(wraps=files.exists))
+            action()
+        return [int(Path(call.args[1]).parent.name[:8]) for call in probe.call_args_list]
+
+    assert writes_seen_by(lambda: table.append(pairs(spark, b=2))) == [4]
+    assert writes_seen_by(table.read) == [5, 4, 3]
+
+
 def test_replacing_a_table_removes_no_file(spark, output_dir):
     table = StoredTable(spark, output_dir)
     earlier = table.replace(pairs(spark, a=1))
