@@ -3,7 +3,8 @@
 Paragraphs that collide in a band are verified by their exact Jaccard similarity and clustered
 into components, each of which belongs to the earliest document that has it. A passage pasted
 into the middle of a paragraph hardly changes that paragraph's signature, so sentences also count
-as repeats, where an earlier document has them word for word. Long runs of repeats are cut out.
+as repeats, where an earlier document has them word for word. So does every long enough run of
+words, wherever it starts and ends. Long runs of repeats are cut out.
 
 A paragraph or sentence is called a unit here, and is known by a hash of its words.
 """
@@ -26,12 +27,13 @@ from costloom.llm.jaccard import SHINGLE_WORDS, SIMILARITY, Threshold, parity_bi
 from costloom.llm.linking import Screen, linked_components
 from costloom.llm.minhash import Banding, band_keys, tune_bands
 from costloom.llm.shingles import Words, as_sets, lower_case_words, sequence_hashes, shingle_hashes
+from costloom.llm.word_windows import repeated_windows
 from costloom.operators.joins import attach
 
 RECALL = 0.99
 MAX_HASHES = 64
 
-# Under the customary fifty, since a passage that starts or ends inside a sentence loses that one.
+# Under the customary fifty, since punctuation can alter the words at a pasted passage's ends.
 MIN_WORDS = 40
 
 _WORDS = re.compile(WORD)
@@ -50,8 +52,10 @@ def remove_repeated_passages(
 
     A paragraph ends at a line feed. Two link if their sets of ``width``-word shingles, with A to Z
     in lower case, have at least ``similarity``; ``recall`` of the links right at it are found, and
-    all equal paragraphs. Consecutive repeats go if they make up ``min_words`` words, so a stock
-    phrase stays. Spans count code points from 0 and exclude their end.
+    all equal paragraphs. Any ``min_words`` words in a row that an earlier document has are a repeat
+    too, regardless of where sentences and lines end. Consecutive repeats go if they make up
+    ``min_words`` words, so a stock phrase stays. Spans count code points from 0 and exclude their
+    end.
 
     The smallest ``doc_id`` keeps a passage, also if it has it twice. A null text is empty, and
     texts of any length count in full. Ids follow :func:`~costloom.llm.corpus.document_texts`, and
@@ -59,6 +63,7 @@ def remove_repeated_passages(
     """
     texts = document_texts(documents)
     banding = tune_bands(similarity, recall, MAX_HASHES)
+    verbatim = repeated_windows(texts, max(min_words, 1))
     outline = materialised(
         texts.mapInArrow(
             partial(_outline, width, banding),
@@ -73,6 +78,8 @@ def remove_repeated_passages(
     repeats = materialised(
         attach(units, owners.where("owner < last"), ["unit"])
         .where("doc_id > owner")
+        .select(*verbatim.columns)
+        .union(verbatim)
         .groupBy("doc_id")
         .agg(F.collect_list(F.array("first", "words")).alias("repeats"), F.sum("words").alias("n"))
         .where(F.col("n") >= min_words)

@@ -10,6 +10,18 @@ from costloom.llm.substring_dedup import remove_repeated_passages
 from tests.llm import corpora
 
 
+def words_left(texts, length):
+    """Each text's words outside all runs of ``length`` words that an earlier text has."""
+    seen, left = set(), {}
+    for doc_id in sorted(texts):
+        words = texts[doc_id].split()
+        runs = [tuple(words[i : i + length]) for i in range(len(words) - length + 1)]
+        gone = {i + j for i, run in enumerate(runs) if run in seen for j in range(length)}
+        left[doc_id] = [word for i, word in enumerate(words) if i not in gone]
+        seen.update(runs)
+    return left
+
+
 def test_bands_are_as_long_and_as_few_as_the_recall_allows():
     assert tune_bands(0.75, 0.99, 64) == Banding(bands=13, rows=4)
     with pytest.raises(ValueError, match="can't reach"):
@@ -72,7 +84,45 @@ def test_paragraphs_are_removed_by_the_components_of_all_pairs(spark):
         sets, lambda a, b: 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])
     )
     expected = {doc_id for doc_id, first in firsts.items() if doc_id != first}
-    found = remove_repeated_passages(corpora.documents(spark, texts)).where("removed_words > 0")
-    removed = set(corpora.by_id(found))
-    assert removed <= expected
+    found = corpora.by_id(remove_repeated_passages(corpora.documents(spark, texts)))
+    left = words_left(texts, 40)
+    removed = {doc_id for doc_id in expected if not found[doc_id].text}
+    for doc_id in texts.keys() - removed:
+        assert found[doc_id].text.split() == left[doc_id]
+    assert {doc_id for doc_id, row in found.items() if not row.text} <= expected
     assert len(removed) >= 0.98 * len(expected) > 50
+
+
+@pytest.mark.parametrize("sentence_words", [30, None])
+def test_passages_pasted_inside_sentences_go_to_the_word(spark, sentence_words):
+    draw = random.Random(4)
+    texts, lengths = {}, [39, 40, *range(51, 81)]
+    for length in lengths:
+        source = corpora.invented_words(draw, 300)
+        if sentence_words:
+            source[::sentence_words] = [f"{word}." for word in source[::sentence_words]]
+        start = draw.randrange(200)
+        own = [f"own{length}x{i}" for i in range(200)]
+        texts[length] = " ".join(source)
+        texts[100 + length] = " ".join(own[:start] + source[start : start + length] + own[start:])
+    found = corpora.by_id(remove_repeated_passages(corpora.documents(spark, texts)))
+    assert {doc_id: row.text.split() for doc_id, row in found.items()} == words_left(texts, 40)
+    assert [found[100 + length].removed_words for length in lengths] == [0, *lengths[1:]]
+
+
+@pytest.mark.parametrize("min_words", [7, 40])
+def test_overlapping_stuttering_and_rewrapped_passages_match_brute_force(spark, min_words):
+    draw = random.Random(min_words)
+    # The stutter is made up for the test.
+    source = corpora.invented_words(draw, 900) + ["la"] * 90 + ["ding", "dong"] * 60
+    texts = {}
+    for doc_id in draw.sample(range(-500, 500), 60):
+        words = []
+        for start in draw.choices(range(len(source)), k=3):
+            passage = source[start : start + draw.randint(1, 120)]
+            words += [*passage, *(f"own{doc_id}x{len(words) + i}" for i in range(60))]
+        wrap = draw.randrange(len(words))
+        texts[doc_id] = " ".join([f"head{doc_id}x{i}" for i in range(60)] + words[:wrap])
+        texts[doc_id] += "\n" + " ".join(words[wrap:])
+    found = corpora.by_id(remove_repeated_passages(corpora.documents(spark, texts), min_words))
+    assert {i: row.text.split() for i, row in found.items()} == words_left(texts, min_words)
