@@ -10,7 +10,7 @@ from costloom.serving.batches import score_records
 from costloom.serving.log import REPORT_ID, STORED_DOCUMENT, stored_log
 from costloom.serving.requests import score_requests, to_documents
 from costloom.session import checkpointed
-from costloom.sources.csv_records import read_records
+from costloom.sources.csv_records import FILE, file_of_part, read_records
 from costloom.sources.folders import data_files
 from costloom.sources.store import StoredTable
 
@@ -29,17 +29,24 @@ def score_and_log(requests: DataFrame, deployments: DataFrame, output_dir: str)
 
 
 def score_csv_files(
-    path: str, deployments: DataFrame, output_dir: str, series_id: int | None = None
+    path: str,
+    deployments: DataFrame,
+    output_dir: str,
+    series_id: int | None = None,
+    in_parts: bool = False,
 ) -> DataFrame:
     """Score CSV files of any size record by record, and publish them as ``batch_forecasts``.
 
     ``path`` is a file or a folder; :func:`score_records` says which series a file is for. The table
     is partitioned by outcome, which sets bad records aside with their text and lists refused files.
+    ``in_parts`` is for files that are folders of parts, as :func:`read_records` describes them.
     """
     spark = deployments.sparkSession
-    records = read_records(spark, path)
+    records, files = read_records(spark, path, in_parts), data_files(spark, path)
+    if in_parts:
+        files = files.select(file_of_part(FILE).alias(FILE)).distinct()
     table = StoredTable(spark, f"{output_dir}/batch_forecasts", partition_by=["outcome"])
-    return table.replace(score_records(data_files(spark, path), records, deployments, series_id))
+    return table.replace(score_records(files, records, deployments, series_id))
 
 
 def record_actuals(reports: DataFrame, output_dir: str) -> DataFrame:

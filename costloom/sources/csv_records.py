@@ -20,23 +20,29 @@ FILE, RECORD_NUMBER = "file_path", "record_number"
 # A record of more lines than this comes from a quote that was never closed.
 MOST_RECORD_LINES = 100_000
 
-_SPLIT = (FILE, "split")
+_SPLIT = (FILE, "part", "split")
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
+def file_of_part(path: Column | str) -> Column:
+    """The path of the file that a part belongs to, which is that of its folder."""
+    return F.left(path, F.length(path) - F.length(F.substring_index(path, "/", -1)) - 1)
+
+
+def read_records(spark: SparkSession, path: str, in_parts: bool = False) -> DataFrame:
     """``file_path``, ``record_number`` and the ``record``'s text, for all files at a path.
 
     The header is record 0, and blank lines are no records. A record beyond
-    ``MOST_RECORD_LINES`` has no text.
+    ``MOST_RECORD_LINES`` has no text. With ``in_parts``, each file is a folder of parts, so that
+    many tasks can write it. A part holds whole lines and is named by its number in the file.
     """
-    lines = checkpointed(_counted_lines(spark, path))
+    lines = checkpointed(_counted_lines(spark, path, in_parts))
     placed = attach(lines, broadcast_if_small(checkpointed(_split_starts(lines))), _SPLIT)
     continues = (F.col("quotes_before") + F.col("quotes") - F.col("own_quotes")) % 2 == 1
     number = (F.col("records_before") + _starts() - 1).alias(RECORD_NUMBER)
     pieces = placed.where(continues | F.col("is_filled")).select(
         FILE,
         number,
-        F.struct("split", "place", "line").alias("piece"),
+        F.struct("part", "split", "place", "line").alias("piece"),
         (~continues & (F.col("own_quotes") % 2 == 0)).alias("is_whole"),
     )
 
@@ -52,11 +58,12 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _counted_lines(spark: SparkSession, path: str) -> DataFrame:
+def _counted_lines(spark: SparkSession, path: str, in_parts: bool) -> DataFrame:
     """Each line, with the ``quotes`` and the possible record starts of its split so far."""
     require_path(spark, path, "The CSV input")
     lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
-        decoded_path().alias(FILE),
+        (file_of_part(decoded_path()) if in_parts else decoded_path()).alias(FILE),
+        (F.col("_metadata.file_name") if in_parts else F.lit(0)).cast("long").alias("part"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("place"),
         F.regexp_replace("value", r"\r\z", "").alias("line"),
@@ -82,7 +89,7 @@ def _starts() -> Column:
 def _split_starts(lines: DataFrame) -> DataFrame:
     """How many quotes and records of its file come before each split."""
     counts = [F.max(name).alias(name) for name in ("quotes", "even_starts", "odd_starts")]
-    so_far = Window.partitionBy(FILE).orderBy("split")
+    so_far = Window.partitionBy(FILE).orderBy("part", "split")
     return (
         lines.groupBy(*_SPLIT)
         .agg(*counts)
