@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import codecs
 import html
 import re
+import sys
 import zlib
+from collections.abc import Iterable, Iterator
+from itertools import chain
 from typing import NamedTuple
 
 from costloom.llm.warc import by_lower_name, parse_fields
 
-# A body that inflates beyond this is taken for a decompression bomb and left packed.
-MAX_INFLATED_BYTES = 64 * 1024**2
+# A packed body is inflated and read in pieces of this size, however many there are.
+PIECE_BYTES = 1024**2
 
 _HEADER_END = re.compile(rb"\r?\n\r?\n|\Z")
 _STATUS = re.compile(r"HTTP/\S+ +(\d{3})")
@@ -34,6 +38,10 @@ _MARKUP = re.compile(
             | [!?][^>]*+>? )""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
+# While more of a page is to come, an open quote may still be closed.
+_MARKUP_SO_FAR = re.compile(
+    _MARKUP.pattern.replace('[^"]*+"', '[^"]*+"?').replace("[^']*+'", "[^']*+'?"), _MARKUP.flags
+)
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)\s*+(?:=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 
 
@@ -72,23 +80,49 @@ def read_page(response: Response) -> Page | None:
     content_type = named.get("content-type", "").lower()
     if "html" not in content_type and not content_type.startswith("text/plain"):
         return None
-    body = _inflated(response.payload, named.get("content-encoding", "").lower())
-    if body is None:
-        return None
-    charset = _CHARSET.search(content_type) or _CHARSET.search(body[:1024].decode("latin-1"))
-    try:
-        source = body.decode(charset[1] if charset else "utf-8", errors="replace")
-    except (LookupError, UnicodeError):
-        source = body.decode(errors="replace")
-    source = source.removeprefix("\ufeff")
-    return parse_html(source) if "html" in content_type else Page(source, None, [], [])
+    encoding = named.get("content-encoding", "").lower()
+    # A page whose charset is unknown or fails is read once more, as UTF-8.
+    for declared in (content_type, "charset=utf-8"):
+        pieces = _decoded(_inflated(response.payload, encoding), declared)
+        try:
+            if "html" in content_type:
+                return _parsed(pieces)
+            return Page("".join(pieces), None, [], [])
+        except (LookupError, UnicodeError):
+            continue
+        except zlib.error:
+            break
+    return None
 
 
 def parse_html(source: str) -> Page:
     """Read HTML in one pass, however badly it is nested or wherever it breaks off."""
-    parts = iter(_MARKUP.split(source))
-    lines, title, metas, links = [[next(parts)]], None, [], []
-    for hidden, content, tag, attributes, text in zip(*[parts] * 5):
+    return _parsed([source])
+
+
+def _cut_after_markup(pieces: Iterable[str]) -> Iterator[str]:
+    """The same source, cut only where a tag, a comment or a hidden element has ended."""
+    pending, carried = "", 0
+    for piece in pieces:
+        # Waiting for twice as much keeps the searches through one long element linear.
+        if len(pending) > 2 * carried:
+            ends = (markup.end() for markup in _MARKUP_SO_FAR.finditer(pending))
+            cut = max((end for end in ends if end < len(pending)), default=0)
+            yield pending[:cut]
+            pending, carried = pending[cut:], len(pending) - cut
+        pending += piece
+    yield pending
+
+
+def _elements(source: str) -> Iterator[tuple[str | None, ...]]:
+    """The groups of each piece of markup with the text after it, led by the text before all."""
+    return zip(*[chain([None] * 4, _MARKUP.split(source))] * 5)
+
+
+def _parsed(pieces: Iterable[str]) -> Page:
+    elements = chain.from_iterable(map(_elements, _cut_after_markup(pieces)))
+    lines, title, metas, links = [[]], None, [], []
+    for hidden, content, tag, attributes, text in elements:
         if tag:
             tag = tag.lower()
             if tag.lstrip("/") in _BLOCKS:
@@ -122,12 +156,30 @@ def _unchunked(body: bytes) -> bytes:
     return b"".join(chunks) if chunks else body
 
 
-def _inflated(payload: bytes, encoding: str) -> bytes | None:
+def _inflated(payload: bytes, encoding: str) -> Iterator[bytes]:
     if encoding in ("", "identity"):
-        return payload
+        yield payload
+        return
     inflater = zlib.decompressobj(zlib.MAX_WBITS | 32)
-    try:
-        body = inflater.decompress(payload, MAX_INFLATED_BYTES)
-    except zlib.error:
-        return None
-    return None if inflater.unconsumed_tail else body
+    while not inflater.eof and (piece := inflater.decompress(payload, PIECE_BYTES)):
+        yield piece
+        payload = inflater.unconsumed_tail
+
+
+def _decoded(pieces: Iterator[bytes], content_type: str) -> Iterator[str]:
+    first, second = next(pieces, b""), next(pieces, None)
+    named = _CHARSET.search(content_type) or _CHARSET.search(first[:1024].decode("latin-1"))
+    charset = codecs.lookup(named[1] if named else "utf-8").name
+    # This also turns away the codecs that aren't for text.
+    start = first.decode(charset, errors="replace")
+    if second is None:
+        yield start.removeprefix("\ufeff")
+        return
+    if charset in ("utf-16", "utf-32"):
+        # Their incremental decoders insist on a byte order mark.
+        marks = tuple("\ufeff".encode(f"{charset}-{order}") for order in ("le", "be"))
+        charset += "" if first.startswith(marks) else f"-{sys.byteorder[0]}e"
+    decoder = codecs.getincrementaldecoder(charset)(errors="replace")
+    yield decoder.decode(first + second).removeprefix("\ufeff")
+    yield from map(decoder.decode, pieces)
+    yield decoder.decode(b"", final=True)

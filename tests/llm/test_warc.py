@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 
 import pytest
 
-from costloom.llm import warc
+from costloom.llm import warc, web_content
 from costloom.llm.corpus import TABLES
 from costloom.llm.warc_derivatives import derive_records
 from costloom.llm.web_content import parse_html, parse_response, read_page
@@ -118,3 +118,29 @@ def test_null_repeated_and_very_long_pages_are_all_converted(spark):
 def test_no_pages_give_no_records(spark, output_dir):
     warc.write_warc(responses(spark, []), output_dir)
     assert derive_records(warc.read_warc(spark, output_dir)).collect() == []
+
+
+def test_a_packed_page_of_over_64_mib_is_converted_in_full(spark):
+    body = PAGE.encode() + (b"<!--" + b" " * 2**16 + b"-->") * 1100 + b"<p>End <img src=last>"
+    head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\nContent-Encoding: gzip\r\n\r\n"
+    record = warc.build_record({"WARC-Type": "response"}, head + gzip.compress(body, 1))
+    found = by_type(derive_records(spark.createDataFrame([record], warc.RECORDS)))
+    assert found["conversion"].block.decode() == parse_html(PAGE).text + "\nEnd"
+    described = json.loads(found["metadata"].block)["Envelope"]["HTML-Metadata"]
+    assert (described["Title"], described["Links"][-1]["url"]) == ("Tea & cake", "last")
+
+
+@pytest.mark.parametrize("kind", ["text/html", "text/plain"])
+@pytest.mark.parametrize(
+    ("declared", "actual"),
+    [("utf-8", "utf-8-sig"), ("utf-16", "utf-16"), ("utf-16", "utf-16-le"), ("hex", "utf-8")],
+)
+def test_a_page_reads_the_same_wherever_its_pieces_end(monkeypatch, kind, declared, actual):
+    body = f"{PAGE} Größe 😀 <a href='open>{PAGE}<b c=\"never>closed".encode(actual)
+    headers = [("Content-Type", f"{kind}; charset={declared}")]
+    whole = read_page(web_content.Response(200, headers, body))
+    headers = [*headers, ("Content-Encoding", "gzip")]
+    for size in range(4, 120):
+        monkeypatch.setattr(web_content, "PIECE_BYTES", size)
+        assert read_page(web_content.Response(200, headers, gzip.compress(body))) == whole
+    assert read_page(web_content.Response(200, headers, b"not packed")) is None
