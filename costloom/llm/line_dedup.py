@@ -40,9 +40,10 @@ def remove_repeated_lines(
     """``doc_id``, ``n_lines``, ``n_removed``, ``removed_lines`` (from 0) and the ``text`` left.
 
     Lines end at a line feed and are compared without the spaces around them. Two lines link if
-    they are equal, or if both have ``min_length`` code points and at most ``max_edits`` edits lie
-    between them; in a shorter line, a few edits make another line. Of all lines that links
-    connect, the first by ``doc_id`` and place stays, also within one document.
+    at most ``max_edits`` edits lie between them. A few edits make another line of a short one, so
+    below ``min_length`` code points the edits allowed fall in proportion to the shorter line's
+    length, rounded down: by default two from 30, one from 15, and else none. Of all lines that
+    links connect, the first by ``doc_id`` and place stays, also within one document.
 
     Blank lines always stay, and lines of any length are compared in full. A null text is empty,
     which is one blank line. Ids follow :func:`~costloom.llm.corpus.document_texts`, and an empty
@@ -95,11 +96,18 @@ def _later_occurrences(lines: DataFrame, similar: DataFrame) -> DataFrame:
     return repeated.where("at != first").select("at.*")
 
 
+def _allowed_edits(max_edits: int, min_length: int, length: Column) -> Column:
+    """How many edits may lie between a line of this length and one that is no shorter."""
+    share = F.least(length, F.lit(min_length)).cast("long") * max_edits / min_length
+    return share.cast("int")
+
+
 def _similar_lines(lines: DataFrame, max_edits: int, min_length: int) -> DataFrame:
     """``digest`` and ``family`` of distinct lines that met others; linked ones share a family."""
+    edits = partial(_allowed_edits, max_edits, min_length)
     eligible = lines.select("line", F.length("line").alias("size"), F.xxhash64("line").alias("key"))
-    eligible = eligible.where(F.col("size") >= min_length)
-    meetings = materialised(_meetings(eligible, max_edits))
+    eligible = eligible.where(edits(F.col("size")) > 0)
+    meetings = materialised(_meetings(eligible, max_edits, min_length))
 
     # Until here a line was only a hash. The few that met another now fetch their text.
     crowds = attach(meetings, meetings.groupBy("bucket").count(), ["bucket"])
@@ -114,7 +122,8 @@ def _similar_lines(lines: DataFrame, max_edits: int, min_length: int) -> DataFra
 
     def plausible(first: Column, second: Column) -> Column:
         # A substitution changes two characters, and an edit that alters the length only one.
-        allowed = 2 * max_edits - F.abs(first["size"] - second["size"])
+        most_edits = edits(F.least(first["size"], second["size"]))
+        allowed = 2 * most_edits - F.abs(first["size"] - second["size"])
         needed = F.coalesce(least_character_changes(first["tally"], second["tally"]), F.lit(0))
         return (first["priority"] | second["priority"]) & (needed <= allowed)
 
@@ -123,20 +132,21 @@ def _similar_lines(lines: DataFrame, max_edits: int, min_length: int) -> DataFra
         "node",
         F.col("indexed").alias("priority"),
         "size",
-        (F.col("size") + max_edits).alias("reach"),
+        (F.col("size") + edits(F.col("size"))).alias("reach"),
     )
-    verify = partial(_close_pairs, candidates.select("node", "line"), max_edits)
+    verify = partial(_close_pairs, candidates.select("node", "line"), max_edits, min_length)
     screen = Screen(candidates.select("node", "tally"), plausible)
     components = linked_components(materialised(postings), screen, verify)
     placed = with_component(candidates.select("node", _digest()), components)
     return placed.select("digest", F.unhex(F.hex("component")).alias("family"))
 
 
-def _close_pairs(lines: DataFrame, max_edits: int, pairs: DataFrame) -> DataFrame:
+def _close_pairs(lines: DataFrame, max_edits: int, min_length: int, pairs: DataFrame) -> DataFrame:
     both = pairs.join(lines.toDF("a", "first"), "a").join(lines.toDF("b", "second"), "b")
     distance = banded_edit_distance(F.col("first"), F.col("second"), max_edits)
-    measured = spread_over_cores(both, "a", "b").select("a", "b", distance.alias("distance"))
-    return materialised(measured).where("distance IS NOT NULL")
+    allowed = _allowed_edits(max_edits, min_length, F.least(F.length("first"), F.length("second")))
+    close = (distance <= allowed).alias("close")
+    return materialised(spread_over_cores(both, "a", "b").select("a", "b", close)).where("close")
 
 
 def _probes(max_edits: int) -> Iterator[tuple[int, int, int]]:
@@ -152,27 +162,35 @@ def _probes(max_edits: int) -> Iterator[tuple[int, int, int]]:
                 yield shorter, segment, shift
 
 
-def _bucket(max_edits: int, shorter: int, segment: int, shift: int) -> Column:
-    """The index key of one of the even segments of a line that is ``shorter`` than this one."""
-    length = F.col("size") - shorter
+def _bucket(shorter: int, segment: int, shift: int) -> Column:
+    """The index key of one of the even segments of a line that is ``shorter`` than this one.
+
+    It is null if that line is allowed too few edits to have the segment here.
+    """
+    length, edits = F.col("size") - shorter, F.col(f"edits_{shorter}")
     start, end = (
-        F.floor(length.cast("long") * edge / (max_edits + 1)).cast("int")
+        F.floor(length.cast("long") * edge / (edits + 1)).cast("int")
         for edge in (segment, segment + 1)
     )
     piece = F.substring("code_points", 4 * (start + shift) + 1, 4 * (end - start))
-    return F.xxhash64(length, F.lit(segment), piece)
+    needed = max(1, segment + abs(shorter - shift))
+    return F.when(edits >= needed, F.xxhash64(length, F.lit(segment), piece))
 
 
-def _meetings(lines: DataFrame, max_edits: int) -> DataFrame:
+def _meetings(lines: DataFrame, max_edits: int, min_length: int) -> DataFrame:
     """``bucket``, ``key`` and ``indexed`` wherever a probe finds the segment of another line."""
     own = [(0, segment, 0) for segment in range(max_edits + 1)]
     others = [probe for probe in _probes(max_edits) if probe not in own]
     # At four bytes per code point, a substring is found without walking the line up to it.
     lines = lines.select("key", "size", F.encode("line", "UTF-32").alias("code_points"))
+    edits = partial(_allowed_edits, max_edits, min_length)
+    lines = lines.withColumns(
+        {f"edits_{shorter}": edits(F.col("size") - shorter) for shorter in range(max_edits + 1)}
+    )
 
     def keyed(places: list[tuple[int, int, int]]) -> DataFrame:
-        buckets = F.array(*[_bucket(max_edits, *place) for place in places])
-        return lines.select("key", F.posexplode(buckets).alias("probe", "bucket"))
+        buckets = F.array(*[_bucket(*place) for place in places])
+        return lines.select("key", F.posexplode(buckets).alias("probe", "bucket")).dropna()
 
     index = keyed(own).groupBy("bucket").agg(F.min("key").alias("low"), F.max("key").alias("high"))
     probes = keyed(own + others).select("bucket", "key", (F.col("probe") < len(own)).alias("own"))

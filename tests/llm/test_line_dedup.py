@@ -53,8 +53,8 @@ def expected_removals(texts, max_edits, min_length):
 
     def linked(one, other):
         a, b = sorted([lines[one], lines[other]], key=len)
-        comparable = len(a) >= min_length and len(b) - len(a) <= max_edits
-        return a == b or comparable and corpora.edit_distance(a, b) <= max_edits
+        allowed = min(max_edits, len(a) * max_edits // min_length)
+        return a == b or len(b) - len(a) <= allowed and corpora.edit_distance(a, b) <= allowed
 
     return {at for at, first in corpora.smallest_reachable(lines, linked).items() if at != first}
 
@@ -88,3 +88,19 @@ def test_very_long_lines_are_compared_from_end_to_end(spark):
     texts = {1: f"a{line}a", 2: f"b{line}b", 3: f"c{line}cc"}
     found = remove_repeated_lines(corpora.documents(spark, texts)).select("doc_id", "n_removed")
     assert dict(found.collect()) == {1: 0, 2: 1, 3: 0}
+
+
+def test_the_edits_allowed_fall_with_the_length(spark):
+    # The lines and their misspellings are made up for the test.
+    draw, pairs = random.Random(6), []
+    for length in (14, 15, 16, 17, 22, 29, 30, 31, 32):
+        for place in range(length):
+            for put, taken in [("", 1), ("#", 0), ("#", 1), ("##", 0), ("##", 2), ("", 2)]:
+                line = "".join(draw.choices("abcdefghijklmnopqrstuvwxyzé", k=length))
+                pairs.append((line, line[:place] + put + line[place + taken :]))
+    texts = dict(enumerate(map("\n".join, pairs)))
+    found = remove_repeated_lines(corpora.documents(spark, texts)).select("doc_id", "n_removed")
+    assert dict(found.collect()) == {
+        doc_id: int(corpora.edit_distance(*pair) <= min(map(len, pair)) // 15)
+        for doc_id, pair in enumerate(pairs)
+    }
