@@ -6,7 +6,10 @@ A list per row is held as one array of values and one of offsets, where row ``i`
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+import os
+import tempfile
+from collections.abc import Callable, Iterable, Iterator
+from functools import wraps
 from itertools import pairwise
 
 import numpy as np
@@ -16,6 +19,27 @@ import pyarrow.compute as pc
 # Working on text takes some thirty times its size, so tasks take it in slices of this many bytes.
 SLICE_SIZE = 2 * 1024**2
 
+Step = Callable[..., Iterator[pa.RecordBatch]]
+
+
+def after_all_input(step: Step) -> Step:
+    """Hold a task's output in a temporary file until the task has read all its input.
+
+    Input and output share one socket. A worker that writes more than its buffers take while unread
+    input fills the other direction can block for good, and the job with it.
+    """
+
+    @wraps(step)
+    def held_back(*arguments) -> Iterator[pa.RecordBatch]:
+        folder = os.environ.get("SPARK_LOCAL_DIRS", "").partition(",")[0] or None
+        with tempfile.TemporaryFile(dir=folder) as held:
+            written = [(held.write(batch.serialize()), batch.schema) for batch in step(*arguments)]
+            held.seek(0)
+            for size, schema in written:
+                yield pa.ipc.read_record_batch(pa.py_buffer(held.read(size)), schema)
+
+    return held_back
+
 
 def slices(
     batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_SIZE

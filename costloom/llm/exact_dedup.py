@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from costloom.llm.arrays import slices
+from costloom.llm.arrays import after_all_input, slices
 from costloom.llm.corpus import document_texts, materialised, shuffle_partitions
 from costloom.operators.joins import attach
 
@@ -135,6 +135,7 @@ def _read_buckets(records: DataFrame, table_bytes: int) -> DataFrame:
     return records.groupBy("bucket").applyInArrow(read_bucket, schema)
 
 
+@after_all_input
 def _fold_copies(
     normalise: Callable[[bytes], bytes], table_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

@@ -229,6 +229,7 @@ def _unpacked(shard: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(ngrams, np.uint64), np.frombuffer(doc_ids, np.int64)
 
 
+@arrays.after_all_input
 def _deal_ngrams(
     width: int, hot: _HotNgrams, shards: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
