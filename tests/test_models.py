@@ -100,6 +100,13 @@ def test_the_layout_of_a_fit_follows_from_its_rows_alone(spark, rows, monkeypatc
     assert {row.task for row in layout(2)} == set(range(7))
 
 
+def test_the_pairs_of_tasks_in_a_fit_grow_no_faster_than_its_rows(rows, monkeypatch):
+    monkeypatch.setattr(learners, "_SMALLEST_TASK_ROWS", 2)
+    few, many = (learners.training_set(rows.limit(count), [COST]) for count in (30, 300))
+    assert (few.count(), many.count()) == (30, 300)
+    assert 1 < (many.rdd.getNumPartitions() / few.rdd.getNumPartitions()) ** 2 <= 10
+
+
 def test_a_saved_model_is_reused_for_the_same_rows_and_settings(rows, output_dir):
     quick = replace(FEW_TREES, rounds=2)
     fits = [(quick, rows), (quick, rows.repartition(2)), (quick, rows.where(in_split(TRAIN)))]
