@@ -40,6 +40,9 @@ class LeafPaths(NamedTuple):
 
 _UNCONSTRAINED = (-math.inf, math.inf, 1.0)
 
+# A 64-bit number holds a group and the outcomes of this many further splits.
+_CUTS_PER_NUMBER = 30
+
 
 def read_leaf_paths(spark: SparkSession, model: FittedTrees, path: str) -> list[LeafPaths]:
     """The trees of the model saved at ``path``. Their size depends on its settings alone."""
@@ -76,22 +79,36 @@ def expected_output(trees: list[LeafPaths]) -> float:
     return float(sum(tree.value @ tree.share.prod(axis=1) for tree in trees))
 
 
+def _alike_rows(tree: LeafPaths, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Group the rows that no split of the tree tells apart: each row's group, and a row of each."""
+    cuts = {cut for cut in zip(tree.feature.flat, tree.high.flat) if cut[1] < math.inf}
+    groups = np.zeros(columns.shape[1], np.int64)
+    for number, (feature, cut) in enumerate(sorted(cuts), 1):
+        groups = 2 * groups + (columns[feature] <= cut)
+        if number % _CUTS_PER_NUMBER == 0 or number == len(cuts):
+            groups = pd.factorize(groups)[0]
+    examples = np.zeros(groups.max(initial=-1) + 1, np.int64)
+    examples[groups] = np.arange(len(groups))
+    return groups, examples
+
+
 def shapley_values(trees: list[LeafPaths], matrix: np.ndarray) -> np.ndarray:
     """The attribution of every cell of a matrix of rows by features."""
     columns = np.ascontiguousarray(matrix.T)
-    result = np.zeros_like(columns)
+    result = np.zeros(matrix.shape)
     longest_path = max(tree.feature.shape[1] for tree in trees)
     points, weights = np.polynomial.legendre.leggauss(math.ceil(longest_path / 2))
     for tree in trees:
-        values, share = columns[tree.feature], tree.share[..., None]
+        groups, examples = _alike_rows(tree, columns)
+        values, share = columns[:, examples][tree.feature], tree.share[..., None]
         gain = ((values > tree.low[..., None]) & (values <= tree.high[..., None])) - share
         others = 0.0
         for point, weight in zip((points + 1) / 2, weights / 2):
             factors = share + point * gain
             others = others + weight * factors.prod(axis=1, keepdims=True) / factors
         credit = np.eye(len(columns))[:, tree.feature] * tree.value[:, None]
-        result += np.tensordot(credit, gain * others)
-    return result.T
+        result += np.tensordot(credit, gain * others).T.take(groups, axis=0)
+    return result
 
 
 def attribute_forecasts(rows: DataFrame, model: FittedTrees, model_path: str) -> DataFrame:
