@@ -10,7 +10,7 @@ Everything here is DataFrame operations.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -146,7 +146,9 @@ def _close_pairs(lines: DataFrame, max_edits: int, min_length: int, pairs: DataF
     distance = banded_edit_distance(F.col("first"), F.col("second"), max_edits)
     allowed = _allowed_edits(max_edits, min_length, F.least(F.length("first"), F.length("second")))
     close = (distance <= allowed).alias("close")
-    return materialised(spread_over_cores(both, "a", "b").select("a", "b", close)).where("close")
+    verdicts = materialised(spread_over_cores(both, "a", "b").select("a", "b", close))
+    # The pairs were spread for their cost. Packed by size, the links make far fewer files.
+    return verdicts.where("close").hint("rebalance")
 
 
 def _probes(max_edits: int) -> Iterator[tuple[int, int, int]]:
@@ -162,38 +164,42 @@ def _probes(max_edits: int) -> Iterator[tuple[int, int, int]]:
                 yield shorter, segment, shift
 
 
-def _bucket(shorter: int, segment: int, shift: int) -> Column:
-    """The index key of one of the even segments of a line that is ``shorter`` than this one.
-
-    It is null if that line is allowed too few edits to have the segment here.
-    """
-    length, edits = F.col("size") - shorter, F.col(f"edits_{shorter}")
+def _bucket(length: Column, edits: Column) -> Column:
+    """The index key that a probe stands for: one of the even segments of a line of ``length``."""
     start, end = (
-        F.floor(length.cast("long") * edge / (edits + 1)).cast("int")
-        for edge in (segment, segment + 1)
+        F.call_function("div", length.cast("long") * edge, edits + 1).cast("int")
+        for edge in (F.col("segment"), F.col("segment") + 1)
     )
-    piece = F.substring("code_points", 4 * (start + shift) + 1, 4 * (end - start))
-    needed = max(1, segment + abs(shorter - shift))
-    return F.when(edits >= needed, F.xxhash64(length, F.lit(segment), piece))
+    piece = F.substring("code_points", 4 * (start + F.col("shift")) + 1, 4 * (end - start))
+    return F.xxhash64(length, "segment", piece).alias("bucket")
 
 
 def _meetings(lines: DataFrame, max_edits: int, min_length: int) -> DataFrame:
     """``bucket``, ``key`` and ``indexed`` wherever a probe finds the segment of another line."""
     own = [(0, segment, 0) for segment in range(max_edits + 1)]
-    others = [probe for probe in _probes(max_edits) if probe not in own]
     # At four bytes per code point, a substring is found without walking the line up to it.
     lines = lines.select("key", "size", F.encode("line", "UTF-32").alias("code_points"))
-    edits = partial(_allowed_edits, max_edits, min_length)
-    lines = lines.withColumns(
-        {f"edits_{shorter}": edits(F.col("size") - shorter) for shorter in range(max_edits + 1)}
-    )
+    length = F.col("size") - F.col("shorter")
+    edits = _allowed_edits(max_edits, min_length, length)
+
+    def probe(shorter: int, segment: int, shift: int) -> Column:
+        return F.struct(
+            "code_points",
+            F.lit(shorter).alias("shorter"),
+            F.lit(segment).alias("segment"),
+            F.lit(shift).alias("shift"),
+            F.lit(max(1, segment + abs(shorter - shift))).alias("edits_needed"),
+            F.lit((shorter, segment, shift) in own).alias("own"),
+        )
 
-    def keyed(places: list[tuple[int, int, int]]) -> DataFrame:
-        buckets = F.array(*[_bucket(*place) for place in places])
-        return lines.select("key", F.posexplode(buckets).alias("probe", "bucket")).dropna()
+    def keyed(places: Iterable[tuple[int, int, int]]) -> DataFrame:
+        # With a row per probe, the generated code holds the key's formula once and stays small.
+        rows = lines.select("key", "size", F.inline(F.array(*[probe(*place) for place in places])))
+        possible = rows.where(edits >= F.col("edits_needed"))
+        return possible.select(_bucket(length, edits), "key", "own")
 
     index = keyed(own).groupBy("bucket").agg(F.min("key").alias("low"), F.max("key").alias("high"))
-    probes = keyed(own + others).select("bucket", "key", (F.col("probe") < len(own)).alias("own"))
+    probes = keyed(_probes(max_edits))
     hits = attach(probes, index, ["bucket"]).where("key != low OR key != high")
     # A line that is alone in the index finds only itself, so those who find it report it.
     found = F.struct(F.col("low").alias("key"), F.lit(True).alias("own"))

@@ -1,13 +1,15 @@
 """Edit distance and line deduplication against the textbook algorithm."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from costloom.llm import edit_distance
+from costloom.llm import edit_distance, line_dedup
 from costloom.llm.line_dedup import remove_repeated_lines
 from tests.llm import corpora
+from tests.support import settings
 
 LETTERS = "abé😀"
 
@@ -104,3 +106,19 @@ def test_the_edits_allowed_fall_with_the_length(spark):
         doc_id: int(corpora.edit_distance(*pair) <= min(map(len, pair)) // 15)
         for doc_id, pair in enumerate(pairs)
     }
+
+
+def test_the_code_generated_for_probes_is_small_enough_for_the_jvm_to_compile(spark, capsys):
+    lines = spark.createDataFrame([("a" * 40, 40, 1)], "line string, size int, key long")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        line_dedup._meetings(lines, 2, 30).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 8000
+
+
+def test_a_few_links_are_not_spread_over_many_partitions(spark):
+    lines = spark.range(40).select("id", F.concat(F.lit("a" * 40), "id"))
+    pairs = spark.range(39).selectExpr("id AS a", "id + 1 AS b")
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "true"}):
+        links = line_dedup._close_pairs(lines, 2, 30, pairs)
+        assert links.select(F.spark_partition_id()).collect() == [(0,)] * 39
