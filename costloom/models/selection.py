@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.errors import AnalysisException, IllegalArgumentException
 from pyspark.sql import DataFrame
@@ -26,6 +27,11 @@ DEFAULT_CANDIDATES = (SUBSAMPLED_TREES, FULL_TREES)
 # that the cluster aborts, says nothing about the candidate and must stop the selection.
 _MODEL_ERRORS = (ValueError, ArithmeticError, AnalysisException, IllegalArgumentException)
 
+# With this many series for each learner, every learner is likely to win at least one.
+_SERIES_PER_LEARNER = 5
+# A running fit keeps its rows in the executors' memory, at a few hundred bytes each.
+_CACHED_ROWS_PER_CORE = 1_500_000
+
 _log = logging.getLogger(__name__)
 
 
@@ -50,14 +56,22 @@ def select_challengers(
 
     ``rows`` are split modelling rows; they are read several times, so checkpoint them first.
     A learner that can't be fitted is recorded as failed and doesn't stop the others.
+
+    Among many series, the refits run beside the trials if there is room, and those of learners
+    that win nowhere are discarded. The outcome is the same as if they had waited.
     """
     if not learners or len({learner.name for learner in learners}) < len(learners):
         raise ValueError("Selection needs at least one learner, each with a name of its own")
 
     spark = rows.sparkSession
     training, validation, test = (rows.where(in_split(x)) for x in (TRAIN, VALIDATION, TEST))
-    trials = concurrently(spark, lambda learner: _validate(learner, training, validation), learners)
-    candidates = checkpointed(union_all(trials))
+    retraining = rows.where(~in_split(TEST))
+    steps = [partial(_validate, learner, training, validation) for learner in learners]
+    if _early_refits_pay(retraining, len(learners)):
+        steps += [partial(_try_refit, learner, retraining) for learner in learners]
+    results = concurrently(spark, lambda step: step(), steps)
+    early = {learner.name: refit for learner, refit in zip(learners, results[len(learners) :])}
+    candidates = checkpointed(union_all(results[: len(learners)]))
     best = (
         candidates.where(F.col("failure").isNull())
         .groupBy(SERIES)
@@ -68,7 +82,9 @@ def select_challengers(
 
     names = best.agg(F.collect_set("selected_candidate")).first()[0]
     winners = [learner for learner in learners if learner.name in names]
-    refits = concurrently(spark, lambda learner: learner.fit(rows.where(~in_split(TEST))), winners)
+    refits = concurrently(
+        spark, lambda learner: early.get(learner.name) or learner.fit(retraining), winners
+    )
     models = {learner.name: refit for learner, refit in zip(winners, refits)}
     return Selection(candidates, _challengers(rows, best, _test(models, test)), models)
 
@@ -81,6 +97,24 @@ def forecast_quality(forecasts: DataFrame) -> DataFrame:
     )
 
 
+def _early_refits_pay(retraining: DataFrame, learners: int) -> bool:
+    """Whether all refits are likely to be needed, and have room beside the trials.
+
+    A fit leaves its cores idle between any two of its jobs, and the refits fill those gaps.
+    """
+    rows, series = retraining.agg(F.count("*"), F.count_distinct(SERIES)).first()
+    room = _CACHED_ROWS_PER_CORE * retraining.sparkSession.sparkContext.defaultParallelism
+    return series >= _SERIES_PER_LEARNER * learners and 2 * learners * rows <= room
+
+
+def _try_refit(learner: Learner, retraining: DataFrame) -> Forecaster | None:
+    """The refitted model, or none. Its error matters only if the learner wins, and recurs then."""
+    try:
+        return learner.fit(retraining)
+    except _MODEL_ERRORS:
+        return None
+
+
 def _validate(learner: Learner, training: DataFrame, validation: DataFrame) -> DataFrame:
     """The learner's row of ``candidates`` for every series."""
     try:
