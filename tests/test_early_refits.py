@@ -1,6 +1,7 @@
 """Refits that run beside the trials of a selection."""
 
 from dataclasses import dataclass, replace
+from functools import partial
 from threading import Barrier
 
 import pytest
@@ -10,9 +11,12 @@ from costloom.models import selection
 from costloom.models.boosting import BoostedTrees
 from costloom.models.linear import SeriesLines
 from costloom.models.selection import DEFAULT_CANDIDATES, select_challengers
+from costloom.retraining.attempts import READY, RetrainingPolicy
+from costloom.retraining.jobs import run_retraining
 from costloom.session import checkpointed
+from costloom.sources.tables import read_table, read_tables
 from tests import builders
-from tests.support import assert_same_rows, lookup, table
+from tests.support import add_file, assert_same_rows, lookup, table
 
 MANY_SERIES = range(1, 11)
 
@@ -43,6 +47,18 @@ def rows(spark):
     return checkpointed(split_rows(table(spark, "hourly_metrics", hours)))
 
 
+@pytest.fixture
+def data_dir(tmp_path):
+    """Degraded deployments of persistence, on swinging costs that a line foresees."""
+    for series in MANY_SERIES:
+        numbers = range(100 * series, 100 * series + 30)
+        log = [builders.document(number, 15, 25, series_id=series) for number in numbers]
+        add_file(tmp_path, "prediction_log", log)
+        add_file(tmp_path, "deployments", [builders.deployment(series)])
+        add_file(tmp_path, "hourly_metrics", builders.hours([10, 12] * 101, series))
+    return str(tmp_path)
+
+
 def test_refits_run_beside_the_trials_and_only_winners_are_kept(rows, meeting_learners):
     assert list(select_challengers(rows, meeting_learners).models) == ["first"]
 
@@ -75,3 +91,12 @@ def test_a_failed_refit_of_a_winner_is_raised(rows):
     learners = [WatchedLines(name, refuse_validation_rows) for name in ("first", "second")]
     with pytest.raises(ValueError, match="no refit"):
         select_challengers(rows, learners)
+
+
+def test_a_retraining_job_refits_beside_its_trials(spark, data_dir, output_dir, meeting_learners):
+    inputs = read_tables(spark, data_dir, "prediction_log", "deployments")
+    read_hourly = partial(read_table, spark, data_dir, "hourly_metrics")
+    policy = RetrainingPolicy(learners=meeting_learners)
+    attempts = run_retraining(*inputs, read_hourly, output_dir, policy)
+    assert lookup(attempts.report, "series_id", "job_status") == dict.fromkeys(MANY_SERIES, READY)
+    assert list(attempts.models) == ["first"]
