@@ -7,13 +7,16 @@ from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from costloom.models import boosting
 from costloom.schemas import TABLES
 
 NAN, INF = math.nan, math.inf
@@ -68,6 +71,16 @@ def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(name, value)
 
 
+@contextmanager
+def block_fits(task_rows: int) -> Iterator[None]:
+    """Count more than ``task_rows`` training rows as many, and fail on any row-by-row tree fit."""
+    with (
+        patch.object(boosting, "_SMALLEST_BLOCK_TASK_ROWS", task_rows),
+        patch.object(GBTRegressor, "fit", side_effect=AssertionError("not fitted in blocks")),
+    ):
+        yield
+
+
 def records(frame: DataFrame, *order: str) -> list[dict]:
     """The rows as dictionaries with UTC times, sorted by the given columns."""
     rows = frame.toArrow().to_pylist()

@@ -23,7 +23,7 @@ from costloom.sources.store import StoredTable
 from costloom.sources.tables import read_table
 from costloom.sql_statements import load_statements
 from tests.builders import daily_cycle, hours
-from tests.support import lookup, records, run_sql, settings, table
+from tests.support import block_fits, lookup, records, run_sql, settings, table
 
 FEW_TREES = replace(SUBSAMPLED_TREES, rounds=6)
 QUICK_CANDIDATES = [replace(learner, rounds=10) for learner in DEFAULT_CANDIDATES]
@@ -282,3 +282,14 @@ def test_a_search_scores_each_trial_like_a_fit_of_its_own(rows):
     )
     best = min(found, key=lambda row: row["validation_mae"])
     assert [row for row in found if row["is_best"]] == [best]
+
+
+def test_a_large_forecaster_is_fitted_in_blocks_and_can_be_explained(hourly, output_dir):
+    keys = ["series_id", "time_bucket"]
+    with block_fits(task_rows=150):
+        found = jobs.train_forecaster(hourly, output_dir, FEW_TREES).toPandas().sort_values(keys)
+        explained = jobs.explain_forecaster(hourly, output_dir, FEW_TREES).toPandas().groupby(keys)
+    errors = found[[PREDICTED, "persistence_forecast"]].sub(found[TARGET], axis=0).abs().mean()
+    assert errors[PREDICTED] < errors["persistence_forecast"]
+    sums = explained["attribution"].sum() + explained["base_value"].first()
+    assert list(sums) == pytest.approx(list(found[found["split_name"] == VALIDATION][PREDICTED]))
