@@ -4,6 +4,7 @@ import math
 from dataclasses import dataclass, replace
 from itertools import combinations
 from pathlib import Path
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from costloom.forecasting.features import FEATURES, has_full_history
 from costloom.forecasting.splits import TEST, TRAIN, VALIDATION, in_split, split_rows
-from costloom.models import attribution, jobs, learners, linear, tuning
+from costloom.models import attribution, boosting, jobs, learners, linear, tuning
 from costloom.models.boosting import SUBSAMPLED_TREES, BoostedTrees, FittedTrees
 from costloom.models.learners import save_model
 from costloom.models.saved import fit_once, load_model
@@ -284,6 +285,24 @@ def test_a_search_scores_each_trial_like_a_fit_of_its_own(rows):
     assert [row for row in found if row["is_best"]] == [best]
 
 
+def test_trials_on_many_rows_share_their_jobs_and_score_as_if_alone(rows, monkeypatch):
+    trials = [replace(FEW_TREES, rounds=9), replace(FEW_TREES, max_depth=2, row_fraction=0.6)]
+    grow = Mock(wraps=boosting.grow_trees)
+    monkeypatch.setattr(boosting, "grow_trees", grow)
+    with block_fits(task_rows=150):
+        alone = records(tuning.search_settings(rows, trials), "trial")
+        monkeypatch.setattr(boosting, "_TEAMS", 1)
+        assert records(tuning.search_settings(rows, trials), "trial") == alone
+    assert [len(call.args[1]) for call in grow.call_args_list] == [1, 1, 2]
+
+
+@pytest.mark.parametrize(("count", "expected"), [(5_000, 30), (500_000, 5)])
+def test_every_trial_is_in_one_team(count, expected):
+    teams = boosting.teams(tuning.draw_trials(), count)
+    assert len(teams) == expected
+    assert sorted(index for team in teams for index in team) == list(range(30))
+
+
 def test_a_large_forecaster_is_fitted_in_blocks_and_can_be_explained(hourly, output_dir):
     keys = ["series_id", "time_bucket"]
     with block_fits(task_rows=150):
