@@ -33,6 +33,7 @@ from tests.support import (
     add_file,
     assert_same_rows,
     assert_same_tables,
+    block_fits,
     lookup,
     records,
     run_sql,
@@ -267,3 +268,20 @@ def test_models_without_data_have_nothing_to_explain(spark, output_dir):
     reasons = lookup(experiment.leading_features(runs), "model_name", "importance_rank", "reason")
     assert reasons.pop("persistence") == (0, "persistence_baseline")
     assert list(reasons.values()) == [(0, "no_data")] * 3
+
+
+def runs_in_blocks(spark, output_dir):
+    hourly = table(spark, "hourly_metrics", builders.daily_cycle(202))
+    quick = [replace(x, learner=replace(x.learner, rounds=3)) for x in experiment.DEFAULT_ENTRANTS]
+    with block_fits(task_rows=100):
+        return experiment.tracked_runs(hourly, output_dir, quick)
+
+
+def test_a_large_experiment_fits_all_its_models_in_blocks(spark, output_dir):
+    decided = experiment.decision_table(runs_in_blocks(spark, output_dir), 4)
+    assert lookup(decided, "model_name", "training_samples", "decision") == {
+        "persistence": (0, "production"),
+        "subsampled_trees": (140, "accepted"),
+        "full_trees": (140, "accepted"),
+        "retrained_trees": (170, "accepted"),
+    }
