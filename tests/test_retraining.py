@@ -285,3 +285,14 @@ def test_a_large_experiment_fits_all_its_models_in_blocks(spark, output_dir):
         "full_trees": (140, "accepted"),
         "retrained_trees": (170, "accepted"),
     }
+
+
+def test_models_fitted_in_blocks_store_the_importances_of_all_features(spark, output_dir):
+    runs = runs_in_blocks(spark, output_dir).where("model_path IS NOT NULL")
+    stored = {run.model_name: run.importances for run in runs.collect()}
+    leaders = records(experiment.leading_features(runs), "importance_rank")
+    assert len(stored) == 3
+    for name, shares in stored.items():
+        assert set(shares) == set(FEATURES) and sum(shares.values()) == pytest.approx(1)
+        found = [row["importance"] for row in leaders if row["model_name"] == name]
+        assert found == sorted(shares.values(), reverse=True)[:5]
