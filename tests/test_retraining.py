@@ -287,6 +287,13 @@ def test_a_large_experiment_fits_all_its_models_in_blocks(spark, output_dir):
     }
 
 
+def test_a_large_lifecycle_turn_trains_in_blocks(spark, data_dir, output_dir):
+    with block_fits(task_rows=400):
+        summary = lifecycle.run_lifecycle(spark, data_dir, output_dir, QUICK_TREES)
+    found = lookup(summary, "series_id", "job_status", "line_outcome", "tree_outcome")
+    assert found[IMPROVABLE] == ("candidate_ready", "approved", "incompatible")
+
+
 def test_models_fitted_in_blocks_store_the_importances_of_all_features(spark, output_dir):
     runs = runs_in_blocks(spark, output_dir).where("model_path IS NOT NULL")
     stored = {run.model_name: run.importances for run in runs.collect()}
