@@ -294,6 +294,17 @@ def test_a_large_lifecycle_turn_trains_in_blocks(spark, data_dir, output_dir):
     assert found[IMPROVABLE] == ("candidate_ready", "approved", "incompatible")
 
 
+def test_trees_fitted_in_blocks_are_registered_and_load_again(spark, data_dir, output_dir):
+    deployments, tracked = read_tables(spark, data_dir, "deployments", "model_runs")
+    with block_fits(task_rows=400):
+        attempts = retrain(spark, data_dir, output_dir, QUICK_TREES)
+    registration.register_retrained(attempts, Registry(deployments, output_dir), tracked)
+    model = registration.load_version(spark, output_dir, IMPROVABLE, 6)
+    hours = attempts.rows.where((F.col("series_id") == IMPROVABLE) & (F.col(COST) == 10))
+    assert model.ensemble.getNumTrees == 3
+    assert model.predict(hours).first()[PREDICTED] == pytest.approx(12)
+
+
 def test_models_fitted_in_blocks_store_the_importances_of_all_features(spark, output_dir):
     runs = runs_in_blocks(spark, output_dir).where("model_path IS NOT NULL")
     stored = {run.model_name: run.importances for run in runs.collect()}
