@@ -314,3 +314,18 @@ def test_models_fitted_in_blocks_store_the_importances_of_all_features(spark, ou
         assert set(shares) == set(FEATURES) and sum(shares.values()) == pytest.approx(1)
         found = [row["importance"] for row in leaders if row["model_name"] == name]
         assert found == sorted(shares.values(), reverse=True)[:5]
+
+
+def test_a_large_scheduled_attempt_trains_in_blocks(spark, tmp_path, output_dir):
+    def follow_up(deployments):
+        read_hourly = partial(table, spark, "hourly_metrics", builders.hours([10, 12] * 101))
+        schedule.record_due_attempts(deployments, read_hourly, output_dir, QUICK_TREES)
+
+    start = -3650 * 24 * 60
+    log = [builders.document(minute, 15, 25) for minute in range(start + 1, start + 41)]
+    add_file(tmp_path, "prediction_log", log)
+    add_file(tmp_path, "deployments", [builders.deployment(1)])
+    with block_fits(task_rows=100):
+        assert attempt_due_checks(spark, str(tmp_path), output_dir, follow_up=follow_up)
+    reports = records(schedule.attempt_records(spark, output_dir).read(), "checked_at")
+    assert [report["job_status"] for report in reports] == ["candidate_ready"]
