@@ -294,6 +294,14 @@ def test_a_large_lifecycle_turn_trains_in_blocks(spark, data_dir, output_dir):
     assert found[IMPROVABLE] == ("candidate_ready", "approved", "incompatible")
 
 
+def test_a_large_attempt_fits_its_candidates_in_blocks(spark, data_dir, output_dir):
+    with block_fits(task_rows=400):
+        attempts = retrain(spark, data_dir, output_dir, QUICK_TREES)
+    found = lookup(attempts.report, "series_id", "job_status", "candidate_test_mae")
+    assert found[IMPROVABLE] == ("candidate_ready", pytest.approx(0))
+    assert found[PERFECT] == ("candidate_rejected", pytest.approx(0))
+
+
 def test_trees_fitted_in_blocks_are_registered_and_load_again(spark, data_dir, output_dir):
     deployments, tracked = read_tables(spark, data_dir, "deployments", "model_runs")
     with block_fits(task_rows=400):
