@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import hashlib
 import json
+from collections.abc import Sequence
 from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costloom.errors import DataQualityError
-from costloom.models.boosting import BoostedTrees, FittedTrees
-from costloom.models.learners import Forecaster, save_model
+from costloom.models.boosting import BoostedTrees, FittedTrees, fit_large
+from costloom.models.learners import MODEL_ERRORS, Forecaster, save_model
 from costloom.models.linear import FittedLines
 from costloom.operators.profiling import unordered_fingerprint
 from costloom.schemas import PREDICTED, SERIES, TARGET, TIME
@@ -31,24 +33,52 @@ def load_model(spark: SparkSession, path: str) -> Forecaster:
     return FittedLines(spark.read.parquet(path))
 
 
-def fit_once(learner: BoostedTrees, rows: DataFrame, output_dir: str) -> tuple[FittedTrees, str]:
+def fit_unsaved(
+    fits: Sequence[tuple[BoostedTrees, DataFrame]], output_dir: str
+) -> list[FittedTrees | None]:
+    """:func:`fit_large` without the models that :func:`fit_once` will find in ``output_dir``."""
+
+    def is_due(learner: BoostedTrees, rows: DataFrame) -> bool:
+        saved = partial(_saved_path, rows.sparkSession, output_dir)
+        try:
+            return not (saved(learner.name) and saved(_model_name(learner, rows)))
+        except MODEL_ERRORS:
+            # The error recurs in fit_once, where it stops no other learner.
+            return False
+
+    due = {index: fit for index, fit in enumerate(fits) if is_due(*fit)}
+    models = dict(zip(due, fit_large(list(due.values()))))
+    return [models.get(index) for index in range(len(fits))]
+
+
+def fit_once(
+    learner: BoostedTrees, rows: DataFrame, output_dir: str, fitted: FittedTrees | None = None
+) -> tuple[FittedTrees, str]:
     """The learner's model of ``rows``, and its folder below ``output_dir``.
 
     A model that any job has saved there for the same rows and settings is loaded. Otherwise it is
-    fitted, saved with its feature importances, and proven to forecast alike when loaded.
+    fitted, saved with its feature importances, and proven to forecast alike when loaded. A caller
+    that has ``fitted`` it already passes it in.
     """
-    spark = rows.sparkSession
-    dataset = rows.agg(unordered_fingerprint([SERIES, TIME, *learner.features, TARGET])).first()[0]
-    identity = json.dumps([dataset, asdict(learner)], sort_keys=True)
-    name = f"{learner.name}-{hashlib.sha256(identity.encode()).hexdigest()[:24]}"
-    if saved := files.matching(spark, f"{output_dir}/models/{name}-*/{IMPORTANCES_FILE}"):
-        path = f"{output_dir}/models/{saved[0].split('/')[-2]}"
+    spark, name = rows.sparkSession, _model_name(learner, rows)
+    if path := _saved_path(spark, output_dir, name):
         return FittedTrees.load(path), path
 
-    model = learner.fit(rows)
+    model = fitted or learner.fit(rows)
     path = save_model(model, output_dir, name)
     both = FittedTrees.load(path).predict(model.predict(rows).withColumnRenamed(PREDICTED, "_own"))
     if not both.where(F.abs(F.col(PREDICTED) - F.col("_own")) > RELOAD_TOLERANCE).isEmpty():
         raise DataQualityError(f"The model saved at {path} doesn't reproduce its forecasts")
     files.create_text(spark, f"{path}/{IMPORTANCES_FILE}", json.dumps(model.importances()))
     return model, path
+
+
+def _model_name(learner: BoostedTrees, rows: DataFrame) -> str:
+    dataset = rows.agg(unordered_fingerprint([SERIES, TIME, *learner.features, TARGET])).first()[0]
+    identity = json.dumps([dataset, asdict(learner)], sort_keys=True)
+    return f"{learner.name}-{hashlib.sha256(identity.encode()).hexdigest()[:24]}"
+
+
+def _saved_path(spark: SparkSession, output_dir: str, name: str) -> str | None:
+    saved = files.matching(spark, f"{output_dir}/models/{name}-*/{IMPORTANCES_FILE}")
+    return f"{output_dir}/models/{saved[0].split('/')[-2]}" if saved else None

@@ -6,6 +6,7 @@ import hashlib
 import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
+from functools import cache
 from threading import Lock
 
 from pyspark.sql import DataFrame
@@ -15,9 +16,9 @@ from costloom.forecasting.features import FEATURES
 from costloom.forecasting.jobs import screen_series
 from costloom.forecasting.splits import TEST, TRAIN, VALIDATION, in_split, split_rows
 from costloom.functions.accuracy import improvement_percent, mae, r_squared, rmse
-from costloom.models.boosting import FULL_TREES, SUBSAMPLED_TREES, BoostedTrees
+from costloom.models.boosting import FULL_TREES, SUBSAMPLED_TREES, BoostedTrees, FittedTrees
 from costloom.models.learners import concurrently
-from costloom.models.saved import fit_once
+from costloom.models.saved import fit_once, fit_unsaved
 from costloom.operators.ordering import top_rows
 from costloom.operators.profiling import unordered_fingerprint
 from costloom.schemas import COST, PREDICTED, SERIES, TARGET, TIME
@@ -67,7 +68,8 @@ def tracked_runs(
     """The runs of persistence and the entrants on all valid series.
 
     Each run's parameters, metrics, model path and feature importances go to the table ``runs``
-    as soon as it has finished. A run that is already there is not trained again.
+    as soon as it has finished. A run that is already there is not trained again. On many rows,
+    the entrants grow their trees in the same Spark jobs, and so finish together.
     """
     spark = hourly.sparkSession
     rows = checkpointed(split_rows(hourly, spans=screen_series(hourly, output_dir)))
@@ -80,25 +82,34 @@ def tracked_runs(
         for done in table.read().where(is_wanted).select("run_key").collect():
             del open_runs[done.run_key]
 
+    training = cache(lambda *splits: rows.where(in_split(*splits)))
+    fits = {
+        key: (entrant.learner, training(*entrant.learns_from))
+        for key, entrant in open_runs.items()
+        if entrant.learner
+    }
+    fitted = dict(zip(fits, fit_unsaved(list(fits.values()), output_dir)))
     one_writer = Lock()
 
-    def run_and_record(entrant: Entrant) -> None:
-        run = _run(entrant, rows, dataset, output_dir)
+    def run_and_record(key: str) -> None:
+        run = _run(open_runs[key], rows, dataset, output_dir, fitted.get(key))
         with one_writer:
             table.append(run)
 
-    concurrently(spark, run_and_record, open_runs.values())
+    concurrently(spark, run_and_record, open_runs)
     return table.read().where(is_wanted)
 
 
-def _run(entrant: Entrant, rows: DataFrame, dataset: str, output_dir: str) -> DataFrame:
+def _run(
+    entrant: Entrant, rows: DataFrame, dataset: str, output_dir: str, fitted: FittedTrees | None
+) -> DataFrame:
     """Fit, save and measure one entrant, giving its row for the table of runs."""
     learned = in_split(*entrant.learns_from)
     training, unseen = rows.where(learned), rows.where(~learned & ~in_split(TRAIN))
     training_samples = training.count()
     path, importances = None, {}
     if training_samples:
-        model, path = fit_once(entrant.learner, training, output_dir)
+        model, path = fit_once(entrant.learner, training, output_dir, fitted)
         importances = model.importances()
         forecasts = model.predict(unseen)
     else:

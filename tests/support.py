@@ -81,6 +81,19 @@ def block_fits(task_rows: int) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def job_chains(task_rows: int) -> Iterator[list[int]]:
+    """:func:`block_fits`, with the number of models that each chain of jobs has grown."""
+    sizes, grow_trees = [], boosting.grow_trees
+
+    def watched(blocks, learners, magnitudes):
+        sizes.append(len(learners))
+        return grow_trees(blocks, learners, magnitudes)
+
+    with block_fits(task_rows), patch.object(boosting, "grow_trees", watched):
+        yield sizes
+
+
 def records(frame: DataFrame, *order: str) -> list[dict]:
     """The rows as dictionaries with UTC times, sorted by the given columns."""
     rows = frame.toArrow().to_pylist()

@@ -6,7 +6,7 @@ from functools import partial
 from pathlib import Path
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, IllegalArgumentException
 from pyspark.sql import functions as F
 
 from costloom.forecasting.features import FEATURES
@@ -34,6 +34,7 @@ from tests.support import (
     assert_same_rows,
     assert_same_tables,
     block_fits,
+    job_chains,
     lookup,
     records,
     run_sql,
@@ -337,3 +338,19 @@ def test_a_large_scheduled_attempt_trains_in_blocks(spark, tmp_path, output_dir)
         assert attempt_due_checks(spark, str(tmp_path), output_dir, follow_up=follow_up)
     reports = records(schedule.attempt_records(spark, output_dir).read(), "checked_at")
     assert [report["job_status"] for report in reports] == ["candidate_ready"]
+
+
+def test_a_large_experiment_grows_its_models_in_one_chain_of_jobs(spark, output_dir):
+    with job_chains(task_rows=100) as chains:
+        assert runs_in_blocks(spark, output_dir).count() == 4
+    assert chains == [3]
+
+
+def test_a_broken_entrant_of_a_large_experiment_stops_no_other_run(spark, output_dir):
+    hourly = table(spark, "hourly_metrics", builders.daily_cycle(202))
+    learners = BoostedTrees("broken", row_fraction=1.5), replace(FULL_TREES, rounds=1)
+    entrants = [experiment.Entrant(learner, ("train",)) for learner in learners]
+    with block_fits(task_rows=100), pytest.raises(IllegalArgumentException):
+        experiment.tracked_runs(hourly, output_dir, entrants)
+    stored = StoredTable(spark, f"{output_dir}/runs").read()
+    assert lookup(stored, "model_name", "training_samples") == {"persistence": 0, "full_trees": 140}
