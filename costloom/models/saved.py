@@ -66,13 +66,20 @@ def fit_once(
 
     model = fitted or learner.fit(rows)
     path = save_model(model, output_dir, name)
-    both = FittedTrees.load(path).predict(model.predict(rows).withColumnRenamed(PREDICTED, "_own"))
-    if not both.where(F.abs(F.col(PREDICTED) - F.col("_own")) > RELOAD_TOLERANCE).isEmpty():
+    if not _forecast_alike(model, FittedTrees.load(path), rows):
         raise DataQualityError(f"The model saved at {path} doesn't reproduce its forecasts")
     files.create_text(spark, f"{path}/{IMPORTANCES_FILE}", json.dumps(model.importances()))
     return model, path
 
 
+def _forecast_alike(model: FittedTrees, loaded: FittedTrees, rows: DataFrame) -> bool:
+    """Equal definitions give equal forecasts for any row. Others are compared on all ``rows``."""
+    if loaded.definition() == model.definition():
+        return True
+    both = loaded.predict(model.predict(rows).withColumnRenamed(PREDICTED, "_own"))
+    return both.where(F.abs(F.col(PREDICTED) - F.col("_own")) > RELOAD_TOLERANCE).isEmpty()
+
+
 def _model_name(learner: BoostedTrees, rows: DataFrame) -> str:
     dataset = rows.agg(unordered_fingerprint([SERIES, TIME, *learner.features, TARGET])).first()[0]
     identity = json.dumps([dataset, asdict(learner)], sort_keys=True)

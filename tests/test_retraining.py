@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from costloom.forecasting.features import FEATURES
 from costloom.models.boosting import FULL_TREES, BoostedTrees, FittedTrees
+from costloom.models.jobs import train_forecaster
 from costloom.models.linear import SeriesLines
 from costloom.models.saved import load_model
 from costloom.models.selection import DEFAULT_CANDIDATES
@@ -354,3 +355,19 @@ def test_a_broken_entrant_of_a_large_experiment_stops_no_other_run(spark, output
         experiment.tracked_runs(hourly, output_dir, entrants)
     stored = StoredTable(spark, f"{output_dir}/runs").read()
     assert lookup(stored, "model_name", "training_samples") == {"persistence": 0, "full_trees": 140}
+
+
+def test_importances_from_shared_jobs_are_those_of_separate_fits(spark, tmp_path):
+    def importances(folder, entrants):
+        runs = experiment.tracked_runs(hourly, str(tmp_path / folder), entrants)
+        return lookup(runs, "model_name", "importances")
+
+    hourly = table(spark, "hourly_metrics", builders.daily_cycle(202))
+    quick = [replace(x, learner=replace(x.learner, rounds=2)) for x in experiment.DEFAULT_ENTRANTS]
+    with job_chains(task_rows=100) as chains:
+        train_forecaster(hourly, str(tmp_path / "shared"), quick[0].learner)
+        shared = importances("shared", quick)
+        # The first entrant's model was saved already, so only the other two are grown.
+        assert chains == [1, 2]
+        for entrant in quick:
+            assert importances("alone", [entrant])[entrant.name] == shared[entrant.name]
