@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.errors import AnalysisException, IllegalArgumentException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,18 +14,20 @@ from costloom.forecasting.baselines import persistence_error
 from costloom.forecasting.splits import TEST, TRAIN, VALIDATION, in_split
 from costloom.functions.accuracy import error_summary, mae
 from costloom.functions.numeric import is_quantity
-from costloom.models.boosting import FULL_TREES, SUBSAMPLED_TREES
-from costloom.models.learners import Forecaster, Learner, concurrently, without_forecast
+from costloom.models.boosting import FULL_TREES, SUBSAMPLED_TREES, fit_large
+from costloom.models.learners import (
+    MODEL_ERRORS,
+    Forecaster,
+    Learner,
+    concurrently,
+    without_forecast,
+)
 from costloom.operators.projection import union_all
 from costloom.schemas import PREDICTED, SERIES, TARGET
 from costloom.session import checkpointed
 
 DEFAULT_CANDIDATES = (SUBSAMPLED_TREES, FULL_TREES)
 
-# What a learner raises when its settings or its rows are at fault. Anything else, such as a job
-# that the cluster aborts, says nothing about the candidate and must stop the selection.
-_MODEL_ERRORS = (ValueError, ArithmeticError, AnalysisException, IllegalArgumentException)
-
 # With this many series for each learner, every learner is likely to win at least one.
 _SERIES_PER_LEARNER = 5
 # A running fit keeps its rows in the executors' memory, at a few hundred bytes each.
@@ -58,7 +59,8 @@ def select_challengers(
     A learner that can't be fitted is recorded as failed and doesn't stop the others.
 
     Among many series, the refits run beside the trials if there is room, and those of learners
-    that win nowhere are discarded. The outcome is the same as if they had waited.
+    that win nowhere are discarded. The outcome is the same as if they had waited. Boosted
+    trees that learn side by side from many rows share their Spark jobs.
     """
     if not learners or len({learner.name for learner in learners}) < len(learners):
         raise ValueError("Selection needs at least one learner, each with a name of its own")
@@ -66,11 +68,14 @@ def select_challengers(
     spark = rows.sparkSession
     training, validation, test = (rows.where(in_split(x)) for x in (TRAIN, VALIDATION, TEST))
     retraining = rows.where(~in_split(TEST))
+    fits = [(learner, training) for learner in learners]
     steps = [partial(_validate, learner, training, validation) for learner in learners]
     if _early_refits_pay(retraining, len(learners)):
+        fits += [(learner, retraining) for learner in learners]
         steps += [partial(_try_refit, learner, retraining) for learner in learners]
+    steps = [partial(step, fitted) for step, fitted in zip(steps, fit_large(fits))]
     results = concurrently(spark, lambda step: step(), steps)
-    early = {learner.name: refit for learner, refit in zip(learners, results[len(learners) :])}
+    ready = {learner.name: refit for learner, refit in zip(learners, results[len(learners) :])}
     candidates = checkpointed(union_all(results[: len(learners)]))
     best = (
         candidates.where(F.col("failure").isNull())
@@ -82,8 +87,11 @@ def select_challengers(
 
     names = best.agg(F.collect_set("selected_candidate")).first()[0]
     winners = [learner for learner in learners if learner.name in names]
+    waiting = [learner for learner in winners if not ready.get(learner.name)]
+    late = fit_large([(learner, retraining) for learner in waiting])
+    ready |= {learner.name: refit for learner, refit in zip(waiting, late)}
     refits = concurrently(
-        spark, lambda learner: early.get(learner.name) or learner.fit(retraining), winners
+        spark, lambda learner: ready.get(learner.name) or learner.fit(retraining), winners
     )
     models = {learner.name: refit for learner, refit in zip(winners, refits)}
     return Selection(candidates, _challengers(rows, best, _test(models, test)), models)
@@ -107,23 +115,27 @@ def _early_refits_pay(retraining: DataFrame, learners: int) -> bool:
     return series >= _SERIES_PER_LEARNER * learners and 2 * learners * rows <= room
 
 
-def _try_refit(learner: Learner, retraining: DataFrame) -> Forecaster | None:
+def _try_refit(
+    learner: Learner, retraining: DataFrame, fitted: Forecaster | None
+) -> Forecaster | None:
     """The refitted model, or none. Its error matters only if the learner wins, and recurs then."""
     try:
-        return learner.fit(retraining)
-    except _MODEL_ERRORS:
+        return fitted or learner.fit(retraining)
+    except MODEL_ERRORS:
         return None
 
 
-def _validate(learner: Learner, training: DataFrame, validation: DataFrame) -> DataFrame:
+def _validate(
+    learner: Learner, training: DataFrame, validation: DataFrame, fitted: Forecaster | None
+) -> DataFrame:
     """The learner's row of ``candidates`` for every series."""
     try:
         if training.isEmpty():
             raise ValueError("there are no rows to learn from")
-        forecasts = learner.fit(training).predict(validation)
+        forecasts = (fitted or learner.fit(training)).predict(validation)
         impossible = F.col("invalid_forecasts") > 0
         failure = F.when(impossible, "negative or non-finite validation forecast")
-    except _MODEL_ERRORS as error:
+    except MODEL_ERRORS as error:
         _log.warning("Candidate %s could not be fitted: %s", learner.name, error)
         forecasts, failure = without_forecast(validation), F.lit(f"{type(error).__name__}: {error}")
     return forecast_quality(forecasts).select(

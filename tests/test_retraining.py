@@ -10,6 +10,7 @@ from pyspark.errors import AnalysisException, IllegalArgumentException
 from pyspark.sql import functions as F
 
 from costloom.forecasting.features import FEATURES
+from costloom.models import selection
 from costloom.models.boosting import FULL_TREES, BoostedTrees, FittedTrees
 from costloom.models.jobs import train_forecaster
 from costloom.models.linear import SeriesLines
@@ -371,3 +372,16 @@ def test_importances_from_shared_jobs_are_those_of_separate_fits(spark, tmp_path
         assert chains == [1, 2]
         for entrant in quick:
             assert importances("alone", [entrant])[entrant.name] == shared[entrant.name]
+
+
+def test_the_trials_and_refits_of_a_large_attempt_share_their_jobs(
+    spark, data_dir, output_dir, monkeypatch
+):
+    outcome = "series_id", "selected_candidate", "candidate_test_mae", "job_status"
+    with job_chains(task_rows=400) as chains:
+        late = retrain(spark, data_dir, output_dir, QUICK_TREES)
+        monkeypatch.setattr(selection, "_SERIES_PER_LEARNER", 1)
+        early = retrain(spark, data_dir, output_dir, QUICK_TREES)
+    winners = late.report.select("selected_candidate").dropna().distinct().count()
+    assert chains == [2, winners, 4]
+    assert_same_rows(early.report.select(*outcome), late.report.select(*outcome))
