@@ -385,3 +385,20 @@ def test_the_trials_and_refits_of_a_large_attempt_share_their_jobs(
     winners = late.report.select("selected_candidate").dropna().distinct().count()
     assert chains == [2, winners, 4]
     assert_same_rows(early.report.select(*outcome), late.report.select(*outcome))
+
+
+def test_the_refit_from_shared_jobs_is_the_version_that_is_registered(
+    spark, data_dir, output_dir, monkeypatch
+):
+    deployments, tracked = read_tables(spark, data_dir, "deployments", "model_runs")
+    monkeypatch.setattr(selection, "_SERIES_PER_LEARNER", 1)
+    with job_chains(task_rows=400) as chains:
+        policy = replace(QUICK_TREES, learners=[replace(FULL_TREES, rounds=2)])
+        attempts = retrain(spark, data_dir, output_dir, policy)
+        registration.register_retrained(attempts, Registry(deployments, output_dir), tracked)
+    assert chains == [2]
+    versions = registration.registered_models(spark, output_dir).read().where("run_name = 'tree'")
+    path = lookup(versions, "series_id", "model_path")[IMPROVABLE]
+    roots = spark.read.parquet(f"{path}/stages/*/data").select("nodeData.*").where("id = 0")
+    refit_rows = attempts.rows.where("split_name != 'test'").count()
+    assert [root.rawCount for root in roots.collect()] == [refit_rows] * 2
