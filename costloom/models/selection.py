@@ -14,7 +14,7 @@ from costloom.forecasting.baselines import persistence_error
 from costloom.forecasting.splits import TEST, TRAIN, VALIDATION, in_split
 from costloom.functions.accuracy import error_summary, mae
 from costloom.functions.numeric import is_quantity
-from costloom.models.boosting import FULL_TREES, SUBSAMPLED_TREES, fit_large
+from costloom.models.boosting import FULL_TREES, SUBSAMPLED_TREES, fit_large, fits_in_blocks
 from costloom.models.learners import (
     MODEL_ERRORS,
     Forecaster,
@@ -32,6 +32,8 @@ DEFAULT_CANDIDATES = (SUBSAMPLED_TREES, FULL_TREES)
 _SERIES_PER_LEARNER = 5
 # A running fit keeps its rows in the executors' memory, at a few hundred bytes each.
 _CACHED_ROWS_PER_CORE = 1_500_000
+# In binned blocks, a row takes 30 bytes in each of at most three copies.
+_BLOCK_ROW_SHARE = 1 / 4
 
 _log = logging.getLogger(__name__)
 
@@ -70,7 +72,7 @@ def select_challengers(
     retraining = rows.where(~in_split(TEST))
     fits = [(learner, training) for learner in learners]
     steps = [partial(_validate, learner, training, validation) for learner in learners]
-    if _early_refits_pay(retraining, len(learners)):
+    if _early_refits_pay(retraining, learners):
         fits += [(learner, retraining) for learner in learners]
         steps += [partial(_try_refit, learner, retraining) for learner in learners]
     steps = [partial(step, fitted) for step, fitted in zip(steps, fit_large(fits))]
@@ -105,14 +107,16 @@ def forecast_quality(forecasts: DataFrame) -> DataFrame:
     )
 
 
-def _early_refits_pay(retraining: DataFrame, learners: int) -> bool:
+def _early_refits_pay(retraining: DataFrame, learners: Sequence[Learner]) -> bool:
     """Whether all refits are likely to be needed, and have room beside the trials.
 
     A fit leaves its cores idle between any two of its jobs, and the refits fill those gaps.
     """
-    rows, series = retraining.agg(F.count("*"), F.count_distinct(SERIES)).first()
+    sizes = F.count("*"), F.count_if(in_split(TRAIN)), F.count_distinct(SERIES)
+    rows, trial_rows, series = retraining.agg(*sizes).first()
+    shares = [_BLOCK_ROW_SHARE if fits_in_blocks(each, trial_rows) else 1 for each in learners]
     room = _CACHED_ROWS_PER_CORE * retraining.sparkSession.sparkContext.defaultParallelism
-    return series >= _SERIES_PER_LEARNER * learners and 2 * learners * rows <= room
+    return series >= _SERIES_PER_LEARNER * len(learners) and 2 * sum(shares) * rows <= room
 
 
 def _try_refit(

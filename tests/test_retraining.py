@@ -402,3 +402,24 @@ def test_the_refit_from_shared_jobs_is_the_version_that_is_registered(
     roots = spark.read.parquet(f"{path}/stages/*/data").select("nodeData.*").where("id = 0")
     refit_rows = attempts.rows.where("split_name != 'test'").count()
     assert [root.rawCount for root in roots.collect()] == [refit_rows] * 2
+
+
+@pytest.mark.parametrize(("rows_per_core", "expected"), [(50, [4]), (40, [2, 1])])
+def test_scheduled_refits_wait_only_if_their_blocks_have_no_room(
+    spark, tmp_path, output_dir, monkeypatch, rows_per_core, expected
+):
+    def follow_up(deployments):
+        read_hourly = partial(table, spark, "hourly_metrics", builders.hours([10, 12] * 101))
+        schedule.record_due_attempts(deployments, read_hourly, output_dir, QUICK_TREES)
+
+    start = -3650 * 24 * 60
+    log = [builders.document(minute, 15, 25) for minute in range(start + 1, start + 41)]
+    add_file(tmp_path, "prediction_log", log)
+    add_file(tmp_path, "deployments", [builders.deployment(1)])
+    monkeypatch.setattr(selection, "_SERIES_PER_LEARNER", 0)
+    monkeypatch.setattr(selection, "_CACHED_ROWS_PER_CORE", rows_per_core)
+    with job_chains(task_rows=100) as chains:
+        assert attempt_due_checks(spark, str(tmp_path), output_dir, follow_up=follow_up)
+    assert chains == expected
+    reports = records(schedule.attempt_records(spark, output_dir).read(), "checked_at")
+    assert [report["job_status"] for report in reports] == ["candidate_ready"]
