@@ -423,3 +423,14 @@ def test_scheduled_refits_wait_only_if_their_blocks_have_no_room(
     assert chains == expected
     reports = records(schedule.attempt_records(spark, output_dir).read(), "checked_at")
     assert [report["job_status"] for report in reports] == ["candidate_ready"]
+
+
+def test_a_large_lifecycle_turn_grows_its_models_in_one_chain_of_jobs(
+    spark, data_dir, output_dir, monkeypatch
+):
+    monkeypatch.setattr(selection, "_SERIES_PER_LEARNER", 1)
+    with job_chains(task_rows=400) as chains:
+        summary = lifecycle.run_lifecycle(spark, data_dir, output_dir, QUICK_TREES)
+    assert chains == [4]
+    found = lookup(summary, "series_id", "job_status", "line_outcome", "tree_outcome")
+    assert found[IMPROVABLE] == ("candidate_ready", "approved", "incompatible")
